@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipyard.config import DEFAULT_AS_OF
-from clipyard.operators import enrich, reports, trending
+from clipyard.config import DEFAULT_AS_OF, new_work_dir
+from clipyard.operators import enrich, extraction, history, monitoring, quality, records, reports, trending
+from clipyard.plans import load
+from clipyard.plans.warehouse import Warehouse
+from clipyard.schemas import CORE_COLUMNS, STAGING, STAGING_COLUMNS
+from clipyard.sources import api_pages
 from clipyard.sources.tables import read_table
 
 
@@ -154,3 +158,180 @@ def check_average(spark, data_dir, as_of=DEFAULT_AS_OF):
 
 def quality_summary(spark, data_dir, as_of=DEFAULT_AS_OF):
     return reports.quality_summary(report_core(spark, data_dir, as_of), as_of)
+
+
+# Snapshot records ------------------------------------------------------------
+
+def snapshot_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "snapshot_videos")
+
+
+def cast_snapshot_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records typed, with ``observed_at`` and the rejection reason."""
+    return records.cast_records(snapshot_records(spark, data_dir))
+
+
+def accepted_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.split_records(cast_snapshot_records(spark, data_dir))[0]
+
+
+def cast_records(spark, data_dir):
+    return cast_snapshot_records(spark, data_dir).select(*records.CAST_COLUMNS)
+
+
+def first_seen(spark, data_dir):
+    return records.first_seen(accepted_records(spark, data_dir)).drop("landed_at")
+
+
+def staged_after_snapshots(spark, data_dir):
+    """video_stage plus every unseen video's first accepted record (not written)."""
+    first = records.first_seen(accepted_records(spark, data_dir))
+    return records.insert_if_absent(staging(spark, data_dir), first)
+
+
+def stage_snapshots(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Write the new staging (and the quarantine) to a fresh warehouse and read it back."""
+    wh = Warehouse(spark, new_work_dir(spark, "stage-snapshots"))
+    path = load.run_staging(wh, snapshot_records(spark, data_dir), staging(spark, data_dir), as_of)
+    return spark.read.schema(STAGING).parquet(path)
+
+
+def new_videos_per_day(spark, data_dir):
+    first = records.first_seen(accepted_records(spark, data_dir))
+    return records.new_videos_per_day(first, staging(spark, data_dir))
+
+
+def reject_reasons_daily(spark, data_dir):
+    return records.reject_reasons_daily(cast_snapshot_records(spark, data_dir))
+
+
+def alias_usage(spark, data_dir):
+    return records.alias_usage(snapshot_records(spark, data_dir))
+
+
+def duplicate_records(spark, data_dir):
+    return records.duplicate_records(snapshot_records(spark, data_dir))
+
+
+def raw_quality_report(spark, data_dir):
+    return quality.raw_quality_report(snapshot_records(spark, data_dir))
+
+
+def video_history(spark, data_dir):
+    return history.video_history(accepted_records(spark, data_dir))
+
+
+def view_growth(spark, data_dir):
+    return history.view_growth(accepted_records(spark, data_dir))
+
+
+def stale_staging(spark, data_dir):
+    return history.stale_staging(accepted_records(spark, data_dir), staging(spark, data_dir))
+
+
+def daily_channel_views(spark, data_dir):
+    return history.daily_channel_views(accepted_records(spark, data_dir))
+
+
+def snapshot_video_records(spark, data_dir):
+    return monitoring.snapshot_video_records(snapshot_records(spark, data_dir), read_table(spark, data_dir, "snapshot_files"))
+
+
+def snapshot_completeness(spark, data_dir):
+    return monitoring.snapshot_completeness(snapshot_records(spark, data_dir), read_table(spark, data_dir, "snapshot_files"))
+
+
+def late_snapshots(spark, data_dir):
+    return monitoring.late_snapshots(snapshot_records(spark, data_dir))
+
+
+def snapshot_coverage(spark, data_dir, first_day=None, last_day=None):
+    return monitoring.snapshot_coverage(
+        read_table(spark, data_dir, "channels"), read_table(spark, data_dir, "snapshot_files"),
+        snapshot_records(spark, data_dir), first_day, last_day,
+    )
+
+
+def expire_snapshots(spark, data_dir, as_of=DEFAULT_AS_OF, days=monitoring.DEFAULT_RETENTION_DAYS):
+    return monitoring.expire_snapshots(read_table(spark, data_dir, "snapshot_files"), as_of, days)
+
+
+# API pages -------------------------------------------------------------------
+
+def pages(spark, data_dir):
+    return read_table(spark, data_dir, "api_pages")
+
+
+def api_quota_usage(spark, data_dir):
+    return monitoring.api_quota_usage(pages(spark, data_dir))
+
+
+def api_error_summary(spark, data_dir):
+    return api_pages.api_error_summary(pages(spark, data_dir))
+
+
+def resolve_uploads_playlist(spark, data_dir):
+    return extraction.resolve_uploads_playlist(read_table(spark, data_dir, "channels"), pages(spark, data_dir))
+
+
+def latest_uploads(spark, data_dir, n=extraction.DEFAULT_UPLOADS):
+    return extraction.latest_uploads(pages(spark, data_dir), n)
+
+
+def flatten_video_pages(spark, data_dir):
+    return extraction.flatten_video_pages(pages(spark, data_dir))
+
+
+def lost_video_ids(spark, data_dir):
+    return extraction.lost_video_ids(pages(spark, data_dir))
+
+
+def extract_channel_snapshots(spark, data_dir, n=extraction.DEFAULT_UPLOADS):
+    return extraction.extract_channel_snapshots(read_table(spark, data_dir, "channels"), pages(spark, data_dir), n)
+
+
+# Quality ---------------------------------------------------------------------
+
+def quality_scan(spark, data_dir, as_of=DEFAULT_AS_OF):
+    stage = staging(spark, data_dir)
+    return quality.quality_report(enrich.enrich(stage, as_of), stage, as_of)
+
+
+def quality_gate(spark, data_dir, as_of=DEFAULT_AS_OF):
+    return quality.quality_gate(quality_scan(spark, data_dir, as_of))
+
+
+def failed_rows(spark, data_dir, as_of=DEFAULT_AS_OF):
+    return quality.failed_rows(report_core(spark, data_dir, as_of), as_of)
+
+
+# Loads -----------------------------------------------------------------------
+
+def daily_load(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Run the whole load into a fresh warehouse and return the written core."""
+    wh = Warehouse(spark, new_work_dir(spark, "daily-load"))
+    result = load.run_load(wh, snapshot_records(spark, data_dir), staging(spark, data_dir), as_of)
+    return spark.read.parquet(result.core_path).select(*CORE_COLUMNS)
+
+
+def build_core_table(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Create the core layer, upsert the derived rows into it and read it back."""
+    wh = Warehouse(spark, new_work_dir(spark, "build-core"))
+    path = load.run_build_core(wh, staging(spark, data_dir), as_of)
+    return spark.read.parquet(path).select(*CORE_COLUMNS)
+
+
+def write_core(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Core written partitioned by publication month, read back with the month column."""
+    wh = Warehouse(spark, new_work_dir(spark, "write-core"))
+    path = load.run_build_core(wh, staging(spark, data_dir), as_of)
+    df = spark.read.parquet(path)
+    return df.select("video_id", "published_month", *[c for c in CORE_COLUMNS if c != "video_id"])
+
+
+def upload_cadence(spark, data_dir):
+    return history.upload_cadence(staged_after_snapshots(spark, data_dir))
+
+
+def channel_summary(spark, data_dir, as_of=DEFAULT_AS_OF):
+    return reports.channel_summary(daily_load(spark, data_dir, as_of))

@@ -411,3 +411,18 @@ SELECT last_load, total_rows, negative_views, negative_likes, bad_id_length,
 FROM a"""
 
 FILTER_VIDEOS_SQL = f"""WITH {_CORE} SELECT * FROM core"""
+
+
+def channel_summary(core: DataFrame) -> DataFrame:
+    """Per channel (NULL handles form one group): videos, views, engagement, trending, commonest category.
+
+    A grouped aggregate with map-side partial results, so a channel holding a
+    large share of the rows is reduced before the shuffle.
+    """
+    return core.groupBy("channel_handle").agg(
+        F.count(F.lit(1)).alias("video_count"),
+        F.coalesce(F.sum("view_count"), F.lit(0)).cast("long").alias("total_views"),
+        _mean("engagement_rate").alias("avg_engagement"),
+        F.count_if(F.col("is_trending")).alias("trending_count"),
+        F.mode("content_category", deterministic=True).alias("top_category"),
+    )

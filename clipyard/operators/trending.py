@@ -52,15 +52,16 @@ def recent_window(stage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return stage.filter((F.col("published_at") > ntz(window_start(as_of))) & F.col("view_count").isNotNull())
 
 
-def order_statistics(df: DataFrame, value: str, by: list[str] | None = None) -> DataFrame:
+def order_statistics(df: DataFrame, value: str, by: list[str] | None = None,
+                     p_num: int = P_NUM, p_den: int = P_DEN) -> DataFrame:
     """Per group of ``by``: n, the values at ranks i and i+1 (``lo``, ``hi``) and the remainder r.
 
-    ``i = (P_NUM*(n-1)) div P_DEN`` and ``r = (P_NUM*(n-1)) mod P_DEN``; ``hi`` is ``lo``
-    when rank i is the last.  Groups with no values are absent.
+    ``i = (p_num*(n-1)) div p_den`` and ``r = (p_num*(n-1)) mod p_den``; ``hi`` is ``lo``
+    when rank i is the last.  The interpolated quantile is ``lo + r/p_den*(hi-lo)``.
     """
     by = list(by or [])
     v = F.col(value)
-    lo_p, hi_p = max(0.0, P_NUM / P_DEN - _MARGIN), min(1.0, P_NUM / P_DEN + _MARGIN)
+    lo_p, hi_p = max(0.0, p_num / p_den - _MARGIN), min(1.0, p_num / p_den + _MARGIN)
     vals = df.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
 
     sketch = vals.groupBy(*by).agg(
@@ -69,11 +70,11 @@ def order_statistics(df: DataFrame, value: str, by: list[str] | None = None) ->
     ).select(
         *by, "n",
         F.col("_bounds")[0].alias("_a"), F.col("_bounds")[1].alias("_b"),
-        ((F.col("n") - 1) * P_NUM).alias("_k"),
+        ((F.col("n") - 1) * p_num).alias("_k"),
     ).select(
         *by, "n", "_a", "_b",
-        F.call_function("div", F.col("_k"), F.lit(P_DEN).cast("long")).alias("_i"),
-        (F.col("_k") % P_DEN).cast("long").alias("_r"),
+        F.call_function("div", F.col("_k"), F.lit(p_den).cast("long")).alias("_i"),
+        (F.col("_k") % p_den).cast("long").alias("_r"),
     )
 
     def attach(rows: DataFrame, stats: DataFrame, cols: list[str]) -> DataFrame:
