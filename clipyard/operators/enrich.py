@@ -78,11 +78,11 @@ def days_since_published(stage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-# DuckDB statement of the core table over ``video_stage`` at the default run
+# DuckDB statement of the core table over a staging relation at the default run
 # time 2024-06-01 00:05:00 (recent window after 2024-05-02 00:00:00).  Rounding
 # is done on integers: the magnitude (2*|a|*10^d + |b|) // (2*|b|) with the sign
 # restored, NULL when it does not fit DECIMAL(5, d).
-CORE_SQL = r"""
+CORE_SQL_TEMPLATE = r"""
 WITH s AS (
   SELECT *,
     coalesce(try_cast(nullif(regexp_extract(duration, '^PT(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 1), '') AS BIGINT), 0) AS h_,
@@ -90,10 +90,10 @@ WITH s AS (
     coalesce(try_cast(nullif(regexp_extract(duration, '^PT(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 3), '') AS BIGINT), 0) AS s_,
     upper(title) AS ut_,
     CAST(like_count AS HUGEINT) + comment_count AS eng_
-  FROM video_stage
+  FROM {stage}
 ),
 win AS (
-  SELECT view_count AS v FROM video_stage
+  SELECT view_count AS v FROM {stage}
   WHERE view_count IS NOT NULL AND published_at > TIMESTAMP '2024-05-02 00:00:00'
 ),
 ranked AS (SELECT v, row_number() OVER (ORDER BY v) - 1 AS rk FROM win),
@@ -142,3 +142,51 @@ SELECT
   CASE WHEN lr_mag < 100000 THEN CAST(lsign_ * lr_mag / 10000.0 AS DECIMAL(5,4)) END AS like_ratio
 FROM m, thr
 """
+
+CORE_SQL = CORE_SQL_TEMPLATE.format(stage="video_stage")
+
+_CORE = f"core AS ({CORE_SQL})"
+
+DURATION_SECONDS_SQL = f"WITH {_CORE} SELECT video_id, duration_seconds FROM core"
+CONTENT_CATEGORY_SQL = f"WITH {_CORE} SELECT video_id, content_category FROM core"
+VIDEO_METRICS_SQL = f"WITH {_CORE} SELECT video_id, performance_score, engagement_rate, like_ratio FROM core"
+LENGTH_CATEGORY_SQL = f"WITH {_CORE} SELECT video_id, video_length_category FROM core"
+TRENDING_FLAG_SQL = f"WITH {_CORE} SELECT video_id, is_trending FROM core"
+
+DURATION_READABLE_SQL = r"""
+WITH p AS (
+  SELECT video_id,
+    coalesce(try_cast(nullif(regexp_extract(duration, '^PT(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 1), '') AS BIGINT), 0) AS h,
+    coalesce(try_cast(nullif(regexp_extract(duration, '^PT(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 2), '') AS BIGINT), 0) AS m,
+    coalesce(try_cast(nullif(regexp_extract(duration, '^PT(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 3), '') AS BIGINT), 0) AS s
+  FROM video_stage)
+SELECT video_id, CASE WHEN h > 0 THEN printf('%d:%02d:%02d', h, m, s) ELSE printf('%d:%02d', m, s) END AS duration_readable FROM p"""
+
+ENGAGEMENT_FRACTION_SQL = """
+WITH e AS (SELECT video_id, view_count AS v, CAST(like_count AS HUGEINT) + comment_count AS n FROM video_stage),
+q AS (SELECT video_id, sign(n) * sign(v) AS sg,
+             CASE WHEN v IS NULL OR n IS NULL OR v = 0 THEN NULL ELSE (2 * abs(n) * 10000 + abs(v)) // (2 * abs(v)) END AS mag FROM e)
+SELECT video_id, CASE WHEN mag < 100000 THEN CAST(sg * mag / 10000.0 AS DECIMAL(5,4)) END AS engagement_fraction FROM q"""
+
+DAYS_SINCE_PUBLISHED_SQL = """
+SELECT video_id, CAST(date_diff('day', CAST(published_at AS DATE), DATE '2024-06-01') AS INTEGER) AS days_since_published
+FROM video_stage"""
+
+TRENDING_THRESHOLD_SQL = """
+WITH win AS (SELECT view_count AS v FROM video_stage
+             WHERE view_count IS NOT NULL AND published_at > TIMESTAMP '2024-05-02 00:00:00')
+SELECT count(*)::BIGINT AS window_rows, quantile_cont(v, 0.9) AS threshold FROM win"""
+
+CHANNEL_TRENDING_THRESHOLD_SQL = """
+WITH win AS (SELECT channel_handle, view_count AS v FROM video_stage
+             WHERE channel_handle IS NOT NULL AND view_count IS NOT NULL AND published_at > TIMESTAMP '2024-05-02 00:00:00'),
+r AS (SELECT *, row_number() OVER (PARTITION BY channel_handle ORDER BY v) - 1 AS rk, count(*) OVER (PARTITION BY channel_handle) AS n FROM win),
+t AS (SELECT channel_handle, any_value(n) AS n, any_value((9 * (n - 1)) % 10) AS r,
+             max(CASE WHEN rk = (9 * (n - 1)) // 10 THEN v END) AS lo,
+             max(CASE WHEN rk = least((9 * (n - 1)) // 10 + 1, n - 1) THEN v END) AS hi
+      FROM r GROUP BY 1),
+ch AS (SELECT DISTINCT channel_handle FROM video_stage WHERE channel_handle IS NOT NULL)
+SELECT ch.channel_handle, coalesce(t.n, 0)::BIGINT AS window_rows, t.lo + (t.hi - t.lo) * t.r / 10.0 AS threshold,
+       (SELECT count(*) FROM video_stage s WHERE s.channel_handle = ch.channel_handle
+          AND 10 * CAST(s.view_count AS HUGEINT) >= 10 * CAST(t.lo AS HUGEINT) + t.r * (CAST(t.hi AS HUGEINT) - t.lo))::BIGINT AS trending
+FROM ch LEFT JOIN t USING (channel_handle)"""

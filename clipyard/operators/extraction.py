@@ -187,3 +187,93 @@ def extract_channel_snapshots(channels: DataFrame, pages: DataFrame, n: int = DE
         "channel_handle", F.col("pos").cast("int").alias("pos"), "video_id",
         *[F.col(f"it.{c}").alias(c) for c in SNAPSHOT_COLUMNS[3:]],
     )
+
+
+# DuckDB statements over ``api_pages`` and ``channels``.  JSON functions only
+# see bodies that are valid JSON (``jb``), since DuckDB raises on others.
+_DURATION_PARTS = r"""
+  coalesce(try_cast(nullif(regexp_extract({d}, '^PT(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 1), '') AS BIGINT), 0)"""
+
+
+def _readable_sql(d: str) -> str:
+    h = _DURATION_PARTS.format(d=d)
+    m = h.replace("', 1)", "', 2)")
+    s = h.replace("', 1)", "', 3)")
+    return f"CASE WHEN {h} > 0 THEN printf('%d:%02d:%02d', {h}, {m}, {s}) ELSE printf('%d:%02d', {m}, {s}) END"
+
+
+_PAGES = """(SELECT *, CASE WHEN json_valid(body) THEN body END AS jb, http_status = 200 AND json_valid(body) AS usable,
+           row_number() OVER (PARTITION BY kind, request_key, page_no ORDER BY fetched_at DESC, page_id DESC) AS latest_
+    FROM api_pages)"""
+
+RESOLVE_UPLOADS_PLAYLIST_SQL = f"""
+WITH p AS {_PAGES.replace("PARTITION BY kind, request_key, page_no", "PARTITION BY kind, request_key")},
+s AS (SELECT request_key, usable, coalesce(json_array_length(jb, '$.items'), 0) AS n,
+             json_extract_string(jb, '$.items[0].id.channelId') AS cid FROM p WHERE kind = 'search' AND latest_ = 1),
+c AS (SELECT request_key, usable, coalesce(json_array_length(jb, '$.items'), 0) AS n,
+             json_extract_string(jb, '$.items[0].contentDetails.relatedPlaylists.uploads') AS up
+      FROM p WHERE kind = 'channels' AND latest_ = 1),
+r1 AS (SELECT ch.channel_handle, s.request_key AS s_key, s.usable AS s_usable, s.n AS s_n,
+              CASE WHEN s.usable AND s.n > 0 THEN s.cid END AS found
+       FROM channels ch LEFT JOIN s ON s.request_key = ch.channel_name)
+SELECT r1.channel_handle, r1.found AS found_channel_id,
+       CASE WHEN c.usable AND c.n > 0 THEN c.up END AS uploads_playlist_id,
+       CASE WHEN r1.s_key IS NULL OR NOT r1.s_usable THEN 'failed'
+            WHEN r1.s_n = 0 THEN 'not_found'
+            WHEN r1.found IS NULL THEN 'failed'
+            WHEN c.request_key IS NULL OR NOT c.usable THEN 'failed'
+            WHEN c.n = 0 THEN 'not_found'
+            WHEN c.up IS NULL THEN 'failed' ELSE 'found' END AS status
+FROM r1 LEFT JOIN c ON c.request_key = r1.found"""
+
+LATEST_UPLOADS_SQL = f"""
+WITH p AS {_PAGES},
+l AS (SELECT * FROM p WHERE kind = 'playlistItems' AND latest_ = 1),
+g AS (SELECT *, sum(usable::INTEGER) OVER (PARTITION BY request_key ORDER BY page_no ROWS UNBOUNDED PRECEDING) AS good_ FROM l),
+pp AS (SELECT request_key, page_no, jb FROM g WHERE usable AND page_no >= 0 AND good_ = page_no + 1),
+it AS (SELECT request_key, page_no, i, json_extract_string(jb, '$.items[' || i || '].contentDetails.videoId') AS vid
+       FROM (SELECT *, unnest(range(coalesce(json_array_length(jb, '$.items'), 0)::BIGINT)) AS i FROM pp)),
+r AS (SELECT request_key AS playlist_id, CAST(row_number() OVER (PARTITION BY request_key ORDER BY page_no, i) - 1 AS INTEGER) AS pos,
+             vid AS video_id FROM it)
+SELECT * FROM r WHERE pos < 100"""
+
+_VIDEO_ITEMS = f"""
+SELECT page_id, fetched_at, CAST(i AS INTEGER) AS item_pos,
+       json_extract_string(item, '$.id') AS video_id,
+       json_extract_string(item, '$.snippet.channelId') AS channel_id,
+       json_extract_string(item, '$.snippet.title') AS title,
+       json_extract_string(item, '$.snippet.publishedAt') AS published_at,
+       json_extract_string(item, '$.contentDetails.duration') AS duration,
+       {_readable_sql("json_extract_string(item, '$.contentDetails.duration')")} AS duration_readable,
+       CASE WHEN json_type(item, '$.statistics') = 'OBJECT' THEN coalesce(json_extract_string(item, '$.statistics.viewCount'), '0') END AS view_count,
+       CASE WHEN json_type(item, '$.statistics') = 'OBJECT' THEN coalesce(json_extract_string(item, '$.statistics.likeCount'), '0') END AS like_count,
+       CASE WHEN json_type(item, '$.statistics') = 'OBJECT' THEN coalesce(json_extract_string(item, '$.statistics.commentCount'), '0') END AS comment_count,
+       json_type(item, '$.statistics') = 'OBJECT' AS has_stats
+FROM (SELECT page_id, fetched_at, i, json_extract(jb, '$.items[' || i || ']') AS item
+      FROM (SELECT page_id, fetched_at, jb, unnest(range(coalesce(json_array_length(jb, '$.items'), 0)::BIGINT)) AS i
+            FROM {_PAGES} WHERE kind = 'videos' AND usable))"""
+
+FLATTEN_VIDEO_PAGES_SQL = f"""
+SELECT page_id, item_pos, video_id, channel_id, title, published_at, duration, duration_readable,
+       view_count, like_count, comment_count FROM ({_VIDEO_ITEMS})"""
+
+LOST_VIDEO_IDS_SQL = f"""
+WITH r AS (SELECT DISTINCT page_id, usable, jb, unnest(string_split(request_key, ',')) AS vid
+           FROM {_PAGES} WHERE kind = 'videos')
+SELECT page_id, vid AS video_id, CASE WHEN usable THEN 'no_item' ELSE 'failed_batch' END AS reason
+FROM r WHERE NOT usable OR NOT coalesce(list_contains(json_extract_string(jb, '$.items[*].id'), vid), false)"""
+
+EXTRACT_CHANNEL_SNAPSHOTS_SQL = f"""
+WITH res AS ({RESOLVE_UPLOADS_PLAYLIST_SQL}),
+ups AS ({LATEST_UPLOADS_SQL}),
+kept AS (SELECT res.channel_handle, ups.pos, ups.video_id FROM res JOIN ups ON ups.playlist_id = res.uploads_playlist_id
+         WHERE res.status = 'found'),
+req AS (SELECT DISTINCT page_id, fetched_at, unnest(string_split(request_key, ',')) AS vid
+        FROM {_PAGES} WHERE kind = 'videos' AND usable),
+lp AS (SELECT vid, page_id FROM (SELECT *, row_number() OVER (PARTITION BY vid ORDER BY fetched_at DESC, page_id DESC) AS r_ FROM req) WHERE r_ = 1),
+items AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY page_id, video_id ORDER BY item_pos) AS r_
+                         FROM ({_VIDEO_ITEMS}) WHERE title IS NOT NULL AND published_at IS NOT NULL AND duration IS NOT NULL AND has_stats)
+          WHERE r_ = 1)
+SELECT kept.channel_handle, kept.pos, kept.video_id, items.title, items.published_at, items.duration, items.duration_readable,
+       items.view_count, items.like_count, items.comment_count
+FROM kept JOIN lp ON lp.vid = kept.video_id JOIN items ON items.page_id = lp.page_id AND items.video_id = kept.video_id"""

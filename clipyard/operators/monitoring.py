@@ -128,3 +128,59 @@ def api_quota_usage(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("calls"),
         F.sum(call_cost(F.col("kind"))).cast("long").alias("units"),
     ).withColumn("share_of_quota", (F.col("units") / F.lit(DAILY_QUOTA)).cast("double"))
+
+
+# DuckDB statements over the landed tables.
+_EXTRACTED = r"""try_cast(nullif(regexp_extract(extraction_date,
+  '^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)$', 1), '') AS TIMESTAMP)"""
+
+SNAPSHOT_VIDEO_RECORDS_SQL = f"""
+SELECT v.snapshot_path, v.pos, f.modified_at AS file_modified_at, {_EXTRACTED} AS extracted_at,
+       (v.channel_handle IS NULL AND v.extraction_date IS NULL AND v.total_videos IS NULL) AS bare,
+       coalesce(v.id, v.video_id) AS video_id, v.title, v.published_at, v.duration
+FROM snapshot_videos v JOIN snapshot_files f ON f.path = v.snapshot_path"""
+
+_ENVELOPES = f"""
+SELECT snapshot_path, count(*) AS records, count(DISTINCT coalesce(id, video_id)) AS distinct_videos,
+       max(total_videos) AS declared, max({_EXTRACTED}) AS extracted_at, max(landed_at) AS landed_at,
+       max(channel_handle) AS channel_handle
+FROM snapshot_videos GROUP BY 1"""
+
+SNAPSHOT_COMPLETENESS_SQL = f"""
+SELECT f.path, coalesce(e.records, 0)::BIGINT AS records, coalesce(e.distinct_videos, 0)::BIGINT AS distinct_videos,
+       e.declared::INTEGER AS declared, coalesce(e.declared IS NOT NULL AND e.declared <> e.records, false) AS mismatch,
+       epoch_us(f.modified_at - e.extracted_at) / 3600000000.0 AS landing_delay_hours
+FROM snapshot_files f LEFT JOIN ({_ENVELOPES}) e ON e.snapshot_path = f.path
+WHERE suffix(f.path, '.json')"""
+
+LATE_SNAPSHOTS_SQL = f"""
+WITH e AS ({_ENVELOPES.replace("FROM snapshot_videos", "FROM snapshot_videos WHERE extraction_date IS NOT NULL")})
+SELECT snapshot_path, channel_handle, extracted_at, landed_at,
+       epoch_us(landed_at - extracted_at) / 3600000000.0 AS delay_hours
+FROM e WHERE epoch_us(landed_at - extracted_at) / 3600000000.0 > 24"""
+
+SNAPSHOT_COVERAGE_SQL = f"""
+WITH e AS ({_ENVELOPES}),
+s AS (SELECT f.channel_handle, coalesce(e.extracted_at, e.landed_at) AS observed_at
+      FROM snapshot_files f JOIN e ON e.snapshot_path = f.path WHERE suffix(f.path, '.json')),
+p AS (SELECT * FROM s WHERE CAST(observed_at AS DATE) BETWEEN DATE '2024-05-02' AND DATE '2024-05-31'),
+c AS (SELECT channel_handle, count(*) AS files, count(DISTINCT CAST(observed_at AS DATE)) AS days,
+             min(observed_at) AS fo, max(observed_at) AS lo FROM p GROUP BY 1)
+SELECT ch.channel_handle, coalesce(c.files, 0)::BIGINT AS files, coalesce(c.days, 0)::BIGINT AS days_covered,
+       (30 - coalesce(c.days, 0))::BIGINT AS missing_days, c.fo AS first_observed, c.lo AS last_observed
+FROM channels ch LEFT JOIN c USING (channel_handle)"""
+
+EXPIRE_SNAPSHOTS_SQL = """
+SELECT path, modified_at, modified_at < TIMESTAMP '2024-05-25 00:05:00' AS expired
+FROM snapshot_files WHERE suffix(path, '.json')"""
+
+API_QUOTA_USAGE_SQL = """
+SELECT CAST(fetched_at AS DATE) AS fetch_date, count(*)::BIGINT AS calls,
+       sum(CASE kind WHEN 'search' THEN 100 WHEN 'channels' THEN 1 WHEN 'playlistItems' THEN 1 WHEN 'videos' THEN 1 ELSE 0 END)::BIGINT AS units,
+       sum(CASE kind WHEN 'search' THEN 100 WHEN 'channels' THEN 1 WHEN 'playlistItems' THEN 1 WHEN 'videos' THEN 1 ELSE 0 END) / 10000.0 AS share_of_quota
+FROM api_pages GROUP BY 1"""
+
+API_ERROR_SUMMARY_SQL = """
+SELECT kind, http_status, json_valid(body) AS body_parses, count(*)::BIGINT AS pages,
+       count_if(coalesce(json_valid(body) AND json_type(body, '$.items') = 'ARRAY' AND json_array_length(body, '$.items') = 0, false))::BIGINT AS empty_items
+FROM api_pages GROUP BY 1, 2, 3"""

@@ -210,3 +210,93 @@ def raw_quality_report(records: DataFrame) -> DataFrame:
     return measures.select(F.explode(F.array(*rows)).alias("r")).select(
         "r.rule", "r.violations", F.when(_c("r.violations") > 0, "fail").otherwise("pass").alias("outcome")
     )
+
+
+# DuckDB statements of the rules at the default run time, over the core derived
+# from ``video_stage`` and over ``video_stage`` itself.
+_AS_OF_SQL = "TIMESTAMP '2024-06-01 00:05:00'"
+_ROW_RULES_SQL = [
+    ("R2", "core", "video_id IS NULL", "fail"),
+    ("R3", "core", "title IS NULL", "fail"),
+    ("R4", "core", "published_at IS NULL", "fail"),
+    ("R5", "core", "view_count IS NULL", "fail"),
+    ("R7", "core", "view_count IS NOT NULL AND try_cast(view_count::VARCHAR AS BIGINT) IS NULL", "fail"),
+    ("R8", "core", "like_count IS NOT NULL AND try_cast(like_count::VARCHAR AS BIGINT) IS NULL", "fail"),
+    ("R9", "core", "comment_count IS NOT NULL AND try_cast(comment_count::VARCHAR AS BIGINT) IS NULL", "fail"),
+    ("R10", "core", "view_count < 0", "fail"),
+    ("R11", "core", "like_count < 0", "fail"),
+    ("R12", "core", "comment_count < 0", "fail"),
+    ("R13", "core", "length(video_id) <> 11", "fail"),
+    ("R14", "core", "NOT regexp_full_match(video_id, '[A-Za-z0-9_-]{11}')", "fail"),
+    ("R15", "core", "length(title) < 1", "fail"),
+    ("R16", "core", "length(title) > 200", "warn"),
+    ("R17", "core", f"published_at > {_AS_OF_SQL}", "fail"),
+    ("R18", "core", "published_at < TIMESTAMP '2005-01-01 00:00:00'", "fail"),
+    ("R19", "core", f"loaded_at < {_AS_OF_SQL} - INTERVAL 1 DAY", "fail"),
+    ("R20", "core", "like_count > view_count", "warn"),
+    ("R21", "core", "NOT regexp_full_match(duration, 'PT([0-9]+H)?([0-9]+M)?([0-9]+S)?')", "fail"),
+    ("R23", "staging", "video_id IS NULL", "fail"),
+    ("R25", "staging", "view_count IS NULL", "fail"),
+]
+
+
+def _scan_sql() -> str:
+    from clipyard.operators.enrich import CORE_SQL
+
+    parts = [
+        "SELECT 'R1' AS rule, 'core' AS table_name, (SELECT count(*) FROM core)::BIGINT AS violations, "
+        "CASE WHEN (SELECT count(*) FROM core) = 0 THEN 'fail' WHEN (SELECT count(*) FROM core) < 10 THEN 'warn' ELSE 'pass' END AS outcome",
+        "SELECT 'R22', 'staging', (SELECT count(*) FROM st)::BIGINT, CASE WHEN (SELECT count(*) FROM st) = 0 THEN 'fail' ELSE 'pass' END",
+    ]
+    for rule, table in (("R6", "core"), ("R24", "st")):
+        n = f"(SELECT count(*) FROM (SELECT video_id FROM {table} WHERE video_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))"
+        parts.append(f"SELECT '{rule}', '{'core' if table == 'core' else 'staging'}', {n}::BIGINT, CASE WHEN {n} > 0 THEN 'fail' ELSE 'pass' END")
+    for rule, table, pred, level in _ROW_RULES_SQL:
+        rel = "core" if table == "core" else "st"
+        n = f"(SELECT count_if({pred}) FROM {rel})"
+        if rule == "R19":
+            worst = f"(SELECT count_if(loaded_at < {_AS_OF_SQL} - INTERVAL 2 DAY) FROM core)"
+            outcome = f"CASE WHEN {worst} > 0 THEN 'fail' WHEN {n} > 0 THEN 'warn' ELSE 'pass' END"
+        else:
+            outcome = f"CASE WHEN {n} > 0 THEN '{level}' ELSE 'pass' END"
+        parts.append(f"SELECT '{rule}', '{table}', {n}::BIGINT, {outcome}")
+    body = "\nUNION ALL ".join(parts)
+    return f"WITH core AS ({CORE_SQL}), st AS (SELECT * FROM video_stage)\n{body}"
+
+
+def _failed_rows_sql() -> str:
+    from clipyard.operators.enrich import CORE_SQL
+
+    parts = []
+    for rule, table, pred, level in _ROW_RULES_SQL:
+        if table != "core" or rule in ("R7", "R8", "R9"):
+            continue
+        lvl = f"'{level}'"
+        if rule == "R19":
+            lvl = f"CASE WHEN loaded_at < {_AS_OF_SQL} - INTERVAL 2 DAY THEN 'fail' ELSE 'warn' END"
+        parts.append(f"SELECT video_id, '{rule}' AS rule, {lvl} AS level FROM core WHERE coalesce({pred}, false)")
+    return f"WITH core AS ({CORE_SQL})\n" + "\nUNION ALL ".join(parts)
+
+
+QUALITY_SCAN_SQL = _scan_sql()
+
+QUALITY_GATE_SQL = f"""
+WITH r AS ({QUALITY_SCAN_SQL})
+SELECT CASE WHEN count_if(outcome = 'fail') > 0 THEN 'fail' WHEN count_if(outcome = 'warn') > 0 THEN 'warn' ELSE 'pass' END AS verdict,
+       count_if(outcome = 'fail')::BIGINT AS failed_rules, count_if(outcome = 'warn')::BIGINT AS warned_rules FROM r"""
+
+FAILED_ROWS_SQL = _failed_rows_sql()
+
+RAW_QUALITY_REPORT_SQL = r"""
+WITH t AS (
+  SELECT
+    count_if(coalesce(views, view_count) IS NOT NULL AND NOT regexp_matches(coalesce(views, view_count), '^\s*[+-]?[0-9]+\s*$')) AS a,
+    count_if(coalesce(likes, like_count) IS NOT NULL AND NOT regexp_matches(coalesce(likes, like_count), '^\s*[+-]?[0-9]+\s*$')) AS b,
+    count_if(coalesce(comments, comment_count) IS NOT NULL AND NOT regexp_matches(coalesce(comments, comment_count), '^\s*[+-]?[0-9]+\s*$')) AS c,
+    count_if(published_at IS NOT NULL AND NOT (regexp_full_match(substr(published_at, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             AND try_cast(substr(published_at, 1, 10) AS DATE) IS NOT NULL)) AS d
+  FROM snapshot_videos)
+SELECT 'view_count_integer' AS rule, a::BIGINT AS violations, CASE WHEN a > 0 THEN 'fail' ELSE 'pass' END AS outcome FROM t
+UNION ALL SELECT 'like_count_integer', b::BIGINT, CASE WHEN b > 0 THEN 'fail' ELSE 'pass' END FROM t
+UNION ALL SELECT 'comment_count_integer', c::BIGINT, CASE WHEN c > 0 THEN 'fail' ELSE 'pass' END FROM t
+UNION ALL SELECT 'published_at_date_format', d::BIGINT, CASE WHEN d > 0 THEN 'fail' ELSE 'pass' END FROM t"""

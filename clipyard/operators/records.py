@@ -166,3 +166,68 @@ def duplicate_records(records: DataFrame) -> DataFrame:
         F.count_distinct("title").alias("distinct_titles"),
         (F.min("c") == F.max("c")).alias("same_counts"),
     ).filter(F.col("occurrences") >= 2)
+
+
+# DuckDB statement of the typed records, with observed_at, over ``snapshot_videos``.
+CAST_RECORDS_BASE_SQL = r"""
+SELECT snapshot_path, pos, landed_at, channel_handle, extraction_date, total_videos, id AS raw_id,
+  vid AS video_id, title, pub AS published_at, duration, v AS view_count, l AS like_count, c AS comment_count,
+  CASE WHEN vid IS NULL THEN 'missing_id'
+       WHEN title IS NULL THEN 'missing_title'
+       WHEN pub IS NULL THEN 'bad_published_at'
+       WHEN duration IS NULL THEN 'missing_duration'
+       WHEN v IS NULL OR l IS NULL OR c IS NULL THEN 'bad_count'
+       WHEN length(vid) > 50 THEN 'id_too_long'
+       WHEN length(duration) > 20 THEN 'duration_too_long' END AS reason,
+  coalesce(try_cast(nullif(regexp_extract(extraction_date,
+      '^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)$', 1), '') AS TIMESTAMP), landed_at) AS observed_at
+FROM (
+  SELECT *, coalesce(id, video_id) AS vid,
+    try_cast(nullif(regexp_extract(published_at,
+      '^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)', 1), '') AS TIMESTAMP) AS pub,
+    try_cast(nullif(regexp_extract(coalesce(views, view_count, '0'), '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT) AS v,
+    try_cast(nullif(regexp_extract(coalesce(likes, like_count, '0'), '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT) AS l,
+    try_cast(nullif(regexp_extract(coalesce(comments, comment_count, '0'), '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT) AS c
+  FROM snapshot_videos)
+"""
+
+CAST_RECORDS_SQL = f"""
+SELECT snapshot_path, pos, landed_at, channel_handle, video_id, title, published_at, duration,
+       view_count, like_count, comment_count, reason FROM ({CAST_RECORDS_BASE_SQL})"""
+
+ACCEPTED_SQL = f"(SELECT * FROM ({CAST_RECORDS_BASE_SQL}) WHERE reason IS NULL)"
+
+FIRST_SEEN_FULL_SQL = f"""
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY landed_at, snapshot_path, pos) AS rn_
+               FROM {ACCEPTED_SQL}) WHERE rn_ = 1"""
+
+FIRST_SEEN_SQL = f"""
+SELECT video_id, snapshot_path, pos, channel_handle, title, published_at, duration, view_count, like_count, comment_count
+FROM ({FIRST_SEEN_FULL_SQL})"""
+
+STAGED_AFTER_SNAPSHOTS_SQL = f"""
+SELECT video_id, channel_handle, title, published_at, duration, view_count, like_count, comment_count FROM video_stage
+UNION ALL
+SELECT video_id, channel_handle, title, published_at, duration, view_count, like_count, comment_count
+FROM ({FIRST_SEEN_FULL_SQL}) f WHERE NOT EXISTS (SELECT 1 FROM video_stage s WHERE s.video_id = f.video_id)"""
+
+NEW_VIDEOS_PER_DAY_SQL = f"""
+SELECT CAST(landed_at AS DATE) AS landing_date, count(*)::BIGINT AS new_videos, count(DISTINCT channel_handle)::BIGINT AS channels
+FROM ({FIRST_SEEN_FULL_SQL}) f WHERE NOT EXISTS (SELECT 1 FROM video_stage s WHERE s.video_id = f.video_id) GROUP BY 1"""
+
+REJECT_REASONS_DAILY_SQL = f"""
+SELECT CAST(landed_at AS DATE) AS landing_date, reason, count(*)::BIGINT AS records, count(DISTINCT snapshot_path)::BIGINT AS files
+FROM ({CAST_RECORDS_BASE_SQL}) WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+ALIAS_USAGE_SQL = """
+SELECT CAST(landed_at AS DATE) AS landing_date,
+       CASE WHEN id IS NOT NULL AND video_id IS NOT NULL THEN 'both' WHEN id IS NOT NULL THEN 'short'
+            WHEN video_id IS NOT NULL THEN 'long' ELSE 'none' END AS naming,
+       count(*)::BIGINT AS records, count(DISTINCT snapshot_path)::BIGINT AS files
+FROM snapshot_videos GROUP BY 1, 2"""
+
+DUPLICATE_RECORDS_SQL = """
+SELECT snapshot_path, coalesce(id, video_id) AS video_id, count(*)::BIGINT AS occurrences, min(pos) AS first_pos,
+       count(DISTINCT title)::BIGINT AS distinct_titles,
+       count(DISTINCT {'v': coalesce(views, view_count), 'l': coalesce(likes, like_count), 'c': coalesce(comments, comment_count)}) = 1 AS same_counts
+FROM snapshot_videos WHERE coalesce(id, video_id) IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2"""

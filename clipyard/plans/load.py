@@ -153,3 +153,27 @@ def run_build_core(wh: Warehouse, stage: DataFrame, as_of=DEFAULT_AS_OF) -> str:
     old_core = read_core(wh)
     core = upsert(old_core.select(*CORE_COLUMNS) if old_core is not None else None, derived)
     return write_core(wh, core)
+
+
+def _load_sql() -> dict[str, str]:
+    from clipyard.operators.enrich import CORE_SQL_TEMPLATE
+    from clipyard.operators.records import STAGED_AFTER_SNAPSHOTS_SQL
+
+    staged = f"({STAGED_AFTER_SNAPSHOTS_SQL})"
+    core = CORE_SQL_TEMPLATE.format(stage=staged)
+    return {"staged": STAGED_AFTER_SNAPSHOTS_SQL, "core": core}
+
+
+# DuckDB statements of the load results at the default run time: the staging
+# after inserting unseen videos, and the core derived from it.
+STAGE_SNAPSHOTS_SQL = _load_sql()["staged"]
+DAILY_LOAD_SQL = _load_sql()["core"]
+CHANNEL_SUMMARY_SQL = f"""
+WITH core AS ({DAILY_LOAD_SQL}),
+cc AS (SELECT channel_handle, content_category, count(*) AS n FROM core GROUP BY 1, 2),
+top AS (SELECT channel_handle, content_category FROM (
+          SELECT *, row_number() OVER (PARTITION BY channel_handle ORDER BY n DESC, content_category) AS r_ FROM cc) WHERE r_ = 1)
+SELECT c.channel_handle, count(*)::BIGINT AS video_count, coalesce(sum(view_count), 0)::BIGINT AS total_views,
+       avg(engagement_rate::DOUBLE) AS avg_engagement, count_if(is_trending)::BIGINT AS trending_count,
+       any_value(top.content_category) AS top_category
+FROM core c LEFT JOIN top ON c.channel_handle IS NOT DISTINCT FROM top.channel_handle GROUP BY c.channel_handle"""
