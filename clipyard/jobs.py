@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clipyard.config import DEFAULT_AS_OF, new_work_dir
-from clipyard.operators import enrich, extraction, history, monitoring, quality, records, reports, trending
-from clipyard.plans import load
+from clipyard.operators import approx, enrich, extraction, history, monitoring, quality, records, reports, trending
+from clipyard.plans import load, page, replay, runs
 from clipyard.plans.warehouse import Warehouse
 from clipyard.schemas import CORE_COLUMNS, STAGING, STAGING_COLUMNS
 from clipyard.sources import api_pages
@@ -335,3 +335,52 @@ def upload_cadence(spark, data_dir):
 
 def channel_summary(spark, data_dir, as_of=DEFAULT_AS_OF):
     return reports.channel_summary(daily_load(spark, data_dir, as_of))
+
+
+def snippet_attributes(spark, data_dir):
+    return records.snippet_attributes(snapshot_records(spark, data_dir))
+
+
+# Approximate aggregates --------------------------------------------------------
+
+def approx_trending_threshold(spark, data_dir, as_of=DEFAULT_AS_OF):
+    return approx.approx_trending_threshold(staging(spark, data_dir), as_of)
+
+
+def approx_view_quantiles_by_category(spark, data_dir, as_of=DEFAULT_AS_OF):
+    return approx.approx_view_quantiles_by_category(report_core(spark, data_dir, as_of))
+
+
+def approx_distinct_videos_per_channel(spark, data_dir):
+    return approx.approx_distinct_videos_per_channel(snapshot_records(spark, data_dir))
+
+
+def approx_hot_channels(spark, data_dir):
+    return approx.approx_hot_channels(snapshot_records(spark, data_dir))
+
+
+# Replayed daily runs -----------------------------------------------------------
+
+def audit_stamps(spark, data_dir):
+    return replay.audit_stamps(snapshot_records(spark, data_dir), staging(spark, data_dir))
+
+
+def quality_history(spark, data_dir):
+    return replay.quality_history(snapshot_records(spark, data_dir), staging(spark, data_dir))
+
+
+# Scheduled runs and the report page ---------------------------------------------
+
+def extract_scan_cleanup(spark, data_dir, as_of=DEFAULT_AS_OF, days=monitoring.DEFAULT_RETENTION_DAYS):
+    """The extract-scan-cleanup run into a fresh landing folder; returns the extracted records."""
+    landing = new_work_dir(spark, "extract-scan-cleanup")
+    result = runs.run_extract_scan_cleanup(
+        spark, read_table(spark, data_dir, "channels"), pages(spark, data_dir), staging(spark, data_dir),
+        read_table(spark, data_dir, "snapshot_files"), landing, as_of, days,
+    )
+    return result.records
+
+
+def report_page(spark, data_dir, as_of=DEFAULT_AS_OF, start_date=None, end_date=None, categories=()):
+    """All panels of one page load from one filtered core, as a long table of (panel, row as JSON)."""
+    return page.report_page(spark, report_core(spark, data_dir, as_of), as_of, start_date, end_date, categories)

@@ -231,3 +231,31 @@ SELECT snapshot_path, coalesce(id, video_id) AS video_id, count(*)::BIGINT AS oc
        count(DISTINCT title)::BIGINT AS distinct_titles,
        count(DISTINCT {'v': coalesce(views, view_count), 'l': coalesce(likes, like_count), 'c': coalesce(comments, comment_count)}) = 1 AS same_counts
 FROM snapshot_videos WHERE coalesce(id, video_id) IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+
+def snippet_attributes(records: DataFrame) -> DataFrame:
+    """Description, channel id and title, tags and category id from the passed-through snippet."""
+    return records.select(
+        "snapshot_path", "pos", record_id().alias("video_id"),
+        F.col("snippet.description").alias("description"),
+        F.col("snippet.channelId").alias("channel_id"),
+        F.col("snippet.channelTitle").alias("channel_title"),
+        F.col("snippet.tags").alias("tags"),
+        F.col("snippet.categoryId").alias("category_id"),
+    )
+
+
+SNIPPET_ATTRIBUTES_SQL = """
+SELECT snapshot_path, pos, coalesce(id, video_id) AS video_id, snippet.description AS description,
+       snippet.channelId AS channel_id, snippet.channelTitle AS channel_title, snippet.tags AS tags,
+       snippet.categoryId AS category_id
+FROM snapshot_videos"""
+
+STREAMING_DEDUP_SQL = f"""
+SELECT video_id, snapshot_path, pos, landed_at FROM ({FIRST_SEEN_FULL_SQL})"""
+
+LANDING_MONITOR_SQL = f"""
+SELECT date_trunc('hour', landed_at) AS window_start, count(DISTINCT snapshot_path)::BIGINT AS files,
+       count(*)::BIGINT AS records, count_if(reason IS NOT NULL)::BIGINT AS rejects,
+       count(DISTINCT channel_handle)::BIGINT AS channels
+FROM ({CAST_RECORDS_BASE_SQL}) GROUP BY 1"""

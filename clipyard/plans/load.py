@@ -81,8 +81,8 @@ def write_core(wh: Warehouse, core: DataFrame, version: int | None = None) -> st
         spark.conf.set("spark.sql.files.maxRecordsPerFile", previous)
 
 
-def read_core(wh: Warehouse) -> DataFrame | None:
-    df = wh.read("core")
+def read_core(wh: Warehouse, before: int | None = None) -> DataFrame | None:
+    df = wh.read("core", before=before)
     if df is None:
         return None
     return df.select(*CORE_COLUMNS, "published_month")
@@ -97,28 +97,35 @@ def stage_records(raw_records: DataFrame, stage: DataFrame) -> tuple[DataFrame,
 
 
 def run_load(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame | None = None,
-             as_of=DEFAULT_AS_OF, strict: bool = False) -> LoadResult:
-    """One load run into the warehouse; raises ``QualityGateFailed`` only when ``strict``."""
+             as_of=DEFAULT_AS_OF, strict: bool = False, version: int | None = None) -> LoadResult | None:
+    """One load run into the warehouse; raises ``QualityGateFailed`` only when ``strict``.
+
+    With ``version``, every layer is written as that version and the run reads
+    the versions before it; a run whose version is already committed is
+    skipped (returns None), so replaying a micro-batch changes nothing.
+    """
     as_of = as_timestamp(as_of)
     spark = wh.spark
     wh.create_layers()
-    stage = wh.read("staging", STAGING)
+    if version is not None and version in wh.versions("runs"):
+        return None
+    stage = wh.read("staging", STAGING, before=version)
     if stage is None:
         stage = initial_stage if initial_stage is not None else spark.createDataFrame([], STAGING)
     new_stage, rejected = stage_records(raw_records, stage.select(*STAGING_COLUMNS))
 
-    quarantine_path = wh.commit("quarantine", rejected.withColumn("run_at", ntz(as_of)))
-    staging_path = wh.commit("staging", new_stage)
+    quarantine_path = wh.commit("quarantine", rejected.withColumn("run_at", ntz(as_of)), version=version)
+    staging_path = wh.commit("staging", new_stage, version=version)
     written_stage = spark.read.schema(STAGING).parquet(staging_path)
 
     derived = enrich.enrich(written_stage, as_of)
-    old_core = read_core(wh)
+    old_core = read_core(wh, before=version)
     core = upsert(old_core.select(*CORE_COLUMNS) if old_core is not None else None, derived)
-    core_path = write_core(wh, core)
+    core_path = write_core(wh, core, version=version)
     written_core = spark.read.parquet(core_path).select(*CORE_COLUMNS)
 
     report = quality.quality_report(written_core, written_stage, as_of)
-    quality_path = wh.commit("quality", report.withColumn("as_of", ntz(as_of)))
+    quality_path = wh.commit("quality", report.withColumn("as_of", ntz(as_of)), version=version)
     stored = spark.read.parquet(quality_path)
     verdict = quality.quality_gate(stored).first()
     result = LoadResult(staging_path, core_path, quarantine_path, quality_path,
@@ -127,7 +134,7 @@ def run_load(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame | N
         [(as_of, result.verdict, result.failed_rules, result.warned_rules, staging_path, core_path)],
         "run_at timestamp_ntz, verdict string, failed_rules long, warned_rules long, staging string, core string",
     )
-    wh.commit("runs", status)
+    wh.commit("runs", status, version=version)
     if strict and result.failed:
         raise quality.QualityGateFailed(f"load at {as_of} failed {result.failed_rules} quality rule(s)")
     return result
@@ -146,6 +153,10 @@ def run_staging(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame
     return wh.commit("staging", new_stage)
 
 
+def run_build_core_frame(stage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return enrich.enrich(stage.select(*STAGING_COLUMNS), as_of)
+
+
 def run_build_core(wh: Warehouse, stage: DataFrame, as_of=DEFAULT_AS_OF) -> str:
     """Derive core from ``stage`` and upsert it into the warehouse's core layer."""
     wh.create_layers(("core",))
@@ -177,3 +188,30 @@ SELECT c.channel_handle, count(*)::BIGINT AS video_count, coalesce(sum(view_coun
        avg(engagement_rate::DOUBLE) AS avg_engagement, count_if(is_trending)::BIGINT AS trending_count,
        any_value(top.content_category) AS top_category
 FROM core c LEFT JOIN top ON c.channel_handle IS NOT DISTINCT FROM top.channel_handle GROUP BY c.channel_handle"""
+
+def _write_core_sql() -> str:
+    from clipyard.operators.enrich import CORE_SQL
+
+    return f"""
+SELECT video_id, CAST(date_trunc('month', published_at) AS DATE) AS published_month, * EXCLUDE (video_id)
+FROM ({CORE_SQL})"""
+
+
+WRITE_CORE_SQL = _write_core_sql()
+
+
+def _audit_sql() -> str:
+    from clipyard.operators.records import FIRST_SEEN_FULL_SQL
+
+    return f"""
+WITH runs AS (SELECT DISTINCT CAST(landed_at AS DATE) AS d FROM snapshot_videos),
+last AS (SELECT CAST(max(d) + 1 AS TIMESTAMP) + INTERVAL 5 MINUTE AS t FROM runs),
+f AS ({FIRST_SEEN_FULL_SQL})
+SELECT video_id, CAST(NULL AS TIMESTAMP) AS created_at, (SELECT t FROM last) AS updated_at, (SELECT t FROM last) AS loaded_at
+FROM video_stage
+UNION ALL
+SELECT video_id, CAST(CAST(landed_at AS DATE) + 1 AS TIMESTAMP) + INTERVAL 5 MINUTE, (SELECT t FROM last), (SELECT t FROM last)
+FROM f WHERE NOT EXISTS (SELECT 1 FROM video_stage s WHERE s.video_id = f.video_id)"""
+
+
+AUDIT_STAMPS_SQL = _audit_sql()

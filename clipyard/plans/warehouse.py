@@ -52,13 +52,13 @@ class Warehouse:
     def version_path(self, layer: str, version: int) -> str:
         return f"{self.layer_path(layer)}/v={version:06d}"
 
-    def latest_path(self, layer: str) -> str | None:
-        vs = self.versions(layer)
+    def latest_path(self, layer: str, before: int | None = None) -> str | None:
+        vs = [v for v in self.versions(layer) if before is None or v < before]
         return self.version_path(layer, vs[-1]) if vs else None
 
-    def read(self, layer: str, schema=None) -> DataFrame | None:
-        """The latest committed version, or None when the layer has none."""
-        path = self.latest_path(layer)
+    def read(self, layer: str, schema=None, before: int | None = None) -> DataFrame | None:
+        """The latest committed version (below ``before``, when given), or None when there is none."""
+        path = self.latest_path(layer, before)
         if path is None:
             return None
         reader = self.spark.read
