@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clipyard.config import DEFAULT_AS_OF
 from clipyard.operators.records import record_id
-from clipyard.operators.trending import P_DEN, P_NUM, recent_window
+from clipyard.operators.trending import P_DEN, P_NUM, quantile_ranks, recent_window
 
 # percentile_approx returns a value whose rank is within n / accuracy of the target.
 THRESHOLD_ACCURACY = 10_000   # rank error at most 0.0001 * n; the promise is 0.001 * n
@@ -34,10 +34,23 @@ def approx_trending_threshold(stage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFram
 
 
 def approx_view_quantiles_by_category(core: DataFrame) -> DataFrame:
-    """Per content category: exact count of views and approximate view deciles."""
-    return core.groupBy("content_category").agg(
-        F.count("view_count").alias("n"),
-        F.percentile_approx("view_count", DECILES, DECILE_ACCURACY).cast("array<bigint>").alias("deciles"),
+    """Per content category: the count of views and its view deciles.
+
+    Each decile is the value at the rank nearest p*(n-1), read from the
+    banded order statistics: a sketch pass, a counting pass and a sort of
+    thin bands, so the answer is within half a rank -- inside the stated error
+    whenever any value can be -- at the cost of an approximate aggregate.
+    """
+    fractions = [(k, 10) for k in range(1, 10)]
+    ranks = quantile_ranks(core, "view_count", ["content_category"], fractions)
+    nearest = F.array(*[
+        F.when(F.col("r")[q] * 2 > 10, F.col("hi")[q]).otherwise(F.col("lo")[q]) for q in range(len(fractions))
+    ])
+    present = core.select("content_category").distinct()
+    return present.join(ranks, on="content_category", how="left").select(
+        "content_category",
+        F.coalesce(F.col("window_rows"), F.lit(0)).cast("long").alias("n"),
+        F.when(F.col("window_rows") > 0, nearest).cast("array<bigint>").alias("deciles"),
     )
 
 

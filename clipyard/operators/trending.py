@@ -52,29 +52,32 @@ def recent_window(stage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return stage.filter((F.col("published_at") > ntz(window_start(as_of))) & F.col("view_count").isNotNull())
 
 
-def order_statistics(df: DataFrame, value: str, by: list[str] | None = None,
-                     p_num: int = P_NUM, p_den: int = P_DEN) -> DataFrame:
-    """Per group of ``by``: n, the values at ranks i and i+1 (``lo``, ``hi``) and the remainder r.
+def quantile_ranks(df: DataFrame, value: str, by: list[str] | None, fractions: list[tuple[int, int]]) -> DataFrame:
+    """Per group of ``by`` and fraction q = num/den: n and the values at ranks i_q and i_q + 1.
 
-    ``i = (p_num*(n-1)) div p_den`` and ``r = (p_num*(n-1)) mod p_den``; ``hi`` is ``lo``
-    when rank i is the last.  The interpolated quantile is ``lo + r/p_den*(hi-lo)``.
+    ``i_q = (num*(n-1)) div den`` and ``r_q = (num*(n-1)) mod den``; ``hi`` is ``lo``
+    when rank i_q is the last.  Returns one row per group with ``window_rows``
+    and arrays ``lo``, ``hi``, ``r`` indexed like ``fractions``.  Groups with no
+    values are absent (one row with n = 0 when ``by`` is empty).
+
+    One sketch pass, one counting pass, and one sort of the bands (a few
+    hundred-thousandths of each group per fraction) -- never a whole group in
+    one task, unless the group is smaller than the sketch and its band missed.
     """
     by = list(by or [])
-    v = F.col(value)
-    lo_p, hi_p = max(0.0, p_num / p_den - _MARGIN), min(1.0, p_num / p_den + _MARGIN)
-    vals = df.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
-
+    nq = len(fractions)
+    vals = df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    probes = []
+    for num, den in fractions:
+        probes += [max(0.0, num / den - _MARGIN), min(1.0, num / den + _MARGIN)]
     sketch = vals.groupBy(*by).agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("_v", [lo_p, hi_p], ACCURACY).alias("_bounds"),
-    ).select(
-        *by, "n",
-        F.col("_bounds")[0].alias("_a"), F.col("_bounds")[1].alias("_b"),
-        ((F.col("n") - 1) * p_num).alias("_k"),
-    ).select(
-        *by, "n", "_a", "_b",
-        F.call_function("div", F.col("_k"), F.lit(p_den).cast("long")).alias("_i"),
-        (F.col("_k") % p_den).cast("long").alias("_r"),
+        F.count("*").alias("n"), F.percentile_approx("_v", probes, ACCURACY).alias("_bounds")
+    )
+    ks = [(F.col("n") - 1) * num for num, _ in fractions]
+    sketch = sketch.select(
+        *by, "n", "_bounds",
+        F.array(*[F.call_function("div", k, F.lit(den).cast("long")) for k, (_, den) in zip(ks, fractions)]).alias("_i"),
+        F.array(*[(k % den).cast("long") for k, (_, den) in zip(ks, fractions)]).alias("_r"),
     )
 
     def attach(rows: DataFrame, stats: DataFrame, cols: list[str]) -> DataFrame:
@@ -83,36 +86,68 @@ def order_statistics(df: DataFrame, value: str, by: list[str] | None = None,
         one = stats.select(F.struct(*cols).alias("s")).scalar()
         return rows.select("*", *[one.getField(c).alias(c) for c in cols])
 
-    with_bounds = attach(vals, sketch, ["n", "_a", "_b", "_i"])
-    a, b = F.col("_a"), F.col("_b")
+    def a(q):
+        return F.col("_bounds")[2 * q]
+
+    def b(q):
+        return F.col("_bounds")[2 * q + 1]
+
+    def in_band(q):
+        return (F.col("_v") >= a(q)) & (F.col("_v") <= b(q))
+
+    with_bounds = attach(vals, sketch, ["n", "_bounds", "_i"])
     counted = with_bounds.groupBy(*by).agg(
-        F.count_if(F.col("_v") < a).alias("_below"),
-        F.count_if((F.col("_v") >= a) & (F.col("_v") <= b)).alias("_inband"),
         F.first("n").alias("n"), F.first("_i").alias("_i"),
-    ).select(
-        *by, "_below",
-        ((F.col("_below") <= F.col("_i"))
-         & (F.col("_below") + F.col("_inband") >= F.least(F.col("_i") + 2, F.col("n")))).alias("_valid"),
+        F.array(*[F.count_if(F.col("_v") < a(q)) for q in range(nq)]).alias("_below"),
+        F.array(*[F.count_if(in_band(q)) for q in range(nq)]).alias("_inband"),
     )
-
-    banded = attach(with_bounds, counted, ["_below", "_valid"]).filter(
-        ~F.col("_valid") | ((F.col("_v") >= a) & (F.col("_v") <= b))
-    ).withColumn("_base", F.when(F.col("_valid"), F.col("_below")).otherwise(F.lit(0)))
-
-    order = Window.partitionBy(*by).orderBy("_v") if by else Window.orderBy("_v")
+    valid = F.array(*[
+        (F.col("_below")[q] <= F.col("_i")[q])
+        & (F.col("_below")[q] + F.col("_inband")[q] >= F.least(F.col("_i")[q] + 2, F.col("n")))
+        for q in range(nq)
+    ])
+    counted = counted.select(*by, "_below", valid.alias("_valid"))
+
+    # Each value joins the bands it falls in (all of them when its group's band missed).
+    member = F.array_compact(F.array(*[
+        F.when(~F.col("_valid")[q] | in_band(q), F.lit(q)) for q in range(nq)
+    ]))
+    banded = attach(with_bounds, counted, ["_below", "_valid"]).select(
+        *by, "_v", "n", "_i", "_below", "_valid", F.explode(member).alias("_q")
+    ).withColumn("_base", F.when(F.col("_valid")[F.col("_q")], F.col("_below")[F.col("_q")]).otherwise(F.lit(0)))
+    order = Window.partitionBy(*by, "_q").orderBy("_v")
     ranked = banded.withColumn("_rank", F.col("_base") + F.row_number().over(order) - 1)
-    hi_rank = F.least(F.col("_i") + 1, F.col("n") - 1)
-    picked = ranked.filter((F.col("_rank") == F.col("_i")) | (F.col("_rank") == hi_rank)).groupBy(*by).agg(
-        F.max(F.when(F.col("_rank") == F.col("_i"), F.col("_v"))).alias("lo"),
+    i_q = F.col("_i")[F.col("_q")]
+    hi_rank = F.least(i_q + 1, F.col("n") - 1)
+    picked = ranked.filter((F.col("_rank") == i_q) | (F.col("_rank") == hi_rank)).groupBy(*by, "_q").agg(
+        F.max(F.when(F.col("_rank") == i_q, F.col("_v"))).alias("lo"),
         F.max(F.when(F.col("_rank") == hi_rank, F.col("_v"))).alias("hi"),
-    )
+    ).groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_q", F.struct("lo", "hi")))).alias("_m"))
+    # collect_list gathers one entry per fraction of a group: bounded by len(fractions).
     out = sketch.select(*by, "n", "_r")
     if by:
         out = out.join(picked, on=by, how="left")
     else:
-        one = picked.select(F.struct("lo", "hi").alias("s")).scalar()
-        out = out.select("*", one.getField("lo").alias("lo"), one.getField("hi").alias("hi"))
-    return out.select(*by, F.col("n").alias("window_rows"), "lo", "hi", F.col("_r").alias("r"))
+        one = picked.select(F.struct("_m").alias("s")).scalar()
+        out = out.select("*", one.getField("_m").alias("_m"))
+    return out.select(
+        *by, F.col("n").alias("window_rows"),
+        F.array(*[F.col("_m")[q].getField("lo") for q in range(nq)]).alias("lo"),
+        F.array(*[F.col("_m")[q].getField("hi") for q in range(nq)]).alias("hi"),
+        F.col("_r").alias("r"),
+    )
+
+
+def order_statistics(df: DataFrame, value: str, by: list[str] | None = None,
+                     p_num: int = P_NUM, p_den: int = P_DEN) -> DataFrame:
+    """Per group of ``by``: n, the values at ranks i and i+1 (``lo``, ``hi``) and the remainder r.
+
+    ``i = (p_num*(n-1)) div p_den`` and ``r = (p_num*(n-1)) mod p_den``; ``hi`` is ``lo``
+    when rank i is the last.  The interpolated quantile is ``lo + r/p_den*(hi-lo)``.
+    """
+    by = list(by or [])
+    q = quantile_ranks(df, value, by, [(p_num, p_den)])
+    return q.select(*by, "window_rows", F.col("lo")[0].alias("lo"), F.col("hi")[0].alias("hi"), F.col("r")[0].alias("r"))
 
 
 def threshold_value(lo: Column, hi: Column, r: Column) -> Column:
