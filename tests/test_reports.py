@@ -29,12 +29,16 @@ CASES = {
 }
 
 
+SCALES = ["sf0.01", "odd"]
+
+
 @pytest.fixture(scope="module")
-def con():
-    return duck(sf_dir("sf0.01"))
+def cons():
+    return {s: duck(sf_dir(s)) for s in SCALES}
 
 
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_sql(spark, con, name):
-    df = getattr(jobs, name)(spark, sf_dir("sf0.01"))
-    assert_same(df, con, CASES[name])
+def test_report_matches_sql(spark, cons, name, scale):
+    df = getattr(jobs, name)(spark, sf_dir(scale))
+    assert_same(df, cons[scale], CASES[name])
