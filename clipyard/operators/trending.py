@@ -65,6 +65,10 @@ def quantile_ranks(df: DataFrame, value: str, by: list[str] | None, fractions: l
     one task, unless the group is smaller than the sketch and its band missed.
     """
     by = list(by or [])
+    single = not by
+    if single:
+        # One group: its statistics are one row, joined back by an explicit broadcast.
+        df, by = df.withColumn("_g", F.lit(0)), ["_g"]
     nq = len(fractions)
     vals = df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
     probes = []
@@ -81,10 +85,8 @@ def quantile_ranks(df: DataFrame, value: str, by: list[str] | None, fractions: l
     )
 
     def attach(rows: DataFrame, stats: DataFrame, cols: list[str]) -> DataFrame:
-        if by:
-            return rows.join(stats.select(*by, *cols), on=by, how="inner")
-        one = stats.select(F.struct(*cols).alias("s")).scalar()
-        return rows.select("*", *[one.getField(c).alias(c) for c in cols])
+        side = stats.select(*by, *cols)
+        return rows.join(F.broadcast(side) if single else side, on=by, how="inner")
 
     def a(q):
         return F.col("_bounds")[2 * q]
@@ -124,14 +126,10 @@ def quantile_ranks(df: DataFrame, value: str, by: list[str] | None, fractions: l
         F.max(F.when(F.col("_rank") == hi_rank, F.col("_v"))).alias("hi"),
     ).groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_q", F.struct("lo", "hi")))).alias("_m"))
     # collect_list gathers one entry per fraction of a group: bounded by len(fractions).
-    out = sketch.select(*by, "n", "_r")
-    if by:
-        out = out.join(picked, on=by, how="left")
-    else:
-        one = picked.select(F.struct("_m").alias("s")).scalar()
-        out = out.select("*", one.getField("_m").alias("_m"))
+    out = sketch.select(*by, "n", "_r").join(picked, on=by, how="left")
+    keys = [] if single else by
     return out.select(
-        *by, F.col("n").alias("window_rows"),
+        *keys, F.col("n").alias("window_rows"),
         F.array(*[F.col("_m")[q].getField("lo") for q in range(nq)]).alias("lo"),
         F.array(*[F.col("_m")[q].getField("hi") for q in range(nq)]).alias("hi"),
         F.col("_r").alias("r"),
@@ -170,29 +168,31 @@ def threshold_stats(stage: DataFrame, as_of=DEFAULT_AS_OF, by: list[str] | None
 def trending_threshold(stage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row: window_rows and the threshold (NULL for an empty window)."""
     window = recent_window(stage, as_of)
-    n = window.agg(F.count("*").alias("n")).scalar()
-    stats = order_statistics(window, "view_count")
-    one = stats.select(F.struct("lo", "hi", "r").alias("s")).scalar()
-    base = window.sparkSession.range(1)
-    return base.select(
-        n.cast("long").alias("window_rows"),
-        threshold_value(one.getField("lo"), one.getField("hi"), one.getField("r")).alias("threshold"),
+    stats = order_statistics(window, "view_count").withColumn("_g", F.lit(0))
+    # A global count always yields one row, also for an empty window.
+    total = window.agg(F.count(F.lit(1)).alias("window_rows")).withColumn("_g", F.lit(0))
+    return total.join(F.broadcast(stats.drop("window_rows")), on="_g", how="left").select(
+        "window_rows", threshold_value(F.col("lo"), F.col("hi"), F.col("r")).alias("threshold")
     )
 
 
-def trending_flag_column(stage: DataFrame, as_of=DEFAULT_AS_OF) -> Column:
-    """A column, usable on any frame with view_count, testing it against the global threshold.
+def with_trending_flag(rows: DataFrame, threshold_source: DataFrame, as_of=DEFAULT_AS_OF,
+                       name: str = "is_trending") -> DataFrame:
+    """``rows`` with a column testing view_count against the threshold of ``threshold_source``.
 
-    The threshold is an uncorrelated scalar subquery: computed once, never joined.
+    The statistics are at most one row, joined back by an explicit broadcast,
+    so the rows are never shuffled for the flag.
     """
-    stats = threshold_stats(stage, as_of)
-    one = stats.select(F.struct("lo", "hi", "r").alias("s")).scalar()
-    return reaches(F.col("view_count"), one.getField("lo"), one.getField("hi"), one.getField("r"))
+    stats = threshold_stats(threshold_source, as_of).select("lo", "hi", "r").withColumn("_g", F.lit(0))
+    joined = rows.withColumn("_g", F.lit(0)).join(F.broadcast(stats), on="_g", how="left")
+    return joined.withColumn(name, reaches(F.col("view_count"), F.col("lo"), F.col("hi"), F.col("r"))).drop(
+        "_g", "lo", "hi", "r"
+    )
 
 
 def flag_trending(stage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """video_id and is_trending for every staged row, of any publication date."""
-    return stage.select("video_id", trending_flag_column(stage, as_of).alias("is_trending"))
+    return with_trending_flag(stage.select("video_id", "view_count"), stage, as_of).select("video_id", "is_trending")
 
 
 def channel_trending_threshold(stage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
