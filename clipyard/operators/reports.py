@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipyard.config import DEFAULT_AS_OF, as_date
+from clipyard.config import DEFAULT_AS_OF, as_date, checkpoint_root
 from clipyard.operators.enrich import CORE_SQL
 from clipyard.operators.trending import ntz
 
@@ -148,9 +148,13 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
     Rows are range-partitioned and sorted by ``order``; each partition numbers
     its own rows, and a prefix sum over the per-partition counts (one row per
     partition, so a bounded broadcast) turns local numbers into global ones.
+    The range-partitioned rows are checkpointed once (to the shared checkpoint
+    folder): range bounds come from sampling, and both branches must see the
+    same partition of every row.
     """
     pid = "_pid"
-    ranged = df.repartitionByRange(*order).withColumn(pid, F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn(pid, F.spark_partition_id()).checkpoint(eager=True)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(pid).orderBy(*order)))
     counts = ranged.groupBy(pid).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

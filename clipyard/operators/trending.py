@@ -98,8 +98,10 @@ def quantile_ranks(df: DataFrame, value: str, by: list[str] | None, fractions: l
         return (F.col("_v") >= a(q)) & (F.col("_v") <= b(q))
 
     with_bounds = attach(vals, sketch, ["n", "_bounds", "_i"])
+    # The bounds travel with the counts: a sketch is not bound to give the same
+    # answer if it were evaluated again, and the band must be the counted one.
     counted = with_bounds.groupBy(*by).agg(
-        F.first("n").alias("n"), F.first("_i").alias("_i"),
+        F.first("n").alias("n"), F.first("_i").alias("_i"), F.first("_bounds").alias("_bounds"),
         F.array(*[F.count_if(F.col("_v") < a(q)) for q in range(nq)]).alias("_below"),
         F.array(*[F.count_if(in_band(q)) for q in range(nq)]).alias("_inband"),
     )
@@ -108,13 +110,13 @@ def quantile_ranks(df: DataFrame, value: str, by: list[str] | None, fractions: l
         & (F.col("_below")[q] + F.col("_inband")[q] >= F.least(F.col("_i")[q] + 2, F.col("n")))
         for q in range(nq)
     ])
-    counted = counted.select(*by, "_below", valid.alias("_valid"))
+    counted = counted.select(*by, "n", "_i", "_bounds", "_below", valid.alias("_valid"))
 
     # Each value joins the bands it falls in (all of them when its group's band missed).
     member = F.array_compact(F.array(*[
         F.when(~F.col("_valid")[q] | in_band(q), F.lit(q)) for q in range(nq)
     ]))
-    banded = attach(with_bounds, counted, ["_below", "_valid"]).select(
+    banded = attach(vals, counted, ["n", "_i", "_bounds", "_below", "_valid"]).select(
         *by, "_v", "n", "_i", "_below", "_valid", F.explode(member).alias("_q")
     ).withColumn("_base", F.when(F.col("_valid")[F.col("_q")], F.col("_below")[F.col("_q")]).otherwise(F.lit(0)))
     order = Window.partitionBy(*by, "_q").orderBy("_v")
