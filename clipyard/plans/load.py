@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,16 +60,15 @@ def upsert(old: DataFrame | None, new: DataFrame, key: str = "video_id") -> Data
 
 
 def layout_core(core: DataFrame) -> DataFrame:
-    """Core with its month column, range-partitioned by month and publication time.
+    """Core with its month column, clustered by month and sorted by publication time.
 
-    Ranges (not a hash of the month) split a busy month over many tasks and
-    files, and sorting by publication time inside each file keeps the Parquet
-    row-group statistics tight for date filters.
+    The rebalance hint clusters rows by month while AQE splits a busy month
+    over several tasks and files (and merges small ones), so no month lands
+    in one task; sorting by publication time inside each file keeps the
+    Parquet row-group statistics tight for date filters.
     """
     with_month = core.withColumn("published_month", published_month())
-    return with_month.repartitionByRange("published_month", "published_at", "video_id").sortWithinPartitions(
-        "published_month", "published_at"
-    )
+    return with_month.hint("rebalance", "published_month").sortWithinPartitions("published_month", "published_at")
 
 
 def write_core(wh: Warehouse, core: DataFrame, version: int | None = None) -> str:
@@ -88,12 +88,17 @@ def read_core(wh: Warehouse, before: int | None = None) -> DataFrame | None:
     return df.select(*CORE_COLUMNS, "published_month")
 
 
-def stage_records(raw_records: DataFrame, stage: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new staging, rejected records) for one batch of raw snapshot records."""
-    cast = records.cast_records(raw_records)
+def stage_records(raw_records: DataFrame, stage: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(new staging, rejected records, typed records) for one batch of raw snapshot records.
+
+    The typed records feed both the quarantine and the staging insert, so
+    they are persisted (memory, spilling to disk) for the run; the caller
+    unpersists them once both are written.
+    """
+    cast = records.cast_records(raw_records).persist(StorageLevel.MEMORY_AND_DISK)
     accepted, rejected = records.split_records(cast)
     first = records.first_seen(accepted)
-    return records.insert_if_absent(stage, first), rejected.select(*records.CAST_COLUMNS)
+    return records.insert_if_absent(stage, first), rejected.select(*records.CAST_COLUMNS), cast
 
 
 def run_load(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame | None = None,
@@ -112,10 +117,11 @@ def run_load(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame | N
     stage = wh.read("staging", STAGING, before=version)
     if stage is None:
         stage = initial_stage if initial_stage is not None else spark.createDataFrame([], STAGING)
-    new_stage, rejected = stage_records(raw_records, stage.select(*STAGING_COLUMNS))
+    new_stage, rejected, typed = stage_records(raw_records, stage.select(*STAGING_COLUMNS))
 
     quarantine_path = wh.commit("quarantine", rejected.withColumn("run_at", ntz(as_of)), version=version)
     staging_path = wh.commit("staging", new_stage, version=version)
+    typed.unpersist()
     written_stage = spark.read.schema(STAGING).parquet(staging_path)
 
     derived = enrich.enrich(written_stage, as_of)
@@ -148,9 +154,11 @@ def run_staging(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame
     stage = wh.read("staging", STAGING)
     if stage is None:
         stage = initial_stage if initial_stage is not None else spark.createDataFrame([], STAGING)
-    new_stage, rejected = stage_records(raw_records, stage.select(*STAGING_COLUMNS))
+    new_stage, rejected, typed = stage_records(raw_records, stage.select(*STAGING_COLUMNS))
     wh.commit("quarantine", rejected.withColumn("run_at", ntz(as_timestamp(as_of))))
-    return wh.commit("staging", new_stage)
+    path = wh.commit("staging", new_stage)
+    typed.unpersist()
+    return path
 
 
 def run_build_core_frame(stage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -24,7 +24,7 @@ from clipyard.plans.warehouse import Warehouse
 from clipyard.schemas import CORE_COLUMNS, SNAPSHOT_VIDEOS
 from clipyard.streaming.sinks import KeyedTable
 
-DEFAULT_FILES_PER_TRIGGER = 4
+DEFAULT_FILES_PER_TRIGGER = 10
 # A channel's files more than this far apart start a new extraction session.
 SESSION_GAP_US = 2 * 3600 * 1_000_000
 
