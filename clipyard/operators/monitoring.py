@@ -182,5 +182,5 @@ FROM api_pages GROUP BY 1"""
 
 API_ERROR_SUMMARY_SQL = """
 SELECT kind, http_status, json_valid(body) AS body_parses, count(*)::BIGINT AS pages,
-       count_if(coalesce(json_valid(body) AND json_type(body, '$.items') = 'ARRAY' AND json_array_length(body, '$.items') = 0, false))::BIGINT AS empty_items
-FROM api_pages GROUP BY 1, 2, 3"""
+       count_if(coalesce(json_type(jb, '$.items') = 'ARRAY' AND json_array_length(jb, '$.items') = 0, false))::BIGINT AS empty_items
+FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS jb FROM api_pages) GROUP BY 1, 2, 3"""
