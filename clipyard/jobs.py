@@ -384,3 +384,8 @@ def extract_scan_cleanup(spark, data_dir, as_of=DEFAULT_AS_OF, days=monitoring.D
 def report_page(spark, data_dir, as_of=DEFAULT_AS_OF, start_date=None, end_date=None, categories=()):
     """All panels of one page load from one filtered core, as a long table of (panel, row as JSON)."""
     return page.report_page(spark, report_core(spark, data_dir, as_of), as_of, start_date, end_date, categories)
+
+
+def channel_growth(spark, data_dir):
+    """Per channel and snapshot day, views gained since the channel's previous snapshot day."""
+    return history.channel_growth(accepted_records(spark, data_dir))

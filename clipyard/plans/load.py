@@ -223,3 +223,24 @@ FROM f WHERE NOT EXISTS (SELECT 1 FROM video_stage s WHERE s.video_id = f.video_
 
 
 AUDIT_STAMPS_SQL = _audit_sql()
+
+
+def stamp_audit_columns(previous: DataFrame | None, new: DataFrame, as_of=DEFAULT_AS_OF,
+                        key: str = "video_id") -> DataFrame:
+    """Upsert ``new`` core rows with audit stamps.
+
+    ``created_at`` is set when a key is first inserted and kept afterwards;
+    ``updated_at`` and ``loaded_at`` move to ``as_of`` on every update, even one
+    that changes nothing.  Rows of ``previous`` not in ``new`` are kept as they are.
+    """
+    at = ntz(as_timestamp(as_of))
+    if previous is None:
+        return new.withColumn("created_at", at).withColumn("updated_at", at).withColumn("loaded_at", at)
+    old_stamps = previous.select(key, F.col("created_at").alias("_created"))
+    stamped = new.join(old_stamps, on=key, how="left").select(
+        *[c for c in new.columns if c not in ("created_at", "updated_at", "loaded_at")],
+        F.coalesce(F.col("_created"), at).alias("created_at"),
+        at.alias("updated_at"), at.alias("loaded_at"),
+    )
+    kept = previous.join(new.select(key), on=key, how="left_anti").select(*stamped.columns)
+    return kept.unionByName(stamped)

@@ -20,3 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def concat_batches(frames: list[DataFrame]) -> DataFrame:
+    """Concatenate landed batches by column name, keeping duplicates; absent columns become NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -138,3 +138,30 @@ def test_load_twice_and_upsert(spark):
     old = spark.createDataFrame([("X", 1), ("Y", 2)], "video_id string, v long")
     new = spark.createDataFrame([("Y", 20), ("Z", 30)], "video_id string, v long")
     assert sorted(tuple(r) for r in load.upsert(old, new).collect()) == [("X", 1), ("Y", 20), ("Z", 30)]
+
+
+def test_audit_stamps_keep_creation_and_move_updates(spark):
+    first = spark.createDataFrame([("A", 1), ("B", 2)], "video_id string, v long")
+    t1, t2 = dt.datetime(2024, 5, 2, 0, 5), dt.datetime(2024, 5, 3, 0, 5)
+    core1 = load.stamp_audit_columns(None, first, t1)
+    second = spark.createDataFrame([("B", 2), ("C", 3)], "video_id string, v long")
+    core2 = {r.video_id: (r.v, r.created_at, r.updated_at, r.loaded_at)
+             for r in load.stamp_audit_columns(core1, second, t2).collect()}
+    assert core2 == {"A": (1, t1, t1, t1), "B": (2, t1, t2, t2), "C": (3, t2, t2, t2)}
+
+
+def test_concat_batches_keeps_duplicates_and_fills_missing(spark):
+    from clipyard.sources.tables import concat_batches
+
+    a = spark.createDataFrame([("x", 1), ("x", 1)], "id string, n long")
+    b = spark.createDataFrame([("y",)], "id string")
+    rows = sorted((r.id, r.n) for r in concat_batches([a, b]).collect())
+    assert rows == [("x", 1), ("x", 1), ("y", None)]
+
+
+def test_format_report_display(spark):
+    from clipyard.operators import reports
+
+    df = spark.createDataFrame([("T", 1234567, None)], "title string, view_count long, engagement_rate decimal(5,2)")
+    row = reports.format_report(df).first().asDict()
+    assert row == {"Title": "T", "Views": "1,234,567", "Engagement Rate": None}
