@@ -9,24 +9,17 @@ folders resumes after the last committed batch.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clipyard.config import DEFAULT_AS_OF
-from clipyard.operators import records
+from clipyard.operators import history, records
 from clipyard.plans import load
 from clipyard.plans.warehouse import Warehouse
 from clipyard.schemas import CORE_COLUMNS, SNAPSHOT_VIDEOS
-from clipyard.streaming.sinks import KeyedTable
+from clipyard.streaming.sinks import AppendTable, KeyedTable
 
 DEFAULT_FILES_PER_TRIGGER = 10
-# A channel's files more than this far apart start a new extraction session.
-SESSION_GAP_US = 2 * 3600 * 1_000_000
 
 
 def record_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
@@ -50,10 +43,6 @@ def _run(query_writer, name: str) -> None:
         raise RuntimeError(f"streaming job {name} failed: {query.exception()}")
 
 
-def _us(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
 # Incremental load --------------------------------------------------------------------
 
 def incremental_load(spark: SparkSession, landing_dir: str, initial_stage: DataFrame, work_dir: str,
@@ -84,164 +73,149 @@ def incremental_load(spark: SparkSession, landing_dir: str, initial_stage: DataF
 FIRST_RECORD_SCHEMA = "video_id string, snapshot_path string, pos int, landed_at timestamp_ntz"
 
 
-def _first_record(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    first = pdf.sort_values(["landed_at", "snapshot_path", "pos"], kind="mergesort").head(1)
-    state.update((True,))
-    yield first[["video_id", "snapshot_path", "pos", "landed_at"]]
-
-
 def dedup_records(spark: SparkSession, landing_dir: str, work_dir: str,
                   files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """Pass each video's first accepted record once; later records of a seen id pass nothing."""
-    accepted = records.split_records(records.cast_records(record_stream(spark, landing_dir, files_per_trigger)))[0]
-    firsts = accepted.select("video_id", "snapshot_path", "pos", "landed_at").groupBy("video_id").applyInPandasWithState(
-        _first_record, FIRST_RECORD_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    out = f"{work_dir}/dedup_records"
-    writer = firsts.writeStream.format("parquet").option("path", out).option(
-        "checkpointLocation", f"{work_dir}/checkpoints/dedup_records"
-    ).outputMode("append")
-    _run(writer, "dedup_records")
-    return spark.read.schema(FIRST_RECORD_SCHEMA).parquet(out)
-
+    """Pass each video's first accepted record once; later records of a seen id pass nothing.
 
-# Latest snapshot per channel ---------------------------------------------------------------
+    Per micro-batch: the first record of each video within the batch (a
+    partial minimum, so a hot channel is reduced before the shuffle), minus
+    the ids already passed; the passed records are the state.  Each batch
+    commits one part, so a replayed batch passes nothing new.
+    """
+    out = AppendTable(Warehouse(spark, f"{work_dir}/tables"), "dedup_records", FIRST_RECORD_SCHEMA)
 
-LATEST_VIEWS_SCHEMA = "channel_handle string, latest_path string, observed_at timestamp_ntz, videos long, total_views long"
-LATEST_STATE_SCHEMA = "observed_us long, path string, videos long, total_views long"
+    def pass_new(batch: DataFrame, batch_id: int) -> None:
+        if out.committed(batch_id):
+            return
+        accepted = records.split_records(records.cast_records(batch))[0]
+        first = records.first_seen(accepted).select("video_id", "snapshot_path", "pos", "landed_at")
+        seen = out.read(before=batch_id + 1).select("video_id")
+        out.write_batch(first.join(seen, on="video_id", how="left_anti"), batch_id)
 
+    writer = record_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(pass_new).option(
+        "checkpointLocation", f"{work_dir}/checkpoints/dedup_records"
+    )
+    _run(writer, "dedup_records")
+    return out.read()
 
-def _file_totals(pdf: pd.DataFrame) -> pd.DataFrame:
-    firsts = pdf.sort_values("pos", kind="mergesort").drop_duplicates(["snapshot_path", "video_id"])
-    return firsts.groupby("snapshot_path", sort=False).agg(
-        observed_at=("observed_at", "max"), videos=("video_id", "size"),
-        total_views=("view_count", lambda s: int(s.dropna().sum())),
-    ).reset_index()
 
+# Latest snapshot per channel ---------------------------------------------------------------
 
-def _latest_snapshot(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    files = _file_totals(pd.concat(list(pdfs), ignore_index=True))
-    files["observed_us"] = files["observed_at"].map(_us)
-    best = files.sort_values(["observed_us", "snapshot_path"], kind="mergesort").iloc[-1]
-    candidate = (int(best["observed_us"]), best["snapshot_path"], int(best["videos"]), int(best["total_views"]))
-    if state.exists:
-        current = tuple(state.get)
-        if (candidate[0], candidate[1]) > (current[0], current[1]):
-            state.update(candidate)
-    else:
-        state.update(candidate)
-    cur = tuple(state.get)
-    yield pd.DataFrame({
-        "channel_handle": [key[0]], "latest_path": [cur[1]],
-        "observed_at": [pd.Timestamp(cur[0] * 1000)], "videos": [cur[2]], "total_views": [cur[3]],
-    })
+LATEST_VIEWS_COLUMNS = ["channel_handle", "latest_path", "observed_at", "videos", "total_views"]
 
 
 def channel_latest_views(spark: SparkSession, landing_dir: str, work_dir: str,
                          files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """Per channel, the totals of its most recent snapshot; a late file never replaces a newer one."""
-    accepted = records.split_records(records.cast_records(record_stream(spark, landing_dir, files_per_trigger)))[0]
-    latest = accepted.filter(F.col("channel_handle").isNotNull()).select(
-        "channel_handle", "snapshot_path", "pos", "video_id", "view_count", "observed_at"
-    ).groupBy("channel_handle").applyInPandasWithState(
-        _latest_snapshot, LATEST_VIEWS_SCHEMA, LATEST_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    sink = KeyedTable(Warehouse(spark, f"{work_dir}/tables"), "channel_latest_views", ["channel_handle"],
-                      [f.split()[0] for f in LATEST_VIEWS_SCHEMA.split(", ")])
-    writer = latest.writeStream.foreachBatch(sink.write_batch).outputMode("update").option(
+    """Per channel, the totals of its most recent snapshot; a late file never replaces a newer one.
+
+    Per micro-batch: per-file totals (each video once via its smallest
+    position), the best file per channel, merged with the previous table by
+    keeping the greater (observation time, path).  The table has one row per
+    channel and is committed per batch.
+    """
+    wh = Warehouse(spark, f"{work_dir}/tables")
+    layer = "channel_latest_views"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        if version in wh.versions(layer):
+            return
+        accepted = records.split_records(records.cast_records(batch))[0]
+        best = history.channel_latest_views(accepted)
+        old = wh.read(layer, before=version)
+        if old is not None:
+            best = best.unionByName(old.select(*LATEST_VIEWS_COLUMNS))
+        merged = best.groupBy("channel_handle").agg(
+            F.max(F.struct("observed_at", "latest_path", "videos", "total_views")).alias("l")
+        ).select("channel_handle", "l.latest_path", "l.observed_at", "l.videos", "l.total_views")
+        wh.commit(layer, merged, version=version)
+
+    writer = record_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(merge).option(
         "checkpointLocation", f"{work_dir}/checkpoints/channel_latest_views"
     )
     _run(writer, "channel_latest_views")
-    return sink.read()
+    return wh.read(layer).select(*LATEST_VIEWS_COLUMNS)
 
 
 # Extraction sessions --------------------------------------------------------------------------
 
-SESSIONS_SCHEMA = "channel_handle string, session_start timestamp_ntz, session_end timestamp_ntz, files long, records long"
-
-
-def _sessions(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    files = json.loads(state.get[0]) if state.exists else {}
-    batch = pdf.groupby("snapshot_path").agg(observed_at=("observed_at", "max"), records=("pos", "size"))
-    for path, row in batch.iterrows():
-        files[path] = [_us(row["observed_at"]), int(row["records"])]
-    state.update((json.dumps(files),))
-    ordered = sorted(files.items(), key=lambda kv: (kv[1][0], kv[0]))
-    sessions, prev = [], None
-    for _, (obs, recs) in ordered:
-        if prev is None or obs - prev > SESSION_GAP_US:
-            sessions.append([obs, obs, 0, 0])
-        s = sessions[-1]
-        s[1], s[2], s[3] = obs, s[2] + 1, s[3] + recs
-        prev = obs
-    yield pd.DataFrame({
-        "channel_handle": [key[0]] * len(sessions),
-        "session_start": [pd.Timestamp(s[0] * 1000) for s in sessions],
-        "session_end": [pd.Timestamp(s[1] * 1000) for s in sessions],
-        "files": [s[2] for s in sessions], "records": [s[3] for s in sessions],
-    })
+FILES_SCHEMA = "channel_handle string, snapshot_path string, observed_at timestamp_ntz, records long"
+SESSION_COLUMNS = ["channel_handle", "session_start", "session_end", "files", "records"]
 
 
 def extraction_sessions(spark: SparkSession, landing_dir: str, work_dir: str,
                         files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """Each channel's files grouped into sessions; a late file is placed by its observation time."""
-    rows = records.cast_records(record_stream(spark, landing_dir, files_per_trigger))
-    sessions = rows.filter(F.col("channel_handle").isNotNull()).select(
-        "channel_handle", "snapshot_path", "pos", "observed_at"
-    ).groupBy("channel_handle").applyInPandasWithState(
-        _sessions, SESSIONS_SCHEMA, "files string", "update", GroupStateTimeout.NoTimeout
-    )
-    sink = KeyedTable(Warehouse(spark, f"{work_dir}/tables"), "extraction_sessions", ["channel_handle"],
-                      [f.split()[0] for f in SESSIONS_SCHEMA.split(", ")])
-    writer = sessions.writeStream.foreachBatch(sink.write_batch).outputMode("update").option(
+    """Each channel's files grouped into sessions; a late file is placed by its observation time.
+
+    Per micro-batch: the batch's files (one row each) are appended to the
+    file table, and the sessions of the channels they touch are recomputed
+    from those channels' files and replace that channel's sessions.
+    """
+    wh = Warehouse(spark, f"{work_dir}/tables")
+    files = AppendTable(wh, "files", FILES_SCHEMA)
+    sessions = KeyedTable(wh, "extraction_sessions", ["channel_handle"], SESSION_COLUMNS)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        new_files = history.snapshot_files_seen(records.cast_records(batch))
+        files.write_batch(new_files, batch_id)
+        current = files.read(before=batch_id + 2)
+        mine = spark.read.schema(FILES_SCHEMA).parquet(wh.version_path("files", batch_id + 1)).select("channel_handle").distinct()
+        of_touched = current.join(mine, on="channel_handle", how="left_semi")
+        sessions.write_batch(history.sessions_from_files(of_touched), batch_id)
+
+    writer = record_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(fold).option(
         "checkpointLocation", f"{work_dir}/checkpoints/extraction_sessions"
     )
     _run(writer, "extraction_sessions")
-    return sink.read()
+    return sessions.read()
 
 
 # Landing monitor --------------------------------------------------------------------------------
 
-MONITOR_SCHEMA = "window_start timestamp_ntz, files long, records long, rejects long, channels long"
-
-
-def _hourly(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    if state.exists:
-        recs, rejects, files, channels = state.get
-        files, channels = set(json.loads(files)), set(json.loads(channels))
-    else:
-        recs, rejects, files, channels = 0, 0, set(), set()
-    recs += len(pdf)
-    rejects += int(pdf["reason"].notna().sum())
-    files |= set(pdf["snapshot_path"].dropna())
-    channels |= set(pdf["channel_handle"].dropna())
-    state.update((recs, rejects, json.dumps(sorted(files)), json.dumps(sorted(channels))))
-    yield pd.DataFrame({
-        "window_start": [key[0]], "files": [len(files)], "records": [recs],
-        "rejects": [rejects], "channels": [len(channels)],
-    })
+PAIRS_SCHEMA = "window_start timestamp_ntz, channel_handle string"
+MONITOR_COLUMNS = ["window_start", "files", "records", "rejects", "channels"]
 
 
 def landing_monitor(spark: SparkSession, landing_dir: str, work_dir: str,
                     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """Files, records, rejects and channels per one-hour landing window; nothing is dropped as late."""
-    rows = records.cast_records(record_stream(spark, landing_dir, files_per_trigger))
-    hourly = rows.select(
-        hour_start(F.col("landed_at")).alias("window_start"),
-        "snapshot_path", "channel_handle", "reason",
-    ).groupBy("window_start").applyInPandasWithState(
-        _hourly, MONITOR_SCHEMA, "records long, rejects long, files string, channels string", "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    sink = KeyedTable(Warehouse(spark, f"{work_dir}/tables"), "landing_monitor", ["window_start"],
-                      [f.split()[0] for f in MONITOR_SCHEMA.split(", ")])
-    writer = hourly.writeStream.foreachBatch(sink.write_batch).outputMode("update").option(
+    """Files, records, rejects and channels per one-hour landing window; nothing is dropped as late.
+
+    Per micro-batch: hourly record, reject and file counts (a file lands in
+    one batch, so they add up across batches) plus the (hour, channel) pairs
+    not seen before, which raise that hour's channel count.  Both tables are
+    committed per batch.
+    """
+    wh = Warehouse(spark, f"{work_dir}/tables")
+    pairs = AppendTable(wh, "pairs", PAIRS_SCHEMA)
+    layer = "landing_monitor"
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        if version in wh.versions(layer):
+            return
+        rows = records.cast_records(batch).withColumn("window_start", hour_start(F.col("landed_at")))
+        counts = rows.groupBy("window_start").agg(
+            F.count_distinct("snapshot_path").alias("files"),
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(F.col("reason").isNotNull()).alias("rejects"),
+        )
+        batch_pairs = rows.filter(F.col("channel_handle").isNotNull()).select("window_start", "channel_handle").distinct()
+        new_pairs = batch_pairs.join(pairs.read(before=version), on=["window_start", "channel_handle"], how="left_anti")
+        pairs.write_batch(new_pairs, batch_id)
+        added = spark.read.schema(PAIRS_SCHEMA).parquet(wh.version_path("pairs", version)).groupBy("window_start").agg(
+            F.count(F.lit(1)).alias("channels")
+        )
+        delta = counts.join(added, on="window_start", how="full").select(
+            "window_start", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in MONITOR_COLUMNS[1:]]
+        )
+        old = wh.read(layer, before=version)
+        if old is not None:
+            delta = delta.unionByName(old.select(*MONITOR_COLUMNS))
+        merged = delta.groupBy("window_start").agg(*[F.sum(c).cast("long").alias(c) for c in MONITOR_COLUMNS[1:]])
+        wh.commit(layer, merged, version=version)
+
+    writer = record_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(fold).option(
         "checkpointLocation", f"{work_dir}/checkpoints/landing_monitor"
     )
     _run(writer, "landing_monitor")
-    return sink.read()
+    return wh.read(layer).select(*MONITOR_COLUMNS)

@@ -45,3 +45,33 @@ class KeyedTable:
 
     def read(self) -> DataFrame | None:
         return self.wh.read(self.layer)
+
+
+class AppendTable:
+    """An append-only streaming result: each micro-batch adds one committed part.
+
+    Part ``batch_id + 1`` is written once; reading takes every committed part
+    (optionally only those before a batch), so a replayed batch adds nothing.
+    """
+
+    def __init__(self, warehouse: Warehouse, layer: str, schema):
+        self.wh = warehouse
+        self.layer = layer
+        self.schema = schema
+
+    def parts(self, before: int | None = None) -> list[str]:
+        return [self.wh.version_path(self.layer, v) for v in self.wh.versions(self.layer)
+                if before is None or v < before]
+
+    def read(self, before: int | None = None) -> DataFrame:
+        paths = self.parts(before)
+        if not paths:
+            return self.wh.spark.createDataFrame([], self.schema)
+        return self.wh.spark.read.schema(self.schema).parquet(*paths)
+
+    def committed(self, batch_id: int) -> bool:
+        return batch_id + 1 in self.wh.versions(self.layer)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if not self.committed(batch_id):
+            self.wh.commit(self.layer, rows, version=batch_id + 1)
