@@ -24,7 +24,7 @@ REJECT_REASONS = [
     "id_too_long",
     "duration_too_long",
 ]
-# Column limits of the staging contract: id and duration text lengths.
+# Column limits of the staging table: the longest id and duration text it accepts.
 MAX_ID_LENGTH = 50
 MAX_DURATION_LENGTH = 20
 
