@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clipyard.config import DEFAULT_AS_OF
 from clipyard.functions import categories, durations, metrics
-from clipyard.operators.trending import ntz, with_trending_flag
+from clipyard.operators.trending import ntz, trending_flag_column
 from clipyard.schemas import CORE_COLUMNS, STAGING_COLUMNS
 
 
@@ -21,15 +21,15 @@ def enrich(stage: DataFrame, as_of=DEFAULT_AS_OF, threshold_source: DataFrame |
     v, lk, cm = F.col("view_count"), F.col("like_count"), F.col("comment_count")
     secs = durations.duration_seconds(F.col("duration"))
     source = threshold_source if threshold_source is not None else stage
-    flagged = with_trending_flag(stage.select(*STAGING_COLUMNS), source, as_of)
-    return flagged.select(
+    flag = trending_flag_column(source, as_of)
+    return stage.select(*STAGING_COLUMNS).select(
         *STAGING_COLUMNS,
         secs.alias("duration_seconds"),
         ntz(as_of).alias("loaded_at"),
         categories.content_category(F.col("title")).alias("content_category"),
         metrics.performance_score(v, lk, cm).alias("performance_score"),
         metrics.engagement_rate(v, lk, cm).alias("engagement_rate"),
-        "is_trending",
+        flag.alias("is_trending"),
         durations.length_category(secs).alias("video_length_category"),
         metrics.like_ratio(v, lk).alias("like_ratio"),
     ).select(*CORE_COLUMNS)

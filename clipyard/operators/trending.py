@@ -178,20 +178,31 @@ def trending_threshold(stage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def with_trending_flag(rows: DataFrame, threshold_source: DataFrame, as_of=DEFAULT_AS_OF,
-                       name: str = "is_trending") -> DataFrame:
-    """``rows`` with a column testing view_count against the threshold of ``threshold_source``.
+def trending_bar(threshold_source: DataFrame, as_of=DEFAULT_AS_OF) -> Column:
+    """``10*lo + r*(hi - lo)`` as one exact DECIMAL(38,0) value: a video trends when ``10*views`` reaches it.
 
-    The statistics are at most one row, joined back by an explicit broadcast,
-    so the rows are never shuffled for the flag.
+    An uncorrelated scalar subquery: evaluated once per query, NULL for an
+    empty window, and pruned with the flag from any query that does not use it.
     """
-    stats = threshold_stats(threshold_source, as_of).select("lo", "hi", "r").withColumn("_g", F.lit(0))
-    joined = rows.withColumn("_g", F.lit(0)).join(F.broadcast(stats), on="_g", how="left")
-    return joined.withColumn(name, reaches(F.col("view_count"), F.col("lo"), F.col("hi"), F.col("r"))).drop(
-        "_g", "lo", "hi", "r"
+    stats = threshold_stats(threshold_source, as_of)
+    bar = (F.col("lo").cast(_D) * F.lit(P_DEN).cast(_D)
+           + F.col("r").cast(_D) * (F.col("hi").cast(_D) - F.col("lo").cast(_D)))
+    return stats.select(bar.alias("bar")).scalar()
+
+
+def trending_flag_column(threshold_source: DataFrame, as_of=DEFAULT_AS_OF) -> Column:
+    """Whether ``view_count`` reaches the threshold of ``threshold_source``; never NULL."""
+    return F.coalesce(
+        F.col("view_count").cast(_D) * F.lit(P_DEN).cast(_D) >= trending_bar(threshold_source, as_of), F.lit(False)
     )
 
 
+def with_trending_flag(rows: DataFrame, threshold_source: DataFrame, as_of=DEFAULT_AS_OF,
+                       name: str = "is_trending") -> DataFrame:
+    """``rows`` with a column testing view_count against the threshold of ``threshold_source``."""
+    return rows.withColumn(name, trending_flag_column(threshold_source, as_of))
+
+
 def flag_trending(stage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """video_id and is_trending for every staged row, of any publication date."""
     return with_trending_flag(stage.select("video_id", "view_count"), stage, as_of).select("video_id", "is_trending")
