@@ -40,3 +40,22 @@ def test_previous_and_running_sum_across_partitions(spark):
             want[(k, r[1], r[2])] = (prev_v if i else None, total)
             prev_v = r[3]
     assert got == want
+
+
+def test_global_positions_across_partitions(spark):
+    from clipyard.operators import reports
+
+    rnd = random.Random(5)
+    rows = [(f"v{i:05d}", rnd.choice([None, rnd.randint(0, 300)])) for i in range(2500)]
+    df = spark.createDataFrame(rows, "video_id string, t int")
+    old = {c: spark.conf.get(c) for c in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.video_id: r.position for r in reports.global_positions(
+            df, [F.col("t").desc_nulls_first(), F.col("video_id").asc_nulls_first()]).collect()}
+    finally:
+        for c, v in old.items():
+            spark.conf.set(c, v)
+    ordered_rows = sorted(rows, key=lambda r: (r[1] is not None, -(r[1] or 0), r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(ordered_rows)}
