@@ -72,7 +72,7 @@ def write_snapshots(records: DataFrame, folder: str, as_of=DEFAULT_AS_OF) -> str
     as_of = as_timestamp(as_of)
     docs = snapshot_documents(records, as_of).withColumn("channel", F.col("channel_handle"))
     path = f"{folder}/snapshots/extraction_day={as_of.date().isoformat()}"
-    docs.repartition("channel").write.mode("overwrite").option("ignoreNullFields", "false").partitionBy("channel").json(path)
+    docs.repartition("channel").write.mode("errorifexists").option("ignoreNullFields", "false").partitionBy("channel").json(path)
     return path
 
 
@@ -80,18 +80,18 @@ def run_extract_scan_cleanup(spark: SparkSession, channels: DataFrame, pages: Da
                              files: DataFrame, folder: str, as_of=DEFAULT_AS_OF,
                              days: int = monitoring.DEFAULT_RETENTION_DAYS, strict: bool = False) -> ExtractRunResult:
     as_of = as_timestamp(as_of)
-    extraction.resolve_uploads_playlist(channels, pages).write.mode("overwrite").parquet(f"{folder}/resolution")
-    extraction.lost_video_ids(pages).write.mode("overwrite").parquet(f"{folder}/lost_ids")
+    extraction.resolve_uploads_playlist(channels, pages).write.mode("errorifexists").parquet(f"{folder}/resolution")
+    extraction.lost_video_ids(pages).write.mode("errorifexists").parquet(f"{folder}/lost_ids")
     records = extraction.extract_channel_snapshots(channels, pages)
     snapshots_path = write_snapshots(records, folder, as_of)
 
     core = enrich.enrich(stage, as_of)
     report = quality.quality_report(core, stage, as_of).withColumn("as_of", ntz(as_of))
-    report.write.mode("overwrite").parquet(f"{folder}/quality")
+    report.write.mode("errorifexists").parquet(f"{folder}/quality")
     verdict = quality.quality_gate(spark.read.parquet(f"{folder}/quality")).first()
 
     expired_path = f"{folder}/expired"
-    monitoring.expire_snapshots(files, as_of, days).filter(F.col("expired")).write.mode("overwrite").parquet(expired_path)
+    monitoring.expire_snapshots(files, as_of, days).filter(F.col("expired")).write.mode("errorifexists").parquet(expired_path)
     result = ExtractRunResult(records, snapshots_path, verdict["verdict"], verdict["failed_rules"], expired_path)
     if strict and result.failed:
         raise quality.QualityGateFailed(f"scan at {as_of} failed {result.failed_rules} rule(s)")

@@ -3,13 +3,17 @@
 Plain Parquet has no in-place upsert, and Spark refuses to overwrite a table
 it is reading.  Each layer (staging, core, quarantine, quality) is therefore
 a folder of numbered versions; a run reads the latest committed version and
-writes the next one.  A version counts as committed once Spark's job commit
-has written its ``_SUCCESS`` marker, so a run that dies half-way leaves the
-previous version in force, and a rerun simply writes another version.
+writes the next one.  Every write attempt goes to a fresh folder named
+``v=<version>.<attempt>``, and a version counts as committed once Spark's job
+commit has written its ``_SUCCESS`` marker.  A run that dies half-way leaves
+the previous version in force and its unfinished folder untouched (nothing
+is ever overwritten or deleted), and a rerun simply writes another attempt.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("staging", "core", "quarantine", "quality", "runs")
@@ -34,23 +38,32 @@ class Warehouse:
         for layer in layers:
             self._fs.mkdirs(self._Path(self.layer_path(layer)))
 
-    def versions(self, layer: str) -> list[int]:
-        """Committed version numbers of a layer, ascending."""
+    def _committed(self, layer: str) -> dict[int, str]:
+        """Committed version number -> folder; the first committed attempt by name wins."""
         path = self._Path(self.layer_path(layer))
         if not self._fs.exists(path):
-            return []
-        found = []
-        for status in self._fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v=") and self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                try:
-                    found.append(int(name[2:]))
-                except ValueError:
-                    continue
-        return sorted(found)
+            return {}
+        found: dict[int, str] = {}
+        names = sorted(st.getPath().getName() for st in self._fs.listStatus(path))
+        for name in names:
+            if not name.startswith("v="):
+                continue
+            try:
+                version = int(name[2:].split(".", 1)[0])
+            except ValueError:
+                continue
+            folder = f"{self.layer_path(layer)}/{name}"
+            if version not in found and self._fs.exists(self._Path(folder, "_SUCCESS")):
+                found[version] = folder
+        return found
+
+    def versions(self, layer: str) -> list[int]:
+        """Committed version numbers of a layer, ascending."""
+        return sorted(self._committed(layer))
 
     def version_path(self, layer: str, version: int) -> str:
-        return f"{self.layer_path(layer)}/v={version:06d}"
+        """The folder of a committed version."""
+        return self._committed(layer)[version]
 
     def latest_path(self, layer: str, before: int | None = None) -> str | None:
         vs = [v for v in self.versions(layer) if before is None or v < before]
@@ -69,13 +82,13 @@ class Warehouse:
     def commit(self, layer: str, df: DataFrame, partition_by: list[str] | None = None,
                version: int | None = None) -> str:
         """Write ``df`` as the next version (or as ``version``, when it is not committed yet)."""
+        committed = self._committed(layer)
         if version is None:
-            vs = self.versions(layer)
-            version = (vs[-1] + 1) if vs else 1
-        path = self.version_path(layer, version)
-        if version in self.versions(layer):
-            return path
-        writer = df.write.mode("overwrite")
+            version = (max(committed) + 1) if committed else 1
+        if version in committed:
+            return committed[version]
+        path = f"{self.layer_path(layer)}/v={version:06d}.{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
