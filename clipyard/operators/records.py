@@ -91,6 +91,19 @@ def split_records(cast: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cast.filter(F.col("reason").isNull()), cast.filter(F.col("reason").isNotNull())
 
 
+def require_valid(cast: DataFrame) -> DataFrame:
+    """The typed records, failing the job at the first record that must be rejected.
+
+    For strict loads that stop instead of quarantining; the error names the
+    file, position and reason.
+    """
+    failure = F.raise_error(F.concat(
+        F.lit("rejected snapshot record "), F.col("snapshot_path"), F.lit(" #"), F.col("pos").cast("string"),
+        F.lit(": "), F.col("reason"),
+    ))
+    return cast.withColumn("reason", F.when(F.col("reason").isNotNull(), failure.cast("string")))
+
+
 def accepted_records(records: DataFrame) -> DataFrame:
     return split_records(cast_records(records))[0]
 

@@ -88,14 +88,19 @@ def read_core(wh: Warehouse, before: int | None = None) -> DataFrame | None:
     return df.select(*CORE_COLUMNS, "published_month")
 
 
-def stage_records(raw_records: DataFrame, stage: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def stage_records(raw_records: DataFrame, stage: DataFrame,
+                  strict: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(new staging, rejected records, typed records) for one batch of raw snapshot records.
 
     The typed records feed both the quarantine and the staging insert, so
     they are persisted (memory, spilling to disk) for the run; the caller
-    unpersists them once both are written.
+    unpersists them once both are written.  With ``strict``, a record that
+    must be rejected fails the run instead of going to the quarantine.
     """
-    cast = records.cast_records(raw_records).persist(StorageLevel.MEMORY_AND_DISK)
+    cast = records.cast_records(raw_records)
+    if strict:
+        cast = records.require_valid(cast)
+    cast = cast.persist(StorageLevel.MEMORY_AND_DISK)
     accepted, rejected = records.split_records(cast)
     first = records.first_seen(accepted)
     return records.insert_if_absent(stage, first), rejected.select(*records.CAST_COLUMNS), cast
@@ -103,7 +108,11 @@ def stage_records(raw_records: DataFrame, stage: DataFrame) -> tuple[DataFrame,
 
 def run_load(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame | None = None,
              as_of=DEFAULT_AS_OF, strict: bool = False, version: int | None = None) -> LoadResult | None:
-    """One load run into the warehouse; raises ``QualityGateFailed`` only when ``strict``.
+    """One load run into the warehouse.
+
+    With ``strict``, a rejected record or a failed quality rule fails the run
+    (``QualityGateFailed`` for the rules); otherwise rejects are quarantined
+    and a failed rule marks the run failed in the run log.
 
     With ``version``, every layer is written as that version and the run reads
     the versions before it; a run whose version is already committed is
@@ -117,7 +126,7 @@ def run_load(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame | N
     stage = wh.read("staging", STAGING, before=version)
     if stage is None:
         stage = initial_stage if initial_stage is not None else spark.createDataFrame([], STAGING)
-    new_stage, rejected, typed = stage_records(raw_records, stage.select(*STAGING_COLUMNS))
+    new_stage, rejected, typed = stage_records(raw_records, stage.select(*STAGING_COLUMNS), strict)
 
     quarantine_path = wh.commit("quarantine", rejected.withColumn("run_at", ntz(as_of)), version=version)
     staging_path = wh.commit("staging", new_stage, version=version)

@@ -165,3 +165,14 @@ def test_format_report_display(spark):
     df = spark.createDataFrame([("T", 1234567, None)], "title string, view_count long, engagement_rate decimal(5,2)")
     row = reports.format_report(df).first().asDict()
     assert row == {"Title": "T", "Views": "1,234,567", "Engagement Rate": None}
+
+
+def test_strict_records_fail_on_a_reject(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    raw = _records(spark, [_rec("a.json", 0, "AAAAAAAAAAA", 1), _rec("a.json", 1, "BBBBBBBBBBB", "many")])
+    with pytest.raises(PySparkException, match="rejected snapshot record a.json #1: bad_count"):
+        records.require_valid(records.cast_records(raw)).collect()
+    ok = _records(spark, [_rec("a.json", 0, "AAAAAAAAAAA", 1)])
+    assert records.require_valid(records.cast_records(ok)).first().reason is None
