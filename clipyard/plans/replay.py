@@ -106,17 +106,19 @@ def _value_rules() -> list[tuple[str, str, Column, str]]:
 def quality_history(raw_records: DataFrame, stage: DataFrame) -> DataFrame:
     """Per run and rule: violations, outcome and the change from the previous run."""
     runs = run_times(raw_records)
-    n_runs = runs.agg(F.count(F.lit(1))).scalar()
-    span = runs.agg(F.struct(F.min("landing_date").alias("lo"), F.max("landing_date").alias("hi")).alias("s")).scalar()
-    rows = staged_with_first_run(raw_records, stage)
+    # One row: the first and last landing date, joined by broadcast.
+    span = runs.agg(F.min("landing_date").alias("_lo"), F.max("landing_date").alias("_hi")).withColumn("_g", F.lit(0))
+    rows = staged_with_first_run(raw_records, stage).withColumn("_g", F.lit(0)).join(
+        F.broadcast(span), on="_g", how="inner"
+    )
     # Runs strictly before publication: run_at(d) = d + 1 day 00:05 < published_at holds
     # exactly for landing dates d up to the date of (published_at - 1 day 00:05 - 1 microsecond).
     latest_day = F.to_date(
         F.col("published_at") - F.make_dt_interval(F.lit(1), F.lit(0), F.lit(5), F.lit(0.000001))
     )
     lookup = (
-        F.when(latest_day < span.getField("lo"), F.lit(None).cast("date"))
-        .when(latest_day > span.getField("hi"), span.getField("hi"))
+        F.when(latest_day < F.col("_lo"), F.lit(None).cast("date"))
+        .when(latest_day > F.col("_hi"), F.col("_hi"))
         .otherwise(latest_day)
     )
     calendar = runs_before_calendar(runs).select(F.col("day").alias("_day"), "runs_through")
@@ -158,7 +160,7 @@ def quality_history(raw_records: DataFrame, stage: DataFrame) -> DataFrame:
     by_rule = Window.partitionBy("rule").orderBy("run")
     counted = grid.join(deltas, on=["rule", "run"], how="left").withColumn(
         "violations", F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(by_rule.rowsBetween(Window.unboundedPreceding, 0)).cast("long")
-    ).filter(F.col("run") <= n_runs)
+    )
     v = F.col("violations")
     outcome = (
         F.when((F.col("measure") == "rows") & (F.col("table_name") == "core"),

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from clipyard.config import DEFAULT_AS_OF, as_timestamp
 from clipyard.operators import enrich, extraction, monitoring, quality
 from clipyard.operators.trending import ntz
-from clipyard.schemas import RECORD_FIELDS
 
 
 @dataclass
@@ -103,6 +102,3 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     from clipyard.sources.snapshots import read_snapshot_documents
 
     return read_snapshot_documents(spark, path)
-
-
-RECORD_NAMES = [n for n, _ in RECORD_FIELDS]
