@@ -2,14 +2,12 @@
 
 A window ``PARTITION BY key ORDER BY ...`` moves every row of a key to one
 task; a key holding a large share of the rows then becomes one huge task.
-Here rows are range-partitioned by (key, order) instead, so a large key spans
-several partitions.  Each partition does the local part (previous row,
-running sum), and a summary of one row per (key, partition) carries what
-crosses a partition boundary: the last value of the partition before, and
-the running total of the partitions before.
-
-The range-partitioned rows are checkpointed once, because range bounds come
-from sampling and every branch of the plan must see the same partitions.
+Here each key is cut into chunks by a deterministic function of its ordering
+column (the calendar day, by default), so chunks follow the row order.  The
+windows run per (key, chunk), and a summary of one row per (key, chunk)
+carries what crosses a chunk boundary: the last value of the chunk before,
+and the running total of the chunks before.  The summaries are windowed per
+key over its chunks, which number the days the key spans, not its rows.
 """
 
 from __future__ import annotations
@@ -17,50 +15,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipyard.config import checkpoint_root
 
-PID = "_pid"
+def day_chunk(ts: str) -> Column:
+    """The calendar day of a timestamp column: a chunk key that follows time order."""
+    return F.to_date(F.col(ts))
 
 
-def range_partitioned(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """``df`` range-partitioned by (key, *order), with its partition id, materialised once."""
-    checkpoint_root(df.sparkSession)
-    return df.repartitionByRange(key, *order).withColumn(PID, F.spark_partition_id()).checkpoint(eager=True)
+def month_chunk(ts: str) -> Column:
+    """The calendar month of a timestamp column: a coarser chunk key for keys with few rows per day."""
+    return F.trunc(F.to_date(F.col(ts)), "month")
 
 
-def _local(key: str, order: list[str]) -> Window:
-    return Window.partitionBy(key, PID).orderBy(*order)
+def _local(key: str, chunk: str, order: list[str]) -> Window:
+    return Window.partitionBy(key, chunk).orderBy(*order)
 
 
-def with_previous(ranged: DataFrame, key: str, order: list[str], value: str, name: str = "_prev") -> DataFrame:
-    """Add ``name``: ``value`` of the previous row of the same key in (key, order) order; NULL for the first."""
-    local = ranged.withColumn("_local_rn", F.row_number().over(_local(key, order))).withColumn(
-        "_local_prev", F.lag(value).over(_local(key, order))
+def with_previous(df: DataFrame, key: str, chunk: str, order: list[str], value: str, name: str = "_prev") -> DataFrame:
+    """Add ``name``: ``value`` of the previous row of the same key in (key, order) order; NULL for the first.
+
+    ``chunk`` must not decrease along ``order`` within a key.
+    """
+    local = df.withColumn("_local_rn", F.row_number().over(_local(key, chunk, order))).withColumn(
+        "_local_prev", F.lag(value).over(_local(key, chunk, order))
     )
     ordering = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
-    last = ranged.groupBy(key, PID).agg(F.max(F.struct(*ordering, F.col(value).alias("_value"))).alias("_last"))
+    last = df.groupBy(key, chunk).agg(F.max(F.struct(*ordering, F.col(value).alias("_value"))).alias("_last"))
     before = last.select(
-        key, PID, F.lag(F.col("_last").getField("_value")).over(Window.partitionBy(key).orderBy(PID)).alias("_before")
+        key, chunk,
+        F.lag(F.col("_last").getField("_value")).over(Window.partitionBy(key).orderBy(chunk)).alias("_before"),
     )
-    joined = local.join(before, on=[key, PID], how="inner")
+    joined = local.join(before, on=[key, chunk], how="inner")
     prev = F.when(F.col("_local_rn") == 1, F.col("_before")).otherwise(F.col("_local_prev"))
     return joined.withColumn(name, prev).drop("_local_rn", "_local_prev", "_before")
 
 
-def with_running_sum(ranged: DataFrame, key: str, order: list[str], value: str, name: str) -> DataFrame:
+def with_running_sum(df: DataFrame, key: str, chunk: str, order: list[str], value: str, name: str) -> DataFrame:
     """Add ``name``: the running sum of ``value`` within the key, in (key, order) order, up to this row."""
-    local = ranged.withColumn(
-        "_local_sum", F.sum(value).over(_local(key, order).rowsBetween(Window.unboundedPreceding, 0))
+    local = df.withColumn(
+        "_local_sum", F.sum(value).over(_local(key, chunk, order).rowsBetween(Window.unboundedPreceding, 0))
     )
-    totals = ranged.groupBy(key, PID).agg(F.sum(value).alias("_part"))
+    totals = df.groupBy(key, chunk).agg(F.sum(value).alias("_part"))
     offsets = totals.select(
-        key, PID,
+        key, chunk,
         F.coalesce(
-            F.sum("_part").over(Window.partitionBy(key).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_part").over(Window.partitionBy(key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
     )
-    joined = local.join(offsets, on=[key, PID], how="inner")
+    joined = local.join(offsets, on=[key, chunk], how="inner")
     return joined.withColumn(name, F.col("_offset") + F.col("_local_sum")).drop("_local_sum", "_offset")
 
 

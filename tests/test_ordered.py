@@ -1,4 +1,4 @@
-"""Ordered scans across range partitions equal a plain per-key scan, also for a key spanning partitions."""
+"""Chunked ordered scans and global positions equal a plain scan, also for a key spanning many chunks."""
 
 import random
 
@@ -13,21 +13,14 @@ def test_previous_and_running_sum_across_partitions(spark):
     rows = [("hot", rnd.randint(0, 400), i, rnd.choice([None, 0, 1, 2])) for i in range(3000)]
     rows += [(f"k{j}", rnd.randint(0, 50), i, rnd.choice([None, 5])) for j in range(20) for i in range(7)]
     df = spark.createDataFrame(rows, "k string, t int, seq int, v int")
-    old = {c: spark.conf.get(c) for c in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
-    spark.conf.set("spark.sql.shuffle.partitions", "16")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        ranged = ordered.range_partitioned(df, "k", ["t", "seq"])
-        hot_parts = {r[0] for r in ranged.filter(F.col("k") == "hot").select(ordered.PID).distinct().collect()}
-        assert len(hot_parts) > 4
-        prev = ordered.with_previous(ranged, "k", ["t", "seq"], "v")
-        summed = ordered.with_running_sum(
-            prev.withColumn("one", F.lit(1)).withColumn("w", F.coalesce(F.col("v"), F.lit(0))), "k", ["t", "seq"], "w", "run"
-        )
-        got = {(r.k, r.t, r.seq): (r._prev, r.run) for r in summed.collect()}
-    finally:
-        for c, v in old.items():
-            spark.conf.set(c, v)
+    # Chunks follow the order: the hot key spans many of them.
+    chunked = df.withColumn("c", (F.col("t") / 25).cast("int"))
+    assert chunked.filter(F.col("k") == "hot").select("c").distinct().count() > 10
+    prev = ordered.with_previous(chunked, "k", "c", ["t", "seq"], "v")
+    summed = ordered.with_running_sum(
+        prev.withColumn("w", F.coalesce(F.col("v"), F.lit(0))), "k", "c", ["t", "seq"], "w", "run"
+    )
+    got = {(r.k, r.t, r.seq): (r._prev, r.run) for r in summed.collect()}
     want = {}
     by_key = {}
     for r in rows:
