@@ -40,9 +40,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     own, so that tests and single-machine runs work out of the box.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context_dir = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = context_dir
     if root:
+        if not context_dir:
+            # Set as a session option only: DataFrame.checkpoint needs it on the context too.
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
