@@ -45,7 +45,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = context_dir
     if root:
         if not context_dir:
-            # Set as a session option only: DataFrame.checkpoint needs it on the context too.
+            # Named in the configuration only: DataFrame.checkpoint needs it on the context too.
             spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
@@ -54,9 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs that write"
         )
     root = tempfile.mkdtemp(prefix="clipyard-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
