@@ -173,3 +173,49 @@ def quality_history(raw_records: DataFrame, stage: DataFrame) -> DataFrame:
         "run_at", "rule", "violations", outcome.alias("outcome"),
         (v - F.lag("violations").over(by_rule)).alias("change"),
     )
+
+
+def _quality_history_sql() -> str:
+    from clipyard.operators.quality import _ROW_RULES_SQL
+    from clipyard.operators.records import FIRST_SEEN_FULL_SQL
+
+    staged = f"""
+      SELECT video_id, channel_handle, title, published_at, duration, view_count, like_count, comment_count,
+             DATE '0001-01-01' AS first_day
+      FROM video_stage
+      UNION ALL
+      SELECT video_id, channel_handle, title, published_at, duration, view_count, like_count, comment_count,
+             CAST(landed_at AS DATE) AS first_day
+      FROM ({FIRST_SEEN_FULL_SQL}) f WHERE NOT EXISTS (SELECT 1 FROM video_stage s WHERE s.video_id = f.video_id)"""
+    parts = [
+        "SELECT run_at, 'R1' AS rule, count(s.video_id) AS v FROM runs LEFT JOIN st s ON s.first_day <= runs.d GROUP BY 1",
+        "SELECT run_at, 'R22', count(s.video_id) FROM runs LEFT JOIN st s ON s.first_day <= runs.d GROUP BY 1",
+        "SELECT run_at, 'R6', 0 FROM runs", "SELECT run_at, 'R24', 0 FROM runs", "SELECT run_at, 'R19', 0 FROM runs",
+    ]
+    for rule, _, pred, _ in _ROW_RULES_SQL:
+        if rule == "R19":
+            continue
+        pred = pred.replace("TIMESTAMP '2024-06-01 00:05:00'", "runs.run_at")
+        parts.append(f"SELECT run_at, '{rule}', count_if(coalesce({pred}, false)) FROM runs LEFT JOIN st s "
+                     f"ON s.first_day <= runs.d GROUP BY 1")
+    levels = {rule: level for rule, _, _, level in _ROW_RULES_SQL}
+    warn_rules = ", ".join(f"'{r}'" for r, lv in levels.items() if lv == "warn")
+    body = "\nUNION ALL ".join(parts)
+    return f"""
+WITH runs AS (SELECT DISTINCT CAST(landed_at AS DATE) AS d,
+                     CAST(CAST(landed_at AS DATE) + 1 AS TIMESTAMP) + INTERVAL 5 MINUTE AS run_at
+              FROM snapshot_videos),
+st AS ({staged}),
+c AS ({body})
+SELECT run_at, rule, v::BIGINT AS violations,
+       CASE WHEN rule = 'R1' THEN CASE WHEN v = 0 THEN 'fail' WHEN v < 10 THEN 'warn' ELSE 'pass' END
+            WHEN rule = 'R22' THEN CASE WHEN v = 0 THEN 'fail' ELSE 'pass' END
+            WHEN v > 0 AND rule IN ({warn_rules}) THEN 'warn'
+            WHEN v > 0 THEN 'fail' ELSE 'pass' END AS outcome,
+       (v - lag(v) OVER (PARTITION BY rule ORDER BY run_at))::BIGINT AS change
+FROM c"""
+
+
+# DuckDB statement of the month of runs, written directly: every run joined
+# with the rows staged by then, each rule counted per run.
+QUALITY_HISTORY_SQL = _quality_history_sql()
