@@ -15,7 +15,7 @@ from clipyard.config import DEFAULT_AS_OF, new_work_dir
 from clipyard.operators import approx, enrich, extraction, history, monitoring, quality, records, reports, trending
 from clipyard.plans import load, page, replay, runs
 from clipyard.plans.warehouse import Warehouse
-from clipyard.schemas import CORE_COLUMNS, STAGING, STAGING_COLUMNS
+from clipyard.schemas import CORE_COLUMNS, STAGING
 from clipyard.sources import api_pages
 from clipyard.sources.tables import read_table
 

@@ -3,7 +3,7 @@
 The filtered core is persisted (memory, spilling to disk) so the panels share
 one evaluation of the scan, the derivation and the filters; the quality panel
 reads the unfiltered core, as the page shows it.  The page is returned as a
-long table of (panel, row number, row as JSON), one small result per panel
+long table of (panel, row as JSON), one small result per panel
 except the scatter points and listings, which have a row per video.
 """
 

@@ -5,13 +5,11 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from clipyard import jobs
 from clipyard.config import new_work_dir
 from clipyard.operators import extraction, monitoring, reports
-from clipyard.plans import load, runs
-from clipyard.plans.warehouse import Warehouse
+from clipyard.plans import runs
 from clipyard.schemas import API_PAGES, SNAPSHOT_FILES
 from clipyard.sources.snapshots import corrupt_snapshot_files, read_snapshot_documents
 from tests.conftest import sf_dir

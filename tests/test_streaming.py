@@ -1,7 +1,6 @@
 """Streaming jobs end with the same result as their batch forms, also after a restart."""
 
 import calendar
-import datetime as dt
 import os
 
 import pytest
