@@ -1,7 +1,8 @@
 """One report page load: the filters applied once, then every panel from the same rows.
 
-The filtered core is persisted (memory, spilling to disk) so the panels share
-one evaluation of the scan, the derivation and the filters; the quality panel
+The filtered core is checkpointed once (to the shared checkpoint folder) so
+the panels share one evaluation of the scan, the derivation and the filters
+without holding executor memory after the page is read; the quality panel
 reads the unfiltered core, as the page shows it.  The page is returned as a
 long table of (panel, row as JSON), one small result per panel
 except the scatter points and listings, which have a row per video.
@@ -9,11 +10,10 @@ except the scatter points and listings, which have a row per video.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.config import DEFAULT_AS_OF
+from clipyard.config import DEFAULT_AS_OF, checkpoint_root
 from clipyard.operators import reports
 
 PANELS = [
@@ -32,7 +32,8 @@ PANELS = [
 
 def report_page(spark: SparkSession, core: DataFrame, as_of=DEFAULT_AS_OF, start_date=None, end_date=None,
                 categories=()) -> DataFrame:
-    filtered = reports.filter_videos(core, start_date, end_date, categories).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(spark)
+    filtered = reports.filter_videos(core, start_date, end_date, categories).checkpoint(eager=True)
     parts = []
     for name, panel in PANELS:
         parts.append(_as_rows(name, panel(filtered)))
