@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.config import checkpoint_root
+from clipyard.config import checkpoint_root, new_work_dir
 
 # Most rows of a per-group table that may be broadcast; beyond it a plain join is planned.
 BROADCAST_ROWS = 100_000
@@ -58,3 +58,10 @@ def utf8(column: pa.Array):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, read back from Parquet files of their own in the shared checkpoint folder."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipyard.llm import near_duplicates as near_duplicate
+from clipyard.llm import near_vectors as near_vector
 from clipyard.llm import language, mixing, outliers, quality_trees, token_counts
 from clipyard.llm.common import read_table
 
@@ -48,3 +50,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _part(5) == 0
     scores = quality_trees.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~held_out))
     return scores.withColumn("held_out", held_out).select("doc_id", "held_out", "score", "predicted")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and the one to keep of each."""
+    return near_duplicate.near_duplicates(read_table(spark, data_dir, "documents"), words=2)
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that point nearly the same way, and the one to keep of each."""
+    return near_vector.near_vectors(read_table(spark, data_dir, "embeddings"))
