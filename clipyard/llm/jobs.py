@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clipyard.llm import near_duplicates as near_duplicate
 from clipyard.llm import near_vectors as near_vector
-from clipyard.llm import language, mixing, outliers, quality_trees, token_counts
+from clipyard.llm import language, mixing, outliers, quality_trees, repeats, token_counts
 from clipyard.llm.common import read_table
 
 
@@ -60,3 +60,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of one label that point nearly the same way, and the one to keep of each."""
     return near_vector.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte passages that occur twice in the corpus."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept_bytes")
