@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from clipyard.llm import near_duplicates as near_duplicate
 from clipyard.llm import near_vectors as near_vector
-from clipyard.llm import language, mixing, outliers, quality_trees, repeats, token_counts
+from clipyard.llm import language, mixing, outliers, quality_trees, repeats, secrets, segmentations, token_counts
 from clipyard.llm.common import read_table
 
 
-def _model_file(folder: str | None = None) -> str:
+def model_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
@@ -29,7 +29,7 @@ def document_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 4,096."""
-    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), _model_file())
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), model_file())
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +65,19 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte passages that occur twice in the corpus."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept_bytes")
+
+
+def secret_forest(docs: DataFrame) -> secrets.Forest:
+    """A forest for the documents' own secrets, from findings labelled by their surroundings."""
+    return secrets.fit_forest(secrets.label_findings(docs), secrets.common_words(docs))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every string in the documents that may be a credential, judged by the forest."""
+    docs = read_table(spark, data_dir, "documents")
+    return secrets.scan_secrets(docs, secret_forest(docs))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document into vocabulary pieces."""
+    return segmentations.sample_segmentations(read_table(spark, data_dir, "documents"), model_file())
