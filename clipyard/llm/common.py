@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from clipyard.config import checkpoint_root, new_work_dir
 
-# Most rows of a per-group table that may be broadcast; beyond it a plain join is planned.
-BROADCAST_ROWS = 100_000
+# Most rows, or list entries, of a table that may be broadcast (some 20 MB); beyond it a plain join is planned.
+BROADCAST_ROWS = 300_000
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -23,10 +23,10 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def join_small(df: DataFrame, small: DataFrame, on: Column, how: str = "left") -> DataFrame:
-    """Join a stored per-group table, by broadcast only if its counted rows are few."""
-    few = small.count() <= BROADCAST_ROWS
-    return df.join(F.broadcast(small) if few else small, on, how)
+def join_small(df: DataFrame, small: DataFrame, on: Column, how: str = "left", size: Column | None = None) -> DataFrame:
+    """Join a stored table, by broadcast only if it is small: by its counted rows, or the sum of ``size`` over them."""
+    count = small.agg(F.coalesce(F.sum(F.lit(1) if size is None else size), F.lit(0))).first()[0]
+    return df.join(F.broadcast(small) if count <= BROADCAST_ROWS else small, on, how)
 
 
 def uniform(*columns, seed: int) -> Column:
@@ -35,11 +35,17 @@ def uniform(*columns, seed: int) -> Column:
     return (bits.cast("double") + 0.5) / F.lit(float(1 << 53))
 
 
-def text_batches(batches, rows: int = 512):
-    """Split Arrow record batches so that few whole texts are in memory as Python objects at once."""
+def text_batches(batches, rows: int = 512, size: int = 8 << 20):
+    """Split Arrow record batches, so that only a few texts or megabytes are worked on at once."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        waiting = [batch.slice(start, rows) for start in range(0, batch.num_rows, rows)][::-1]
+        while waiting:
+            part = waiting.pop()
+            if part.num_rows > 1 and part.nbytes > size:
+                half = part.num_rows // 2
+                waiting += [part.slice(half), part.slice(0, half)]
+            else:
+                yield part
 
 
 def utf8(column: pa.Array):

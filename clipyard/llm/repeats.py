@@ -274,9 +274,10 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text).alias("text"))
     found = written(anchors(docs, length), "anchors")
     often = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    often = stored(often)  # joined as a table of its own, a frequent anchor's rows can be split over tasks
     places = found.join(often, "anchor").groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "starts", "anchor_at", "anchor")).alias("places"))
-    placed = join_small(docs.withColumnRenamed("doc_id", "d"), stored(places), F.col("d") == F.col("doc_id"), "inner")
+    placed = join_small(docs.withColumnRenamed("doc_id", "d"), stored(places), F.col("d") == F.col("doc_id"), "inner", F.size("places"))
 
     def contexts(batches):
         for batch in batches:
@@ -315,6 +316,6 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
                  pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()), pa.array(kept, pa.binary())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_bytes"])
 
-    joined = join_small(docs.withColumnRenamed("doc_id", "d"), stored(back), F.col("d") == F.col("doc_id"))
+    joined = join_small(docs.withColumnRenamed("doc_id", "d"), stored(back), F.col("d") == F.col("doc_id"), "left", F.size("runs"))
     return joined.select("d", "text", "runs").mapInArrow(
         finish, f"doc_id {key}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_bytes binary")

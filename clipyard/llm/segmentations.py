@@ -16,11 +16,14 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.llm.common import text_batches
-from clipyard.llm.token_counts import BLANK, PARTS
+from clipyard.llm.common import text_batches, utf8
+from clipyard.llm.token_counts import BLANK
+
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Vocabulary:
@@ -50,12 +53,57 @@ class Vocabulary:
         self.piece[list(piece)] = list(piece.values())
 
 
+def _mix(h: np.ndarray) -> np.ndarray:
+    h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return h ^ (h >> np.uint64(31))
+
+
+def _chance(seed: np.ndarray, step: int) -> np.ndarray:
+    """Numbers in (0, 1), the same for the same seed and step."""
+    return ((_mix(seed + np.uint64((step + 1) * int(GOLDEN) % (1 << 64))) >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)
+
+
+def _ranges(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All numbers from each begin on, ``size`` of them, one range after another."""
+    return np.arange(int(size.sum())) + np.repeat(begin - (np.cumsum(size) - size), size)
+
+
+def _order(numbers: np.ndarray) -> np.ndarray:
+    """A stable sort of numbers from 0 to below 2**32, by their lower and then their upper 16 bits."""
+    order = np.argsort((numbers & 0xFFFF).astype(np.uint16), kind="stable")
+    return order[np.argsort((numbers[order] >> 16).astype(np.uint16), kind="stable")]
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of the texts and how each text is made of them.
+
+    Every text gets a leading blank, and a word is a run of blanks with what
+    follows them.  Returns the distinct words' bytes and sizes, the word number
+    of each word in the texts, and each text's number of words.
+    """
+    full = np.flatnonzero(np.diff(offsets))
+    data = np.insert(data, offsets[:-1][full], 32)
+    heads = offsets[:-1][full] + np.arange(len(full))
+    blank = data == 32
+    start = blank.copy()
+    start[1:] &= ~blank[:-1]
+    start[heads] = True
+    at = np.flatnonzero(start)
+    size = np.diff(np.append(at, len(data)))
+    powers = np.cumprod(np.full(int(size.max(initial=0)) + 1, GOLDEN))
+    value = (data.astype(np.uint64) + np.uint64(1)) * powers[_ranges(np.zeros(len(at), np.int64), size)]
+    hashes = _mix(np.add.reduceat(value, at) + size.astype(np.uint64)) if len(at) else np.zeros(0, np.uint64)
+    _, first, words = np.unique(hashes, return_index=True, return_inverse=True)
+    count = np.zeros(len(offsets) - 1, np.int64)
+    count[full] = np.diff(np.append(np.searchsorted(at, heads), len(at)))
+    return data[_ranges(at[first], size[first])], size[first], words, count
+
+
 class Lattice:
     """Pieces that fit at each byte of some words, with the chance of taking each from where it starts."""
 
-    def __init__(self, vocabulary: Vocabulary, words: list[bytes]):
-        data = np.frombuffer(b"".join(words), np.uint8)
-        size = np.array([len(w) for w in words], np.int64)
+    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, size: np.ndarray):
         self.end = np.cumsum(size)
         self.begin = self.end - size
         stop = np.repeat(self.end, size)
@@ -82,7 +130,8 @@ class Lattice:
 
         # Total probability from each byte to its word's end, from the ends on.
         left = stop[start] - start
-        order = np.lexsort((start, left))
+        order = _order(start)
+        order = order[_order(left[order])]
         start, to, log = start[order], self.to[order], vocabulary.log[self.piece[order]]
         total = np.zeros(len(data) + 1)
         rest = np.full(len(data) + 1, -np.inf)
@@ -95,32 +144,36 @@ class Lattice:
             first = np.flatnonzero(np.diff(start[a:b], prepend=-1))
             top = np.maximum.reduceat(value, first)
             total[start[a:b][first]] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, np.diff(np.append(first, b - a)))), first))
-        back = np.lexsort((to, start))
-        start, self.to, self.piece = start[back], to[back], self.piece[order][back]
-        last = self.to == stop[start]
-        self.log = vocabulary.log[self.piece] + np.where(last, 0.0, total[self.to]) - total[start]
-        self.last = last
+        last = to == stop[start]
+        value = vocabulary.log[self.piece[order]] + np.where(last, 0.0, total[to]) - total[start]
+        back = np.argsort(start - 0.5 * np.exp(value))  # by start, likely pieces first
+        start, self.to, self.piece, self.log, self.last = start[back], to[back], self.piece[order][back], value[back], last[back]
         self.first = np.searchsorted(start, np.arange(len(data) + 1))
-        # What the other pieces at an arc's start have together.  One minus its own chance would lose the small ones beside a sure piece.
+        self.most = int(np.diff(self.first).max(initial=0))
         chance = np.exp(self.log)
         heads = np.flatnonzero(np.diff(start, prepend=-1))
-        others = np.repeat(np.add.reduceat(np.where(chance > 0.5, 0, chance), heads), np.diff(np.append(heads, len(start))))
+        size = np.diff(np.append(heads, len(start)))
+        # What the other pieces at an arc's start have together.  One minus its own chance would lose the small ones beside a sure piece.
+        others = np.repeat(np.add.reduceat(np.where(chance > 0.5, 0, chance), heads), size)
         with np.errstate(divide="ignore"):
             self.beside = np.log(np.where(chance > 0.5, others, 1 - chance))
         chance = np.cumsum(chance)
-        before = np.concatenate([[0.0], chance])[self.first[start]]
-        self.reach = start + np.minimum(chance - before, 1.0)  # each start's chances fill the interval up to the next
+        self.reach = chance - np.repeat(np.concatenate([[0.0], chance])[heads], size)
+        self.reach[heads + size - 1] = 1.0
 
-    def walk(self, at: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    def walk(self, at: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One sampled path from each given byte to its word's end: arcs in order, and arcs per path."""
         count, live, steps = np.zeros(len(at), np.int64), np.arange(len(at)), []
         while len(live):
-            arc = np.searchsorted(self.reach, at + rng.random(len(at)), side="right")
-            arc = np.minimum(arc, self.first[at + 1] - 1)
+            arc, u = self.first[at], _chance(seed, len(steps))
+            on = np.flatnonzero(u >= self.reach[arc])
+            while len(on):
+                arc[on] += 1
+                on = on[u[on] >= self.reach[arc[on]]]
             steps.append((live, arc))
             count[live] += 1
-            go = ~self.last[arc]
-            live, at = live[go], self.to[arc[go]]
+            go = np.flatnonzero(~self.last[arc])
+            live, at, seed = live[go], self.to[arc[go]], seed[go]
         place = np.cumsum(count) - count
         out = np.zeros(int(count.sum()), np.int64)
         for k, (who, arc) in enumerate(steps):
@@ -128,62 +181,124 @@ class Lattice:
         return out, count
 
 
-def sample_paths(lattice: Lattice, words: np.ndarray, k: int, rng: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
-    """Up to ``k`` distinct segmentations of a sequence of words: arcs, log-probability and log of the inclusion chance.
+def _lower(total: np.ndarray, u: np.ndarray, top: np.ndarray) -> np.ndarray:
+    """Highest perturbed values of regions with these log-probabilities, given that none exceeds ``top``."""
+    return -np.logaddexp(-top, np.log(-np.log(u)) - total)
+
 
-    The inclusion chance is that of a path to be among the first k, given the
-    next perturbed value; it is 1 where all segmentations are returned.
+class Sampler:
+    """The best perturbed segmentations of many texts, one more per text with each ``step``.
+
+    For each round it keeps the texts' paths, the words their arcs belong to,
+    and the highest perturbed value of each region that branches off at an arc.
     """
-    def below(total, top):
-        """Highest perturbed values of regions with these log-probabilities, given that none exceeds ``top``."""
-        noise = total - np.log(-np.log(rng.random(len(total))))
-        return -np.logaddexp(-top, -noise)
-
-    def regions(path, start, top, left):
-        """Regions beside a path that branch off at its arc ``start`` or later; ``left`` is what the first still has."""
-        rest = lattice.beside[path[start:]]
-        rest[:1] = rest[:1] if left is None else left
-        before = np.concatenate([[0.0], np.cumsum(lattice.log[path])])[start:-1]
-        use = np.flatnonzero(rest > -np.inf)
-        return below(before[use] + rest[use], top), use + start
-
-    path, count = lattice.walk(lattice.begin[words], rng)
-    owner = np.repeat(np.arange(len(words)), count)
-    top = -np.log(-np.log(rng.random()))
-    found, queue = [(path, owner, top)], []
-    value, place = regions(path, 0, top, None)
-    queue.append([value, place, 0, {}])
-    while len(found) < k:
-        best = max(range(len(queue)), key=lambda q: queue[q][0].max(initial=-np.inf))
-        value, place, source, taken = queue[best]
-        if not len(value) or (top := value.max()) == -np.inf:
-            break
-        i = int(value.argmax())
-        at, value[i] = int(place[i]), -np.inf
-        path, owner, _ = found[source]
-        node = int(np.searchsorted(lattice.first, path[at], side="right")) - 1
-        barred = {int(path[at]), *taken.get(at, ())}
-        arcs = np.array([a for a in range(lattice.first[node], lattice.first[node + 1]) if a not in barred])
-        chance = np.exp(lattice.log[arcs])
-        arc = int(rng.choice(arcs, p=chance / chance.sum()))
-        left = chance[arcs != arc].sum()
+
+    def __init__(self, lattice: Lattice, words: np.ndarray, count: np.ndarray, seed: np.ndarray):
+        self.lattice, self.words, self.seed = lattice, words, seed
+        self.stop = np.cumsum(count)
+        self.rounds: list[dict] = []
+        everyone = np.arange(len(count))
+        word_seed = self._word_seeds(everyone, np.zeros(len(count), np.int64), count, 0)
+        path, arcs = lattice.walk(lattice.begin[words], word_seed)
+        owner = np.repeat(np.arange(len(words)), arcs)
+        bounds = np.searchsorted(owner, np.concatenate([[0], self.stop]))
+        top = -np.log(-np.log(_chance(seed, 0)))
+        self._add(everyone, path, owner, bounds, top, np.zeros(len(count), np.int64), None, np.zeros((len(count), 0), np.int64))
+
+    def _word_seeds(self, who: np.ndarray, skip: np.ndarray, size: np.ndarray, round_: int) -> np.ndarray:
+        return _mix(np.repeat(self.seed[who] + np.uint64((round_ + 1) * 0xA0761D6478BD642F % (1 << 64)), size) + _ranges(skip, size).astype(np.uint64) * GOLDEN)
+
+    def _add(self, who, path, owner, bounds, top, branch, left, barred):
+        """A round's paths; regions branch off at the ``branch``-th arc or later, where the first has only ``left``."""
+        size = np.diff(bounds)
+        log = self.lattice.log[path]
+        run = np.concatenate([[0.0], np.cumsum(log)])
+        total = run[bounds[1:]] - run[bounds[:-1]]
+        rest = self.lattice.beside[path]
+        if left is not None:
+            rest[bounds[:-1] + branch] = left
+        place = _ranges(np.zeros(len(who), np.int64), size)
+        rest[place < np.repeat(branch, size)] = -np.inf
+        u = _chance(_mix(np.repeat(self.seed[who] + np.uint64(len(self.rounds) + 7), size) ^ _mix(place.astype(np.uint64))), 0)
+        value = _lower(run[:-1] - np.repeat(run[bounds[:-1]], size) + rest, u, np.repeat(top, size))
+        row = np.full(len(self.stop), -1)
+        row[who] = np.arange(len(who))
+        self.rounds.append({"who": who, "path": path, "owner": owner, "bounds": bounds, "total": total, "branch": branch, "barred": barred,
+                            "value": value, "row": row, "best": np.maximum.reduceat(value, bounds[:-1])})
+
+    def next_values(self) -> np.ndarray:
+        """Per round and text, the highest perturbed value that is left."""
+        out = np.full((len(self.rounds), len(self.stop)), -np.inf)
+        for r, x in enumerate(self.rounds):
+            out[r, x["who"]] = x["best"]
+        return out
+
+    def step(self) -> bool:
+        """Find the next segmentation of every text that has one."""
+        best, la, n = self.next_values(), self.lattice, len(self.rounds)
+        source, top = best.argmax(0), best.max(0)
+        who = np.flatnonzero(top > -np.inf)
+        if not len(who):
+            return False
+        source, top = source[who], top[who]
+        # Where each text's best region branches off, the path before it, and the arcs it may not take.
+        at, begin, barred = np.zeros(len(who), np.int64), np.zeros(len(who), np.int64), np.full((len(who), n), -1)
+        for r, x in enumerate(self.rounds):
+            use = np.flatnonzero(source == r)
+            if not len(use):
+                continue
+            row = x["row"][who[use]]
+            low, size = x["bounds"][row], np.diff(x["bounds"])[row]
+            index = _ranges(low, size)
+            hit = index[x["value"][index] == np.repeat(top[use], size)]
+            hit = hit[np.unique(np.searchsorted(np.cumsum(size), np.searchsorted(index, hit), side="right"), return_index=True)[1]]
+            x["value"][hit] = -np.inf
+            x["best"][row] = np.maximum.reduceat(x["value"][index], np.cumsum(size) - size)
+            at[use], begin[use] = hit, low
+            barred[use, 0] = x["path"][hit]
+            again = hit - low == x["branch"][row]
+            if x["barred"].shape[1]:
+                barred[use[again], 1:1 + x["barred"].shape[1]] = x["barred"][row[again]]
+        pick = lambda name: np.concatenate([x[name] for x in self.rounds])
+        shift = np.cumsum([0, *[len(x["path"]) for x in self.rounds]])[source]
+        paths, owners = pick("path"), pick("owner")
+        old, word = paths[at + shift], owners[at + shift]
+        node = np.searchsorted(la.first, old, side="right") - 1
+        arcs = la.first[node][:, None] + np.arange(la.most)
+        free = (arcs < la.first[node + 1][:, None]) & ~(arcs[:, :, None] == barred[:, None, :]).any(2)
+        chance = np.where(free, np.exp(la.log[np.minimum(arcs, len(la.log) - 1)]), 0.0)
+        sums = np.cumsum(chance, 1)
+        u = _chance(self.seed[who] + np.uint64(n), 1)
+        chosen = np.minimum((sums <= (u * sums[:, -1])[:, None]).sum(1), la.most - 1)
+        rows = np.arange(len(who))
+        arc = arcs[rows, chosen]
+        chance[rows, chosen] = 0.0
+        with np.errstate(divide="ignore"):
+            left = np.log(chance.sum(1))
         # The rest of the word from the new arc on, then all later words anew.
-        word = owner[at]
-        inside = [] if lattice.last[arc] else [lattice.to[arc]]
-        tail, count = lattice.walk(np.concatenate([np.array(inside, np.int64), lattice.begin[words[word + 1:]]]), rng)
-        names = np.concatenate([np.full(len(inside), word), np.arange(word + 1, len(words))]).astype(np.int64)
-        path = np.concatenate([path[:at], [arc], tail])
-        owner = np.concatenate([owner[:at], [word], np.repeat(names, count)])
-        found.append((path, owner, top))
-        value, place = regions(path, at, top, np.log(left) if left > 0 else -np.inf)
-        queue.append([value, place, len(found) - 1, {at: barred}])
-    following = max((q[0].max(initial=-np.inf) for q in queue), default=-np.inf)
-    out = []
-    for path, _, _ in found:
-        log = float(lattice.log[path].sum())
-        gap = log - following
-        out.append((path, log, 0.0 if following == -np.inf else float(np.log(-np.expm1(-np.exp(gap)))) if gap > -30 else gap))
-    return out
+        later = self.stop[who] - word
+        index = _ranges(word, later)
+        start = la.begin[self.words[index]]
+        heads = np.cumsum(later) - later
+        ended = la.last[arc]
+        start[heads] = np.where(ended, 0, la.to[arc])
+        keep = np.ones(len(index), bool)
+        keep[heads[ended]] = False
+        tail, count = la.walk(start[keep], self._word_seeds(who, word, later, n)[keep])
+        spread = np.zeros(len(index), np.int64)
+        spread[keep] = count
+        after = np.add.reduceat(spread, heads)
+        before = at - begin
+        size = before + 1 + after
+        bounds = np.concatenate([[0], np.cumsum(size)])
+        path, owner = np.zeros(int(bounds[-1]), np.int64), np.zeros(int(bounds[-1]), np.int64)
+        to, of = _ranges(bounds[:-1], before), _ranges(begin + shift, before)
+        path[to], owner[to] = paths[of], owners[of]
+        path[bounds[:-1] + before], owner[bounds[:-1] + before] = arc, word
+        to = _ranges(bounds[:-1] + before + 1, after)
+        path[to], owner[to] = tail, np.repeat(index, spread)
+        self._add(who, path, owner, bounds, top, before, left, barred)
+        return True
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, *, id_col: str = "doc_id", text: str = "text", k: int = 2, seed: int = 41) -> DataFrame:
@@ -196,28 +311,31 @@ def sample_segmentations(docs: DataFrame, model_file: str, *, id_col: str = "doc
     """
     def run(batches):
         vocabulary = Vocabulary(model_file)
-        for batch in text_batches(batches):
-            keys, known, documents = batch.column(0).to_pylist(), {}, []
-            for t in batch.column(1).to_pylist():
-                parts = PARTS.split(t) if t else []
-                documents.append(np.array([known.setdefault(p, len(known)) for p in parts], np.int64))
-            lattice = Lattice(vocabulary, [b" " + p.replace(BLANK, " ").encode() for p in known]) if known else None
-            out = []
-            for key, words in zip(keys, documents, strict=True):
-                rng = np.random.Generator(np.random.SFC64(int.from_bytes(hashlib.blake2b(f"{seed} {key}".encode(), digest_size=8).digest())))
-                for n, (path, log, chance) in enumerate(sample_paths(lattice, words, k, rng) if len(words) else [(None, 0.0, 0.0)]):
-                    pieces = lattice.piece[path].astype(np.int32) if path is not None else np.zeros(0, np.int32)
-                    out.append((key, n, pieces, len(pieces), log, chance))
-                if sum(r[3] for r in out) > 2_000_000:
-                    yield rows(out, batch.schema.types[0])
-                    out = []
-            if out:
-                yield rows(out, batch.schema.types[0])
-
-    def rows(out, key):
-        key_, n, pieces, size, log, chance = zip(*out, strict=True)
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *size]), pa.int32()), pa.array(np.concatenate(pieces)))
-        return pa.RecordBatch.from_arrays([pa.array(key_, key), pa.array(n, pa.int32()), lists, pa.array(size, pa.int64()), pa.array(log), pa.array(chance)],
+        for batch in text_batches(batches, 2048, 2 << 20):
+            keys = batch.column(0)
+            texts = pc.replace_substring(batch.column(1).fill_null(""), BLANK, " ")
+            data, size, words, count = split_words(*utf8(texts))
+            full = np.flatnonzero(count)
+            if len(full) < len(count):
+                none = np.zeros(len(count) - len(full))
+                yield rows(keys.take(pa.array(np.flatnonzero(count == 0))), 0, np.zeros(0, np.int32), np.zeros(len(none) + 1, np.int64), none, none)
+            if not len(full):
+                continue
+            seeds = np.array([int.from_bytes(hashlib.blake2b(f"{seed} {x}".encode(), digest_size=8).digest()) for x in keys.take(pa.array(full)).to_pylist()], np.uint64)
+            lattice = Lattice(vocabulary, data, size)
+            sampler = Sampler(lattice, words, count[full], seeds)
+            while len(sampler.rounds) < k and sampler.step():
+                pass
+            following = sampler.next_values().max(0)
+            for n, x in enumerate(sampler.rounds):
+                gap = x["total"] - following[x["who"]]
+                # log(1 - exp(-exp(gap))), which is gap itself where that is far below 0
+                chance = np.where(gap > -30, np.log(-np.expm1(-np.exp(np.clip(gap, -30, 700)))), gap)
+                yield rows(keys.take(pa.array(full[x["who"]])), n, lattice.piece[x["path"]].astype(np.int32), x["bounds"], x["total"], chance)
+
+    def rows(key, n, pieces, bounds, log, chance):
+        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(pieces))
+        return pa.RecordBatch.from_arrays([key, pa.array(np.full(len(key), n, np.int32)), lists, pa.array(np.diff(bounds), pa.int64()), pa.array(log), pa.array(chance)],
                                           names=["doc_id", "sample_no", "pieces", "n_pieces", "log_prob", "log_inclusion"])
 
     key = docs.schema[id_col].dataType.simpleString()
