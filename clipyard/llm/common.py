@@ -69,5 +69,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def written(df: DataFrame, name: str) -> DataFrame:
     """The same rows, read back from Parquet files of their own in the shared checkpoint folder."""
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

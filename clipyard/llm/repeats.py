@@ -83,20 +83,24 @@ def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nda
     return starts[new], count, place[new], h[place[new]]
 
 
+def _found(column: pa.Array, length: int):
+    """Stretches of the texts, portion by portion: row, first start in the text, and what ``stretches`` returns."""
+    for rows, begins, data, bounds in blocks(column, length):
+        first, count, place, h = stretches(data, bounds, length)
+        part = np.searchsorted(bounds, first, side="right") - 1
+        yield rows[part], begins[part] + first - bounds[part], data, first, count, place - first, h
+
+
 def anchors(docs: DataFrame, length: int) -> DataFrame:
-    """One row per stretch: document, first start, number of starts, where its anchor lies, and the anchor's hash."""
+    """One row per stretch: document, first start, and the hash of its anchor."""
     def find(batches):
         for batch in batches:
-            for rows, begins, data, bounds in blocks(batch.column(1), length):
-                first, count, place, h = stretches(data, bounds, length)
-                part = np.searchsorted(bounds, first, side="right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows[part])), pa.array((begins[part] + first - bounds[part]).astype(np.int32)),
-                     pa.array(count.astype(np.int32)), pa.array((place - first).astype(np.int32)), pa.array(h.view(np.int64))],
-                    names=["doc_id", "first", "starts", "anchor_at", "anchor"])
+            for row, start, _, _, _, _, h in _found(batch.column(1), length):
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(h.view(np.int64))],
+                                                 names=["doc_id", "first", "anchor"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(find, f"doc_id {key}, first int, starts int, anchor_at int, anchor bigint")
+    return docs.mapInArrow(find, f"doc_id {key}, first int, anchor bigint")
 
 
 def _common(words: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
@@ -202,7 +206,7 @@ def _sorted(rows: DataFrame, length: int) -> DataFrame:
         # Equal passages lie equally far before their anchor.
         _, anchor = np.unique(t["anchor"].to_numpy(), return_inverse=True)
         group = anchor[stretch] * (length + 1) + (t["anchor_at"].to_numpy()[stretch] - within)
-        hit = repeated(data, starts, group, length) | (t["copies"].to_numpy() > 1)[stretch]
+        hit = repeated(data, starts, group, length)
         edge = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
         # A run ends at the end of its stretch.
         ends = np.cumsum(count)
@@ -236,7 +240,7 @@ def _sorted(rows: DataFrame, length: int) -> DataFrame:
         if held:
             yield handle(held)
 
-    return rows.select("anchor", "anchor_at", "copies", "c1", "c2", "bytes").mapInArrow(run, "c1 bigint, c2 bigint, runs binary")
+    return rows.select("anchor", "anchor_at", "c1", "c2", "bytes").mapInArrow(run, "c1 bigint, c2 bigint, runs binary")
 
 
 def utf8_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -262,6 +266,29 @@ def _cut(text: bytes, runs: list[tuple[int, int]], length: int) -> tuple[int, in
     return gone, spans, b"".join([*kept, text[done:]])
 
 
+def _digest(value: bytes) -> bytes:
+    return hashlib.blake2b(value, digest_size=16).digest()
+
+
+def _packed(batches):
+    """Lists of starts as 32-bit numbers."""
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([np.array(p, np.int32).tobytes() for p in batch.column(1).to_pylist()], pa.binary())],
+                                         names=["doc_id", "places"])
+
+
+def _joined(batches):
+    """Each document's runs of repeated starts, in order and joined where they touch, as pairs of 32-bit numbers."""
+    for batch in batches:
+        out = []
+        for parts in batch.column(1).to_pylist():
+            pairs = np.concatenate([np.frombuffer(p["runs"], np.uint16).reshape(-1, 2).astype(np.int32) + p["first"] for p in parts])
+            pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+            new = np.concatenate([[True], pairs[1:, 0] > pairs[:-1, 1]])
+            out.append(np.stack([pairs[new, 0], pairs[np.append(np.flatnonzero(new)[1:], len(pairs)) - 1, 1]], 1).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], names=["doc_id", "runs"])
+
+
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
     """Per document: its bytes, how many in how many spans were removed, and what is left, as bytes and as SHA-256.
 
@@ -275,39 +302,44 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
     found = written(anchors(docs, length), "anchors")
     often = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     often = stored(often)  # joined as a table of its own, a frequent anchor's rows can be split over tasks
-    places = found.join(often, "anchor").groupBy("doc_id").agg(
-        F.collect_list(F.struct("first", "starts", "anchor_at", "anchor")).alias("places"))
-    placed = join_small(docs.withColumnRenamed("doc_id", "d"), stored(places), F.col("d") == F.col("doc_id"), "inner", F.size("places"))
+    places = stored(found.join(often, "anchor").groupBy("doc_id").agg(F.collect_list("first").alias("places")).mapInArrow(
+        _packed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, places binary"))
+    placed = join_small(docs.withColumnRenamed("doc_id", "d"), places, F.col("d") == F.col("doc_id"), "inner", 1 + F.length("places") / 64)
 
     def contexts(batches):
         for batch in batches:
-            data, offsets = utf8(batch.column(1))
-            lists = batch.column(2)
-            of = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
-            first, starts, anchor_at, anchor = lists.flatten().flatten()
-            begin = offsets[:-1][of] + first.to_numpy()
-            end = begin + starts.to_numpy() + length - 1
-            raw = data.tobytes()
-            for a in range(0, len(of), 20_000):
-                part = slice(a, a + 20_000)
-                cut = pa.array([raw[x:y] for x, y in zip(begin[part], end[part], strict=True)], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of[part])), first[part], anchor_at[part], anchor[part], cut],
-                                                 names=["doc_id", "first", "anchor_at", "anchor", "bytes"])
+            wanted = [np.frombuffer(p, np.int32).astype(np.int64) for p in batch.column(2).to_pylist()]
+            wanted = np.concatenate([p + (i << 32) for i, p in enumerate(wanted)])
+            seen: dict[bytes, int] = {}
+            for row, start, data, first, count, at, h in _found(batch.column(1), length):
+                use = np.flatnonzero(np.isin((row << 32) + start, wanted))
+                raw = data.tobytes()
+                cut = [raw[a:b] for a, b in zip(first[use], (first + count)[use] + length - 1, strict=True)]
+                # Only the first two of equal stretches carry their bytes; the second shows the sort that there are more.
+                times, digests = [], [_digest(c) for c in cut]
+                for key_ in digests:
+                    times.append(seen.get(key_, 0))
+                    seen[key_] = times[-1] + 1
+                pair = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row[use])), pa.array(start[use].astype(np.int32)), pa.array(at[use].astype(np.int32)),
+                     pa.array(h[use].view(np.int64)), pa.array(pair[:, 0]), pa.array(pair[:, 1]), pa.array(np.array(times, np.int32)),
+                     pa.array([c if t < 2 else None for c, t in zip(cut, times, strict=True)], pa.binary())],
+                    names=["doc_id", "first", "anchor_at", "anchor", "c1", "c2", "time", "bytes"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    cut = placed.select("doc_id", "text", "places").mapInArrow(
-        contexts, f"doc_id {key}, first int, anchor_at int, anchor bigint, bytes binary")
-    cut = written(cut.select("*", F.xxhash64("bytes").alias("c1"), F.xxhash64(F.lit(1), "bytes").alias("c2")), "stretches")
-    once = cut.groupBy("anchor", "anchor_at", "c1", "c2").agg(F.count(F.lit(1)).alias("copies"), F.first("bytes").alias("bytes"))
-    runs = stored(_sorted(once.repartition("anchor").sortWithinPartitions("anchor"), length))
-    back = cut.select("doc_id", "first", "c1", "c2").join(runs, ["c1", "c2"]).groupBy("doc_id").agg(
-        F.collect_list(F.struct("first", "runs")).alias("runs"))
+    cut = written(placed.select("doc_id", "text", "places").mapInArrow(
+        contexts, f"doc_id {key}, first int, anchor_at int, anchor bigint, c1 bigint, c2 bigint, time int, bytes binary"), "stretches")
+    runs = _sorted(cut.where("time < 2").repartition("anchor").sortWithinPartitions("anchor"), length)
+    runs = stored(runs.groupBy("c1", "c2").agg(F.first("runs").alias("runs")))
+    back = stored(cut.select("doc_id", "first", "c1", "c2").join(runs, ["c1", "c2"]).groupBy("doc_id").agg(
+        F.collect_list(F.struct("first", "runs")).alias("runs")).mapInArrow(_joined, f"doc_id {key}, runs binary"))
 
     def finish(batches):
         for batch in batches:
             out = []
             for text_, runs_ in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                at = sorted((r["first"] + int(a), r["first"] + int(b)) for r in runs_ or [] for a, b in np.frombuffer(r["runs"], np.uint16).reshape(-1, 2))
+                at = np.frombuffer(runs_ or b"", np.int32).reshape(-1, 2).tolist()
                 raw = (text_ or "").encode()
                 out.append((len(raw), *_cut(raw, at, length)))
             size, gone, spans, kept = zip(*out, strict=True) if out else ((), (), (), ())
@@ -316,6 +348,6 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
                  pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()), pa.array(kept, pa.binary())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_bytes"])
 
-    joined = join_small(docs.withColumnRenamed("doc_id", "d"), stored(back), F.col("d") == F.col("doc_id"), "left", F.size("runs"))
+    joined = join_small(docs.withColumnRenamed("doc_id", "d"), back, F.col("d") == F.col("doc_id"), "left", 1 + F.length("runs") / 64)
     return joined.select("d", "text", "runs").mapInArrow(
         finish, f"doc_id {key}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_bytes binary")
