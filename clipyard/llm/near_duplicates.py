@@ -4,10 +4,10 @@
 2. Sets that agree in all minima of a band share a bucket.  In each bucket, all
    are compared with the one that shares most buckets: the original of a group
    of edited copies.  That joins nearly all of a group with few comparisons.
-3. Sets of a bucket that are still in different components are compared by their
-   signatures: the low bits of each minimum, packed.  Equal lanes are counted by
-   bit operations and corrected for chance.  What may reach the threshold is
-   confirmed on the full sets.
+3. Sets that share a bucket with such a component but are not in it are compared
+   with its members by their signatures: the low bits of each minimum, packed.
+   Equal lanes are counted by bit operations and corrected for chance.  What may
+   reach the threshold is confirmed on the full sets in the same task.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from clipyard.llm.components import connected
 
 MINIMA, BANDS, ROWS = 256, 32, 5
 BITS = 4
-BLOCK = 20_000  # sets of one bucket that are compared in one task
+BLOCK = 2_000_000  # shingles of one component that are compared in one task
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -137,25 +137,37 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return pairs.join(one, "a").join(other, "b").select("a", "b", "ta", "tb").mapInArrow(check, f"a {key}, b {key}")
 
 
-def _still_apart(rows: DataFrame, least: float) -> DataFrame:
-    """Pairs of a bucket's sets in different components whose signatures may reach the threshold.
+def _still_apart(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between a main component and sets that share buckets with it, or among those sets.
 
-    ``rows`` has each set with its component, its bucket's ``main`` component and
-    ``blocks``, the number of tasks to deal the bucket to.  Sets of the main
-    component go to one block each, the few others to all.  A pair that shares
-    several buckets is returned once, from the first band they share.
+    ``rows`` has each set with its text, signature and component, the ``main``
+    component it is compared with, and ``blocks``, the number of tasks to deal
+    that component to.  Its own sets go to one block each, the few others to all.
     """
+    doubt = 3.5 * np.sqrt(0.16 / MINIMA) / (1 - 2.0 ** -BITS)
+
     def compare(table: pa.Table) -> pa.Table:
         ids, of = table["doc_id"].to_numpy(), table["component"].to_numpy()
-        band, main, block, blocks = (table[c][0].as_py() for c in ("band", "main", "block", "blocks"))
+        main, block, blocks = (table[c][0].as_py() for c in ("main", "block", "blocks"))
         sigs = np.stack([np.frombuffer(x, np.uint64) for x in table["signature"].to_pylist()])
-        keys = np.stack([np.asarray(x, np.int64) for x in table["bands"].to_pylist()])
+        sets = [s for part in table.select(["text"]).to_batches() for small in text_batches([part]) for s in shingles(small.column(0), words)]
+        size = np.array([len(s) for s in sets])
+        _, member = np.unique(np.concatenate(sets), return_inverse=True)
+        start = np.cumsum(size) - size
+        inside = np.zeros(int(member.max()) + 1, bool)
         left, right = [], []
         for i in np.flatnonzero(of != main):
             others = np.flatnonzero((of == main) | ((of != of[i]) & (ids > ids[i]) & ((ids + ids[i]) % blocks == block)))
-            others = others[similarity(sigs[i], sigs[others]) >= least]
-            if band:
-                others = others[~(keys[others, :band] == keys[i, :band]).any(1)]
+            others = others[similarity(sigs[i], sigs[others]) >= percent / 100 - doubt]
+            if not len(others):
+                continue
+            own = member[start[i]:start[i] + size[i]]
+            inside[own] = True
+            n = size[others]
+            at = np.cumsum(n) - n
+            common = np.add.reduceat(inside[member[np.arange(n.sum()) + np.repeat(start[others] - at, n)]].astype(np.int64), at)
+            inside[own] = False
+            others = others[100 * common >= percent * (size[i] + n - common)]
             left.append(np.full(len(others), ids[i]))
             right.append(ids[others])
         none = np.zeros(0, ids.dtype)
@@ -165,7 +177,7 @@ def _still_apart(rows: DataFrame, least: float) -> DataFrame:
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     dealt = rows.withColumn("block", F.explode(F.when(F.col("component") == F.col("main"), own).otherwise(every)))
-    return dealt.groupBy("key", "block").applyInArrow(compare, f"a {key}, b {key}")
+    return dealt.groupBy("main", "block").applyInArrow(compare, f"a {key}, b {key}")
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -201,16 +213,15 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text: str = "tex
 
     # Sets that share a bucket but no component yet.
     groups = groups.withColumnRenamed("id", "doc_id")
-    placed = rows.join(groups, "doc_id", "left").select("key", "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    placed = rows.join(groups, "doc_id", "left").select("key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     mains = leaders.join(groups.withColumnRenamed("doc_id", "leader"), "leader", "left").select(
         "key", F.coalesce("component", "leader").alias("main"))
     placed = placed.join(mains, "key")
-    mixed = placed.groupBy("key").agg(F.bool_or(F.col("component") != F.col("main")).alias("mixed"), F.count(F.lit(1)).alias("of")).where(
-        "mixed").select("key", F.ceil(F.col("of") / BLOCK).alias("blocks"))
-    open_ = placed.join(mixed, "key").join(nodes.select("doc_id", "bands", "signature"), "doc_id")
-    doubt = 3.5 * np.sqrt(0.16 / MINIMA) / (1 - 2.0 ** -BITS)
-    more = stored(_still_apart(open_, percent / 100 - doubt))
-    links = links.unionByName(confirmed(more, texts, words, percent))
+    mixed = placed.groupBy("key").agg(F.bool_or(F.col("component") != F.col("main")).alias("mixed")).where("mixed").select("key")
+    open_ = stored(placed.join(mixed, "key").select("main", "doc_id", "component", "n_shingles").distinct())
+    parts = open_.groupBy("main").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
+    more = open_.join(parts, "main").join(nodes.select("doc_id", "signature"), "doc_id").join(texts, "doc_id")
+    links = links.unionByName(stored(_still_apart(more, words, percent)))
     groups = connected(links)
     result = member.join(groups, F.col("first") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
