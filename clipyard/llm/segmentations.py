@@ -146,7 +146,8 @@ class Lattice:
             total[start[a:b][first]] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, np.diff(np.append(first, b - a)))), first))
         last = to == stop[start]
         value = vocabulary.log[self.piece[order]] + np.where(last, 0.0, total[to]) - total[start]
-        back = np.argsort(start - 0.5 * np.exp(value))  # by start, likely pieces first
+        back = np.argsort(-value, kind="stable")
+        back = back[_order(start[back])]  # by start, likely pieces first
         start, self.to, self.piece, self.log, self.last = start[back], to[back], self.piece[order][back], value[back], last[back]
         self.first = np.searchsorted(start, np.arange(len(data) + 1))
         self.most = int(np.diff(self.first).max(initial=0))
@@ -196,6 +197,7 @@ class Sampler:
     def __init__(self, lattice: Lattice, words: np.ndarray, count: np.ndarray, seed: np.ndarray):
         self.lattice, self.words, self.seed = lattice, words, seed
         self.stop = np.cumsum(count)
+        self.start = self.stop - count
         self.rounds: list[dict] = []
         everyone = np.arange(len(count))
         word_seed = self._word_seeds(everyone, np.zeros(len(count), np.int64), count, 0)
@@ -284,7 +286,7 @@ class Sampler:
         start[heads] = np.where(ended, 0, la.to[arc])
         keep = np.ones(len(index), bool)
         keep[heads[ended]] = False
-        tail, count = la.walk(start[keep], self._word_seeds(who, word, later, n)[keep])
+        tail, count = la.walk(start[keep], self._word_seeds(who, word - self.start[who], later, n)[keep])
         spread = np.zeros(len(index), np.int64)
         spread[keep] = count
         after = np.add.reduceat(spread, heads)
