@@ -33,9 +33,9 @@ def duration_parts(duration: Column) -> tuple[Column, Column, Column]:
 
 
 def duration_seconds(duration: Column) -> Column:
-    """3600*H + 60*M + S as an INT; NULL, empty or non-matching text gives 0."""
+    """3600*H + 60*M + S as an INT; NULL, empty, non-matching and too long durations give 0."""
     h, m, s = duration_parts(duration)
-    total = h * 3600 + m * 60 + s
+    total = F.try_add(F.try_add(F.try_multiply(h, F.lit(3600)), F.try_multiply(m, F.lit(60))), s)
     return F.coalesce(total.try_cast("int"), F.lit(0)).cast("int")
 
 

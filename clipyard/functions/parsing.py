@@ -23,8 +23,8 @@ def parse_count(text: Column) -> Column:
 
 
 def count_is_valid(text: Column) -> Column:
-    """True when non-NULL text parses as a count; NULL for NULL text."""
-    return F.when(text.isNotNull(), parse_count(text).isNotNull())
+    """True when non-NULL text is a whole number of any length; NULL for NULL text."""
+    return F.when(text.isNotNull(), text.rlike(COUNT_TEXT))
 
 
 def parse_api_timestamp(text: Column) -> Column:

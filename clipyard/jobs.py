@@ -15,7 +15,7 @@ from clipyard.config import DEFAULT_AS_OF, new_work_dir
 from clipyard.operators import approx, enrich, extraction, history, monitoring, quality, records, reports, trending
 from clipyard.plans import load, page, replay, runs
 from clipyard.plans.warehouse import Warehouse
-from clipyard.schemas import CORE_COLUMNS, STAGING
+from clipyard.schemas import CORE_COLUMNS, CORE_SCHEMA, STAGING
 from clipyard.sources import api_pages
 from clipyard.sources.tables import read_table
 
@@ -311,21 +311,21 @@ def daily_load(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Run the whole load into a fresh warehouse and return the written core."""
     wh = Warehouse(spark, new_work_dir(spark, "daily-load"))
     result = load.run_load(wh, snapshot_records(spark, data_dir), staging(spark, data_dir), as_of)
-    return spark.read.parquet(result.core_path).select(*CORE_COLUMNS)
+    return spark.read.schema(CORE_SCHEMA).parquet(result.core_path).select(*CORE_COLUMNS)
 
 
 def build_core_table(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Create the core layer, upsert the derived rows into it and read it back."""
     wh = Warehouse(spark, new_work_dir(spark, "build-core"))
     path = load.run_build_core(wh, staging(spark, data_dir), as_of)
-    return spark.read.parquet(path).select(*CORE_COLUMNS)
+    return spark.read.schema(CORE_SCHEMA).parquet(path).select(*CORE_COLUMNS)
 
 
 def write_core(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Core written partitioned by publication month, read back with the month column."""
     wh = Warehouse(spark, new_work_dir(spark, "write-core"))
     path = load.run_build_core(wh, staging(spark, data_dir), as_of)
-    df = spark.read.parquet(path)
+    df = spark.read.schema(CORE_SCHEMA).parquet(path)
     return df.select("video_id", "published_month", *[c for c in CORE_COLUMNS if c != "video_id"])
 
 

@@ -12,11 +12,8 @@ from pyspark.sql import functions as F
 
 from clipyard.config import DEFAULT_AS_OF
 from clipyard.operators.records import record_id
-from clipyard.operators.trending import P_DEN, P_NUM, quantile_ranks, recent_window
+from clipyard.operators.trending import P_DEN, order_statistics, quantile_ranks, recent_window
 
-# percentile_approx returns a value whose rank is within n / accuracy of the target.
-THRESHOLD_ACCURACY = 10_000   # rank error at most 0.0001 * n; the promise is 0.001 * n
-DECILE_ACCURACY = 10_000      # rank error at most 0.0001 * n; the promise is 0.01 * n
 # HyperLogLog++ relative standard deviation; the promise is 5 %.
 DISTINCT_RSD = 0.01
 # Channels at or above this share of all records are reported as hot.
@@ -25,12 +22,12 @@ DECILES = [i / 10 for i in range(1, 10)]
 
 
 def approx_trending_threshold(stage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Exact window size and a window value at (about) the 90th percentile, without interpolation."""
+    """Exact window size and the window value at the rank nearest to the 90th percentile, without interpolation."""
     window = recent_window(stage, as_of)
-    return window.agg(
-        F.count(F.lit(1)).alias("window_rows"),
-        F.percentile_approx("view_count", P_NUM / P_DEN, THRESHOLD_ACCURACY).cast("long").alias("threshold_approx"),
-    )
+    total = window.agg(F.count(F.lit(1)).alias("window_rows")).withColumn("_g", F.lit(0))
+    nearest = F.when(F.col("r") * 2 > P_DEN, F.col("hi")).otherwise(F.col("lo")).cast("long")
+    stats = order_statistics(window, "view_count").select(F.lit(0).alias("_g"), nearest.alias("threshold_approx"))
+    return total.join(F.broadcast(stats), on="_g", how="left").select("window_rows", "threshold_approx")
 
 
 def approx_view_quantiles_by_category(core: DataFrame) -> DataFrame:

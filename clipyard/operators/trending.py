@@ -60,9 +60,9 @@ def quantile_ranks(df: DataFrame, value: str, by: list[str] | None, fractions: l
     and arrays ``lo``, ``hi``, ``r`` indexed like ``fractions``.  Groups with no
     values are absent (one row with n = 0 when ``by`` is empty).
 
-    One sketch pass, one counting pass, and one sort of the bands (a few
-    hundred-thousandths of each group per fraction) -- never a whole group in
-    one task, unless the group is smaller than the sketch and its band missed.
+    One sketch pass, one counting pass, and one sort of the distinct values in
+    the bands (a few hundred-thousandths of each group per fraction).  A group
+    smaller than the sketch whose band missed has all its distinct values sorted.
     """
     by = list(by or [])
     single = not by
@@ -119,13 +119,20 @@ def quantile_ranks(df: DataFrame, value: str, by: list[str] | None, fractions: l
     banded = attach(vals, counted, ["n", "_i", "_bounds", "_below", "_valid"]).select(
         *by, "_v", "n", "_i", "_below", "_valid", F.explode(member).alias("_q")
     ).withColumn("_base", F.when(F.col("_valid")[F.col("_q")], F.col("_below")[F.col("_q")]).otherwise(F.lit(0)))
-    order = Window.partitionBy(*by, "_q").orderBy("_v")
-    ranked = banded.withColumn("_rank", F.col("_base") + F.row_number().over(order) - 1)
-    i_q = F.col("_i")[F.col("_q")]
+    # Tied values are counted before the shuffle: only distinct values are ranked.
+    tied = banded.groupBy(*by, "_q", "_v").agg(
+        F.count(F.lit(1)).alias("_of"), F.first("n").alias("n"), F.first(F.col("_i")[F.col("_q")]).alias("_iq"), F.first("_base").alias("_base"))
+    order = Window.partitionBy(*by, "_q").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = tied.withColumn("_end", F.col("_base") + F.sum("_of").over(order))
+    i_q = F.col("_iq")
     hi_rank = F.least(i_q + 1, F.col("n") - 1)
-    picked = ranked.filter((F.col("_rank") == i_q) | (F.col("_rank") == hi_rank)).groupBy(*by, "_q").agg(
-        F.max(F.when(F.col("_rank") == i_q, F.col("_v"))).alias("lo"),
-        F.max(F.when(F.col("_rank") == hi_rank, F.col("_v"))).alias("hi"),
+
+    def holds(rank):
+        return (rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_of"))
+
+    picked = ranked.filter(holds(i_q) | holds(hi_rank)).groupBy(*by, "_q").agg(
+        F.max(F.when(holds(i_q), F.col("_v"))).alias("lo"),
+        F.max(F.when(holds(hi_rank), F.col("_v"))).alias("hi"),
     ).groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_q", F.struct("lo", "hi")))).alias("_m"))
     # collect_list gathers one entry per fraction of a group: bounded by len(fractions).
     out = sketch.select(*by, "n", "_r").join(picked, on=by, how="left")

@@ -27,7 +27,7 @@ from clipyard.config import DEFAULT_AS_OF, as_timestamp
 from clipyard.operators import enrich, quality, records
 from clipyard.operators.trending import ntz
 from clipyard.plans.warehouse import Warehouse
-from clipyard.schemas import CORE_COLUMNS, STAGING, STAGING_COLUMNS
+from clipyard.schemas import CORE_COLUMNS, CORE_SCHEMA, STAGING, STAGING_COLUMNS
 
 # Rows per output file of the month-partitioned core.
 CORE_FILE_ROWS = 1_000_000
@@ -72,17 +72,11 @@ def layout_core(core: DataFrame) -> DataFrame:
 
 
 def write_core(wh: Warehouse, core: DataFrame, version: int | None = None) -> str:
-    spark = wh.spark
-    previous = spark.conf.get("spark.sql.files.maxRecordsPerFile", "0")
-    spark.conf.set("spark.sql.files.maxRecordsPerFile", str(CORE_FILE_ROWS))
-    try:
-        return wh.commit("core", layout_core(core), partition_by=["published_month"], version=version)
-    finally:
-        spark.conf.set("spark.sql.files.maxRecordsPerFile", previous)
+    return wh.commit("core", layout_core(core), partition_by=["published_month"], version=version, file_rows=CORE_FILE_ROWS)
 
 
 def read_core(wh: Warehouse, before: int | None = None) -> DataFrame | None:
-    df = wh.read("core", before=before)
+    df = wh.read("core", CORE_SCHEMA, before=before)
     if df is None:
         return None
     return df.select(*CORE_COLUMNS, "published_month")
@@ -137,7 +131,7 @@ def run_load(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame | N
     old_core = read_core(wh, before=version)
     core = upsert(old_core.select(*CORE_COLUMNS) if old_core is not None else None, derived)
     core_path = write_core(wh, core, version=version)
-    written_core = spark.read.parquet(core_path).select(*CORE_COLUMNS)
+    written_core = spark.read.schema(CORE_SCHEMA).parquet(core_path).select(*CORE_COLUMNS)
 
     report = quality.quality_report(written_core, written_stage, as_of)
     quality_path = wh.commit("quality", report.withColumn("as_of", ntz(as_of)), version=version)

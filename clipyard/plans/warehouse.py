@@ -80,15 +80,18 @@ class Warehouse:
         return reader.parquet(path)
 
     def commit(self, layer: str, df: DataFrame, partition_by: list[str] | None = None,
-               version: int | None = None) -> str:
-        """Write ``df`` as the next version (or as ``version``, when it is not committed yet)."""
+               version: int | None = None, file_rows: int = 0) -> str:
+        """Write ``df`` as the next version (or as ``version``, when it is not committed yet).
+
+        ``file_rows`` bounds the rows of one file; 0 sets no bound.
+        """
         committed = self._committed(layer)
         if version is None:
             version = (max(committed) + 1) if committed else 1
         if version in committed:
             return committed[version]
         path = f"{self.layer_path(layer)}/v={version:06d}.{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("maxRecordsPerFile", file_rows)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -70,3 +70,11 @@ TABLE_SCHEMAS = {
     "snapshot_videos": SNAPSHOT_VIDEOS,
     "video_stage": STAGING,
 }
+
+# The core table as written: columns in CORE_COLUMNS and the month it is partitioned by.
+CORE_SCHEMA = (
+    "video_id string, channel_handle string, title string, published_at timestamp_ntz, duration string, "
+    "view_count bigint, like_count bigint, comment_count bigint, duration_seconds int, loaded_at timestamp_ntz, "
+    "content_category string, performance_score decimal(5,2), engagement_rate decimal(5,2), is_trending boolean, "
+    "video_length_category string, like_ratio decimal(5,4), published_month date"
+)

@@ -41,21 +41,26 @@ ITEM_SCHEMAS = {
     "videos": VIDEO_ITEM,
 }
 
-_CORRUPT = "_corrupt_record"
+BODY = "items ARRAY<STRING>, nextPageToken STRING, error STRUCT<code: STRING, message: STRING>"
 
 
-def body_schema(item: T.DataType) -> T.StructType:
-    return T.StructType([
-        T.StructField("items", T.ArrayType(item)),
-        T.StructField("nextPageToken", S),
-        T.StructField("error", T.StructType([T.StructField("code", T.IntegerType()), T.StructField("message", S)])),
-        T.StructField(_CORRUPT, S),
-    ])
+def is_json(text: Column) -> Column:
+    """Whether the text is one valid JSON value with nothing after it, whatever its fields look like."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
 def parse_body(body: Column, item: T.DataType = S) -> Column:
-    """The body as a struct; ``_corrupt_record`` holds the text when it is not valid JSON."""
-    return F.from_json(body, body_schema(item), {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    """The body as a struct of items, nextPageToken and error.
+
+    Items are read one by one, so a field of an unexpected type is NULL in its
+    own item and costs neither the item's other fields nor the other items.
+    """
+    outer = F.from_json(body, BODY)
+    items = outer["items"]
+    if item != S:
+        items = F.transform(items, lambda x: F.from_json(x, item))
+    return F.struct(items.alias("items"), outer["nextPageToken"].alias("nextPageToken"), F.struct(
+        outer["error"]["code"].try_cast("int").alias("code"), outer["error"]["message"].alias("message")).alias("error"))
 
 
 def with_body(pages: DataFrame, kind: str | None = None) -> DataFrame:
@@ -63,8 +68,7 @@ def with_body(pages: DataFrame, kind: str | None = None) -> DataFrame:
     rows = pages if kind is None else pages.filter(F.col("kind") == kind)
     item = ITEM_SCHEMAS.get(kind, S) if kind else S
     parsed = rows.withColumn("parsed", parse_body(F.col("body"), item))
-    parses = F.col("parsed").isNotNull() & F.col(f"parsed.{_CORRUPT}").isNull()
-    return parsed.withColumn("body_parses", parses).withColumn(
+    return parsed.withColumn("body_parses", is_json(F.col("body"))).withColumn(
         "usable", (F.col("http_status") == 200) & F.col("body_parses")
     )
 

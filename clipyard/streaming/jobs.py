@@ -27,6 +27,8 @@ def record_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
     return (
         spark.readStream.schema(SNAPSHOT_VIDEOS)
         .option("maxFilesPerTrigger", files_per_trigger)
+        # By default the source skips files stamped a week before the newest one it has seen.
+        .option("maxFileAge", "36500d")
         .parquet(landing_dir)
     )
 

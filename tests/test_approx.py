@@ -1,11 +1,13 @@
 """Approximate queries stay within their stated error of the exact answers."""
 
+import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from clipyard import jobs
-from clipyard.operators import trending
+from clipyard.operators import approx, trending
 from clipyard.sources.tables import read_table
 from tests.conftest import sf_dir
 
@@ -72,3 +74,20 @@ def test_approx_hot_channels(spark):
     for ch, r in got.items():
         assert abs(r.approx_records - exact[ch]) <= 0.005 * n
         assert math.isclose(r.share, r.approx_records / n)
+
+
+@pytest.mark.parametrize("n", [1, 2, 27, 308, 507, 609])
+def test_approx_threshold_is_the_nearest_rank(spark, n):
+    values = [(i * 37) % 50 for i in range(n)]  # many ties
+    when = dt.datetime(2024, 5, 25)
+    stage = spark.createDataFrame([(str(i), when, v) for i, v in enumerate(values)], "video_id string, published_at timestamp_ntz, view_count long")
+    got = approx.approx_trending_threshold(stage).first()
+    assert (got.window_rows, got.threshold_approx) == (n, sorted(values)[round(0.9 * (n - 1))])
+
+
+def test_exact_threshold_with_many_ties(spark):
+    rows = spark.range(200_000).select((F.when(F.col("id") % 5 < 2, 7).otherwise(F.col("id"))).cast("long").alias("v"))
+    got = trending.order_statistics(rows, "v").first()
+    want = sorted(7 if i % 5 < 2 else i for i in range(200_000))
+    at = 9 * 199_999 // 10
+    assert (got.lo, got.hi) == (want[at], want[at + 1])

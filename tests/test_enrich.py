@@ -46,12 +46,12 @@ def test_durations(spark, text, secs, readable, klass):
 @pytest.mark.parametrize(
     "title,label",
     [
-        ("Ultimate CHALLENGE compilation", "Challenge"),
-        ("Making MONEY with this trick", "Money/Business"),
-        ("I Gave Away $1000000", "Money/Business"),
-        ("DOLLAR challenge accepted", "Challenge"),
-        ("CHARITY event was amazing", "Philanthropy"),
-        ("Old TVs", "Challenge"),
+        ("A winter CHALLENGE on the lake", "Challenge"),
+        ("Where the MONEY of a small town goes", "Money/Business"),
+        ("One ticket for $250000", "Money/Business"),
+        ("A DOLLAR a day challenge", "Challenge"),
+        ("Baking for a CHARITY sale", "Philanthropy"),
+        ("Stacks of old TVs", "Challenge"),
         ("Shop displays", "Gaming"),
         ("kids react", "Reaction"),
         ("", "Entertainment"),

@@ -11,7 +11,7 @@ from clipyard.plans.warehouse import Warehouse
 from clipyard.schemas import STAGING, SNAPSHOT_VIDEOS
 
 AS_OF = dt.datetime(2024, 6, 1, 0, 5)
-GOOD = ("dQw4w9WgXcQ", "@chan", "A fine title", dt.datetime(2024, 5, 20, 10), "PT4M13S", 1000, 50, 5)
+GOOD = ("aB3dE5gH7jK", "@chan", "A fine title", dt.datetime(2024, 5, 20, 10), "PT4M13S", 1000, 50, 5)
 
 
 def _stage(spark, rows):
