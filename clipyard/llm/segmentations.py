@@ -72,6 +72,8 @@ def _ranges(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
 def _order(numbers: np.ndarray) -> np.ndarray:
     """A stable sort of numbers from 0 to below 2**32, by their lower and then their upper 16 bits."""
     order = np.argsort((numbers & 0xFFFF).astype(np.uint16), kind="stable")
+    if numbers.max(initial=0) < 1 << 16:
+        return order
     return order[np.argsort((numbers[order] >> 16).astype(np.uint16), kind="stable")]
 
 
@@ -146,10 +148,9 @@ class Lattice:
             total[start[a:b][first]] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, np.diff(np.append(first, b - a)))), first))
         last = to == stop[start]
         value = vocabulary.log[self.piece[order]] + np.where(last, 0.0, total[to]) - total[start]
-        back = np.argsort(-value, kind="stable")
-        back = back[_order(start[back])]  # by start, likely pieces first
+        back = _order(2 * start + (value < np.log(0.3)))  # by start, likely pieces first
         start, self.to, self.piece, self.log, self.last = start[back], to[back], self.piece[order][back], value[back], last[back]
-        self.first = np.searchsorted(start, np.arange(len(data) + 1))
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(start, minlength=len(data)))])
         self.most = int(np.diff(self.first).max(initial=0))
         chance = np.exp(self.log)
         heads = np.flatnonzero(np.diff(start, prepend=-1))
