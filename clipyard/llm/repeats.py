@@ -304,7 +304,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
     often = stored(often)  # joined as a table of its own, a frequent anchor's rows can be split over tasks
     places = stored(found.join(often, "anchor").groupBy("doc_id").agg(F.collect_list("first").alias("places")).mapInArrow(
         _packed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, places binary"))
-    placed = join_small(docs.withColumnRenamed("doc_id", "d"), places, F.col("d") == F.col("doc_id"), "inner", 1 + F.length("places") / 64)
+    placed = docs.join(places, "doc_id")
 
     def contexts(batches):
         for batch in batches:
