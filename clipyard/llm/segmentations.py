@@ -314,7 +314,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, *, id_col: str = "doc
     """
     def run(batches):
         vocabulary = Vocabulary(model_file)
-        for batch in text_batches(batches, 2048, 2 << 20):
+        for batch in text_batches(batches, 1024, 1 << 20):
             keys = batch.column(0)
             texts = pc.replace_substring(batch.column(1).fill_null(""), BLANK, " ")
             data, size, words, count = split_words(*utf8(texts))
