@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipyard.config import DEFAULT_AS_OF, new_work_dir
+from clipyard.config import DEFAULT_AS_OF, checkpoint_root, new_work_dir
 from clipyard.operators import approx, enrich, extraction, history, monitoring, quality, records, reports, trending
 from clipyard.plans import load, page, replay, runs
 from clipyard.plans.warehouse import Warehouse
-from clipyard.schemas import CORE_COLUMNS, CORE_SCHEMA, STAGING
+from clipyard.schemas import CORE_COLUMNS, CORE_SCHEMA
 from clipyard.sources import api_pages
 from clipyard.sources.tables import read_table
 
@@ -192,8 +192,7 @@ def staged_after_snapshots(spark, data_dir):
 def stage_snapshots(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Write the new staging (and the quarantine) to a fresh warehouse and read it back."""
     wh = Warehouse(spark, new_work_dir(spark, "stage-snapshots"))
-    path = load.run_staging(wh, snapshot_records(spark, data_dir), staging(spark, data_dir), as_of)
-    return spark.read.schema(STAGING).parquet(path)
+    return load.run_staging(wh, snapshot_records(spark, data_dir), staging(spark, data_dir), as_of)
 
 
 def new_videos_per_day(spark, data_dir):
@@ -310,8 +309,8 @@ def failed_rows(spark, data_dir, as_of=DEFAULT_AS_OF):
 def daily_load(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Run the whole load into a fresh warehouse and return the written core."""
     wh = Warehouse(spark, new_work_dir(spark, "daily-load"))
-    result = load.run_load(wh, snapshot_records(spark, data_dir), staging(spark, data_dir), as_of)
-    return spark.read.schema(CORE_SCHEMA).parquet(result.core_path).select(*CORE_COLUMNS)
+    load.run_load(wh, snapshot_records(spark, data_dir), staging(spark, data_dir), as_of)
+    return load.read_core(wh).select(*CORE_COLUMNS)
 
 
 def build_core_table(spark, data_dir, as_of=DEFAULT_AS_OF):
@@ -334,7 +333,10 @@ def upload_cadence(spark, data_dir):
 
 
 def channel_summary(spark, data_dir, as_of=DEFAULT_AS_OF):
-    return reports.channel_summary(daily_load(spark, data_dir, as_of))
+    """Totals per channel over staging and all snapshots, without writing a load."""
+    checkpoint_root(spark)
+    staged = staged_after_snapshots(spark, data_dir).checkpoint()
+    return reports.channel_summary(enrich.enrich(staged, as_of))
 
 
 def snippet_attributes(spark, data_dir):

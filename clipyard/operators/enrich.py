@@ -11,28 +11,31 @@ from clipyard.operators.trending import ntz, trending_flag_column
 from clipyard.schemas import CORE_COLUMNS, STAGING_COLUMNS
 
 
-def enrich(stage: DataFrame, as_of=DEFAULT_AS_OF, threshold_source: DataFrame | None = None) -> DataFrame:
-    """Add the seven derived columns and ``loaded_at = as_of`` to staging rows.
-
-    ``threshold_source`` is the staging the trending threshold is taken over
-    (default: ``stage`` itself).  No row is dropped or added: every column is a
-    native expression, and the threshold is one scalar subquery.
-    """
+def derive(stage: DataFrame) -> DataFrame:
+    """Staging rows with the six derived columns that depend on nothing but the row."""
     v, lk, cm = F.col("view_count"), F.col("like_count"), F.col("comment_count")
     secs = durations.duration_seconds(F.col("duration"))
-    source = threshold_source if threshold_source is not None else stage
-    flag = trending_flag_column(source, as_of)
-    return stage.select(*STAGING_COLUMNS).select(
+    return stage.select(
         *STAGING_COLUMNS,
         secs.alias("duration_seconds"),
-        ntz(as_of).alias("loaded_at"),
         categories.content_category(F.col("title")).alias("content_category"),
         metrics.performance_score(v, lk, cm).alias("performance_score"),
         metrics.engagement_rate(v, lk, cm).alias("engagement_rate"),
-        flag.alias("is_trending"),
         durations.length_category(secs).alias("video_length_category"),
         metrics.like_ratio(v, lk).alias("like_ratio"),
-    ).select(*CORE_COLUMNS)
+    )
+
+
+def enrich(stage: DataFrame, as_of=DEFAULT_AS_OF, threshold_source: DataFrame | None = None) -> DataFrame:
+    """Add the seven derived columns and ``loaded_at = as_of`` to staging rows.
+
+    ``threshold_source`` is the staging the trending threshold is taken over
+    (default: ``stage`` itself).  No row is dropped or added: every column is a
+    native expression, and the threshold is one scalar subquery.
+    """
+    source = threshold_source if threshold_source is not None else stage
+    flag = trending_flag_column(source, as_of)
+    return derive(stage).withColumns({"loaded_at": ntz(as_of), "is_trending": flag}).select(*CORE_COLUMNS)
 
 
 def video_metrics(stage: DataFrame) -> DataFrame:

@@ -21,11 +21,6 @@ def day_chunk(ts: str) -> Column:
     return F.to_date(F.col(ts))
 
 
-def month_chunk(ts: str) -> Column:
-    """The calendar month of a timestamp column: a coarser chunk key for keys with few rows per day."""
-    return F.trunc(F.to_date(F.col(ts)), "month")
-
-
 def _local(key: str, chunk: str, order: list[str]) -> Window:
     return Window.partitionBy(key, chunk).orderBy(*order)
 

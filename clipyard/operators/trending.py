@@ -185,23 +185,26 @@ def trending_threshold(stage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def trending_bar(threshold_source: DataFrame, as_of=DEFAULT_AS_OF) -> Column:
-    """``10*lo + r*(hi - lo)`` as one exact DECIMAL(38,0) value: a video trends when ``10*views`` reaches it.
-
-    An uncorrelated scalar subquery: evaluated once per query, NULL for an
-    empty window, and pruned with the flag from any query that does not use it.
-    """
+def trending_bars(threshold_source: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One row with ``bar``, the exact ``10*lo + r*(hi - lo)``: a video trends when ``10*views`` reaches it.  NULL for an empty window."""
     stats = threshold_stats(threshold_source, as_of)
     bar = (F.col("lo").cast(_D) * F.lit(P_DEN).cast(_D)
            + F.col("r").cast(_D) * (F.col("hi").cast(_D) - F.col("lo").cast(_D)))
-    return stats.select(bar.alias("bar")).scalar()
+    return stats.agg(F.max(bar).cast(_D).alias("bar"))
+
+
+def reaches_bar(views: Column, bar: Column) -> Column:
+    """Whether a view count reaches the threshold; never NULL."""
+    return F.coalesce(views.cast(_D) * F.lit(P_DEN).cast(_D) >= bar.cast(_D), F.lit(False))
 
 
 def trending_flag_column(threshold_source: DataFrame, as_of=DEFAULT_AS_OF) -> Column:
-    """Whether ``view_count`` reaches the threshold of ``threshold_source``; never NULL."""
-    return F.coalesce(
-        F.col("view_count").cast(_D) * F.lit(P_DEN).cast(_D) >= trending_bar(threshold_source, as_of), F.lit(False)
-    )
+    """Whether ``view_count`` reaches the threshold of ``threshold_source``; never NULL.
+
+    The threshold is an uncorrelated scalar subquery: evaluated once per query,
+    and pruned with the flag from any query that does not use it.
+    """
+    return reaches_bar(F.col("view_count"), trending_bars(threshold_source, as_of).scalar())
 
 
 def with_trending_flag(rows: DataFrame, threshold_source: DataFrame, as_of=DEFAULT_AS_OF,

@@ -2,32 +2,34 @@
 
 Steps, each a Spark job over whole tables:
 
-1. type the records and split them into accepted and quarantined rows;
-2. insert every unseen video's first accepted record into staging;
-3. derive core from the new staging (the trending threshold is taken over the
-   new staging, so rows of any age may change flag) and upsert it into the
-   previous core: new ids inserted, known ids overwritten, nothing deleted;
-4. write core partitioned by publication month;
-5. run the quality rules on the written tables, store the report with the run
-   time, and mark the run failed when a rule fails (after core is written).
-
-Rerunning on the same input changes nothing: known ids never change in
-staging, and core is recomputed from staging at the same run time.
+1. type the records and put the rejected ones into quarantine;
+2. append every unseen video's first accepted record to staging; known videos
+   never change;
+3. append to core, by publication month, the columns that follow from a staged
+   row alone;
+4. store the run's trending threshold, taken over all of staging.  The trending
+   flag and the load time change for every video with every run, so they are
+   applied when core is read;
+5. run the quality rules on staging and core, store the report with the run
+   time, and mark the run failed when a rule fails.
+
+What a run writes grows with its new videos, not with the tables.  Rerunning on
+the same input appends nothing.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.config import DEFAULT_AS_OF, as_timestamp
 from clipyard.operators import enrich, quality, records
-from clipyard.operators.trending import ntz
+from clipyard.operators.trending import ntz, reaches_bar, trending_bars
 from clipyard.plans.warehouse import Warehouse
-from clipyard.schemas import CORE_COLUMNS, CORE_SCHEMA, STAGING, STAGING_COLUMNS
+from clipyard.schemas import CORE_COLUMNS, CORE_PART_SCHEMA, CORE_SCHEMA, STAGING, STAGING_COLUMNS, THRESHOLDS
+from clipyard.sources.snapshots import corrupt_snapshot_files, read_snapshot_documents
 
 # Rows per output file of the month-partitioned core.
 CORE_FILE_ROWS = 1_000_000
@@ -35,8 +37,6 @@ CORE_FILE_ROWS = 1_000_000
 
 @dataclass
 class LoadResult:
-    staging_path: str
-    core_path: str
     quarantine_path: str
     quality_path: str
     verdict: str
@@ -71,33 +71,61 @@ def layout_core(core: DataFrame) -> DataFrame:
     return with_month.hint("rebalance", "published_month").sortWithinPartitions("published_month", "published_at")
 
 
-def write_core(wh: Warehouse, core: DataFrame, version: int | None = None) -> str:
-    return wh.commit("core", layout_core(core), partition_by=["published_month"], version=version, file_rows=CORE_FILE_ROWS)
+def read_staging(wh: Warehouse, before: int | None = None) -> DataFrame:
+    """All staged videos, or those staged before a version."""
+    return wh.read_all("staging", STAGING, before)
 
 
-def read_core(wh: Warehouse, before: int | None = None) -> DataFrame | None:
-    df = wh.read("core", CORE_SCHEMA, before=before)
-    if df is None:
-        return None
-    return df.select(*CORE_COLUMNS, "published_month")
-
-
-def stage_records(raw_records: DataFrame, stage: DataFrame,
-                  strict: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(new staging, rejected records, typed records) for one batch of raw snapshot records.
+def append_staging(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame | None,
+                   as_of, strict: bool = False, version: int | None = None) -> str:
+    """Quarantine a batch's rejects and append its unseen videos to staging; returns the quarantine's path.
 
-    The typed records feed both the quarantine and the staging insert, so
-    they are persisted (memory, spilling to disk) for the run; the caller
-    unpersists them once both are written.  With ``strict``, a record that
-    must be rejected fails the run instead of going to the quarantine.
+    The staging that a warehouse starts from is kept as version 0.  With
+    ``strict``, a record that must be rejected fails the run instead of going
+    to the quarantine.
     """
+    if initial_stage is not None and not wh.versions("staging"):
+        wh.commit("staging", initial_stage.select(*STAGING_COLUMNS), version=0)
     cast = records.cast_records(raw_records)
     if strict:
         cast = records.require_valid(cast)
-    cast = cast.persist(StorageLevel.MEMORY_AND_DISK)
     accepted, rejected = records.split_records(cast)
-    first = records.first_seen(accepted)
-    return records.insert_if_absent(stage, first), rejected.select(*records.CAST_COLUMNS), cast
+    quarantine = rejected.select(*records.CAST_COLUMNS).withColumn("run_at", ntz(as_of))
+    path = wh.commit("quarantine", quarantine, version=version)
+    unseen = records.new_to_staging(records.first_seen(accepted), read_staging(wh, before=version))
+    if version is None:
+        version = max(wh.versions("staging"), default=0) + 1
+    wh.commit("staging", unseen.select(*STAGING_COLUMNS), version=version)
+    return path
+
+
+def append_core(wh: Warehouse, as_of) -> None:
+    """Bring core up to staging: one part for each staging version that has none, also those of a run that died."""
+    done = set(wh.versions("core"))
+    for version in wh.versions("staging"):
+        if version in done:
+            continue
+        new = wh.spark.read.schema(STAGING).parquet(wh.version_path("staging", version))
+        created = ntz(as_of) if version else F.lit(None).cast("timestamp_ntz")
+        wh.commit("core", layout_core(enrich.derive(new).withColumn("created_at", created)),
+                  partition_by=["published_month"], version=version, file_rows=CORE_FILE_ROWS)
+
+
+def read_core(wh: Warehouse) -> DataFrame | None:
+    """Core as of the last run, with its publication month and audit stamps; None before the first run.
+
+    ``created_at`` is the run that brought the video, NULL for videos that were
+    staged before the first run; ``updated_at`` is the last run.
+    """
+    thresholds = wh.read("thresholds", THRESHOLDS)
+    if thresholds is None:
+        return None
+    last = thresholds.first()
+    return wh.read_all("core", CORE_PART_SCHEMA).withColumns({
+        "is_trending": reaches_bar(F.col("view_count"), F.lit(last["bar"])),
+        "loaded_at": ntz(last["run_at"]),
+        "updated_at": ntz(last["run_at"]),
+    }).select(*CORE_COLUMNS, "published_month", "created_at", "updated_at")
 
 
 def run_load(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame | None = None,
@@ -117,64 +145,42 @@ def run_load(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame | N
     wh.create_layers()
     if version is not None and version in wh.versions("runs"):
         return None
-    stage = wh.read("staging", STAGING, before=version)
-    if stage is None:
-        stage = initial_stage if initial_stage is not None else spark.createDataFrame([], STAGING)
-    new_stage, rejected, typed = stage_records(raw_records, stage.select(*STAGING_COLUMNS), strict)
-
-    quarantine_path = wh.commit("quarantine", rejected.withColumn("run_at", ntz(as_of)), version=version)
-    staging_path = wh.commit("staging", new_stage, version=version)
-    typed.unpersist()
-    written_stage = spark.read.schema(STAGING).parquet(staging_path)
-
-    derived = enrich.enrich(written_stage, as_of)
-    old_core = read_core(wh, before=version)
-    core = upsert(old_core.select(*CORE_COLUMNS) if old_core is not None else None, derived)
-    core_path = write_core(wh, core, version=version)
-    written_core = spark.read.schema(CORE_SCHEMA).parquet(core_path).select(*CORE_COLUMNS)
-
-    report = quality.quality_report(written_core, written_stage, as_of)
+    quarantine_path = append_staging(wh, raw_records, initial_stage, as_of, strict, version)
+    append_core(wh, as_of)
+    stage = read_staging(wh)
+    wh.commit("thresholds", trending_bars(stage, as_of).withColumn("run_at", ntz(as_of)), version=version)
+
+    report = quality.quality_report(read_core(wh).select(*CORE_COLUMNS), stage, as_of)
     quality_path = wh.commit("quality", report.withColumn("as_of", ntz(as_of)), version=version)
-    stored = spark.read.parquet(quality_path)
-    verdict = quality.quality_gate(stored).first()
-    result = LoadResult(staging_path, core_path, quarantine_path, quality_path,
-                        verdict["verdict"], verdict["failed_rules"], verdict["warned_rules"])
-    status = spark.createDataFrame(
-        [(as_of, result.verdict, result.failed_rules, result.warned_rules, staging_path, core_path)],
-        "run_at timestamp_ntz, verdict string, failed_rules long, warned_rules long, staging string, core string",
-    )
-    wh.commit("runs", status, version=version)
-    if strict and result.failed:
-        raise quality.QualityGateFailed(f"load at {as_of} failed {result.failed_rules} quality rule(s)")
-    return result
+    gate = quality.quality_gate(spark.read.parquet(quality_path))
+    runs_path = wh.commit("runs", gate.withColumn("run_at", ntz(as_of)), version=version)
+    stored = spark.read.parquet(runs_path)
+    verdict = quality.enforce_gate(stored) if strict else stored.first().asDict()
+    return LoadResult(quarantine_path, quality_path, verdict["verdict"], verdict["failed_rules"], verdict["warned_rules"])
 
 
-def run_staging(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame | None = None,
-                as_of=DEFAULT_AS_OF) -> str:
-    """Only the staging half of a load: quarantine rejects and write the new staging version."""
-    spark = wh.spark
-    wh.create_layers(("staging", "quarantine"))
-    stage = wh.read("staging", STAGING)
-    if stage is None:
-        stage = initial_stage if initial_stage is not None else spark.createDataFrame([], STAGING)
-    new_stage, rejected, typed = stage_records(raw_records, stage.select(*STAGING_COLUMNS))
-    wh.commit("quarantine", rejected.withColumn("run_at", ntz(as_timestamp(as_of))))
-    path = wh.commit("staging", new_stage)
-    typed.unpersist()
-    return path
+def load_snapshot_files(wh: Warehouse, folder: str, initial_stage: DataFrame | None = None,
+                        as_of=DEFAULT_AS_OF, strict: bool = False) -> LoadResult:
+    """One load run over a folder's JSON snapshots; files that hold no snapshot are listed in ``corrupt_files``."""
+    corrupt = corrupt_snapshot_files(wh.spark, folder)
+    wh.commit("corrupt_files", corrupt.withColumn("run_at", ntz(as_timestamp(as_of))))
+    return run_load(wh, read_snapshot_documents(wh.spark, folder), initial_stage, as_of, strict)
 
 
-def run_build_core_frame(stage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return enrich.enrich(stage.select(*STAGING_COLUMNS), as_of)
+def run_staging(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame | None = None,
+                as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Only the staging half of a load; returns all of staging."""
+    wh.create_layers(("staging", "quarantine"))
+    append_staging(wh, raw_records, initial_stage, as_timestamp(as_of))
+    return read_staging(wh)
 
 
 def run_build_core(wh: Warehouse, stage: DataFrame, as_of=DEFAULT_AS_OF) -> str:
-    """Derive core from ``stage`` and upsert it into the warehouse's core layer."""
-    wh.create_layers(("core",))
+    """Derive core from any staging table and upsert it into ``core_table``, a copy of core with all columns stored."""
     derived = enrich.enrich(stage.select(*STAGING_COLUMNS), as_of)
-    old_core = read_core(wh)
-    core = upsert(old_core.select(*CORE_COLUMNS) if old_core is not None else None, derived)
-    return write_core(wh, core)
+    old = wh.read("core_table", CORE_SCHEMA)
+    core = upsert(old.select(*CORE_COLUMNS) if old is not None else None, derived)
+    return wh.commit("core_table", layout_core(core), partition_by=["published_month"], file_rows=CORE_FILE_ROWS)
 
 
 def _load_sql() -> dict[str, str]:

@@ -8,6 +8,7 @@ It writes, under its landing folder:
   extraction time, record count and the records in position order); a
   channel without records gets no snapshot;
 * ``quality``: the rule report on the current core and staging;
+* ``verdict``: the run's verdict, with the numbers of failed and warned rules;
 * ``expired``: the manifest of snapshot files past retention.
 
 Deleting the listed files is left to the storage owner's cleaner: the run
@@ -87,18 +88,13 @@ def run_extract_scan_cleanup(spark: SparkSession, channels: DataFrame, pages: Da
     core = enrich.enrich(stage, as_of)
     report = quality.quality_report(core, stage, as_of).withColumn("as_of", ntz(as_of))
     report.write.mode("errorifexists").parquet(f"{folder}/quality")
-    verdict = quality.quality_gate(spark.read.parquet(f"{folder}/quality")).first()
+    gate = quality.quality_gate(spark.read.parquet(f"{folder}/quality")).withColumn("run_at", ntz(as_of))
+    gate.write.mode("errorifexists").parquet(f"{folder}/verdict")
+    stored = spark.read.parquet(f"{folder}/verdict")
+    verdict = stored.first()
 
     expired_path = f"{folder}/expired"
     monitoring.expire_snapshots(files, as_of, days).filter(F.col("expired")).write.mode("errorifexists").parquet(expired_path)
-    result = ExtractRunResult(records, snapshots_path, verdict["verdict"], verdict["failed_rules"], expired_path)
-    if strict and result.failed:
-        raise quality.QualityGateFailed(f"scan at {as_of} failed {result.failed_rules} rule(s)")
-    return result
-
-
-def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Read snapshot documents back (declared schema), one row per record with its position."""
-    from clipyard.sources.snapshots import read_snapshot_documents
-
-    return read_snapshot_documents(spark, path)
+    if strict:
+        quality.enforce_gate(stored)
+    return ExtractRunResult(records, snapshots_path, verdict["verdict"], verdict["failed_rules"], expired_path)

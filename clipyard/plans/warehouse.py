@@ -3,7 +3,8 @@
 Plain Parquet has no in-place upsert, and Spark refuses to overwrite a table
 it is reading.  Each layer (staging, core, quarantine, quality) is therefore
 a folder of numbered versions; a run reads the latest committed version and
-writes the next one.  Every write attempt goes to a fresh folder named
+writes the next one.  Layers that only grow hold new rows in each version and
+are read as a whole.  Every write attempt goes to a fresh folder named
 ``v=<version>.<attempt>``, and a version counts as committed once Spark's job
 commit has written its ``_SUCCESS`` marker.  A run that dies half-way leaves
 the previous version in force and its unfinished folder untouched (nothing
@@ -16,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-LAYERS = ("staging", "core", "quarantine", "quality", "runs")
+LAYERS = ("staging", "core", "thresholds", "quarantine", "quality", "runs")
 
 
 class Warehouse:
@@ -79,6 +80,14 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    def read_all(self, layer: str, schema, before: int | None = None) -> DataFrame:
+        """Every committed version together (below ``before``, when given), for layers whose versions hold new rows only."""
+        paths = [path for version, path in sorted(self._committed(layer).items()) if before is None or version < before]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        # Below one base path, Spark accepts versions that are partitioned themselves; it adds their folder as column v.
+        return self.spark.read.schema(schema).option("basePath", self.layer_path(layer)).parquet(*paths).drop("v")
+
     def commit(self, layer: str, df: DataFrame, partition_by: list[str] | None = None,
                version: int | None = None, file_rows: int = 0) -> str:
         """Write ``df`` as the next version (or as ``version``, when it is not committed yet).

@@ -71,6 +71,16 @@ TABLE_SCHEMAS = {
     "video_stage": STAGING,
 }
 
+# What the load appends to core for each new video: all that follows from its staged row, and when it came.
+CORE_PART_SCHEMA = (
+    "video_id string, channel_handle string, title string, published_at timestamp_ntz, duration string, "
+    "view_count bigint, like_count bigint, comment_count bigint, duration_seconds int, "
+    "content_category string, performance_score decimal(5,2), engagement_rate decimal(5,2), "
+    "video_length_category string, like_ratio decimal(5,4), created_at timestamp_ntz, published_month date"
+)
+# The trending threshold of each load run, times ten.
+THRESHOLDS = "bar decimal(38,0), run_at timestamp_ntz"
+
 # The core table as written: columns in CORE_COLUMNS and the month it is partitioned by.
 CORE_SCHEMA = (
     "video_id string, channel_handle string, title string, published_at timestamp_ntz, duration string, "

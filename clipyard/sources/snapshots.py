@@ -16,16 +16,17 @@ from clipyard.schemas import RECORD, SNAPSHOT_DOCUMENT
 _DOC_WITH_CORRUPT = T.StructType(SNAPSHOT_DOCUMENT.fields + [T.StructField("_corrupt_record", T.StringType())])
 
 
-def read_snapshot_documents(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
+def read_snapshot_documents(spark: SparkSession, path: str, glob: str = "*.json", reader=None) -> DataFrame:
     """One row per record of every snapshot file under ``path``, in file order.
 
     Each file is read whole as text, so an enveloped document and a bare
     array are told apart by their first character and both keep their order.
     Columns: snapshot_path, landed_at (file modification time), the envelope
-    fields (NULL for bare arrays), pos and the record fields.
+    fields (NULL for bare arrays), pos and the record fields.  With a stream
+    reader, the files are read as a stream.
     """
     files = (
-        spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+        (reader or spark.read).format("text").option("wholetext", True).option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob).load(path)
         .select(F.col("_metadata.file_path").alias("snapshot_path"),
                 F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),

@@ -13,24 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.config import DEFAULT_AS_OF
-from clipyard.operators import history, records
+from clipyard.operators import enrich, history, records
 from clipyard.plans import load
 from clipyard.plans.warehouse import Warehouse
 from clipyard.schemas import CORE_COLUMNS, SNAPSHOT_VIDEOS
+from clipyard.sources.snapshots import read_snapshot_documents
 from clipyard.streaming.sinks import AppendTable, KeyedTable
 
 DEFAULT_FILES_PER_TRIGGER = 10
 
 
+def _reader(spark: SparkSession, files_per_trigger: int):
+    # By default the source skips files stamped a week before the newest one it has seen.
+    return spark.readStream.option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", "36500d")
+
+
 def record_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """The landed record files as a stream, with the declared record schema."""
-    return (
-        spark.readStream.schema(SNAPSHOT_VIDEOS)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        # By default the source skips files stamped a week before the newest one it has seen.
-        .option("maxFileAge", "36500d")
-        .parquet(landing_dir)
-    )
+    return _reader(spark, files_per_trigger).schema(SNAPSHOT_VIDEOS).parquet(landing_dir)
+
+
+def snapshot_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+    """The records of landed JSON snapshots as a stream."""
+    return read_snapshot_documents(spark, landing_dir, reader=_reader(spark, files_per_trigger))
 
 
 def hour_start(ts) -> F.Column:
@@ -48,25 +53,27 @@ def _run(query_writer, name: str) -> None:
 # Incremental load --------------------------------------------------------------------
 
 def incremental_load(spark: SparkSession, landing_dir: str, initial_stage: DataFrame, work_dir: str,
-                     as_of=DEFAULT_AS_OF, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                     as_of=DEFAULT_AS_OF, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER, source=record_stream) -> DataFrame:
     """Fold each micro-batch of landed files into staging and core, validating each batch.
 
-    Every batch is one load run (quarantine, staging insert, core upsert,
-    quality report) whose tables are committed as version ``batch_id + 1``;
-    a batch already committed is skipped, so replays add nothing.
+    Every batch is one load run (quarantine, new rows of staging and core,
+    threshold, quality report) whose tables are committed as version
+    ``batch_id + 1``; a batch already committed is skipped, so replays add
+    nothing.  ``source`` opens the landing folder: ``record_stream`` for
+    Parquet files of records, ``snapshot_stream`` for JSON snapshots.
     """
     wh = Warehouse(spark, f"{work_dir}/warehouse")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         load.run_load(wh, batch, initial_stage, as_of, version=batch_id + 1)
 
-    writer = record_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(fold).option(
+    writer = source(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(fold).option(
         "checkpointLocation", f"{work_dir}/checkpoints/incremental_load"
     )
     _run(writer, "incremental_load")
     core = load.read_core(wh)
     if core is None:
-        return load.run_build_core_frame(initial_stage, as_of)
+        return enrich.enrich(initial_stage, as_of)
     return core.select(*CORE_COLUMNS)
 
 

@@ -59,15 +59,8 @@ class AppendTable:
         self.layer = layer
         self.schema = schema
 
-    def parts(self, before: int | None = None) -> list[str]:
-        return [self.wh.version_path(self.layer, v) for v in self.wh.versions(self.layer)
-                if before is None or v < before]
-
     def read(self, before: int | None = None) -> DataFrame:
-        paths = self.parts(before)
-        if not paths:
-            return self.wh.spark.createDataFrame([], self.schema)
-        return self.wh.spark.read.schema(self.schema).parquet(*paths)
+        return self.wh.read_all(self.layer, self.schema, before)
 
     def committed(self, batch_id: int) -> bool:
         return batch_id + 1 in self.wh.versions(self.layer)

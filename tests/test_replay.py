@@ -26,16 +26,17 @@ def sequential(spark):
         result = load.run_load(wh, raw.filter(F.to_date("landed_at") == F.lit(day)), stage, run_at)
         for r in spark.read.parquet(result.quality_path).collect():
             reports.append((run_at, r.rule, r.violations, r.outcome))
-        ids = {r.video_id for r in spark.read.parquet(result.core_path).select("video_id").collect()}
+        ids = {r.video_id for r in load.read_core(wh).select("video_id").collect()}
         for i in ids - seen:
             created[i] = run_at
         seen |= ids
     first_ids = {r.video_id for r in stage.select("video_id").collect()}
-    return reports, created, first_ids, run_at
+    stamps = {(r.video_id, r.created_at, r.updated_at) for r in load.read_core(wh).collect()}
+    return reports, created, first_ids, run_at, stamps
 
 
 def test_quality_history_matches_sequential_runs(spark, sequential):
-    reports, _, _, _ = sequential
+    reports, *_ = sequential
     got = replay.quality_history(read_table(spark, sf_dir("sf0.001"), "snapshot_videos"),
                                  read_table(spark, sf_dir("sf0.001"), "video_stage"))
     got_rows = {(r.run_at, r.rule): (r.violations, r.outcome) for r in got.collect()}
@@ -50,10 +51,11 @@ def test_quality_history_matches_sequential_runs(spark, sequential):
 
 
 def test_audit_stamps_match_sequential_runs(spark, sequential):
-    _, created, first_ids, last_run = sequential
+    _, created, first_ids, last_run, stamps = sequential
     got = replay.audit_stamps(read_table(spark, sf_dir("sf0.001"), "snapshot_videos"),
                               read_table(spark, sf_dir("sf0.001"), "video_stage")).collect()
     assert len(got) == len(created)
+    assert {(r.video_id, r.created_at, r.updated_at) for r in got} == stamps
     for r in got:
         assert r.updated_at == last_run and r.loaded_at == last_run
         if r.video_id in first_ids:

@@ -127,14 +127,16 @@ def test_load_twice_and_upsert(spark):
     raw = _records(spark, [_rec("a.json", i, f"V{i:010d}", 100 + i) for i in range(12)])
     stage = _stage(spark, [_row(video_id="V0000000000", view_count=1)])
     wh = Warehouse(spark, new_work_dir(spark, "load-twice"))
-    first = load.run_load(wh, raw, stage, AS_OF)
-    core1 = {r.video_id: r.view_count for r in spark.read.parquet(first.core_path).collect()}
-    assert core1["V0000000000"] == 1 and len(core1) == 12
-    again = load.run_load(wh, raw, stage, AS_OF)
     cols = ["video_id", "view_count", "loaded_at", "is_trending"]
-    core2 = sorted(tuple(r) for r in spark.read.parquet(again.core_path).select(*cols).collect())
-    assert core2 == sorted(tuple(r) for r in spark.read.parquet(first.core_path).select(*cols).collect())
-    assert spark.read.parquet(again.staging_path).count() == 12
+    load.run_load(wh, raw, stage, AS_OF)
+    first = sorted(tuple(r) for r in load.read_core(wh).select(*cols).collect())
+    core1 = {r[0]: r[1] for r in first}
+    assert core1["V0000000000"] == 1 and len(core1) == 12
+    load.run_load(wh, raw, stage, AS_OF)
+    assert sorted(tuple(r) for r in load.read_core(wh).select(*cols).collect()) == first
+    assert load.read_staging(wh).count() == 12
+    # The second run had nothing to add.
+    assert spark.read.schema(STAGING).parquet(wh.latest_path("staging")).count() == 0
     old = spark.createDataFrame([("X", 1), ("Y", 2)], "video_id string, v long")
     new = spark.createDataFrame([("Y", 20), ("Z", 30)], "video_id string, v long")
     assert sorted(tuple(r) for r in load.upsert(old, new).collect()) == [("X", 1), ("Y", 20), ("Z", 30)]
