@@ -1,6 +1,7 @@
 """Find credentials in texts, with a random forest that removes false findings.
 
-Candidates are long runs of characters that keys and tokens are made of.  The
+Candidates are long runs of characters that keys and tokens are made of, and
+whatever is assigned to a credential's name, of any length and with any signs.  The
 forest judges each by its length, how often it changes between kinds of
 characters, how much of it ordinary words cover, whether it is part of a path or
 address, and the words beside it.
@@ -20,11 +21,21 @@ from pyspark.sql import functions as F
 from clipyard.llm.common import stored, text_batches, uniform
 from clipyard.llm.quality_trees import Trees, grow
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/=.\-])[A-Za-z0-9_+/=.\-]{16,}")
+# An equals sign is part of a value only as padding at its end; elsewhere it parts a name from a value.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/.\-])[A-Za-z0-9_+/.\-]{10,}+(?:={1,6}(?![A-Za-z0-9_+/=.\-]))?")
+SHORTEST = 16
 # Words that announce a credential, and words that announce a harmless long string.
 NAMING = re.compile(r"(?i)secret|token|passw|pwd|credential|auth|bearer|api.?key|access.?key|private.?key")
 HARMLESS = re.compile(r"(?i)sha\d*|md5|hash|checksum|digest|commit|uuid|guid|example|version|https?:|www|@")
-ASSIGNED = re.compile(r"(?i)(?:secret|token|passw(?:or)?d|pwd|credential|api.?key|access.?key|private.?key)\w*[\"']?\s*(?::|=|=>)\s*[\"']?$")
+NAMED = (r"(?i)(?:secret|token|passw(?:or)?d|passphrase|(?<![a-z])pass(?![a-z])|pwd|credential|authorization|api.?key|access.?key|private.?key)"
+         r"\w{0,40}(?:[ \-]key)?\\?[\"'`]?\s*(?:=>|:=|==?|:)\s*")
+SCHEME = r"(?:(?:bearer|basic|token)\s+)?"
+ASSIGNED = re.compile(NAMED + r"(?:\\?[\"'`])*" + SCHEME + "$")
+# A value in quotes ends at the closing one.  A bare one ends at a space or quote, at the next
+# parameter of an address, or before the punctuation that closes a list, call or sentence.
+VALUE = re.compile(NAMED + r"(?:(?P<quote>\\?[\"'`])" + SCHEME + r"(?P<quoted>(?:(?!(?P=quote))(?:\\[^\n]|[^\n]))++)(?P=quote)"
+                   r"|(?:\\?[\"'`])*" + SCHEME + r"(?P<bare>(?:(?!&\w+=|[,;.)\]}]{0,4}(?:[\s\"'`]|\\[\"'`]|$))[^\s\"'`])++))")
+BEFORE = 100  # characters that a name, its separator and quotes may take
 FEATURES = ["length", "transitions", "digits", "capitals", "variety", "dictionary", "path", "naming_before", "harmless_before", "naming_after",
             "assigned", "quoted", "address"]
 
@@ -34,8 +45,15 @@ def _kind(c: str) -> int:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Start and end, in characters, of each candidate in a whole text."""
-    return [m.span() for m in CANDIDATE.finditer(text)]
+    """Start and end, in characters, of each candidate in a whole text, in order and without overlaps."""
+    spans = [m.span(m.lastgroup) for m in VALUE.finditer(text)]
+    ends, i, free = [*spans, (len(text) + 1, 0)], 0, []
+    for a, b in (m.span() for m in CANDIDATE.finditer(text)):
+        while ends[i][0] < b and ends[i][1] <= a:
+            i += 1
+        if b - a >= SHORTEST and b <= ends[i][0]:
+            free.append((a, b))
+    return sorted(spans + free)
 
 
 def features(text: str, start: int, end: int, words: frozenset[str]) -> list[float]:
@@ -50,7 +68,7 @@ def features(text: str, start: int, end: int, words: frozenset[str]) -> list[flo
     m = len(kinds)
     return [np.log(n), sum(a != b for a, b in zip(kinds, kinds[1:])) / m, kinds.count(0) / m, kinds.count(2) / m, len(set(value[:400])) / min(m, 64),
             covered / m, value.count("/") + value.count("."), len(NAMING.findall(before)), len(HARMLESS.findall(before)), len(NAMING.findall(after)),
-            float(ASSIGNED.search(before) is not None), float(before[-1:] in "\"'`" and before != ""), float(before[-1:] == "@" or after[:1] == "@")]
+            float(ASSIGNED.search(text[max(0, start - BEFORE):start]) is not None), float(before[-1:] in "\"'`" and before != ""), float(before[-1:] == "@" or after[:1] == "@")]
 
 
 @dataclass
@@ -73,8 +91,8 @@ def label_findings(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
     """Findings labelled by what surrounds them, for corpora without reviewed ones.
 
     A candidate with digits that is assigned to a credential's name is labelled
-    as a secret, any other as none.  Columns: context (40 characters on either
-    side), start and end of the value in it, and secret.  About ``sample`` of
+    as a secret, any other as none.  Columns: context (the value with up to
+    100 characters before and 40 after it), start and end of the value in it, and secret.  About ``sample`` of
     either kind are returned, chosen by a hash.
     """
     def find(batches):
@@ -82,7 +100,7 @@ def label_findings(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
             out = []
             for key, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 for a, b in candidates(t or ""):
-                    low = max(0, a - 40)
+                    low = max(0, a - BEFORE)
                     secret = ASSIGNED.search(t[low:a]) is not None and any(c.isdigit() for c in t[a:b])
                     out.append((key, t[low:b + 40], a - low, b - low, secret))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True) if out else [()] * 5, (
