@@ -1,10 +1,11 @@
 """Find credentials in texts, with a random forest that removes false findings.
 
-Candidates are long runs of characters that keys and tokens are made of, and
-whatever is assigned to a credential's name, of any length and with any signs.  The
-forest judges each by its length, how often it changes between kinds of
+Candidates are long runs of characters that keys and tokens are made of, private
+key blocks, and whatever is assigned to a credential's name, of any length and
+with any signs.  The forest judges each by its length, how often it changes between kinds of
 characters, how much of it ordinary words cover, whether it is part of a path or
-address, and the words beside it.
+address, the words beside it, and whether it has one of the forms in which
+credentials are usually written.
 """
 
 from __future__ import annotations
@@ -35,9 +36,19 @@ ASSIGNED = re.compile(NAMED + r"(?:\\?[\"'`])*" + SCHEME + "$")
 # parameter of an address, or before the punctuation that closes a list, call or sentence.
 VALUE = re.compile(NAMED + r"(?:(?P<quote>\\?[\"'`])" + SCHEME + r"(?P<quoted>(?:(?!(?P=quote))(?:\\[^\n]|[^\n]))++)(?P=quote)"
                    r"|(?:\\?[\"'`])*" + SCHEME + r"(?P<bare>(?:(?!&\w+=|[,;.)\]}]{0,4}(?:[\s\"'`]|\\[\"'`]|$))[^\s\"'`])++))")
+# A private key with its first and last line; of one that is cut off, the lines that are there.
+BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY[A-Z ]{0,40}-----(?:(?:[^-]|-(?!----))*+-----END [A-Z0-9 ]{0,40}PRIVATE KEY[A-Z ]{0,40}-----"
+                   r"|(?:(?:\s|\\n)*+[A-Za-z0-9+/]{16,}+=*+)*+)")
+# How the keys of well-known services begin.
+PREFIXED = re.compile(r"(?:A[KS]IA[A-Z0-9]{12}|gh[opsur]_|github_pat_|glpat-|xox[abeoprs]-|[srp]k_(?:live|test)_|sk-|AIza|ya29\.|npm_|pypi-|hf_|SG\.|eyJ[\w\-]+\.eyJ)"
+                      r"(?=[\w.\-]*\d)")
+BEARER = re.compile(r"(?i)\bbearer\s+$")
+# What stands for a value that is kept elsewhere: a variable, a placeholder, a call.
+ELSEWHERE = re.compile(r"(?i)\$\{?\w+\}?|<[^<>]*>|\{+[^{}]*\}*|%\(?\w+\)?s?|\*+|x+|\.+|[a-z_.]{3,}[(\[][a-z_., ]*")
+COUNTED = re.compile(r"(?i)tokens?\w*[\"'`]?\s*(?:=>|:=|==?|:)\s*[\"'`]?$")  # a number after "tokens" counts them
 BEFORE = 100  # characters that a name, its separator and quotes may take
 FEATURES = ["length", "transitions", "digits", "capitals", "variety", "dictionary", "path", "naming_before", "harmless_before", "naming_after",
-            "assigned", "quoted", "address"]
+            "written_as_secret", "quoted", "address"]
 
 
 def _kind(c: str) -> int:
@@ -46,16 +57,60 @@ def _kind(c: str) -> int:
 
 def candidates(text: str) -> list[tuple[int, int]]:
     """Start and end, in characters, of each candidate in a whole text, in order and without overlaps."""
-    spans = [m.span(m.lastgroup) for m in VALUE.finditer(text)]
-    ends, i, free = [*spans, (len(text) + 1, 0)], 0, []
-    for a, b in (m.span() for m in CANDIDATE.finditer(text)):
-        while ends[i][0] < b and ends[i][1] <= a:
+    spans = _beside([m.span() for m in BLOCK.finditer(text)], [m.span(m.lastgroup) for m in VALUE.finditer(text)])
+    return _beside(spans, [m.span() for m in CANDIDATE.finditer(text) if m.end() - m.start() >= SHORTEST])
+
+
+def _beside(spans: list[tuple[int, int]], more: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans and those of the others that overlap none of them, in order."""
+    i, free = 0, []
+    for a, b in more:
+        while i < len(spans) and spans[i][1] <= a:
             i += 1
-        if b - a >= SHORTEST and b <= ends[i][0]:
+        if i == len(spans) or b <= spans[i][0]:
             free.append((a, b))
     return sorted(spans + free)
 
 
+def written_as_secret(text: str, start: int, end: int) -> bool:
+    """Whether a value has a form that credentials are written in.
+
+    These are private key blocks, keys that begin like those of well-known
+    services, bearer tokens with digits, and values assigned to a credential's
+    name, unless they are plain words or names or stand for a value kept elsewhere.
+    """
+    value, before = text[start:end], text[max(0, start - BEFORE):start]
+    digits = any(c.isdigit() for c in value)
+    if BLOCK.match(value) or PREFIXED.match(value) or digits and BEARER.search(before):
+        return True
+    if not ASSIGNED.search(before) or ELSEWHERE.fullmatch(value):
+        return False
+    if digits:
+        return not (COUNTED.search(before) and re.fullmatch(r"[\d.,_]{1,15}[kKmM]?", value))
+    return not re.search(r"\s", value) and (before[-1:] in "\"'`" or re.search(r"[^\w.\-/]", value) is not None)
+
+
+def label(text: str, start: int, end: int) -> bool | None:
+    """True for a secret, False for a harmless string, None if its surroundings do not tell.
+
+    Harmless are strings of words and long numbers, and those that follow a word
+    such as "commit" or an address, unless a credential is named before them.
+    What is assigned to a credential's name without being written as one is
+    harmless too, but a plain word after "password" may be either.
+    """
+    if written_as_secret(text, start, end):
+        return True
+    before = text[max(0, start - BEFORE):start]
+    if assigned := ASSIGNED.search(before):
+        return None if re.match("(?i)pass|pwd", assigned[0]) and not ELSEWHERE.fullmatch(text[start:end]) else False
+    before = before[-40:]
+    if NAMING.search(before):
+        return None
+    parts = re.findall(r"[A-Z]?[a-z]+|[A-Z]+|\d+", text[start:end])
+    readable = sum(map(len, parts)) >= 3.5 * len(parts)  # parts of a random string have about two characters
+    return False if readable or HARMLESS.search(before) else None
+
+
 def features(text: str, start: int, end: int, words: frozenset[str]) -> list[float]:
     value, before, after = text[start:end], text[max(0, start - 40):start], text[end:end + 40]
     n = end - start
@@ -68,7 +123,7 @@ def features(text: str, start: int, end: int, words: frozenset[str]) -> list[flo
     m = len(kinds)
     return [np.log(n), sum(a != b for a, b in zip(kinds, kinds[1:])) / m, kinds.count(0) / m, kinds.count(2) / m, len(set(value[:400])) / min(m, 64),
             covered / m, value.count("/") + value.count("."), len(NAMING.findall(before)), len(HARMLESS.findall(before)), len(NAMING.findall(after)),
-            float(ASSIGNED.search(text[max(0, start - BEFORE):start]) is not None), float(before[-1:] in "\"'`" and before != ""), float(before[-1:] == "@" or after[:1] == "@")]
+            float(written_as_secret(text, start, end)), float(before[-1:] in "\"'`" and before != ""), float(before[-1:] == "@" or after[:1] == "@")]
 
 
 @dataclass
@@ -90,10 +145,10 @@ def common_words(docs: DataFrame, *, text: str = "text", most: int = 5_000) -> f
 def label_findings(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text", sample: int = 20_000, seed: int = 23) -> DataFrame:
     """Findings labelled by what surrounds them, for corpora without reviewed ones.
 
-    A candidate with digits that is assigned to a credential's name is labelled
-    as a secret, any other as none.  Columns: context (the value with up to
-    100 characters before and 40 after it), start and end of the value in it, and secret.  About ``sample`` of
-    either kind are returned, chosen by a hash.
+    Findings whose surroundings do not tell are left out.  Columns: context (the
+    value with up to 100 characters before and 40 after it), start and end of the
+    value in it, and secret.  About ``sample`` of either kind are returned, chosen
+    by a hash.
     """
     def find(batches):
         for batch in text_batches(batches):
@@ -101,8 +156,9 @@ def label_findings(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
             for key, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 for a, b in candidates(t or ""):
                     low = max(0, a - BEFORE)
-                    secret = ASSIGNED.search(t[low:a]) is not None and any(c.isdigit() for c in t[a:b])
-                    out.append((key, t[low:b + 40], a - low, b - low, secret))
+                    secret = label(t, a, b)
+                    if secret is not None:
+                        out.append((key, t[low:b + 40], a - low, b - low, secret))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True) if out else [()] * 5, (
                 batch.schema.types[0], pa.string(), pa.int32(), pa.int32(), pa.bool_()), strict=True)], names=["doc_id", "context", "start", "end", "secret"])
 
