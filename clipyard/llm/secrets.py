@@ -114,14 +114,16 @@ def label(text: str, start: int, end: int) -> bool | None:
 def features(text: str, start: int, end: int, words: frozenset[str]) -> list[float]:
     value, before, after = text[start:end], text[max(0, start - 40):start], text[end:end + 40]
     n = end - start
-    kinds = [_kind(c) for c in value[:400]]
-    covered, i, small = 0, 0, value[:400].lower()
-    while i < len(small):  # longest ordinary word from each place on
-        size = next((k for k in range(min(12, len(small) - i), 2, -1) if small[i:i + k] in words), 0)
-        covered += size
-        i += size or 1
+    kinds = [_kind(c) for c in value]
+    covered = 0
+    for run in re.findall("[a-z]{3,}", value.lower()):
+        i = 0
+        while i < len(run):  # longest ordinary word from each place on
+            size = next((k for k in range(min(12, len(run) - i), 2, -1) if run[i:i + k] in words), 0)
+            covered += size
+            i += size or 1
     m = len(kinds)
-    return [np.log(n), sum(a != b for a, b in zip(kinds, kinds[1:])) / m, kinds.count(0) / m, kinds.count(2) / m, len(set(value[:400])) / min(m, 64),
+    return [np.log(n), sum(a != b for a, b in zip(kinds, kinds[1:])) / m, kinds.count(0) / m, kinds.count(2) / m, len(set(value)) / min(m, 64),
             covered / m, value.count("/") + value.count("."), len(NAMING.findall(before)), len(HARMLESS.findall(before)), len(NAMING.findall(after)),
             float(written_as_secret(text, start, end)), float(before[-1:] in "\"'`" and before != ""), float(before[-1:] == "@" or after[:1] == "@")]
 
