@@ -30,6 +30,7 @@ NAMING = re.compile(r"(?i)secret|token|passw|pwd|credential|auth|bearer|api.?key
 HARMLESS = re.compile(r"(?i)sha\d*|md5|hash|checksum|digest|commit|uuid|guid|example|version|https?:|www|@")
 NAMED = (r"(?i)(?:secret|token|passw(?:or)?d|passphrase|(?<![a-z])pass(?![a-z])|pwd|credential|authorization|api.?key|access.?key|private.?key)"
          r"\w{0,40}(?:[ \-]key)?\\?[\"'`]?\s*(?:=>|:=|==?|:)\s*")
+NAME_PARTS = ("secret", "token", "pass", "pwd", "credential", "authorization", "key")  # every name holds one of these
 SCHEME = r"(?:(?:bearer|basic|token)\s+)?"
 ASSIGNED = re.compile(NAMED + r"(?:\\?[\"'`])*" + SCHEME + "$")
 # A value in quotes ends at the closing one.  A bare one ends at a space or quote, at the next
@@ -57,7 +58,9 @@ def _kind(c: str) -> int:
 
 def candidates(text: str) -> list[tuple[int, int]]:
     """Start and end, in characters, of each candidate in a whole text, in order and without overlaps."""
-    spans = _beside([m.span() for m in BLOCK.finditer(text)], [m.span(m.lastgroup) for m in VALUE.finditer(text)])
+    folded = text.casefold()
+    named = any(part in folded for part in NAME_PARTS)  # much faster than the search for values
+    spans = _beside([m.span() for m in BLOCK.finditer(text)], [m.span(m.lastgroup) for m in VALUE.finditer(text)] if named else [])
     return _beside(spans, [m.span() for m in CANDIDATE.finditer(text) if m.end() - m.start() >= SHORTEST])
 
 
