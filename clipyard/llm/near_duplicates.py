@@ -6,8 +6,9 @@
    of edited copies.  That joins nearly all of a group with few comparisons.
 3. Sets that share a bucket with such a component but are not in it are compared
    with its members by their signatures: the low bits of each minimum, packed.
-   Equal lanes are counted by bit operations and corrected for chance.  What may
-   reach the threshold is confirmed on the full sets in the same task.
+   Equal lanes are counted by bit operations and corrected for chance.  Pairs
+   that may reach the threshold are confirmed on the full sets: first the most
+   similar ones, then all that are still in different components.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from clipyard.llm.components import connected
 
 MINIMA, BANDS, ROWS = 256, 32, 5
 BITS = 4
-BLOCK = 2_000_000  # shingles of one component that are compared in one task
+BLOCK = 2_000  # sets on either side of one comparison of signatures
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -137,47 +138,55 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return pairs.join(one, "a").join(other, "b").select("a", "b", "ta", "tb").mapInArrow(check, f"a {key}, b {key}")
 
 
-def _still_apart(rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between a main component and sets that share buckets with it, or among those sets.
+def _dealt(open_: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets that share buckets with each ``main`` component, dealt to comparisons.
 
-    ``rows`` has each set with its text, signature and component, the ``main``
-    component it is compared with, and ``blocks``, the number of tasks to deal
-    that component to.  Its own sets go to one block each, the few others to all.
+    Sets in the component and sets outside it are dealt to blocks.  Each block of
+    outer sets meets each other block in one task, named by ``one`` and ``other``;
+    ``second`` marks the sets of the latter.
     """
-    doubt = 3.5 * np.sqrt(0.16 / MINIMA) / (1 - 2.0 ** -BITS)
+    placed = open_.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").join(
+        groups.select(F.col("id").alias("main"), F.col("component").alias("core")), "main", "left").select(
+        "main", "doc_id", F.coalesce("component", "doc_id").alias("component"),
+        (F.coalesce("component", "doc_id") != F.coalesce("core", "main")).alias("outside"))
+    blocks = placed.groupBy("main").agg(F.ceil(F.count_if("outside") / BLOCK).alias("outer"), F.ceil(F.count_if(~F.col("outside")) / BLOCK).alias("inner"))
+    own, outer, inner = (F.col(c) for c in ("own", "outer", "inner"))
+
+    def each(n, task):
+        return F.transform(F.filter(F.sequence(F.lit(0).cast("long"), n), lambda k: k < n), lambda k: F.struct(
+            *(c.alias(name) for c, name in zip(task(k), ("one", "other", "second"), strict=True))))
+
+    meets = F.when(F.col("outside"), F.concat(
+        each(outer, lambda k: (F.least(own, k), F.greatest(own, k), own > k)),
+        each(inner, lambda k: (own, -1 - k, F.lit(False))))).otherwise(each(outer, lambda k: (k, -1 - own, F.lit(True))))
+    return placed.join(blocks.where("outer > 0"), "main").withColumn(
+        "own", F.pmod(F.xxhash64("doc_id"), F.when(F.col("outside"), outer).otherwise(inner))).withColumn(
+        "meet", F.explode(meets)).select("main", "meet.*", "doc_id", "component")
+
+
+def _alike(dealt: DataFrame, nodes: DataFrame, percent: int, best: bool) -> DataFrame:
+    """Pairs from different components whose signatures may reach the threshold; with ``best``, one per set and task."""
+    least = percent / 100 - 3.5 * np.sqrt(0.16 / MINIMA) / (1 - 2.0 ** -BITS)
 
     def compare(table: pa.Table) -> pa.Table:
         ids, of = table["doc_id"].to_numpy(), table["component"].to_numpy()
-        main, block, blocks = (table[c][0].as_py() for c in ("main", "block", "blocks"))
+        second = table["second"].to_numpy()
         sigs = np.stack([np.frombuffer(x, np.uint64) for x in table["signature"].to_pylist()])
-        sets = [s for part in table.select(["text"]).to_batches() for small in text_batches([part]) for s in shingles(small.column(0), words)]
-        size = np.array([len(s) for s in sets])
-        _, member = np.unique(np.concatenate(sets), return_inverse=True)
-        start = np.cumsum(size) - size
-        inside = np.zeros(int(member.max()) + 1, bool)
-        left, right = [], []
-        for i in np.flatnonzero(of != main):
-            others = np.flatnonzero((of == main) | ((of != of[i]) & (ids > ids[i]) & ((ids + ids[i]) % blocks == block)))
-            others = others[similarity(sigs[i], sigs[others]) >= percent / 100 - doubt]
-            if not len(others):
-                continue
-            own = member[start[i]:start[i] + size[i]]
-            inside[own] = True
-            n = size[others]
-            at = np.cumsum(n) - n
-            common = np.add.reduceat(inside[member[np.arange(n.sum()) + np.repeat(start[others] - at, n)]].astype(np.int64), at)
-            inside[own] = False
-            others = others[100 * common >= percent * (size[i] + n - common)]
-            left.append(np.full(len(others), ids[i]))
-            right.append(ids[others])
-        none = np.zeros(0, ids.dtype)
-        return pa.table({"a": np.concatenate([none, *left]), "b": np.concatenate([none, *right])})
-
-    key = rows.schema["doc_id"].dataType.simpleString()
-    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    dealt = rows.withColumn("block", F.explode(F.when(F.col("component") == F.col("main"), own).otherwise(every)))
-    return dealt.groupBy("main", "block").applyInArrow(compare, f"a {key}, b {key}")
+        alone = table["one"][0] == table["other"][0]  # a block with itself
+        one, other = np.flatnonzero(~second), np.flatnonzero(second | alone)
+        left, right = [np.zeros(0, ids.dtype)], [np.zeros(0, ids.dtype)]
+        for i in one:
+            near = other[(of[other] != of[i]) & ((ids[other] > ids[i]) | (not alone))]
+            alike = similarity(sigs[i], sigs[near])
+            near, alike = near[alike >= least], alike[alike >= least]
+            if best and len(near):
+                near = near[[alike.argmax()]]
+            left.append(np.full(len(near), ids[i]))
+            right.append(ids[near])
+        return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
+
+    key = dealt.schema["doc_id"].dataType.simpleString()
+    return dealt.join(nodes.select("doc_id", "signature"), "doc_id").groupBy("main", "one", "other").applyInArrow(compare, f"a {key}, b {key}")
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -212,17 +221,17 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text: str = "tex
     groups = connected(links)
 
     # Sets that share a bucket but no component yet.
-    groups = groups.withColumnRenamed("id", "doc_id")
-    placed = rows.join(groups, "doc_id", "left").select("key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-    mains = leaders.join(groups.withColumnRenamed("doc_id", "leader"), "leader", "left").select(
+    of = groups.withColumnRenamed("id", "doc_id")
+    placed = rows.join(of, "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    mains = leaders.join(of.withColumnRenamed("doc_id", "leader"), "leader", "left").select(
         "key", F.coalesce("component", "leader").alias("main"))
     placed = placed.join(mains, "key")
     mixed = placed.groupBy("key").agg(F.bool_or(F.col("component") != F.col("main")).alias("mixed")).where("mixed").select("key")
-    open_ = stored(placed.join(mixed, "key").select("main", "doc_id", "component", "n_shingles").distinct())
-    parts = open_.groupBy("main").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
-    more = open_.join(parts, "main").join(nodes.select("doc_id", "signature"), "doc_id").join(texts, "doc_id")
-    links = links.unionByName(stored(_still_apart(more, words, percent)))
-    groups = connected(links)
+    open_ = stored(placed.join(mixed, "key").select("main", "doc_id").distinct())
+    for best in (True, False):  # what the most similar pairs connect needs no further comparison
+        pairs = stored(_alike(_dealt(open_, groups), nodes, percent, best).distinct())
+        links = links.unionByName(stored(confirmed(pairs, texts, words, percent)))
+        groups = connected(links)
     result = member.join(groups, F.col("first") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
     return result.withColumn("kept", F.col("doc_id") == F.col("component_id"))
