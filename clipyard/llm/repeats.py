@@ -10,7 +10,8 @@ start.
    their suffixes are sorted to ``length`` bytes by deep-shallow sorting: large
    groups by multikey quicksort, eight bytes at a time; groups that have become
    small are ordered by blind tries, which look at branching bytes only and
-   compare each suffix in full once.
+   compare each suffix in full once.  The stretches of a very frequent anchor are
+   too many for one task; their passages are dealt and counted by 128-bit hashes.
 3. Starts of equal suffixes go back to their documents, where the bytes that they
    cover are cut out.
 """
@@ -30,6 +31,7 @@ GRAM = 32
 SMALL = 8       # suffixes that a blind trie orders
 SHALLOW = 24    # bytes that quicksort sorts before tries may take over
 BLOCK = 1 << 21
+MANY = 1_000    # stretches of one anchor that are sorted in one task
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -243,6 +245,53 @@ def _sorted(rows: DataFrame, length: int) -> DataFrame:
     return rows.select("anchor", "anchor_at", "c1", "c2", "bytes").mapInArrow(run, "c1 bigint, c2 bigint, runs binary")
 
 
+def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stretches whose anchors have up to MANY of them, and the others."""
+    many = stored(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MANY).select(F.col("anchor").alias("frequent")))
+    same = F.col("anchor") == F.col("frequent")
+    return join_small(rows, many, same, "left_anti"), join_small(rows, many, same, "left_semi")
+
+
+def prints(data: np.ndarray, length: int, seed: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes from each place on."""
+    factor = np.random.default_rng(seed).integers(1 << 62, 1 << 63, 257, dtype=np.uint64) | np.uint64(1)
+    h, width = _mix(factor[data]), 1
+    while width < length:
+        step = min(width, length - width)
+        h = _mix(h[:-step] * factor[256] + h[step:])
+        width += step
+    return h
+
+
+def _counted(rows: DataFrame, length: int) -> DataFrame:
+    """What ``_sorted`` returns, from counts of each passage's hash: no task holds all stretches of an anchor."""
+    def passages(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                data, offsets = utf8_bytes(pa.chunked_array([part.column(2)]))
+                count = np.diff(offsets) - length + 1
+                stretch = np.repeat(np.arange(len(count)), count)
+                within = np.arange(len(stretch)) - np.repeat(np.cumsum(count) - count, count)
+                starts, take = offsets[:-1][stretch] + within, pa.array(stretch)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(take), part.column(1).take(take), pa.array(within.astype(np.int32)),
+                     *(pa.array(prints(data, length, seed)[starts].view(np.int64)) for seed in (1, 2))], names=["c1", "c2", "start", "p1", "p2"])
+
+    def runs(batches):
+        for batch in batches:
+            out = []
+            for starts in batch.column(2).to_pylist():
+                starts = np.sort(np.array(starts))
+                cut = np.flatnonzero(np.diff(starts) != 1)
+                out.append(np.stack([starts[np.append(0, cut + 1)], starts[np.append(cut, len(starts) - 1)] + 1], 1).astype(np.uint16).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.binary())], names=["c1", "c2", "runs"])
+
+    found = rows.select("c1", "c2", "bytes").mapInArrow(passages, "c1 bigint, c2 bigint, start int, p1 bigint, p2 bigint")
+    twice = stored(found.groupBy("p1", "p2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("p1", "p2"))
+    return found.join(twice, ["p1", "p2"]).groupBy("c1", "c2").agg(F.collect_set("start").alias("starts")).mapInArrow(runs, "c1 bigint, c2 bigint, runs binary")
+
+
 def utf8_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary column and where each value starts."""
     column = pa.concat_arrays([c.cast(pa.large_binary()) for c in column.chunks])
@@ -330,7 +379,8 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
     key = docs.schema["doc_id"].dataType.simpleString()
     cut = written(placed.select("doc_id", "text", "places").mapInArrow(
         contexts, f"doc_id {key}, first int, anchor_at int, anchor bigint, c1 bigint, c2 bigint, time int, bytes binary"), "stretches")
-    runs = _sorted(cut.where("time < 2").repartition("anchor").sortWithinPartitions("anchor"), length)
+    few, many = _split(cut.where("time < 2"))
+    runs = _sorted(few.repartition("anchor").sortWithinPartitions("anchor"), length).unionByName(_counted(many, length))
     runs = stored(runs.groupBy("c1", "c2").agg(F.first("runs").alias("runs")))
     back = stored(cut.select("doc_id", "first", "c1", "c2").join(runs, ["c1", "c2"]).groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "runs")).alias("runs")).mapInArrow(_joined, f"doc_id {key}, runs binary"))
