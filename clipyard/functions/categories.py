@@ -21,13 +21,15 @@ DEFAULT_CATEGORY = "Entertainment"
 
 
 def content_category(title: Column, groups=CATEGORY_KEYWORDS, default: str = DEFAULT_CATEGORY) -> Column:
-    """One CASE expression over ``upper(title)``; Spark's upper applies full Unicode case mapping."""
+    """One CASE expression over ``upper(title)``; Spark's upper applies full Unicode case mapping.
+
+    Keywords are literal text in any case.  A group without keywords matches nothing.
+    """
     upper = F.upper(title)
     expr = None
     for label, words in groups:
-        hit = None
+        hit = F.lit(False)
         for word in words:
-            cond = F.instr(upper, word) > 0
-            hit = cond if hit is None else hit | cond
+            hit = hit | F.contains(upper, F.upper(F.lit(word)))
         expr = F.when(hit, F.lit(label)) if expr is None else expr.when(hit, F.lit(label))
     return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)

@@ -16,6 +16,21 @@ LOCAL_DATETIME_PREFIX = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2
 LOCAL_DATETIME_WHOLE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)$"
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json(text: Column) -> Column:
+    """Whether the text is one valid JSON value with only white space around it; false for NULL.
+
+    Spark's JSON functions stop at the end of the first value.  Text left over
+    after it is caught by reading the text once inside an array and once inside
+    an object: no text can close both early.
+    """
+    inside_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    inside_object = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value string, _corrupt_record string", _STRICT)
+    return F.coalesce((F.size(inside_array) == 1) & inside_object["_corrupt_record"].isNull(), F.lit(False))
+
+
 def parse_count(text: Column) -> Column:
     """BIGINT value of a count text, NULL when it is not a whole number or does not fit."""
     digits = F.regexp_extract(text, COUNT_TEXT, 1)

@@ -9,16 +9,23 @@ session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clipyard.config import DEFAULT_AS_OF, checkpoint_root, new_work_dir
-from clipyard.operators import approx, enrich, extraction, history, monitoring, quality, records, reports, trending
-from clipyard.plans import load, page, replay, runs
+from clipyard.operators import (
+    ages, approx, enrich, extraction, followups, history, labels, monitoring, quality, records, reports, trending,
+)
+from clipyard.plans import load, page, replay, runs, trending_history as trending_runs
 from clipyard.plans.warehouse import Warehouse
 from clipyard.schemas import CORE_COLUMNS, CORE_SCHEMA
-from clipyard.sources import api_pages
+from clipyard.sources import api_pages, snapshots
 from clipyard.sources.tables import read_table
 
+# The run that loads the snapshot documents, a day after the last landed records.
+DOCUMENTS_AS_OF = dt.datetime(2024, 6, 2, 0, 5)
+
 
 def staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "video_stage")
@@ -328,8 +335,27 @@ def write_core(spark, data_dir, as_of=DEFAULT_AS_OF):
     return df.select("video_id", "published_month", *[c for c in CORE_COLUMNS if c != "video_id"])
 
 
+def load_json_snapshots(spark, data_dir, as_of=DOCUMENTS_AS_OF):
+    """Load the JSON snapshot documents into a fresh warehouse and return the written core with its audit stamps."""
+    wh = Warehouse(spark, new_work_dir(spark, "load-json-snapshots"))
+    load.load_snapshot_documents(wh, read_table(spark, data_dir, "snapshot_documents"), staging(spark, data_dir), as_of)
+    return load.read_core(wh).select(*CORE_COLUMNS, "created_at", "updated_at")
+
+
+def extract_and_load(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """The whole daily run into a fresh warehouse; returns what became of every channel's uploads."""
+    wh = Warehouse(spark, new_work_dir(spark, "extract-and-load"))
+    channels = read_table(spark, data_dir, "channels")
+    return runs.run_extract_and_load(wh, channels, pages(spark, data_dir), staging(spark, data_dir), as_of)[0]
+
+
+def label_rule_preview(spark, data_dir, keyword_groups=labels.EXAMPLE_KEYWORDS, length_bounds=labels.EXAMPLE_BOUNDS):
+    return labels.label_rule_preview(staging(spark, data_dir), keyword_groups, length_bounds)
+
+
 def upload_cadence(spark, data_dir):
-    return history.upload_cadence(staged_after_snapshots(spark, data_dir))
+    checkpoint_root(spark)
+    return history.upload_cadence(staged_after_snapshots(spark, data_dir).select("video_id", "channel_handle", "published_at").checkpoint())
 
 
 def channel_summary(spark, data_dir, as_of=DEFAULT_AS_OF):
@@ -391,3 +417,32 @@ def report_page(spark, data_dir, as_of=DEFAULT_AS_OF, start_date=None, end_date=
 def channel_growth(spark, data_dir):
     """Per channel and snapshot day, views gained since the channel's previous snapshot day."""
     return history.channel_growth(accepted_records(spark, data_dir))
+
+
+# What later snapshots tell -------------------------------------------------------
+
+def quarantine_replay(spark, data_dir):
+    """Rejected records that a later snapshot repairs; the totals per reason are stored beside them."""
+    wh = Warehouse(spark, new_work_dir(spark, "quarantine-replay"))
+    later = snapshots.snapshot_records(read_table(spark, data_dir, "snapshot_documents"))
+    # The documents are parsed once: their records are read for the rejects, for the repairs and for the totals.
+    typed = spark.read.parquet(wh.commit("documents", records.cast_records(later).select(*records.CAST_COLUMNS)))
+    cast = cast_records(spark, data_dir).unionByName(typed)
+    repaired = spark.read.parquet(wh.commit("repairs", followups.repaired_records(cast)))
+    wh.commit("repair_totals", followups.repair_totals(cast, repaired))
+    return repaired
+
+
+def withdrawn_videos(spark, data_dir):
+    listed = snapshots.snapshot_records(read_table(spark, data_dir, "snapshot_documents"))
+    return followups.withdrawn_videos(staging(spark, data_dir), listed, records.cast_records(listed))
+
+
+def views_by_age(spark, data_dir):
+    checkpoint_root(spark)
+    return ages.views_by_age(ages.last_record_by_age(accepted_records(spark, data_dir)).checkpoint())
+
+
+def trending_history(spark, data_dir):
+    checkpoint_root(spark)
+    return trending_runs.trending_history(snapshot_records(spark, data_dir), staging(spark, data_dir))

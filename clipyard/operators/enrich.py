@@ -11,18 +11,25 @@ from clipyard.operators.trending import ntz, trending_flag_column
 from clipyard.schemas import CORE_COLUMNS, STAGING_COLUMNS
 
 
-def derive(stage: DataFrame) -> DataFrame:
-    """Staging rows with the six derived columns that depend on nothing but the row."""
+def derive(stage: DataFrame, keyword_groups=categories.CATEGORY_KEYWORDS, length_bounds=durations.LENGTH_CLASSES,
+           keep=()) -> DataFrame:
+    """Staging rows with the six derived columns that depend on nothing but the row.
+
+    ``keyword_groups`` (label, keywords) and ``length_bounds`` (label, exclusive
+    upper bound in seconds, None for the last) set the two label columns.
+    Columns named in ``keep`` stay.
+    """
     v, lk, cm = F.col("view_count"), F.col("like_count"), F.col("comment_count")
     secs = durations.duration_seconds(F.col("duration"))
     return stage.select(
         *STAGING_COLUMNS,
         secs.alias("duration_seconds"),
-        categories.content_category(F.col("title")).alias("content_category"),
+        categories.content_category(F.col("title"), keyword_groups).alias("content_category"),
         metrics.performance_score(v, lk, cm).alias("performance_score"),
         metrics.engagement_rate(v, lk, cm).alias("engagement_rate"),
-        durations.length_category(secs).alias("video_length_category"),
+        durations.length_category(secs, length_bounds).alias("video_length_category"),
         metrics.like_ratio(v, lk).alias("like_ratio"),
+        *keep,
     )
 
 

@@ -134,47 +134,44 @@ def flatten_video_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def requested_ids(pages: DataFrame) -> DataFrame:
-    """(page_id, video_id) for every id named in a videos request, one row per distinct id."""
-    return with_body(pages, "videos").select(
-        "page_id", "fetched_at", "http_status", "usable", "parsed",
-        F.explode(F.array_distinct(F.split(F.col("request_key"), ","))).alias("video_id"),
-    )
+def _requested() -> F.Column:
+    return F.array_distinct(F.split(F.col("request_key"), ","))
 
 
 def lost_video_ids(pages: DataFrame) -> DataFrame:
     """Requested ids absent from the page's items: the whole batch failed, or the item is missing."""
-    req = requested_ids(pages)
-    returned = F.transform(F.col("parsed.items"), lambda x: x["id"])
-    missing = req.filter(~F.col("usable") | ~F.coalesce(F.array_contains(returned, F.col("video_id")), F.lit(False)))
-    return missing.select(
-        "page_id", "video_id",
+    returned = F.coalesce(F.transform(F.col("parsed.items"), lambda x: x["id"]), F.array().cast("array<string>"))
+    missing = F.when(F.col("usable"), F.array_except(_requested(), returned)).otherwise(_requested())
+    return with_body(pages, "videos").select("page_id", "usable", missing.alias("ids")).select(
+        "page_id", F.explode("ids").alias("video_id"),
         F.when(F.col("usable"), F.lit("no_item")).otherwise(F.lit("failed_batch")).alias("reason"),
     )
 
 
-def channel_uploads(channels: DataFrame, pages: DataFrame, n: int = DEFAULT_UPLOADS) -> DataFrame:
-    """(channel_handle, pos, video_id): the first ``n`` uploads of every resolved channel."""
-    resolved = resolve_uploads_playlist(channels, pages).filter(F.col("status") == "found")
-    ups = latest_uploads(pages, n)
-    return resolved.select("channel_handle", F.col("uploads_playlist_id").alias("playlist_id")).join(
-        ups, on="playlist_id", how="inner"
-    ).select("channel_handle", "pos", "video_id")
+def channel_uploads(resolved: DataFrame, pages: DataFrame, n: int = DEFAULT_UPLOADS) -> DataFrame:
+    """(channel_handle, pos, video_id): the first ``n`` uploads of every channel whose playlist was found."""
+    found = resolved.filter(F.col("status") == "found").select("channel_handle", F.col("uploads_playlist_id").alias("playlist_id"))
+    return found.join(latest_uploads(pages, n), on="playlist_id", how="inner").select("channel_handle", "pos", "video_id")
 
 
 def extract_channel_snapshots(channels: DataFrame, pages: DataFrame, n: int = DEFAULT_UPLOADS) -> DataFrame:
-    """Flattened, text-typed records of each channel's newest uploads.
+    """Flattened, text-typed records of each channel's newest uploads."""
+    return upload_records(channel_uploads(resolve_uploads_playlist(channels, pages), pages, n), pages)
+
+
+def upload_records(uploads: DataFrame, pages: DataFrame) -> DataFrame:
+    """The details of listed uploads (channel_handle, pos, video_id), as text.
 
-    Every kept id takes its item from the latest usable videos page whose
-    request lists it; ids without an item there, or with an incomplete item,
+    Only the latest fetch of each videos page counts.  Every kept id takes its
+    item from the latest usable one whose request lists it; ids without an item there, or with an incomplete item,
     are dropped.  ``pos`` is the id's position among the kept uploads.
     """
-    ups = channel_uploads(channels, pages, n)
-    req = requested_ids(pages).filter(F.col("usable"))
+    batches = latest_fetch(pages.filter(F.col("kind") == "videos"), ["request_key", "page_no"])
+    req = with_body(batches, "videos").filter(F.col("usable")).select("page_id", "fetched_at", F.explode(_requested()).alias("video_id"))
     latest_page = req.groupBy("video_id").agg(F.max(F.struct("fetched_at", "page_id")).alias("_p")).select(
         "video_id", F.col("_p.page_id").alias("page_id")
     )
-    items = video_items(pages).filter(
+    items = video_items(batches).filter(
         F.col("title").isNotNull() & F.col("published_at").isNotNull()
         & F.col("duration").isNotNull() & F.col("has_statistics")
     )
@@ -183,7 +180,7 @@ def extract_channel_snapshots(channels: DataFrame, pages: DataFrame, n: int = DE
                        "view_count", "like_count", "comment_count")).alias("it")
     )
     detail = latest_page.join(first_item, on=["page_id", "video_id"], how="inner")
-    return ups.join(detail, on="video_id", how="inner").select(
+    return uploads.join(detail, on="video_id", how="inner").select(
         "channel_handle", F.col("pos").cast("int").alias("pos"), "video_id",
         *[F.col(f"it.{c}").alias(c) for c in SNAPSHOT_COLUMNS[3:]],
     )
@@ -269,7 +266,7 @@ ups AS ({LATEST_UPLOADS_SQL}),
 kept AS (SELECT res.channel_handle, ups.pos, ups.video_id FROM res JOIN ups ON ups.playlist_id = res.uploads_playlist_id
          WHERE res.status = 'found'),
 req AS (SELECT DISTINCT page_id, fetched_at, unnest(string_split(request_key, ',')) AS vid
-        FROM {_PAGES} WHERE kind = 'videos' AND usable),
+        FROM {_PAGES} WHERE kind = 'videos' AND usable AND latest_ = 1),
 lp AS (SELECT vid, page_id FROM (SELECT *, row_number() OVER (PARTITION BY vid ORDER BY fetched_at DESC, page_id DESC) AS r_ FROM req) WHERE r_ = 1),
 items AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY page_id, video_id ORDER BY item_pos) AS r_
                          FROM ({_VIDEO_ITEMS}) WHERE title IS NOT NULL AND published_at IS NOT NULL AND duration IS NOT NULL AND has_stats)

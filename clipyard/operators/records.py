@@ -29,6 +29,9 @@ MAX_ID_LENGTH = 50
 MAX_DURATION_LENGTH = 20
 
 RECORD_KEY = ["snapshot_path", "pos"]
+# Which of a video's records comes first: by landing time, then file, then position.
+LANDING_ORDER = ("landed_at", "snapshot_path", "pos")
+FIRST_COLUMNS = [*LANDING_ORDER, "channel_handle", "title", "published_at", "duration", "view_count", "like_count", "comment_count"]
 CAST_COLUMNS = [
     "snapshot_path", "pos", "landed_at", "channel_handle", "video_id", "title", "published_at",
     "duration", "view_count", "like_count", "comment_count", "reason",
@@ -108,18 +111,15 @@ def accepted_records(records: DataFrame) -> DataFrame:
     return split_records(cast_records(records))[0]
 
 
-def first_seen(accepted: DataFrame) -> DataFrame:
-    """The first accepted record of every video by landing time, file and position.
+def first_seen(accepted: DataFrame, order=LANDING_ORDER) -> DataFrame:
+    """The first accepted record of every video by ``order``.
 
     A minimum over a struct led by the ordering fields: a hash-partitioned
     aggregate with a map-side partial minimum, so a video repeated in every
     snapshot of a hot channel is reduced before the shuffle.
     """
     first = accepted.groupBy("video_id").agg(
-        F.min(F.struct(
-            "landed_at", "snapshot_path", "pos", "channel_handle", "title", "published_at", "duration",
-            "view_count", "like_count", "comment_count",
-        )).alias("r")
+        F.min(F.struct(*order, *[c for c in FIRST_COLUMNS if c not in order])).alias("r")
     )
     return first.select(
         "video_id", "r.snapshot_path", "r.pos", "r.channel_handle", "r.title", "r.published_at",

@@ -6,7 +6,8 @@ Steps, each a Spark job over whole tables:
 2. append every unseen video's first accepted record to staging; known videos
    never change;
 3. append to core, by publication month, the columns that follow from a staged
-   row alone;
+   row alone.  Each set of label rules has a core layer of its own, so a load
+   with new rules derives all of staging once and then appends again;
 4. store the run's trending threshold, taken over all of staging.  The trending
    flag and the load time change for every video with every run, so they are
    applied when core is read;
@@ -19,17 +20,20 @@ the same input appends nothing.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.config import DEFAULT_AS_OF, as_timestamp
+from clipyard.functions.categories import CATEGORY_KEYWORDS
+from clipyard.functions.durations import LENGTH_CLASSES
 from clipyard.operators import enrich, quality, records
 from clipyard.operators.trending import ntz, reaches_bar, trending_bars
 from clipyard.plans.warehouse import Warehouse
-from clipyard.schemas import CORE_COLUMNS, CORE_PART_SCHEMA, CORE_SCHEMA, STAGING, STAGING_COLUMNS, THRESHOLDS
-from clipyard.sources.snapshots import corrupt_snapshot_files, read_snapshot_documents
+from clipyard.schemas import CORE_COLUMNS, CORE_PART_SCHEMA, CORE_SCHEMA, STAGED, STAGING, STAGING_COLUMNS, THRESHOLDS
+from clipyard.sources.snapshots import empty_files, read_documents, snapshot_records, unreadable_documents
 
 # Rows per output file of the month-partitioned core.
 CORE_FILE_ROWS = 1_000_000
@@ -76,39 +80,48 @@ def read_staging(wh: Warehouse, before: int | None = None) -> DataFrame:
     return wh.read_all("staging", STAGING, before)
 
 
+def core_layer(keyword_groups=CATEGORY_KEYWORDS, length_bounds=LENGTH_CLASSES) -> str:
+    """The layer of the core rows labelled by these rules."""
+    rules = [[(label, list(words)) for label, words in keyword_groups], [tuple(bound) for bound in length_bounds]]
+    if rules == [CATEGORY_KEYWORDS, LENGTH_CLASSES]:
+        return "core"
+    return f"core-{hashlib.sha256(repr(rules).encode()).hexdigest()[:12]}"
+
+
 def append_staging(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame | None,
-                   as_of, strict: bool = False, version: int | None = None) -> str:
+                   as_of, strict: bool = False, version: int | None = None, order=records.LANDING_ORDER) -> str:
     """Quarantine a batch's rejects and append its unseen videos to staging; returns the quarantine's path.
 
+    A video is staged from its first accepted record by ``order``.
+
     The staging that a warehouse starts from is kept as version 0.  With
     ``strict``, a record that must be rejected fails the run instead of going
     to the quarantine.
     """
     if initial_stage is not None and not wh.versions("staging"):
-        wh.commit("staging", initial_stage.select(*STAGING_COLUMNS), version=0)
+        wh.commit("staging", initial_stage.select(*STAGING_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("staged_at")), version=0)
     cast = records.cast_records(raw_records)
     if strict:
         cast = records.require_valid(cast)
     accepted, rejected = records.split_records(cast)
     quarantine = rejected.select(*records.CAST_COLUMNS).withColumn("run_at", ntz(as_of))
     path = wh.commit("quarantine", quarantine, version=version)
-    unseen = records.new_to_staging(records.first_seen(accepted), read_staging(wh, before=version))
+    unseen = records.new_to_staging(records.first_seen(accepted, order), read_staging(wh, before=version))
     if version is None:
         version = max(wh.versions("staging"), default=0) + 1
-    wh.commit("staging", unseen.select(*STAGING_COLUMNS), version=version)
+    wh.commit("staging", unseen.select(*STAGING_COLUMNS, ntz(as_of).alias("staged_at")), version=version)
     return path
 
 
-def append_core(wh: Warehouse, as_of) -> None:
-    """Bring core up to staging: one part for each staging version that has none, also those of a run that died."""
-    done = set(wh.versions("core"))
-    for version in wh.versions("staging"):
-        if version in done:
-            continue
-        new = wh.spark.read.schema(STAGING).parquet(wh.version_path("staging", version))
-        created = ntz(as_of) if version else F.lit(None).cast("timestamp_ntz")
-        wh.commit("core", layout_core(enrich.derive(new).withColumn("created_at", created)),
-                  partition_by=["published_month"], version=version, file_rows=CORE_FILE_ROWS)
+def append_core(wh: Warehouse, keyword_groups=CATEGORY_KEYWORDS, length_bounds=LENGTH_CLASSES) -> str:
+    """Bring core up to staging, also after runs that died; returns the layer that holds it."""
+    layer = core_layer(keyword_groups, length_bounds)
+    done, staged = max(wh.versions(layer), default=-1), max(wh.versions("staging"), default=-1)
+    if staged > done:
+        new = wh.read_all("staging", STAGED, after=done)
+        derived = enrich.derive(new.withColumnRenamed("staged_at", "created_at"), keyword_groups, length_bounds, keep=["created_at"])
+        wh.commit(layer, layout_core(derived), partition_by=["published_month"], version=staged, file_rows=CORE_FILE_ROWS)
+    return layer
 
 
 def read_core(wh: Warehouse) -> DataFrame | None:
@@ -121,7 +134,7 @@ def read_core(wh: Warehouse) -> DataFrame | None:
     if thresholds is None:
         return None
     last = thresholds.first()
-    return wh.read_all("core", CORE_PART_SCHEMA).withColumns({
+    return wh.read_all(last["core_layer"], CORE_PART_SCHEMA).withColumns({
         "is_trending": reaches_bar(F.col("view_count"), F.lit(last["bar"])),
         "loaded_at": ntz(last["run_at"]),
         "updated_at": ntz(last["run_at"]),
@@ -129,9 +142,13 @@ def read_core(wh: Warehouse) -> DataFrame | None:
 
 
 def run_load(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame | None = None,
-             as_of=DEFAULT_AS_OF, strict: bool = False, version: int | None = None) -> LoadResult | None:
+             as_of=DEFAULT_AS_OF, strict: bool = False, version: int | None = None, order=records.LANDING_ORDER,
+             keyword_groups=CATEGORY_KEYWORDS, length_bounds=LENGTH_CLASSES) -> LoadResult | None:
     """One load run into the warehouse.
 
+    ``keyword_groups`` and ``length_bounds`` label core's rows, those of earlier
+    runs included.  ``order`` says which record of an unseen video comes first.
+
     With ``strict``, a rejected record or a failed quality rule fails the run
     (``QualityGateFailed`` for the rules); otherwise rejects are quarantined
     and a failed rule marks the run failed in the run log.
@@ -145,10 +162,11 @@ def run_load(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame | N
     wh.create_layers()
     if version is not None and version in wh.versions("runs"):
         return None
-    quarantine_path = append_staging(wh, raw_records, initial_stage, as_of, strict, version)
-    append_core(wh, as_of)
+    quarantine_path = append_staging(wh, raw_records, initial_stage, as_of, strict, version, order)
+    layer = append_core(wh, keyword_groups, length_bounds)
     stage = read_staging(wh)
-    wh.commit("thresholds", trending_bars(stage, as_of).withColumn("run_at", ntz(as_of)), version=version)
+    wh.commit("thresholds", trending_bars(stage, as_of).withColumns(
+        {"run_at": ntz(as_of), "core_layer": F.lit(layer)}), version=version)
 
     report = quality.quality_report(read_core(wh).select(*CORE_COLUMNS), stage, as_of)
     quality_path = wh.commit("quality", report.withColumn("as_of", ntz(as_of)), version=version)
@@ -159,12 +177,18 @@ def run_load(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame | N
     return LoadResult(quarantine_path, quality_path, verdict["verdict"], verdict["failed_rules"], verdict["warned_rules"])
 
 
+def load_snapshot_documents(wh: Warehouse, documents: DataFrame, initial_stage: DataFrame | None = None,
+                            as_of=DEFAULT_AS_OF, **options) -> LoadResult:
+    """One load run over JSON snapshots (path, landed_at, body); the ones that cannot be read are listed in ``corrupt_files``."""
+    wh.commit("corrupt_files", unreadable_documents(documents).withColumn("run_at", ntz(as_timestamp(as_of))))
+    return run_load(wh, snapshot_records(documents), initial_stage, as_of, **options)
+
+
 def load_snapshot_files(wh: Warehouse, folder: str, initial_stage: DataFrame | None = None,
-                        as_of=DEFAULT_AS_OF, strict: bool = False) -> LoadResult:
-    """One load run over a folder's JSON snapshots; files that hold no snapshot are listed in ``corrupt_files``."""
-    corrupt = corrupt_snapshot_files(wh.spark, folder)
-    wh.commit("corrupt_files", corrupt.withColumn("run_at", ntz(as_timestamp(as_of))))
-    return run_load(wh, read_snapshot_documents(wh.spark, folder), initial_stage, as_of, strict)
+                        as_of=DEFAULT_AS_OF, **options) -> LoadResult:
+    """One load run over a folder's JSON snapshots."""
+    documents = read_documents(wh.spark, folder).unionByName(empty_files(wh.spark, folder))
+    return load_snapshot_documents(wh, documents, initial_stage, as_of, **options)
 
 
 def run_staging(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame | None = None,

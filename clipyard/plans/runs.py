@@ -1,4 +1,9 @@
-"""The extract-scan-cleanup run: landed API pages to snapshots, a quality scan, and retention.
+"""Runs that begin with the landed API pages.
+
+The extract-and-load run takes them through JSON snapshots into staging and core,
+and accounts for every tracked channel.
+
+The extract-scan-cleanup run: landed API pages to snapshots, a quality scan, and retention.
 
 It writes, under its landing folder:
 
@@ -25,7 +30,12 @@ from pyspark.sql import functions as F
 
 from clipyard.config import DEFAULT_AS_OF, as_timestamp
 from clipyard.operators import enrich, extraction, monitoring, quality
+from clipyard.operators.records import CAST_COLUMNS
 from clipyard.operators.trending import ntz
+from clipyard.plans import load
+from clipyard.plans.warehouse import Warehouse
+from clipyard.schemas import STAGED
+from clipyard.sources.snapshots import read_documents, snapshot_records
 
 
 @dataclass
@@ -98,3 +108,35 @@ def run_extract_scan_cleanup(spark: SparkSession, channels: DataFrame, pages: Da
     if strict:
         quality.enforce_gate(stored)
     return ExtractRunResult(records, snapshots_path, verdict["verdict"], verdict["failed_rules"], expired_path)
+
+
+def run_extract_and_load(wh: Warehouse, channels: DataFrame, pages: DataFrame, stage: DataFrame,
+                         as_of=DEFAULT_AS_OF, n: int = extraction.DEFAULT_UPLOADS) -> tuple[DataFrame, load.LoadResult]:
+    """From landed pages to a checked core; returns the accounts per channel and the load's result.
+
+    The snapshots are written first, and the load reads the written files.  When
+    channels share a playlist, each counts its own records, but a new video is
+    credited to the first of them by handle: the one whose record staged it.
+    Every account is a count per channel, summed before it is joined.
+    """
+    as_of = as_timestamp(as_of)
+    spark = wh.spark
+    resolved = spark.read.parquet(wh.commit("resolution", extraction.resolve_uploads_playlist(channels, pages)))
+    uploads = spark.read.parquet(wh.commit("uploads", extraction.channel_uploads(resolved, pages, n)))
+    folder = write_snapshots(extraction.upload_records(uploads, pages), f"{wh.root}/landing-{len(wh.versions('uploads'))}", as_of)
+
+    documents = read_documents(spark, folder)
+    staged = max(wh.versions("staging"), default=0)
+    result = load.load_snapshot_documents(wh, documents, stage, as_of, order=("channel_handle", "pos"))
+
+    counts = {
+        "listed": uploads.filter(F.col("video_id").isNotNull()),
+        "extracted": snapshot_records(documents),
+        "rejected": spark.read.parquet(result.quarantine_path).select(*CAST_COLUMNS),
+        "new_videos": wh.read_all("staging", STAGED, after=staged),
+    }
+    accounts = resolved.select("channel_handle", "status")
+    for name, rows in counts.items():
+        accounts = accounts.join(rows.groupBy("channel_handle").agg(F.count(F.lit(1)).alias(name)), "channel_handle", "left")
+    path = wh.commit("accounts", accounts.fillna(0, subset=list(counts)))
+    return spark.read.parquet(path), result

@@ -80,9 +80,10 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
-    def read_all(self, layer: str, schema, before: int | None = None) -> DataFrame:
-        """Every committed version together (below ``before``, when given), for layers whose versions hold new rows only."""
-        paths = [path for version, path in sorted(self._committed(layer).items()) if before is None or version < before]
+    def read_all(self, layer: str, schema, before: int | None = None, after: int = -1) -> DataFrame:
+        """Every committed version together (above ``after`` and below ``before``), for layers whose versions hold new rows only."""
+        paths = [path for version, path in sorted(self._committed(layer).items())
+                 if version > after and (before is None or version < before)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         # Below one base path, Spark accepts versions that are partitioned themselves; it adds their folder as column v.

@@ -46,17 +46,15 @@ SNAPSHOT_VIDEOS = _struct(
     ("comments", S), ("comment_count", S), ("snippet", SNIPPET), ("statistics", STATISTICS),
 )
 
-# A snapshot document: an envelope with a videos array, or (bare list) the array alone.
-SNAPSHOT_DOCUMENT = _struct(
-    ("channel_handle", S), ("extraction_date", S), ("total_videos", I),
-    ("videos", T.ArrayType(RECORD)),
-)
+SNAPSHOT_DOCUMENTS = _struct(("path", S), ("landed_at", TS), ("body", S))
 
 STAGING = _struct(
     ("video_id", S), ("channel_handle", S), ("title", S), ("published_at", TS), ("duration", S),
     ("view_count", L), ("like_count", L), ("comment_count", L),
 )
 STAGING_COLUMNS = [f.name for f in STAGING.fields]
+# As the load stores it: with the run that staged the video, NULL for videos that a warehouse starts from.
+STAGED = _struct(*[(f.name, f.dataType) for f in STAGING.fields], ("staged_at", TS))
 
 CORE_COLUMNS = STAGING_COLUMNS + [
     "duration_seconds", "loaded_at", "content_category", "performance_score",
@@ -69,6 +67,7 @@ TABLE_SCHEMAS = {
     "snapshot_files": SNAPSHOT_FILES,
     "snapshot_videos": SNAPSHOT_VIDEOS,
     "video_stage": STAGING,
+    "snapshot_documents": SNAPSHOT_DOCUMENTS,
 }
 
 # What the load appends to core for each new video: all that follows from its staged row, and when it came.
@@ -78,8 +77,8 @@ CORE_PART_SCHEMA = (
     "content_category string, performance_score decimal(5,2), engagement_rate decimal(5,2), "
     "video_length_category string, like_ratio decimal(5,4), created_at timestamp_ntz, published_month date"
 )
-# The trending threshold of each load run, times ten.
-THRESHOLDS = "bar decimal(38,0), run_at timestamp_ntz"
+# What holds for all of core after a load run: the trending threshold, times ten, and the layer that holds core's rows.
+THRESHOLDS = "bar decimal(38,0), run_at timestamp_ntz, core_layer string"
 
 # The core table as written: columns in CORE_COLUMNS and the month it is partitioned by.
 CORE_SCHEMA = (

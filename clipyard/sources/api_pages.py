@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clipyard.functions.parsing import is_json
 from clipyard.schemas import SNIPPET, STATISTICS
 
 S = T.StringType()
@@ -44,11 +45,6 @@ ITEM_SCHEMAS = {
 BODY = "items ARRAY<STRING>, nextPageToken STRING, error STRUCT<code: STRING, message: STRING>"
 
 
-def is_json(text: Column) -> Column:
-    """Whether the text is one valid JSON value with nothing after it, whatever its fields look like."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
-
-
 def parse_body(body: Column, item: T.DataType = S) -> Column:
     """The body as a struct of items, nextPageToken and error.
 
@@ -74,10 +70,12 @@ def with_body(pages: DataFrame, kind: str | None = None) -> DataFrame:
 
 
 def latest_fetch(pages: DataFrame, key: list[str]) -> DataFrame:
-    """Only the latest fetch of each ``key`` (greatest fetched_at, then page_id)."""
-    rest = [c for c in pages.columns if c not in key and c not in ("fetched_at", "page_id")]
-    best = pages.groupBy(*key).agg(F.max(F.struct("fetched_at", "page_id", *rest)).alias("_l"))
-    return best.select(*key, *[F.col(f"_l.{c}").alias(c) for c in ["fetched_at", "page_id", *rest]])
+    """Only the latest fetch of each ``key`` (greatest fetched_at, then page_id).
+
+    The latest pages are picked by id, so no body takes part in the grouping.
+    """
+    best = pages.groupBy(*key).agg(F.max(F.struct("fetched_at", "page_id")).alias("_l")).select(F.col("_l.page_id").alias("page_id"))
+    return pages.join(best, "page_id", "left_semi")
 
 
 def api_error_summary(pages: DataFrame) -> DataFrame:
