@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from clipyard.llm import near_duplicates as near_duplicate
 from clipyard.llm import near_vectors as near_vector
-from clipyard.llm import language, mixing, outliers, quality_trees, repeats, secrets, segmentations, token_counts
+from clipyard.llm import language, mixing, outliers, packing, quality_trees, repeats, secrets, segmentations, token_counts, whitening
 from clipyard.llm.common import read_table
 
 
-def model_file(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+def model_file(folder: str | None = None, name: str = "piece_bpe_32k.model") -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def _part(parts: int):
@@ -81,3 +81,15 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two distinct sampled segmentations of every document into vocabulary pieces."""
     return segmentations.sample_segmentations(read_table(spark, data_dir, "documents"), model_file())
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings along their 32 strongest components, each scaled to unit variance."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return whitening.whiten_vectors(vectors, whitening.fit_whitening(vectors))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2,048 tokens."""
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), model_file(name="byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
