@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from clipyard.llm import near_duplicates as near_duplicate
 from clipyard.llm import near_vectors as near_vector
-from clipyard.llm import language, mixing, outliers, packing, quality_trees, repeats, secrets, segmentations, token_counts, whitening
+from clipyard.llm import (
+    collocations, language, mixing, outliers, packing, quality_trees, repeats, secrets, segmentations, token_counts, whitening,
+)
 from clipyard.llm.common import read_table
 
 
@@ -93,3 +95,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2,048 tokens."""
     pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), model_file(name="byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in each language."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
