@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from clipyard.llm.common import text_batches, written
 
-# Bytes of text in a block, give or take a sentence.
-BLOCK = 8 << 20
+# Bytes of text of one language in a block, give or take a sentence.
+BLOCK = 12 << 20
 # Counted phrases that one task merges, at most about.
 MERGED = 2_000_000
 BREAK = b"\xff"  # stands in no UTF-8 text
@@ -34,31 +34,56 @@ LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"a
 U64 = np.uint64
 
 
+def to_bytes(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes with all first bytes first, then all second ones: small or sorted numbers compress well so."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def from_bytes(data: bytes, kind) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _block(number: int, lang: str, body: bytes):
+    places: dict[bytes, int] = defaultdict(count().__next__)
+    places[BREAK]
+    words = body.replace(BREAK, b" \xff ").split()
+    codes = np.fromiter(map(places.__getitem__, words), np.int32, len(words))
+    return pa.RecordBatch.from_arrays([
+        pa.array([number], pa.int64()), pa.array([lang], pa.string()), pa.array([[w.decode() for w in list(places)[1:]]], pa.list_(pa.string())),
+        pa.array([np.bincount(codes, minlength=len(places))[1:]], pa.list_(pa.int64())), pa.array([to_bytes(codes)])],
+        names=["block", "lang", "words", "counts", "codes"])
+
+
 def _blocks(batches):
     """Text as numbers: per block of one language its words, their counts, and the text as places in that list."""
     number = TaskContext.get().partitionId() << 32
-    for batch in text_batches(batches, rows=10_000, size=2 * BLOCK):
-        texts = defaultdict(list)
+    waiting: dict[str, list[bytes]] = defaultdict(list)
+    sizes: dict[str, int] = defaultdict(int)
+
+    def blocks(lang):
+        nonlocal number
+        body, start = BREAK.join(waiting.pop(lang)), 0
+        del sizes[lang]
+        while start < len(body):
+            end = body.find(BREAK, start + BLOCK)
+            end = len(body) if end < 0 else end
+            if body[start:end].strip(BREAK + b" "):
+                yield _block(number, lang, body[start:end])
+                number += 1
+            start = end + 1
+
+    for batch in text_batches(batches):
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             if text:
-                texts[lang].append(text.encode().translate(LETTERS))
-        for lang, parts in texts.items():
-            body = BREAK.join(parts)
-            start = 0
-            while start < len(body):
-                end = body.find(BREAK, start + BLOCK)
-                end = len(body) if end < 0 else end
-                places: dict[bytes, int] = defaultdict(count().__next__)
-                places[BREAK]
-                words = body[start:end].replace(BREAK, b" \xff ").split()
-                codes = np.fromiter(map(places.__getitem__, words), np.int32, len(words))
-                start = end + 1
-                if len(places) > 1:
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([number], pa.int64()), pa.array([lang], pa.string()), pa.array([[w.decode() for w in list(places)[1:]]]),
-                        pa.array([np.bincount(codes, minlength=len(places))[1:]]), pa.array([codes.tobytes()])],
-                        names=["block", "lang", "words", "counts", "codes"])
-                    number += 1
+                waiting[lang].append(text.encode().translate(LETTERS))
+                sizes[lang] += len(waiting[lang][-1])
+        for lang in [x for x in waiting if sizes[x] >= BLOCK]:
+            yield from blocks(lang)
+        while sum(sizes.values()) > 4 * BLOCK:
+            yield from blocks(max(sizes, key=sizes.get))
+    for lang in list(waiting):
+        yield from blocks(lang)
 
 
 def _frequent_words(blocks: DataFrame, least: int) -> DataFrame:
@@ -78,12 +103,12 @@ def _numbered(batches):
     """Blocks as ids of frequent words, with one 0 for any other words or the end of a sentence between them."""
     for batch in batches:
         for block, codes, known in zip(*(batch.column(i) for i in range(3)), strict=True):
-            codes = np.frombuffer(codes.as_py(), np.int32)
+            codes = from_bytes(codes.as_py(), np.int32)
             ids = np.zeros(codes.max() + 1, np.uint32)
             ids[np.asarray(known.values.field(0)) + 1] = np.asarray(known.values.field(1))
             text = ids[codes]
             text = text[(text != 0) | (np.append(text[1:], 0) != 0)]
-            yield pa.RecordBatch.from_arrays([pa.array([block.as_py()], pa.int64()), pa.array([text.tobytes()])], names=["block", "ids"])
+            yield pa.RecordBatch.from_arrays([pa.array([block.as_py()], pa.int64()), pa.array([to_bytes(text)])], names=["block", "ids"])
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -144,8 +169,8 @@ def _filter(block: int, n: int, packed: list[np.ndarray], bits: int):
     ends = np.append(edges[1:], len(quotients))
     return pa.RecordBatch.from_arrays([
         pa.array(np.full(len(edges), block)), pa.array(np.full(len(edges), n, np.int32)), pa.array(quotients[edges]),
-        pa.array([b"".join(k[a:b].tobytes() for k in keys) for a, b in zip(edges, ends)], pa.binary()),
-        pa.array([totals[a:b].tobytes() for a, b in zip(edges, ends)], pa.binary())], names=["block", "n", "quotient", "remainders", "counts"])
+        pa.array([to_bytes(np.concatenate([k[a:b] for k in keys])) for a, b in zip(edges, ends)], pa.binary()),
+        pa.array([to_bytes(totals[a:b]) for a, b in zip(edges, ends)], pa.binary())], names=["block", "n", "quotient", "remainders", "counts"])
 
 
 FILTER = "block bigint, n int, quotient bigint, remainders binary, counts binary"
@@ -159,9 +184,9 @@ def _merge(filters: DataFrame, bits: int, least: int) -> DataFrame:
     """
     def merge(table: pa.Table) -> pa.Table:
         n, quotient = table["n"][0].as_py(), table["quotient"][0].as_py()
-        counts = [np.frombuffer(c, np.int64) for c in table["counts"].to_pylist()]
+        counts = [from_bytes(c, np.int64) for c in table["counts"].to_pylist()]
         rows = np.repeat(np.arange(len(counts)), list(map(len, counts)))
-        parts = [np.frombuffer(r, U64).reshape(-1, len(c)) for r, c in zip(table["remainders"].to_pylist(), counts, strict=True)]
+        parts = [from_bytes(r, U64).reshape(-1, len(c)) for r, c in zip(table["remainders"].to_pylist(), counts, strict=True)]
         keys = list(np.concatenate(parts, axis=1))
         order, starts, totals = _totals(keys, np.concatenate(counts))
         often = totals >= least
@@ -174,7 +199,7 @@ def _merge(filters: DataFrame, bits: int, least: int) -> DataFrame:
             held[order] = np.repeat(often, np.diff(np.append(starts, len(order))))
             blocks, at, pairs = table["block"].to_pylist(), rows[held], packed[0][held]
             edges = np.flatnonzero(np.diff(at, prepend=-1))
-            out += [(blocks[at[a]], n, pairs[a:b].tobytes(), None) for a, b in zip(edges, np.append(edges[1:], len(at)))]
+            out += [(blocks[at[a]], n, to_bytes(pairs[a:b]), None) for a, b in zip(edges, np.append(edges[1:], len(at)))]
         return pa.table([pa.array(column, kind) for column, kind in zip(
             zip(*out) if out else [[]] * 4, [pa.int64(), pa.int32(), pa.binary(), pa.binary()])], names=["block", "n", "phrases", "counts"])
 
@@ -212,7 +237,7 @@ def frequent_phrases(docs: DataFrame, *, lang: str = "lang", text: str = "text",
     def pairs(batches):
         for batch in batches:
             for block, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.frombuffer(ids, np.uint32)
+                ids = from_bytes(ids, np.uint32)
                 at = np.flatnonzero((ids[:-1] != 0) & (ids[1:] != 0))
                 if len(at):
                     yield _filter(block, 2, _pack(ids, at, 2), bits)
@@ -220,8 +245,8 @@ def frequent_phrases(docs: DataFrame, *, lang: str = "lang", text: str = "text",
     def longer(batches):
         for batch in batches:
             for block, ids, often in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                ids = np.frombuffer(ids, np.uint32)
-                often = np.sort(np.frombuffer(b"".join(often), U64))
+                ids = from_bytes(ids, np.uint32)
+                often = np.sort(np.concatenate([from_bytes(o, U64) for o in often]))
                 pair = _pack(np.append(ids, 0).astype(np.uint32), np.arange(len(ids)), 2)[0]
                 run = often[np.minimum(np.searchsorted(often, pair), len(often) - 1)] == pair
                 good = run
