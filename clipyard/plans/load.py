@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,16 +64,35 @@ def upsert(old: DataFrame | None, new: DataFrame, key: str = "video_id") -> Data
     return old.select(*new.columns).join(new.select(key), on=key, how="left_anti").unionByName(new)
 
 
+def _interleaved(*values) -> F.Column:
+    """One number from the bits of several numbers below 256: the highest bits of all come first."""
+    n = len(values)
+    bits = [F.shiftleft(F.shiftright(value, bit).bitwiseAND(1), n * bit + n - 1 - i) for bit in range(8) for i, value in enumerate(values)]
+    return reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
+def place_in_month() -> F.Column:
+    """A core row's place among its month's rows, so that rows near in date, views and category lie together.
+
+    Each of the three is put on a scale from 0 to 255 that keeps its order: the
+    quarter of a day, the logarithm of the views, and the category's first letters.
+    """
+    day = (F.dayofmonth("published_at") * 4 + F.floor(F.hour("published_at") / 6)).cast("int")
+    views = F.least(F.lit(255), F.floor(F.log2(F.greatest("view_count", F.lit(0)) + 1) * 8)).cast("int")
+    letters = [F.ascii(F.upper(F.substring("content_category", i, 1))) for i in (1, 2)]
+    category = F.shiftleft(letters[0].bitwiseAND(31), 3).bitwiseOR(F.shiftright(letters[1].bitwiseAND(31), 2))
+    return _interleaved(*(F.coalesce(value, F.lit(0)) for value in (category, views, day)))
+
+
 def layout_core(core: DataFrame) -> DataFrame:
-    """Core with its month column, clustered by month and sorted by publication time.
+    """Core with its month column, ranged by month and, inside a month, by date, views and category at once.
 
-    The rebalance hint clusters rows by month while AQE splits a busy month
-    over several tasks and files (and merges small ones), so no month lands
-    in one task; sorting by publication time inside each file keeps the
-    Parquet row-group statistics tight for date filters.
+    Ranges are even in size, so a busy month takes several tasks and files.  The
+    statistics of the files' row groups then let filters on any of the three
+    columns skip most of a month, and filters on dates skip other months whole.
     """
-    with_month = core.withColumn("published_month", published_month())
-    return with_month.hint("rebalance", "published_month").sortWithinPartitions("published_month", "published_at")
+    placed = core.withColumns({"published_month": published_month(), "_place": place_in_month()})
+    return placed.repartitionByRange("published_month", "_place").sortWithinPartitions("published_month", "_place").drop("_place")
 
 
 def read_staging(wh: Warehouse, before: int | None = None) -> DataFrame:
