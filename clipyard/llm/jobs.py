@@ -81,8 +81,14 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two distinct sampled segmentations of every document into vocabulary pieces."""
-    return segmentations.sample_segmentations(read_table(spark, data_dir, "documents"), model_file())
+    """Two distinct sampled segmentations of every document into vocabulary pieces, and whether their pieces spell its text."""
+    docs = read_table(spark, data_dir, "documents")
+    # The text's checksum travels with the id, so that no text is joined back.
+    whole = F.crc32(F.coalesce("text", F.lit("")))
+    keyed = docs.select(F.struct("doc_id", whole.alias("crc")).alias("doc_id"), "text")
+    decoded = segmentations.decode_pieces(segmentations.sample_segmentations(keyed, model_file()), model_file())
+    return decoded.select("doc_id.doc_id", "sample_no", "pieces", "n_pieces", "log_prob", "log_inclusion",
+                          (F.crc32("text") == F.col("doc_id.crc")).alias("spells_text"))
 
 
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

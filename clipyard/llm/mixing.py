@@ -72,7 +72,7 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, *, id_col: str = "
     """The documents, each as often as its source's target weight asks, in a global random order.
 
     All input columns are returned unchanged; ``copy_no`` names an extra column
-    that numbers a document's copies from 0.  A null source is a source of its
+    that numbers a document's copies from 0, in place of one of that name.  A null source is a source of its
     own.  Null or empty texts are repeated like others of their source.  Rows
     equal in ``id_col`` and text draw the same count.  An empty table stays empty.
     """
@@ -88,4 +88,4 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, *, id_col: str = "
     # A hashed key both deals the copies to partitions and orders them there: a random order over all files.
     order = F.xxhash64(F.lit(seed + 1), F.col(f"doc.{id_col}"), F.col("copy"))
     shuffled = copies.withColumn("place", order).repartition("place").sortWithinPartitions("place")
-    return shuffled.select("doc.*", *([F.col("copy").alias(copy_no)] if copy_no else []))
+    return shuffled.select(*[F.col(f"doc.`{c}`") for c in docs.columns if c != copy_no], *([F.col("copy").alias(copy_no)] if copy_no else []))

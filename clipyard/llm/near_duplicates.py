@@ -6,9 +6,9 @@
    of edited copies.  That joins nearly all of a group with few comparisons.
 3. Sets that share a bucket with such a component but are not in it are compared
    with its members by their signatures: the low bits of each minimum, packed.
-   Equal lanes are counted by bit operations and corrected for chance.  Pairs
-   that may reach the threshold are confirmed on the full sets: first the most
-   similar ones, then all that are still in different components.
+   Equal lanes are counted by bit operations and corrected for chance.  Where the
+   threshold may be reached, the full sets decide, in the same task.  A task only
+   passes on links that join two groups, so never more than it has sets.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from clipyard.llm.components import connected
 
 MINIMA, BANDS, ROWS = 256, 32, 5
 BITS = 4
-BLOCK = 2_000  # sets on either side of one comparison of signatures
+BLOCK = 2_000  # sets on either side of one comparison
+BLOCK_SHINGLES = 2_000_000  # and their shingles together, but for a single larger set
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -147,9 +148,13 @@ def _dealt(open_: DataFrame, groups: DataFrame) -> DataFrame:
     """
     placed = open_.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").join(
         groups.select(F.col("id").alias("main"), F.col("component").alias("core")), "main", "left").select(
-        "main", "doc_id", F.coalesce("component", "doc_id").alias("component"),
+        "main", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"),
         (F.coalesce("component", "doc_id") != F.coalesce("core", "main")).alias("outside"))
-    blocks = placed.groupBy("main").agg(F.ceil(F.count_if("outside") / BLOCK).alias("outer"), F.ceil(F.count_if(~F.col("outside")) / BLOCK).alias("inner"))
+
+    def needed(side):
+        return F.greatest(F.ceil(F.count_if(side) / BLOCK), F.ceil(F.sum(F.when(side, F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES))
+
+    blocks = placed.groupBy("main").agg(needed(F.col("outside")).alias("outer"), needed(~F.col("outside")).alias("inner"))
     own, outer, inner = (F.col(c) for c in ("own", "outer", "inner"))
 
     def each(n, task):
@@ -164,29 +169,52 @@ def _dealt(open_: DataFrame, groups: DataFrame) -> DataFrame:
         "meet", F.explode(meets)).select("main", "meet.*", "doc_id", "component")
 
 
-def _alike(dealt: DataFrame, nodes: DataFrame, percent: int, best: bool) -> DataFrame:
-    """Pairs from different components whose signatures may reach the threshold; with ``best``, one per set and task."""
+def _shared(one: np.ndarray, many: list[np.ndarray]) -> np.ndarray:
+    """How many members of one sorted set each of the others has; none is empty."""
+    together = np.concatenate(many)
+    found = one[np.minimum(np.searchsorted(one, together), len(one) - 1)] == together
+    return np.add.reduceat(found, np.cumsum([0, *map(len, many[:-1])]), dtype=np.int64)
+
+
+def _joining(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between different groups among the sets of each comparison, only as many as join them."""
     least = percent / 100 - 3.5 * np.sqrt(0.16 / MINIMA) / (1 - 2.0 ** -BITS)
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, of = table["doc_id"].to_numpy(), table["component"].to_numpy()
-        second = table["second"].to_numpy()
+        ids, second = table["doc_id"].to_numpy(), table["second"].to_numpy()
+        _, group = np.unique(table["component"].to_numpy(), return_inverse=True)
         sigs = np.stack([np.frombuffer(x, np.uint64) for x in table["signature"].to_pylist()])
+        full = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+        size = np.array(list(map(len, full)))
         alone = table["one"][0] == table["other"][0]  # a block with itself
-        one, other = np.flatnonzero(~second), np.flatnonzero(second | alone)
-        left, right = [np.zeros(0, ids.dtype)], [np.zeros(0, ids.dtype)]
-        for i in one:
-            near = other[(of[other] != of[i]) & ((ids[other] > ids[i]) | (not alone))]
+        other = np.flatnonzero(second | alone)
+        links = []
+        for i in np.flatnonzero(~second):
+            near = other[group[other] != group[i]]
             alike = similarity(sigs[i], sigs[near])
-            near, alike = near[alike >= least], alike[alike >= least]
-            if best and len(near):
-                near = near[[alike.argmax()]]
-            left.append(np.full(len(near), ids[i]))
-            right.append(ids[near])
-        return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
+            near = near[alike >= least][np.argsort(-alike[alike >= least], kind="stable")]
+            for start in range(0, len(near), 64):
+                some = near[start:start + 64]
+                some = some[group[some] != group[i]]  # what was joined meanwhile needs no further link
+                if not len(some):
+                    continue
+                common = _shared(full[i], [full[j] for j in some])
+                for j in some[100 * common >= percent * (size[i] + size[some] - common)]:
+                    if group[j] != group[i]:
+                        links.append((ids[i], ids[j]))
+                        group[group == group[j]] = group[i]
+        return pa.table({"a": [a for a, _ in links], "b": [b for _, b in links]}, schema=pa.schema([("a", table["doc_id"].type), ("b", table["doc_id"].type)]))
 
     key = dealt.schema["doc_id"].dataType.simpleString()
-    return dealt.join(nodes.select("doc_id", "signature"), "doc_id").groupBy("main", "one", "other").applyInArrow(compare, f"a {key}, b {key}")
+    return dealt.join(sets, "doc_id").groupBy("main", "one", "other").applyInArrow(compare, f"a {key}, b {key}")
+
+
+def _full_sets(texts: DataFrame, words: int) -> DataFrame:
+    def rows(batches):
+        for batch in text_batches(batches):
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in shingles(batch.column(1), words)], pa.binary())], names=["doc_id", "shingles"])
+
+    return texts.select("doc_id", "text").mapInArrow(rows, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, shingles binary")
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -194,11 +222,13 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text: str = "tex
 
     Documents are linked if 100 times the shingles they share reach ``percent``
     times those that either has; groups are what links connect.  Null texts and
-    texts without words are linked with nothing.  Ids must be whole numbers;
+    texts without words are linked with nothing, and so are documents without an
+    id, which are groups of their own and kept.  Ids must be whole numbers;
     rows that repeat an id and text are in one group.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text).alias("text"))
-    found = written(signatures(docs, words=words), "signatures")
+    everything = written(signatures(docs, words=words), "signatures")
+    found = everything.where("doc_id is not null")
     sets = stored(found.where("n_shingles > 0").groupBy("n_shingles", "fingerprint").agg(F.min("doc_id").alias("first")))
     member = found.select("doc_id", "n_shingles", "fingerprint").join(sets, ["n_shingles", "fingerprint"], "left")
     nodes = found.join(sets.select(F.col("first").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
@@ -227,11 +257,11 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text: str = "tex
         "key", F.coalesce("component", "leader").alias("main"))
     placed = placed.join(mains, "key")
     mixed = placed.groupBy("key").agg(F.bool_or(F.col("component") != F.col("main")).alias("mixed")).where("mixed").select("key")
-    open_ = stored(placed.join(mixed, "key").select("main", "doc_id").distinct())
-    for best in (True, False):  # what the most similar pairs connect needs no further comparison
-        pairs = stored(_alike(_dealt(open_, groups), nodes, percent, best).distinct())
-        links = links.unionByName(stored(confirmed(pairs, texts, words, percent)))
-        groups = connected(links)
+    open_ = stored(placed.join(mixed, "key").select("main", "doc_id").distinct().join(nodes.select("doc_id", "n_shingles"), "doc_id"))
+    full = _full_sets(texts.join(open_.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), words)
+    sets = written(full.join(nodes.select("doc_id", "signature"), "doc_id"), "open-sets")
+    groups = connected(links.unionByName(stored(_joining(_dealt(open_, groups), sets, percent))))
     result = member.join(groups, F.col("first") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
-    return result.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    nameless = everything.where("doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return result.unionByName(nameless).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

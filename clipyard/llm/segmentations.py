@@ -304,17 +304,31 @@ class Sampler:
         return True
 
 
-def sample_segmentations(docs: DataFrame, model_file: str, *, id_col: str = "doc_id", text: str = "text", k: int = 2, seed: int = 41) -> DataFrame:
+# Bytes of text whose lattice and paths a task holds at once, but for a single longer text.
+TOGETHER = 1 << 19
+
+
+def sample_segmentations(docs: DataFrame, model_file: str, *, id_col: str = "doc_id", text: str = "text", k: int = 2,
+                         copies: str | None = None, seed: int = 41) -> DataFrame:
     """Up to ``k`` distinct segmentations per whole text, best perturbed value first.
 
+    ``copies`` names a column that says how often a document occurs; it then gets
+    that many times ``k`` segmentations, all distinct.
+
     Columns: id, sample number from 0, piece ids, their number, log-probability,
     and the log of the inclusion chance.  The same id and text always give the
     same samples.  Null and empty texts have one segmentation, without pieces.
     Characters outside the vocabulary are spelt as bytes.
     """
+    def alike(batches):
+        """Batches whose documents all want the same number of segmentations, and that number."""
+        for batch in text_batches(batches, 1024, TOGETHER):
+            for times in pc.unique(batch.column(2)).to_pylist():
+                yield k * times, batch.filter(pc.equal(batch.column(2), times))
+
     def run(batches):
         vocabulary = Vocabulary(model_file)
-        for batch in text_batches(batches, 1024, 1 << 20):
+        for wanted, batch in alike(batches):
             keys = batch.column(0)
             texts = pc.replace_substring(batch.column(1).fill_null(""), BLANK, " ")
             data, size, words, count = split_words(*utf8(texts))
@@ -327,7 +341,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, *, id_col: str = "doc
             seeds = np.array([int.from_bytes(hashlib.blake2b(f"{seed} {x}".encode(), digest_size=8).digest()) for x in keys.take(pa.array(full)).to_pylist()], np.uint64)
             lattice = Lattice(vocabulary, data, size)
             sampler = Sampler(lattice, words, count[full], seeds)
-            while len(sampler.rounds) < k and sampler.step():
+            while len(sampler.rounds) < wanted and sampler.step():
                 pass
             following = sampler.next_values().max(0)
             for n, x in enumerate(sampler.rounds):
@@ -342,12 +356,17 @@ def sample_segmentations(docs: DataFrame, model_file: str, *, id_col: str = "doc
                                           names=["doc_id", "sample_no", "pieces", "n_pieces", "log_prob", "log_inclusion"])
 
     key = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col), F.col(text)).mapInArrow(
+    return docs.select(F.col(id_col), F.col(text), (F.col(copies) if copies else F.lit(1)).cast("int")).mapInArrow(
         run, f"doc_id {key}, sample_no int, pieces array<int>, n_pieces bigint, log_prob double, log_inclusion double")
 
 
 def decode_pieces(samples: DataFrame, model_file: str, *, pieces: str = "pieces", text: str = "text") -> DataFrame:
-    """The given rows with the text that their piece ids spell, in a new column ``text``; null ids give null."""
+    """The given rows with the text that their piece ids spell, in column ``text``; null ids give null.
+
+    A column of that name that the rows already have is replaced.
+    """
+    samples = samples.drop(text)
+
     def run(batches):
         import sentencepiece
 
