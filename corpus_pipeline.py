@@ -15,16 +15,21 @@ from clipyard.llm.common import read_table, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose text is clearly in one of the corpus's languages."""
-    found = language.identify_languages(docs, language.learn_languages(docs))
-    good = found.where((F.col("lang_pred") != language.UNKNOWN) & ~F.col("ambiguous")).select("doc_id")
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    """Keep documents whose text is clearly in one of the corpus's languages.
+
+    Each row carries its own verdict, so rows without an id and repeated rows are
+    judged like all others.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = language.identify_languages(rows, language.learn_languages(docs), id_col="row")
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & ~F.col("ambiguous")).select("doc_id.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near duplicates; rows without an id are compared with none and stay."""
+    kept = near_duplicates.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id")
+    named = docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return named.unionByName(docs.where("doc_id is null"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,8 +43,9 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def segmented(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample segmentations into vocabulary pieces."""
-    return segmentations.sample_segmentations(docs, jobs.model_file())
+    """Sample segmentations into vocabulary pieces: two for each copy of a document, all distinct."""
+    copies = docs.groupBy("doc_id", "text").agg(F.count(F.lit(1)).alias("copies"))
+    return segmentations.sample_segmentations(copies, jobs.model_file(), copies="copies")
 
 
 STAGES = [
