@@ -35,7 +35,7 @@ def uniform(*columns, seed: int) -> Column:
     return (bits.cast("double") + 0.5) / F.lit(float(1 << 53))
 
 
-def text_batches(batches, rows: int = 512, size: int = 8 << 20):
+def text_batches(batches, rows: int = 512, size: int = 2 << 20):
     """Split Arrow record batches, so that only a few texts or megabytes are worked on at once."""
     for batch in batches:
         waiting = [batch.slice(start, rows) for start in range(0, batch.num_rows, rows)][::-1]

@@ -24,7 +24,7 @@ from clipyard.llm.components import connected
 MINIMA, BANDS, ROWS = 256, 32, 5
 BITS = 4
 BLOCK = 2_000  # sets on either side of one comparison
-BLOCK_SHINGLES = 2_000_000  # and their shingles together, but for a single larger set
+BLOCK_SHINGLES = 1_000_000  # and their shingles together, but for a single larger set
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
