@@ -10,8 +10,12 @@ start.
    their suffixes are sorted to ``length`` bytes by deep-shallow sorting: large
    groups by multikey quicksort, eight bytes at a time; groups that have become
    small are ordered by blind tries, which look at branching bytes only and
-   compare each suffix in full once.  The stretches of a very frequent anchor are
-   too many for one task; their passages are dealt and counted by 128-bit hashes.
+   compare each suffix in full once.  Where too many different stretches share an
+   anchor for one task, they are split into bands of starts that lie about equally
+   far before it.  All passages of a band have a long core in common, which includes
+   the anchor; equal passages have equal cores.  So the pieces are dealt by their
+   cores and sorted there, and what still meets too often is split into narrower
+   bands.  The narrowest hold one passage each.
 3. Starts of equal suffixes go back to their documents, where the bytes that they
    cover are cut out.
 """
@@ -31,7 +35,8 @@ GRAM = 32
 SMALL = 8       # suffixes that a blind trie orders
 SHALLOW = 24    # bytes that quicksort sorts before tries may take over
 BLOCK = 1 << 21
-MANY = 1_000    # stretches of one anchor that are sorted in one task
+MANY = 1_000    # stretches or pieces with one core that are sorted together
+NARROWER = 4    # by how much the next bands are narrower
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -208,7 +213,7 @@ def _sorted(rows: DataFrame, length: int) -> DataFrame:
         # Equal passages lie equally far before their anchor.
         _, anchor = np.unique(t["anchor"].to_numpy(), return_inverse=True)
         group = anchor[stretch] * (length + 1) + (t["anchor_at"].to_numpy()[stretch] - within)
-        hit = repeated(data, starts, group, length)
+        hit = repeated(data, starts, group, length) | t["twice"].to_numpy()[stretch]
         edge = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
         # A run ends at the end of its stretch.
         ends = np.cumsum(count)
@@ -242,54 +247,75 @@ def _sorted(rows: DataFrame, length: int) -> DataFrame:
         if held:
             yield handle(held)
 
-    return rows.select("anchor", "anchor_at", "c1", "c2", "bytes").mapInArrow(run, "c1 bigint, c2 bigint, runs binary")
+    return rows.select("anchor", "anchor_at", "c1", "c2", "bytes", "twice").mapInArrow(run, "c1 bigint, c2 bigint, runs binary")
 
 
-def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stretches whose anchors have up to MANY of them, and the others."""
+def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
+    """The stretches whose anchors have up to MANY of them, the others, and whether there are others."""
     many = stored(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MANY).select(F.col("anchor").alias("frequent")))
     same = F.col("anchor") == F.col("frequent")
-    return join_small(rows, many, same, "left_anti"), join_small(rows, many, same, "left_semi")
+    return join_small(rows, many, same, "left_anti"), join_small(rows, many, same, "left_semi"), not many.isEmpty()
 
 
-def prints(data: np.ndarray, length: int, seed: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes from each place on."""
-    factor = np.random.default_rng(seed).integers(1 << 62, 1 << 63, 257, dtype=np.uint64) | np.uint64(1)
-    h, width = _mix(factor[data]), 1
-    while width < length:
-        step = min(width, length - width)
-        h = _mix(h[:-step] * factor[256] + h[step:])
-        width += step
-    return h
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Equal stretches once, with ``twice`` set where there were more."""
+    return stored(rows.groupBy("anchor", "anchor_at", "c1", "c2").agg(
+        F.first("bytes").alias("bytes"), (F.bool_or("twice") | (F.count(F.lit(1)) > 1)).alias("twice")))
+
+
+def bands(value: bytes, anchor_at: int, width: int, length: int):
+    """A stretch's pieces: first start, core's hash, and bytes of each band of ``width`` distances before the anchor."""
+    last = len(value) - length
+    for band in range((anchor_at - last) // width, anchor_at // width + 1):
+        near, far = anchor_at - band * width, anchor_at - band * width - width + 1
+        low = max(0, far)
+        core = hashlib.blake2b(value[near:far + length], digest_size=8, salt=f"{width} {band}".encode()).digest()
+        yield low, int.from_bytes(core, "little", signed=True), value[low:min(last, near) + length]
 
 
-def _counted(rows: DataFrame, length: int) -> DataFrame:
-    """What ``_sorted`` returns, from counts of each passage's hash: no task holds all stretches of an anchor."""
-    def passages(batches):
+def _banded(rows: DataFrame, width: int, length: int) -> DataFrame:
+    """The stretches' pieces, each like a stretch of its own, with the stretch (s1, s2) and the place it comes from."""
+    def split(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                data, offsets = utf8_bytes(pa.chunked_array([part.column(2)]))
-                count = np.diff(offsets) - length + 1
-                stretch = np.repeat(np.arange(len(count)), count)
-                within = np.arange(len(stretch)) - np.repeat(np.cumsum(count) - count, count)
-                starts, take = offsets[:-1][stretch] + within, pa.array(stretch)
+                out = [(s1, s2, low, core, anchor_at - low, piece, twice) for s1, s2, anchor_at, value, twice in zip(*(c.to_pylist() for c in part.columns), strict=True)
+                       for low, core, piece in bands(value, anchor_at, width, length)]
+                s1, s2, low, core, anchor_at, pieces, twice = zip(*out, strict=True)
+                pair = np.frombuffer(b"".join(map(_digest, pieces)), np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(take), part.column(1).take(take), pa.array(within.astype(np.int32)),
-                     *(pa.array(prints(data, length, seed)[starts].view(np.int64)) for seed in (1, 2))], names=["c1", "c2", "start", "p1", "p2"])
+                    [pa.array(s1), pa.array(s2), pa.array(low, pa.int32()), pa.array(core, pa.int64()), pa.array(anchor_at, pa.int32()),
+                     pa.array(pair[:, 0]), pa.array(pair[:, 1]), pa.array(pieces, pa.binary()), pa.array(twice)],
+                    names=["s1", "s2", "low", "anchor", "anchor_at", "c1", "c2", "bytes", "twice"])
 
-    def runs(batches):
-        for batch in batches:
-            out = []
-            for starts in batch.column(2).to_pylist():
-                starts = np.sort(np.array(starts))
-                cut = np.flatnonzero(np.diff(starts) != 1)
-                out.append(np.stack([starts[np.append(0, cut + 1)], starts[np.append(cut, len(starts) - 1)] + 1], 1).astype(np.uint16).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.binary())], names=["c1", "c2", "runs"])
+    return written(rows.select("c1", "c2", "anchor_at", "bytes", "twice").mapInArrow(
+        split, "s1 bigint, s2 bigint, low int, anchor bigint, anchor_at int, c1 bigint, c2 bigint, bytes binary, twice boolean"), "bands")
 
-    found = rows.select("c1", "c2", "bytes").mapInArrow(passages, "c1 bigint, c2 bigint, start int, p1 bigint, p2 bigint")
-    twice = stored(found.groupBy("p1", "p2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("p1", "p2"))
-    return found.join(twice, ["p1", "p2"]).groupBy("c1", "c2").agg(F.collect_set("start").alias("starts")).mapInArrow(runs, "c1 bigint, c2 bigint, runs binary")
+
+def _moved(batches):
+    """Runs of starts in a piece as runs in the stretch that it comes from."""
+    for batch in batches:
+        runs = [(np.frombuffer(r, np.uint16) + np.uint16(low)).tobytes() for r, low in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(runs, pa.binary())], names=["c1", "c2", "runs"])
+
+
+def _repeated_starts(rows: DataFrame, length: int) -> DataFrame:
+    """Per stretch the runs of starts of repeated passages, in one or more rows."""
+    width, found, sources = length - GRAM + 1, [], []
+    while True:
+        few, many, more = _split(rows)
+        found.append(_sorted(few.repartition("anchor").sortWithinPartitions("anchor"), length))
+        if not more or width == 1:
+            break
+        width = max(1, width // NARROWER)
+        pieces = _banded(_distinct(many), width, length)
+        sources.append(pieces.select("s1", "s2", "low", "c1", "c2"))
+        rows = _distinct(pieces)
+    runs = found.pop()
+    while sources:
+        back = sources.pop().join(stored(runs), ["c1", "c2"]).select("s1", "s2", "runs", "low")
+        runs = found.pop().unionByName(back.mapInArrow(_moved, "c1 bigint, c2 bigint, runs binary"))
+    return runs
 
 
 def utf8_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -331,7 +357,7 @@ def _joined(batches):
     for batch in batches:
         out = []
         for parts in batch.column(1).to_pylist():
-            pairs = np.concatenate([np.frombuffer(p["runs"], np.uint16).reshape(-1, 2).astype(np.int32) + p["first"] for p in parts])
+            pairs = np.concatenate([np.frombuffer(b"".join(p["runs"]), np.uint16).reshape(-1, 2).astype(np.int32) + p["first"] for p in parts])
             pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
             new = np.concatenate([[True], pairs[1:, 0] > pairs[:-1, 1]])
             out.append(np.stack([pairs[new, 0], pairs[np.append(np.flatnonzero(new)[1:], len(pairs)) - 1, 1]], 1).tobytes())
@@ -379,9 +405,8 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
     key = docs.schema["doc_id"].dataType.simpleString()
     cut = written(placed.select("doc_id", "text", "places").mapInArrow(
         contexts, f"doc_id {key}, first int, anchor_at int, anchor bigint, c1 bigint, c2 bigint, time int, bytes binary"), "stretches")
-    few, many = _split(cut.where("time < 2"))
-    runs = _sorted(few.repartition("anchor").sortWithinPartitions("anchor"), length).unionByName(_counted(many, length))
-    runs = stored(runs.groupBy("c1", "c2").agg(F.first("runs").alias("runs")))
+    runs = _repeated_starts(cut.where("time < 2").withColumn("twice", F.lit(False)), length)
+    runs = stored(runs.groupBy("c1", "c2").agg(F.collect_set("runs").alias("runs")))
     back = stored(cut.select("doc_id", "first", "c1", "c2").join(runs, ["c1", "c2"]).groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "runs")).alias("runs")).mapInArrow(_joined, f"doc_id {key}, runs binary"))
 
