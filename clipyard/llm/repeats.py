@@ -355,12 +355,19 @@ def _packed(batches):
 def _joined(batches):
     """Each document's runs of repeated starts, in order and joined where they touch, as pairs of 32-bit numbers."""
     for batch in batches:
-        out = []
-        for parts in batch.column(1).to_pylist():
-            pairs = np.concatenate([np.frombuffer(b"".join(p["runs"]), np.uint16).reshape(-1, 2).astype(np.int32) + p["first"] for p in parts])
-            pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
-            new = np.concatenate([[True], pairs[1:, 0] > pairs[:-1, 1]])
-            out.append(np.stack([pairs[new, 0], pairs[np.append(np.flatnonzero(new)[1:], len(pairs)) - 1, 1]], 1).tobytes())
+        first, runs = batch.column(1).flatten().flatten()
+        parts = runs.flatten()
+        data, offsets = utf8_bytes(pa.chunked_array([parts]))
+        # Which stretch each pair belongs to, and which document that is in.
+        stretch = np.repeat(np.repeat(np.arange(len(runs)), np.asarray(runs.value_lengths())), np.diff(offsets) // 4)
+        document = np.repeat(np.arange(batch.num_rows), np.asarray(batch.column(1).value_lengths()))[stretch]
+        pairs = np.frombuffer(data.tobytes(), np.uint16).reshape(-1, 2).astype(np.int32) + np.asarray(first)[stretch, None]
+        order = np.lexsort((pairs[:, 0], document))
+        pairs, document = pairs[order], document[order]
+        new = np.flatnonzero(np.concatenate([[True], (document[1:] != document[:-1]) | (pairs[1:, 0] > pairs[:-1, 1])]))
+        joined = np.stack([pairs[new, 0], pairs[np.append(new[1:], len(pairs)) - 1, 1]], 1)
+        bounds = np.searchsorted(document[new], np.arange(batch.num_rows + 1))
+        out = [joined[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], names=["doc_id", "runs"])
 
 
