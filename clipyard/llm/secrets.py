@@ -4,8 +4,8 @@ Candidates are long runs of characters that keys and tokens are made of, private
 key blocks, and whatever is assigned to a credential's name, of any length and
 with any signs.  The forest judges each by its length, how often it changes between kinds of
 characters, how much of it ordinary words cover, whether it is part of a path or
-address, the words beside it, and whether it has one of the forms in which
-credentials are usually written.
+address, and the words and signs beside it.  The rule that labels examples where
+no reviewed findings exist is not among them.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ ELSEWHERE = re.compile(r"(?i)\$\{?\w+\}?|<[^<>]*>|\{+[^{}]*\}*|%\(?\w+\)?s?|\*+|
 COUNTED = re.compile(r"(?i)tokens?\w*[\"'`]?\s*(?:=>|:=|==?|:)\s*[\"'`]?$")  # a number after "tokens" counts them
 BEFORE = 100  # characters that a name, its separator and quotes may take
 FEATURES = ["length", "transitions", "digits", "capitals", "variety", "dictionary", "path", "naming_before", "harmless_before", "naming_after",
-            "written_as_secret", "quoted", "address"]
+            "assigned", "quoted", "address", "punctuation"]
 
 
 def _kind(c: str) -> int:
@@ -128,7 +128,8 @@ def features(text: str, start: int, end: int, words: frozenset[str]) -> list[flo
     m = len(kinds)
     return [np.log(n), sum(a != b for a, b in zip(kinds, kinds[1:])) / m, kinds.count(0) / m, kinds.count(2) / m, len(set(value)) / min(m, 64),
             covered / m, value.count("/") + value.count("."), len(NAMING.findall(before)), len(HARMLESS.findall(before)), len(NAMING.findall(after)),
-            float(written_as_secret(text, start, end)), float(before[-1:] in "\"'`" and before != ""), float(before[-1:] == "@" or after[:1] == "@")]
+            float(before.rstrip("\"'`\\ ")[-1:] in (":", "=", ">")), float(before[-1:] in "\"'`" and before != ""), float(before[-1:] == "@" or after[:1] == "@"),
+            sum(not c.isalnum() for c in value) / m]
 
 
 @dataclass
