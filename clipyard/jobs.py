@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipyard.config import DEFAULT_AS_OF, checkpoint_root, new_work_dir
 from clipyard.operators import (
-    ages, approx, enrich, extraction, followups, history, labels, monitoring, quality, records, reports, trending,
+    ages, approx, drivers, enrich, extraction, followups, forecast, history, labels, monitoring, quality, records, reports, scorecard,
+    tracing, trending,
 )
-from clipyard.plans import load, page, replay, runs, trending_history as trending_runs
+from clipyard.plans import export, load, page, publish, replay, runs, trending_history as trending_runs
 from clipyard.plans.warehouse import Warehouse
 from clipyard.schemas import CORE_COLUMNS, CORE_SCHEMA
 from clipyard.sources import api_pages, snapshots
@@ -446,3 +447,45 @@ def views_by_age(spark, data_dir):
 def trending_history(spark, data_dir):
     checkpoint_root(spark)
     return trending_runs.trending_history(snapshot_records(spark, data_dir), staging(spark, data_dir))
+
+
+# From listing to report -------------------------------------------------------------
+
+def trace_uploads(spark, data_dir):
+    """Every listed upload with the step that it reached, or that lost it."""
+    return tracing.trace_uploads(pages(spark, data_dir), cast_snapshot_records(spark, data_dir), staging(spark, data_dir))
+
+
+def publish_current_core(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Publish the newest values of all videos in a fresh warehouse; returns the core that readers see."""
+    wh = Warehouse(spark, new_work_dir(spark, "publish-core"))
+    publish.publish_core(wh, accepted_records(spark, data_dir), staging(spark, data_dir), as_of)
+    return publish.read_published(wh)
+
+
+def report_export(spark, data_dir, as_of=DEFAULT_AS_OF, start_date=None, end_date=None, categories=(), k=10):
+    """The top and trending tables written as CSV files, and read back."""
+    core = report_core(spark, data_dir, as_of, start_date, end_date, categories)
+    return export.export_report(core, new_work_dir(spark, "report-export"), k)
+
+
+# How videos do ------------------------------------------------------------------------
+
+def stated_views(spark, data_dir):
+    return history.stated_views(snapshot_records(spark, data_dir))
+
+
+def upload_scorecard(spark, data_dir, age=scorecard.AGE, latest=scorecard.LATEST_AGE):
+    """Each upload's rank among its channel's previous ones by views at the same age."""
+    checkpoint_root(spark)
+    at_age = scorecard.views_at_age(accepted_records(spark, data_dir), stated_views(spark, data_dir), age, latest)
+    return scorecard.upload_scorecard(at_age.checkpoint())
+
+
+def view_forecast(spark, data_dir, cutoff=forecast.CUTOFF, horizon=forecast.HORIZON):
+    return forecast.view_forecast(stated_views(spark, data_dir), cutoff, horizon)
+
+
+def view_drivers(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """What goes with more views: categories, lengths, weekdays and channels, each with the others held equal."""
+    return drivers.view_drivers(report_core(spark, data_dir, as_of))

@@ -134,14 +134,14 @@ def flatten_video_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def _requested() -> F.Column:
+def requested_ids() -> F.Column:
     return F.array_distinct(F.split(F.col("request_key"), ","))
 
 
 def lost_video_ids(pages: DataFrame) -> DataFrame:
     """Requested ids absent from the page's items: the whole batch failed, or the item is missing."""
     returned = F.coalesce(F.transform(F.col("parsed.items"), lambda x: x["id"]), F.array().cast("array<string>"))
-    missing = F.when(F.col("usable"), F.array_except(_requested(), returned)).otherwise(_requested())
+    missing = F.when(F.col("usable"), F.array_except(requested_ids(), returned)).otherwise(requested_ids())
     return with_body(pages, "videos").select("page_id", "usable", missing.alias("ids")).select(
         "page_id", F.explode("ids").alias("video_id"),
         F.when(F.col("usable"), F.lit("no_item")).otherwise(F.lit("failed_batch")).alias("reason"),
@@ -167,7 +167,7 @@ def upload_records(uploads: DataFrame, pages: DataFrame) -> DataFrame:
     are dropped.  ``pos`` is the id's position among the kept uploads.
     """
     batches = latest_fetch(pages.filter(F.col("kind") == "videos"), ["request_key", "page_no"])
-    req = with_body(batches, "videos").filter(F.col("usable")).select("page_id", "fetched_at", F.explode(_requested()).alias("video_id"))
+    req = with_body(batches, "videos").filter(F.col("usable")).select("page_id", "fetched_at", F.explode(requested_ids()).alias("video_id"))
     latest_page = req.groupBy("video_id").agg(F.max(F.struct("fetched_at", "page_id")).alias("_p")).select(
         "video_id", F.col("_p.page_id").alias("page_id")
     )

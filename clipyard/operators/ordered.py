@@ -61,6 +61,24 @@ def with_running_sum(df: DataFrame, key: str, chunk: str, order: list[str], valu
     return joined.withColumn(name, F.col("_offset") + F.col("_local_sum")).drop("_local_sum", "_offset")
 
 
+def with_rows_before(df: DataFrame, key: str, chunk: str, order: list[str], n: int, flag: str) -> DataFrame:
+    """Give every chunk copies of the ``n`` rows that precede it within its key, marked true in ``flag``.
+
+    A window over (key, chunk) then sees up to ``n`` rows back across the chunk's
+    start.  ``chunk`` must not decrease along ``order`` within a key.
+    """
+    columns = [c for c in df.columns if c not in (key, chunk)]
+    newest = Window.partitionBy(key, chunk).orderBy(*[F.desc(c) for c in order])
+    last = df.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") <= n)
+    row = F.struct(*order, *[c for c in columns if c not in order])
+    # No chunk is empty, so the n rows lie in the n chunks before.
+    tails = last.groupBy(key, chunk).agg(F.collect_list(row).alias("_tail"))
+    earlier = Window.partitionBy(key).orderBy(chunk).rowsBetween(-n, -1)
+    carried = tails.withColumn("_rows", F.sort_array(F.flatten(F.collect_list("_tail").over(earlier)), asc=False))
+    copies = carried.select(key, chunk, F.explode(F.slice("_rows", 1, n)).alias("_row")).select(key, chunk, "_row.*", F.lit(True).alias(flag))
+    return df.withColumn(flag, F.lit(False)).unionByName(copies)
+
+
 def changed(prev: Column, current: Column) -> Column:
     """1 when the row starts a new run of equal values (NULLs equal), else 0."""
     return F.when(prev.isNull() | ~prev.eqNullSafe(current), 1).otherwise(0)

@@ -182,8 +182,8 @@ def enforce_gate(gate: DataFrame) -> dict:
     return verdict
 
 
-def failed_rows(core: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Every (core row, row rule) pair the row violates, with the breach level."""
+def broken_rules(as_of=DEFAULT_AS_OF) -> Column:
+    """The row rules that a core row violates, as an array of (rule, level)."""
     as_of = as_timestamp(as_of)
     hits = []
     for r in ROW_LEVEL_CORE:
@@ -192,9 +192,12 @@ def failed_rows(core: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
             level = F.when(_c("loaded_at") < ntz(as_of - FRESHNESS_FAIL), "fail").otherwise("warn")
         hits.append(F.when(F.coalesce(r.violated(as_of), F.lit(False)),
                            F.struct(F.lit(r.rule).alias("rule"), level.alias("level"))))
-    return core.select("video_id", F.explode(F.array_compact(F.array(*hits))).alias("h")).select(
-        "video_id", "h.rule", "h.level"
-    )
+    return F.array_compact(F.array(*hits))
+
+
+def failed_rows(core: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every (core row, row rule) pair the row violates, with the breach level."""
+    return core.select("video_id", F.explode(broken_rules(as_of)).alias("h")).select("video_id", "h.rule", "h.level")
 
 
 def raw_quality_report(records: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ REPORT_HEADERS = {
     "view_count": "Views",
     "like_count": "Likes",
     "comment_count": "Comments",
-    "engagement_rate": "Engagement Rate",
+    "engagement_rate": "Engagement %",
     "content_category": "Category",
 }
 

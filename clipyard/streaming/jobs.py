@@ -43,7 +43,7 @@ def hour_start(ts) -> F.Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
-def _run(query_writer, name: str) -> None:
+def run_to_end(query_writer, name: str) -> None:
     query = query_writer.trigger(availableNow=True).queryName(name).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -70,7 +70,7 @@ def incremental_load(spark: SparkSession, landing_dir: str, initial_stage: DataF
     writer = source(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(fold).option(
         "checkpointLocation", f"{work_dir}/checkpoints/incremental_load"
     )
-    _run(writer, "incremental_load")
+    run_to_end(writer, "incremental_load")
     core = load.read_core(wh)
     if core is None:
         return enrich.enrich(initial_stage, as_of)
@@ -104,7 +104,7 @@ def dedup_records(spark: SparkSession, landing_dir: str, work_dir: str,
     writer = record_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(pass_new).option(
         "checkpointLocation", f"{work_dir}/checkpoints/dedup_records"
     )
-    _run(writer, "dedup_records")
+    run_to_end(writer, "dedup_records")
     return out.read()
 
 
@@ -142,7 +142,7 @@ def channel_latest_views(spark: SparkSession, landing_dir: str, work_dir: str,
     writer = record_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(merge).option(
         "checkpointLocation", f"{work_dir}/checkpoints/channel_latest_views"
     )
-    _run(writer, "channel_latest_views")
+    run_to_end(writer, "channel_latest_views")
     return wh.read(layer).select(*LATEST_VIEWS_COLUMNS)
 
 
@@ -175,7 +175,7 @@ def extraction_sessions(spark: SparkSession, landing_dir: str, work_dir: str,
     writer = record_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(fold).option(
         "checkpointLocation", f"{work_dir}/checkpoints/extraction_sessions"
     )
-    _run(writer, "extraction_sessions")
+    run_to_end(writer, "extraction_sessions")
     return sessions.read()
 
 
@@ -226,5 +226,5 @@ def landing_monitor(spark: SparkSession, landing_dir: str, work_dir: str,
     writer = record_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(fold).option(
         "checkpointLocation", f"{work_dir}/checkpoints/landing_monitor"
     )
-    _run(writer, "landing_monitor")
+    run_to_end(writer, "landing_monitor")
     return wh.read(layer).select(*MONITOR_COLUMNS)

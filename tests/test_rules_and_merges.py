@@ -166,7 +166,7 @@ def test_format_report_display(spark):
 
     df = spark.createDataFrame([("T", 1234567, None)], "title string, view_count long, engagement_rate decimal(5,2)")
     row = reports.format_report(df).first().asDict()
-    assert row == {"Title": "T", "Views": "1,234,567", "Engagement Rate": None}
+    assert row == {"Title": "T", "Views": "1,234,567", "Engagement %": None}
 
 
 def test_strict_records_fail_on_a_reject(spark):
