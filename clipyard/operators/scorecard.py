@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clipyard.operators import ordered
 from clipyard.operators.history import ORDER
+from clipyard.operators.records import ACCEPTED_SQL
 
 AGE = dt.timedelta(days=3)
 LATEST_AGE = dt.timedelta(days=7)
@@ -61,3 +62,30 @@ def upload_scorecard(at_age: DataFrame, compared: int = COMPARED) -> DataFrame:
     better = F.filter("earlier", lambda views: views > F.col("views_at_age"))
     return ranked.select("video_id", "channel_handle", "published_at", "views_at_age",
                          F.size("earlier").alias("compared"), (F.size(better) + 1).alias("rank"))
+
+
+# DuckDB statement of the scorecard with the default ages.
+UPLOAD_SCORECARD_SQL = f"""
+WITH r AS (SELECT * FROM {ACCEPTED_SQL}),
+v AS (
+  SELECT video_id, channel_handle, published_at FROM r WHERE channel_handle IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY observed_at DESC, snapshot_path DESC, pos DESC) = 1),
+stated AS (
+  SELECT r.* FROM r JOIN snapshot_videos s USING (snapshot_path, pos) WHERE coalesce(s.views, s.view_count) IS NOT NULL AND r.view_count >= 0),
+o AS (
+  SELECT s.video_id, epoch_us(s.observed_at) - epoch_us(v.published_at) AS us, s.view_count AS views
+  FROM stated s JOIN v USING (video_id) WHERE s.observed_at > v.published_at
+  QUALIFY row_number() OVER (PARTITION BY s.video_id, s.observed_at ORDER BY s.snapshot_path DESC, s.pos DESC) = 1
+  UNION ALL SELECT video_id, 0, 0 FROM v),
+around AS (
+  SELECT video_id, max(us) FILTER (us < 259200000000) AS t0, arg_max(views, us) FILTER (us < 259200000000) AS v0,
+         min(us) FILTER (us >= 259200000000) AS t1, arg_min(views, us) FILTER (us >= 259200000000) AS v1 FROM o GROUP BY 1),
+a AS (
+  SELECT video_id, channel_handle, published_at,
+         CAST((v0::HUGEINT * (t1 - 259200000000) + v1::HUGEINT * (259200000000 - t0)) // (t1 - t0) AS BIGINT) AS views_at_age
+  FROM around JOIN v USING (video_id) WHERE t1 <= 604800000000),
+w AS (
+  SELECT *, list(views_at_age) OVER (PARTITION BY channel_handle ORDER BY published_at, video_id ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS earlier
+  FROM a)
+SELECT video_id, channel_handle, published_at, views_at_age, coalesce(len(earlier), 0)::INT AS compared,
+       (1 + coalesce(len(list_filter(earlier, lambda x: x > views_at_age)), 0))::INT AS rank FROM w"""

@@ -14,6 +14,8 @@ READ_NAMES = {"title": "title", "view_count": "views", "like_count": "likes", "c
               "engagement_rate": "engagement", "content_category": "category"}
 # NULL is an empty field and an empty text a pair of quotes; quotes inside a text are doubled, and nothing is trimmed.
 CSV = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# What an empty field reads as before it becomes NULL: a code point that no text may hold, so that empty texts stay apart.
+MISSING = "\uffff"
 FILE_ROWS = 1_000_000
 
 
@@ -29,7 +31,7 @@ def read_table(spark: SparkSession, columns: list[str], folder: str) -> DataFram
     numbers its rows; files are bounded by ``FILE_ROWS``.
     """
     schema = ", ".join(f"`{REPORT_HEADERS[c]}` string" for c in columns)
-    rows = spark.read.options(**CSV, multiLine=True, enforceSchema=False).schema(schema).csv(folder)
+    rows = spark.read.options(**CSV, multiLine=True, enforceSchema=False, nullValue=MISSING).schema(schema).csv(folder)
     rows = rows.select("*", F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("line"))
     numbered = rows.withColumn("row", F.row_number().over(Window.partitionBy("file").orderBy("line")))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)

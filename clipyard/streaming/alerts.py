@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clipyard.operators.history import ORDER, stated_views
+from clipyard.operators.records import ACCEPTED_SQL
 from clipyard.plans.warehouse import Warehouse
 from clipyard.streaming.jobs import DEFAULT_FILES_PER_TRIGGER, record_stream, run_to_end
 from clipyard.streaming.sinks import AppendTable
@@ -68,3 +69,17 @@ def milestone_alerts(spark: SparkSession, landing_dir: str, work_dir: str, miles
         "checkpointLocation", f"{work_dir}/checkpoints/milestone_alerts")
     run_to_end(writer, "milestone_alerts")
     return newest().filter("previous_at is not null").select(*ALERT_COLUMNS)
+
+
+# DuckDB statement of the final alerts with the default milestones.
+MILESTONE_ALERTS_SQL = f"""
+WITH o AS (
+  SELECT r.video_id, r.observed_at, r.snapshot_path, r.pos, r.view_count, row_number() OVER w AS rn,
+         lag(r.observed_at) OVER w AS previous_at, lag(r.view_count) OVER w AS previous_views
+  FROM {ACCEPTED_SQL} r JOIN snapshot_videos s USING (snapshot_path, pos)
+  WHERE coalesce(s.views, s.view_count) IS NOT NULL AND r.view_count >= 0
+  WINDOW w AS (PARTITION BY r.video_id ORDER BY r.observed_at, r.snapshot_path, r.pos)),
+f AS (
+  SELECT * FROM o JOIN (SELECT unnest([1000, 10000, 100000, 1000000, 10000000])::BIGINT AS milestone) ON view_count >= milestone
+  QUALIFY row_number() OVER (PARTITION BY video_id, milestone ORDER BY rn) = 1)
+SELECT video_id, milestone, observed_at AS reached_at, view_count, previous_at, previous_views FROM f WHERE rn > 1"""
