@@ -42,7 +42,8 @@ class Rule:
     ``measure`` is ``row`` (rows where ``violated`` is true), ``rows`` (the
     table's row count, graded by ``grade``), ``duplicates`` (key values
     occurring twice or more) or ``freshness`` (rows older than the warn age,
-    failing when any is older than the fail age).
+    failing when any is older than the fail age).  The verdict of a ``timed``
+    rule on a row depends on the run time; that of any other rule is final.
     """
 
     rule: str
@@ -51,6 +52,7 @@ class Rule:
     level: str = "fail"
     violated: Callable[[dt.datetime], Column] | None = None
     column: str | None = None
+    timed: bool = False
 
 
 def _c(name: str) -> Column:
@@ -79,9 +81,9 @@ CORE_RULES = [
     Rule("R14", "core", "row", violated=lambda a: ~_c("video_id").rlike(VIDEO_ID_PATTERN)),
     Rule("R15", "core", "row", violated=lambda a: F.length("title") < 1),
     Rule("R16", "core", "row", "warn", violated=lambda a: F.length("title") > MAX_TITLE_LENGTH),
-    Rule("R17", "core", "row", violated=lambda a: _c("published_at") > ntz(a)),
+    Rule("R17", "core", "row", violated=lambda a: _c("published_at") > ntz(a), timed=True),
     Rule("R18", "core", "row", violated=lambda a: _c("published_at") < ntz(EARLIEST_PUBLICATION)),
-    Rule("R19", "core", "freshness", violated=lambda a: _c("loaded_at") < ntz(a - FRESHNESS_WARN)),
+    Rule("R19", "core", "freshness", violated=lambda a: _c("loaded_at") < ntz(a - FRESHNESS_WARN), timed=True),
     Rule("R20", "core", "row", "warn", violated=lambda a: _c("like_count") > _c("view_count")),
     Rule("R21", "core", "row", violated=lambda a: ~is_iso_duration(_c("duration"))),
 ]
@@ -99,7 +101,7 @@ DEFAULT_RULES = CORE_RULES + STAGING_RULES
 ROW_LEVEL_CORE = [r for r in CORE_RULES if r.measure in ("row", "freshness") and r.rule not in ("R7", "R8", "R9")]
 
 
-def _table_measures(df: DataFrame, rules: list[Rule], as_of: dt.datetime) -> DataFrame:
+def table_measures(df: DataFrame, rules: list[Rule], as_of: dt.datetime) -> DataFrame:
     """One row holding every measure of ``rules`` over ``df``: one scan plus one grouped count."""
     exprs = [F.count(F.lit(1)).alias("_rows")]
     for r in rules:
@@ -140,18 +142,25 @@ def _outcome(r: Rule) -> tuple[Column, Column]:
 def quality_report(core: DataFrame, stage: DataFrame, as_of=DEFAULT_AS_OF, rules: list[Rule] = DEFAULT_RULES) -> DataFrame:
     """One row per rule: rule, table_name, violations, outcome."""
     as_of = as_timestamp(as_of)
-    parts = []
+    measures = {}
     for table, df in (("core", core), ("staging", stage)):
         rs = [r for r in rules if r.table == table]
-        if not rs:
-            continue
-        measures = _table_measures(df, rs, as_of)
+        if rs:
+            measures[table] = table_measures(df, rs, as_of)
+    return graded(measures, rules)
+
+
+def graded(measures: dict[str, DataFrame], rules: list[Rule] = DEFAULT_RULES) -> DataFrame:
+    """The report of ``quality_report`` from the measures of each table."""
+    parts = []
+    for table, measured in measures.items():
+        rs = [r for r in rules if r.table == table]
         rows = []
         for r in rs:
             v, outcome = _outcome(r)
             rows.append(F.struct(F.lit(r.rule).alias("rule"), F.lit(table).alias("table_name"),
                                  v.cast("long").alias("violations"), outcome.alias("outcome")))
-        parts.append(measures.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
+        parts.append(measured.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -32,6 +32,8 @@ WINDOW_DAYS = 30
 # Sketch accuracy: the value band holds about 6 / ACCURACY of a group's rows.
 ACCURACY = 100_000
 _MARGIN = 3.0 / ACCURACY
+# Ranges of views in a histogram between a number and its double: each is less than a thousandth wide.
+RANGES_PER_DOUBLING = 1024
 
 _D = "decimal(38,0)"
 
@@ -193,6 +195,48 @@ def trending_bars(threshold_source: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame
     return stats.agg(F.max(bar).cast(_D).alias("bar"))
 
 
+def view_histogram(stage: DataFrame) -> DataFrame:
+    """Videos per publication day and narrow range of views, with the least and most views found in the range.
+
+    Histograms of separate rows add up, so that of a growing table needs its new
+    rows only.  A day includes the midnight that ends it, because the recent
+    window begins just after one.
+    """
+    views = F.col("view_count").cast("double")
+    return stage.where("published_at is not null and view_count is not null").groupBy(
+        F.to_date(F.col("published_at") - F.expr("interval 1 microsecond")).alias("day"),
+        F.floor(F.signum(views) * F.log2(F.abs(views) + 1) * RANGES_PER_DOUBLING).alias("views_range"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.min("view_count").alias("least"), F.max("view_count").alias("most"))
+
+
+def _holding(counted: DataFrame, order: str, before, first, last) -> DataFrame:
+    """The entries of (``order``, n) that hold the ranks ``first`` to ``last``, when ``before`` rows precede them all."""
+    start = F.sum("n").over(Window.orderBy(order)) - F.col("n") + before
+    return counted.withColumn("before", start).where((F.col("before") <= last) & (F.col("before") + F.col("n") > first))
+
+
+def bar_from_histogram(histogram: DataFrame, stage: DataFrame, as_of=DEFAULT_AS_OF) -> int | None:
+    """The ``bar`` of ``trending_bars``, reading only the staged rows whose views lie near it; None for an empty window.
+
+    The histogram says exactly which range holds the wanted ranks and how many
+    videos lie below.  Its rows come to one task: at most one per range.
+    """
+    ranges = histogram.where(F.col("day") >= F.lit(window_start(as_of).date())).groupBy("views_range").agg(
+        F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most")
+    ).withColumn("of", F.sum("n").over(Window.partitionBy()))
+    rank = F.call_function("div", P_NUM * (F.col("of") - 1), F.lit(P_DEN))
+    band = _holding(ranges, "views_range", F.lit(0), rank, F.least(rank + 1, F.col("of") - 1)).agg(
+        F.min("before").alias("before"), F.min("least").alias("least"), F.max("most").alias("most"), F.first("of").alias("of")).first()
+    if band["of"] is None:
+        return None
+    rank, r = divmod(P_NUM * (band["of"] - 1), P_DEN)
+    near = recent_window(stage, as_of).where(F.col("view_count").between(band["least"], band["most"]))
+    values = near.groupBy("view_count").agg(F.count(F.lit(1)).alias("n"))
+    lo, hi = _holding(values, "view_count", band["before"], rank, min(rank + 1, band["of"] - 1)).agg(
+        F.min("view_count"), F.max("view_count")).first()
+    return P_DEN * lo + r * (hi - lo)
+
+
 def reaches_bar(views: Column, bar: Column) -> Column:
     """Whether a view count reaches the threshold; never NULL."""
     return F.coalesce(views.cast(_D) * F.lit(P_DEN).cast(_D) >= bar.cast(_D), F.lit(False))

@@ -11,11 +11,13 @@ Steps, each a Spark job over whole tables:
 4. store the run's trending threshold, taken over all of staging.  The trending
    flag and the load time change for every video with every run, so they are
    applied when core is read;
-5. run the quality rules on staging and core, store the report with the run
+5. grade the quality rules on staging and core, store the report with the run
    time, and mark the run failed when a rule fails.
 
-What a run writes grows with its new videos, not with the tables.  Rerunning on
-the same input appends nothing.
+What a run writes grows with its new videos, not with the tables.  So does what
+it reads, but for the ids of staging: threshold and report come from the
+counts of all runs (``plans/tallies.py``).  Rerunning on the same input appends
+nothing.
 """
 
 from __future__ import annotations
@@ -31,7 +33,8 @@ from clipyard.config import DEFAULT_AS_OF, as_timestamp
 from clipyard.functions.categories import CATEGORY_KEYWORDS
 from clipyard.functions.durations import LENGTH_CLASSES
 from clipyard.operators import enrich, quality, records
-from clipyard.operators.trending import ntz, reaches_bar, trending_bars
+from clipyard.operators.trending import ntz, reaches_bar
+from clipyard.plans import tallies
 from clipyard.plans.warehouse import Warehouse
 from clipyard.schemas import CORE_COLUMNS, CORE_PART_SCHEMA, CORE_SCHEMA, STAGED, STAGING, STAGING_COLUMNS, THRESHOLDS
 from clipyard.sources.snapshots import empty_files, read_documents, snapshot_records, unreadable_documents
@@ -184,11 +187,13 @@ def run_load(wh: Warehouse, raw_records: DataFrame, initial_stage: DataFrame | N
         return None
     quarantine_path = append_staging(wh, raw_records, initial_stage, as_of, strict, version, order)
     layer = append_core(wh, keyword_groups, length_bounds)
-    stage = read_staging(wh)
-    wh.commit("thresholds", trending_bars(stage, as_of).withColumns(
-        {"run_at": ntz(as_of), "core_layer": F.lit(layer)}), version=version)
+    tallies.count_new(wh, layer)
+    bar = tallies.trending_bar(wh, layer, as_of)
+    wh.commit("thresholds", spark.range(1).select(
+        F.lit(None if bar is None else str(bar)).cast("decimal(38,0)").alias("bar"),
+        ntz(as_of).alias("run_at"), F.lit(layer).alias("core_layer")), version=version)
 
-    report = quality.quality_report(read_core(wh).select(*CORE_COLUMNS), stage, as_of)
+    report = tallies.quality_report(wh, layer, as_of)
     quality_path = wh.commit("quality", report.withColumn("as_of", ntz(as_of)), version=version)
     gate = quality.quality_gate(spark.read.parquet(quality_path))
     runs_path = wh.commit("runs", gate.withColumn("run_at", ntz(as_of)), version=version)
