@@ -2,8 +2,10 @@
 
 Each document is reduced to counts over its whole text.  Per language and
 source, a minimum-covariance-determinant estimate describes the ordinary
-documents: starting from medians, concentration steps re-estimate mean and
-covariance from the three quarters of documents nearest to the last estimate.
+documents: concentration steps re-estimate mean and covariance from the three
+quarters of documents nearest to the last estimate, which never raises the
+covariance's determinant.  They begin from medians and from a few small draws of
+documents; the start with the lowest determinant goes on until it falls no more.
 Documents whose Mahalanobis distance is beyond the cut are rejected.
 
 Everything is DataFrame functions; the documents are read once.
@@ -89,39 +91,83 @@ def _distance(names: list[str]) -> tuple[list[Column], Column]:
 
 
 def _with_distance(rows: DataFrame, estimates: DataFrame, names: list[str]) -> DataFrame:
+    """Each row's squared distance ``d2`` from every estimate of its group."""
     joined = join_small(rows, estimates, F.col("member") == F.col("group"), "inner")
     solved, total = _distance(names)
     for i, z in enumerate(solved):
         joined = joined.withColumn(f"z_{i}", z)
-    return joined.select(*rows.columns, total.alias("d2"))
+    return joined.select(*rows.columns, "start", total.alias("d2"))
 
 
 def _estimates(rows: DataFrame, names: list[str]) -> DataFrame:
-    """Mean and Cholesky factor of the covariance per group, with the least spreads added to its diagonal."""
+    """Per group and start: mean, Cholesky factor of the covariance with the least spreads added to its diagonal, and log determinant."""
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    found = rows.groupBy(F.col("member").alias("group")).agg(
+    found = rows.groupBy(F.col("member").alias("group"), "start").agg(
         *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
         *[F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in pairs])
+    log_det = F.lit(0.0)
     for i, j in pairs:
         rest = F.col(f"c_{i}_{j}") + (F.lit(FEATURES[names[i]] ** 2) if i == j else 0.0)
         for k in range(j):
             rest = rest - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
         found = found.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / F.col(f"l_{j}_{j}"))
-    return stored(found.select("group", *[f"m_{i}" for i in range(len(names))], *[f"l_{i}_{j}" for i, j in pairs]))
+        if i == j:
+            log_det = log_det + 2 * F.log(f"l_{i}_{i}")
+    return stored(found.select("group", "start", log_det.alias("log_det"), *[f"m_{i}" for i in range(len(names))], *[f"l_{i}_{j}" for i, j in pairs]))
 
 
-def _start(rows: DataFrame, names: list[str]) -> DataFrame:
+def _from_medians(rows: DataFrame, names: list[str]) -> DataFrame:
     """Medians and median-based spreads per group, which up to half odd documents cannot move far."""
     middle = stored(rows.groupBy(F.col("member").alias("group")).agg(
         *[F.percentile_approx(n, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 2000).alias(f"q_{i}") for i, n in enumerate(names)]))
     return middle.select(
-        "group", *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i in range(len(names))],
+        "group", F.lit(0).alias("start"), F.lit(0.0).alias("log_det"), *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i in range(len(names))],
         *[(F.sqrt(F.pow((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349, F.lit(2)) + FEATURES[names[i]] ** 2) if i == j else F.lit(0.0))
           .alias(f"l_{i}_{j}") for i in range(len(names)) for j in range(i + 1)])
 
 
+def _from_draws(rows: DataFrame, names: list[str], draws: int) -> DataFrame:
+    """Estimates from ``draws`` small sets of documents per group, each with about one document more than a covariance needs."""
+    order = F.xxhash64("start", *names)  # equal documents are drawn once
+    drawn = rows.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(draws)))).groupBy(
+        "member", "start", F.pmod(order, F.lit(len(names) + 2))).agg(F.min_by(F.struct(*names), order).alias("one"))
+    return _estimates(drawn.select("member", "start", "one.*"), names)
+
+
+def _concentrated(rows: DataFrame, estimates: DataFrame, names: list[str], share: float) -> DataFrame:
+    """One step: new estimates from the ``share`` of each group's rows nearest to the old ones."""
+    near = _with_distance(rows, estimates, names)
+    reach = stored(near.groupBy(F.col("member").alias("group"), F.col("start").alias("of")).agg(F.percentile_approx("d2", share, 2000).alias("reach")))
+    near = join_small(near, reach, (F.col("member") == F.col("group")) & (F.col("start") == F.col("of")), "inner").where("d2 <= reach")
+    return _estimates(near.select("member", "start", *names), names)
+
+
+def _lowest(estimates: DataFrame) -> DataFrame:
+    """Per group the estimate with the lowest determinant."""
+    rest = [c for c in estimates.columns if c not in ("group", "log_det", "start")]
+    return stored(estimates.groupBy("group").agg(F.min(F.struct("log_det", "start", *rest)).alias("best")).select("group", "best.*"))
+
+
+def minimum_determinant(rows: DataFrame, names: list[str], *, share: float = 0.75, draws: int = 4) -> DataFrame:
+    """Per group (``member``) the mean and covariance factor of the ``share`` of its rows that spread least.
+
+    All starts take two steps; the best of each group goes on until no group's
+    determinant falls by a hundredth.
+    """
+    estimates = stored(_from_medians(rows, names).unionByName(_from_draws(rows, names, draws)))
+    for _ in range(2):
+        estimates = _concentrated(rows, estimates, names, share)
+    best = _lowest(estimates)
+    while True:
+        new = _concentrated(rows, best, names, share)
+        before = best.select("group", F.col("log_det").alias("before"))
+        if new.join(before, "group").where(F.col("log_det") < F.col("before") - 0.01).isEmpty():
+            return best
+        best = _lowest(best.unionByName(new))
+
+
 def quality_rules(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text", by: tuple = ("lang", "source"),
-                  min_group: int = 100, share: float = 0.75, steps: int = 3, cut: float = 30.0) -> DataFrame:
+                  min_group: int = 100, share: float = 0.75, draws: int = 4, cut: float = 30.0) -> DataFrame:
     """Per document: its statistics, the base rule, its squared distance and whether to keep it.
 
     The base rule fails documents under 50 words and those with more than half
@@ -140,13 +186,8 @@ def quality_rules(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text"
     sizes = stored(rows.where(~F.col("base_failed")).groupBy(own.alias("group")).count())
     rows = join_small(rows.withColumn("own", own), sizes, F.col("own") == F.col("group")).select(
         *rows.columns, F.when(F.col("count") >= min_group, F.col("own")).otherwise("").alias("member"))
-    good = rows.where(~F.col("base_failed")).select("member", *[x.alias(n) for n, x in _features().items()])
-    estimates = stored(_start(good, names))
-    for _ in range(steps):
-        near = _with_distance(good, estimates, names)
-        reach = stored(near.groupBy(F.col("member").alias("group")).agg(F.percentile_approx("d2", share, 2000).alias("reach")))
-        near = join_small(near, reach, F.col("member") == F.col("group"), "inner").where("d2 <= reach")
-        estimates = _estimates(near.select("member", *names), names)
+    good = stored(rows.where(~F.col("base_failed")).select("member", *[x.alias(n) for n, x in _features().items()]))
+    estimates = minimum_determinant(good, names, share=share, draws=draws)
     # The nearest three quarters spread less than all ordinary documents: scale by the median distance.
     middle = stored(_with_distance(good, estimates, names).groupBy(F.col("member").alias("group")).agg(
         F.percentile_approx("d2", 0.5, 2000).alias("middle"), F.count(F.lit(1)).alias("of")))
