@@ -80,6 +80,8 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, *, id_col: str = "
     def repeats(rate: pd.Series, u: pd.Series) -> pd.Series:
         return pd.Series(poisson_quantiles(rate.to_numpy(float), u.to_numpy(float)))
 
+    # Spark would draw a deterministic count twice, for the filter and for the copies, each with a Python worker of its own.
+    repeats = repeats.asNondeterministic()
     rates = source_rates(docs, weights, key=key, text=text, flatten=flatten).select("source_key", "rate")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     rows = join_small(rows, rates, F.col(f"doc.{key}").eqNullSafe(F.col("source_key")))

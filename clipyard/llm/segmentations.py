@@ -46,7 +46,7 @@ class Vocabulary:
             for b in model.id_to_piece(i).replace(BLANK, " ").encode():
                 node = nodes.setdefault((node, b), len(nodes) + 1)
             piece[node] = i
-        self.next = np.zeros((len(nodes) + 1, 256), np.int32)
+        self.next = np.zeros((len(nodes) + 1, 256), np.min_scalar_type(len(nodes)))  # small, to stay in the processor's caches
         for (node, b), to in nodes.items():
             self.next[node, b] = to
         self.piece = np.full(len(nodes) + 1, -1, np.int32)
@@ -106,55 +106,69 @@ class Lattice:
     """Pieces that fit at each byte of some words, with the chance of taking each from where it starts."""
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, size: np.ndarray):
+        n = len(data)
         self.end = np.cumsum(size)
         self.begin = self.end - size
         stop = np.repeat(self.end, size)
-        at, node = np.arange(len(data)), np.zeros(len(data), np.int32)
-        starts, ends, pieces, length = [], [], [], 0
-        whole = np.zeros(len(data), bool)  # characters that are a piece of their own
+        at, node = np.arange(n), np.zeros(n, np.int32)
+        found, length = [], 0
+        whole = np.zeros(n, bool)  # characters that are a piece of their own
         character = np.where(data < 0x80, 1, np.where(data < 0xE0, 2, np.where(data < 0xF0, 3, 4)))
         while len(at):
             node = vocabulary.next[node, data[at + length]]
             length += 1
-            fits = vocabulary.piece[node] >= 0
-            starts.append(at[fits])
-            ends.append(at[fits] + length)
-            pieces.append(vocabulary.piece[node[fits]])
-            whole[at[fits & (character[at] == length)]] = True
-            go = (node > 0) & (at + length < stop[at])
+            piece = vocabulary.piece[node]
+            fits = np.flatnonzero(piece >= 0)
+            found.append((at[fits], length, piece[fits]))
+            whole[at[fits[character[at[fits]] == length]]] = True
+            go = np.flatnonzero((node > 0) & (at + length < stop[at]))
             at, node = at[go], node[go]
         head = np.flatnonzero((data & 0xC0) != 0x80)
-        lone = np.flatnonzero(~np.repeat(whole[head], np.diff(np.append(head, len(data)))))  # spelt out byte by byte
-        starts.append(lone)
-        ends.append(lone + 1)
-        pieces.append(vocabulary.byte[data[lone]])
-        start, self.to, self.piece = np.concatenate(starts), np.concatenate(ends), np.concatenate(pieces)
+        lone = np.flatnonzero(~np.repeat(whole[head], np.diff(np.append(head, n))))  # spelt out byte by byte
+        found.append((lone, 1, vocabulary.byte[data[lone]]))
+
+        # The arcs by start, short ones first.
+        arcs = np.zeros(n, np.int64)
+        for at, _, _ in found:
+            arcs[at] += 1
+        self.first = np.concatenate([[0], np.cumsum(arcs)])
+        self.most = int(arcs.max(initial=0))
+        free, to, piece = self.first[:-1].copy(), np.zeros(self.first[-1], np.int64), np.zeros(self.first[-1], np.int32)
+        for at, length, pieces in found:
+            place = free[at]
+            to[place], piece[place] = at + length, pieces
+            free[at] += 1
+        del found
+        last = to == np.repeat(stop, arcs)
 
         # Total probability from each byte to its word's end, from the ends on.
-        left = stop[start] - start
-        order = _order(start)
-        order = order[_order(left[order])]
-        start, to, log = start[order], self.to[order], vocabulary.log[self.piece[order]]
-        total = np.zeros(len(data) + 1)
-        rest = np.full(len(data) + 1, -np.inf)
-        rest[self.end] = 0.0
-        steps = np.flatnonzero(np.diff(left[order], prepend=-1))
-        inner = np.zeros(len(data) + 1, bool)
-        inner[self.end] = True  # a word's end is the next one's start: read it as an end
-        for a, b in zip(steps, np.append(steps[1:], len(start)), strict=True):
-            value = log[a:b] + np.where(inner[to[a:b]] & (to[a:b] == stop[start[a:b]]), 0.0, total[to[a:b]])
-            first = np.flatnonzero(np.diff(start[a:b], prepend=-1))
-            top = np.maximum.reduceat(value, first)
-            total[start[a:b][first]] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, np.diff(np.append(first, b - a)))), first))
-        last = to == stop[start]
-        value = vocabulary.log[self.piece[order]] + np.where(last, 0.0, total[to]) - total[start]
-        back = _order(2 * start + (value < np.log(0.3)))  # by start, likely pieces first
-        start, self.to, self.piece, self.log, self.last = start[back], to[back], self.piece[order][back], value[back], last[back]
-        self.first = np.concatenate([[0], np.cumsum(np.bincount(start, minlength=len(data)))])
-        self.most = int(np.diff(self.first).max(initial=0))
+        log, follows = vocabulary.log[piece], np.where(last, n, to)
+        total = np.zeros(n + 1)  # the last one stands for all words' ends
+        starts = np.flatnonzero(arcs)
+        left = stop[starts] - starts
+        by = _order(left)
+        starts, left = starts[by], left[by]
+        steps = np.flatnonzero(np.diff(left, prepend=-1))
+        for a, b in zip(steps, np.append(steps[1:], len(starts)), strict=True):
+            here = starts[a:b]
+            many = arcs[here]
+            index = _ranges(self.first[here], many)
+            value = log[index] + total[follows[index]]
+            heads = np.cumsum(many) - many
+            top = np.maximum.reduceat(value, heads)
+            total[here] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, many)), heads))
+        value = log + total[follows] - np.repeat(total[:-1], arcs)
+
+        # Likely pieces first among those of one start.
+        likely = value >= np.log(0.3)
+        before = np.concatenate([[0], np.cumsum(likely)])
+        ahead = before[:-1] - np.repeat(before[self.first[:-1]], arcs)
+        place = np.where(likely, np.repeat(self.first[:-1], arcs) + ahead, np.arange(len(to)) + np.repeat(before[self.first[1:]], arcs) - before[:-1])
+        back = np.zeros(len(to), np.int64)
+        back[place] = np.arange(len(to))
+        self.to, self.piece, self.log, self.last = to[back], piece[back], value[back], last[back]
         chance = np.exp(self.log)
-        heads = np.flatnonzero(np.diff(start, prepend=-1))
-        size = np.diff(np.append(heads, len(start)))
+        heads, size = self.first[:-1][arcs > 0], arcs[arcs > 0]
         # What the other pieces at an arc's start have together.  One minus its own chance would lose the small ones beside a sure piece.
         others = np.repeat(np.add.reduceat(np.where(chance > 0.5, 0, chance), heads), size)
         with np.errstate(divide="ignore"):
@@ -305,7 +319,7 @@ class Sampler:
 
 
 # Bytes of text whose lattice and paths a task holds at once, but for a single longer text.
-TOGETHER = 1 << 19
+TOGETHER = 1 << 18
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, *, id_col: str = "doc_id", text: str = "text", k: int = 2,
@@ -329,26 +343,29 @@ def sample_segmentations(docs: DataFrame, model_file: str, *, id_col: str = "doc
     def run(batches):
         vocabulary = Vocabulary(model_file)
         for wanted, batch in alike(batches):
-            keys = batch.column(0)
-            texts = pc.replace_substring(batch.column(1).fill_null(""), BLANK, " ")
-            data, size, words, count = split_words(*utf8(texts))
-            full = np.flatnonzero(count)
-            if len(full) < len(count):
-                none = np.zeros(len(count) - len(full))
-                yield rows(keys.take(pa.array(np.flatnonzero(count == 0))), 0, np.zeros(0, np.int32), np.zeros(len(none) + 1, np.int64), none, none)
-            if not len(full):
-                continue
-            seeds = np.array([int.from_bytes(hashlib.blake2b(f"{seed} {x}".encode(), digest_size=8).digest()) for x in keys.take(pa.array(full)).to_pylist()], np.uint64)
-            lattice = Lattice(vocabulary, data, size)
-            sampler = Sampler(lattice, words, count[full], seeds)
-            while len(sampler.rounds) < wanted and sampler.step():
-                pass
-            following = sampler.next_values().max(0)
-            for n, x in enumerate(sampler.rounds):
-                gap = x["total"] - following[x["who"]]
-                # log(1 - exp(-exp(gap))), which is gap itself where that is far below 0
-                chance = np.where(gap > -30, np.log(-np.expm1(-np.exp(np.clip(gap, -30, 700)))), gap)
-                yield rows(keys.take(pa.array(full[x["who"]])), n, lattice.piece[x["path"]].astype(np.int32), x["bounds"], x["total"], chance)
+            yield from sampled(vocabulary, wanted, batch)  # a function of its own, so that a batch's lattice is gone before the next one's is built
+
+    def sampled(vocabulary, wanted, batch):
+        keys = batch.column(0)
+        texts = pc.replace_substring(batch.column(1).fill_null(""), BLANK, " ")
+        data, size, words, count = split_words(*utf8(texts))
+        full = np.flatnonzero(count)
+        if len(full) < len(count):
+            none = np.zeros(len(count) - len(full))
+            yield rows(keys.take(pa.array(np.flatnonzero(count == 0))), 0, np.zeros(0, np.int32), np.zeros(len(none) + 1, np.int64), none, none)
+        if not len(full):
+            return
+        seeds = np.array([int.from_bytes(hashlib.blake2b(f"{seed} {x}".encode(), digest_size=8).digest()) for x in keys.take(pa.array(full)).to_pylist()], np.uint64)
+        lattice = Lattice(vocabulary, data, size)
+        sampler = Sampler(lattice, words, count[full], seeds)
+        while len(sampler.rounds) < wanted and sampler.step():
+            pass
+        following = sampler.next_values().max(0)
+        for n, x in enumerate(sampler.rounds):
+            gap = x["total"] - following[x["who"]]
+            # log(1 - exp(-exp(gap))), which is gap itself where that is far below 0
+            chance = np.where(gap > -30, np.log(-np.expm1(-np.exp(np.clip(gap, -30, 700)))), gap)
+            yield rows(keys.take(pa.array(full[x["who"]])), n, lattice.piece[x["path"]].astype(np.int32), x["bounds"], x["total"], chance)
 
     def rows(key, n, pieces, bounds, log, chance):
         lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(pieces))

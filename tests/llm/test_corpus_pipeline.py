@@ -61,3 +61,9 @@ def test_copies_get_further_distinct_segmentations(spark, docs):
 def test_stages_take_an_empty_table(spark, docs):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").collect() == []
+
+
+def test_copies_are_counted_once(spark, docs, capsys):
+    corpus_pipeline.mixed(spark, docs, "").explain("extended")
+    plan = capsys.readouterr().out.split("Optimized Logical Plan")[1].split("Physical Plan")[0]
+    assert plan.count("ArrowEvalPython") == 1
