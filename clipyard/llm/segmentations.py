@@ -377,6 +377,37 @@ def sample_segmentations(docs: DataFrame, model_file: str, *, id_col: str = "doc
         run, f"doc_id {key}, sample_no int, pieces array<int>, n_pieces bigint, log_prob double, log_inclusion double")
 
 
+class Speller:
+    """Texts of piece ids, a whole batch at once: the pieces' bytes are looked up and joined."""
+
+    def __init__(self, model_file: str):
+        import sentencepiece
+
+        self.model = model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        self.n = model.get_piece_size()
+        pieces = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace(BLANK, " ").encode() for i in range(self.n)]
+        # A second set for the start of a text, where a piece loses the blank that every text is given.
+        heads = [piece if model.is_byte(i) else piece.removeprefix(b" ") for i, piece in enumerate(pieces)]
+        self.bytes = pa.array(pieces + heads, pa.binary())
+        self.plain = np.array([not (model.is_control(i) or model.is_unknown(i)) for i in range(self.n)])
+
+    def spell(self, ids: pa.Array) -> pa.Array:
+        """The text of each list of ids; null for null."""
+        flat = ids.flatten()
+        numbers = flat.to_numpy(zero_copy_only=False)
+        if not flat.null_count and (not len(numbers) or numbers.min() >= 0 and numbers.max() < self.n and self.plain[numbers].all()):
+            size = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+            bounds = np.concatenate([[0], np.cumsum(size)])
+            numbers = numbers.astype(np.int64)
+            numbers[bounds[:-1][size > 0]] += self.n
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), self.bytes.take(pa.array(numbers))), b"")
+            try:
+                return pc.if_else(ids.is_valid(), joined.cast(pa.string()), pa.scalar(None, pa.string()))
+            except pa.ArrowInvalid:  # bytes that spell no character
+                pass
+        return pa.array([None if x is None else self.model.decode(x) for x in ids.to_pylist()], pa.string())
+
+
 def decode_pieces(samples: DataFrame, model_file: str, *, pieces: str = "pieces", text: str = "text") -> DataFrame:
     """The given rows with the text that their piece ids spell, in column ``text``; null ids give null.
 
@@ -385,12 +416,9 @@ def decode_pieces(samples: DataFrame, model_file: str, *, pieces: str = "pieces"
     samples = samples.drop(text)
 
     def run(batches):
-        import sentencepiece
-
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        speller = Speller(model_file)
         for batch in text_batches(batches):
-            ids = batch.column(batch.schema.get_field_index(pieces)).to_pylist()
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([None if x is None else model.decode(x) for x in ids], pa.string())],
-                                             names=[*batch.schema.names, text])
+            ids = batch.column(batch.schema.get_field_index(pieces))
+            yield pa.RecordBatch.from_arrays([*batch.columns, speller.spell(ids)], names=[*batch.schema.names, text])
 
     return samples.mapInArrow(run, samples.withColumn(text, F.lit(None).cast("string")).schema)
