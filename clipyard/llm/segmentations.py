@@ -103,63 +103,84 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 class Lattice:
-    """Pieces that fit at each byte of some words, with the chance of taking each from where it starts."""
+    """Pieces that fit from each place in some words on, with the chance of taking each from there.
+
+    What may follow depends only on what is left of the word.  So all places with the same
+    bytes left are one node: the ends that words share are worked out once.
+    """
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, size: np.ndarray):
         n = len(data)
-        self.end = np.cumsum(size)
-        self.begin = self.end - size
-        stop = np.repeat(self.end, size)
-        at, node = np.arange(n), np.zeros(n, np.int32)
+        end = np.cumsum(size)
+        left = np.repeat(end, size) - np.arange(n)
+        powers = np.cumprod(np.full(int(size.max(initial=0)) + 1, GOLDEN))
+        value = (data.astype(np.uint64) + np.uint64(1)) * powers[left]
+        run = np.cumsum(value)
+        hashes = _mix(np.repeat(run[end - 1], size) - run + value + left.astype(np.uint64))
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+        place = order[new]
+        by = _order(left[place])  # nodes by what is left, the shortest first
+        number = np.zeros(len(by), np.int64)
+        number[by] = np.arange(len(by))
+        nodes = np.zeros(n, np.int64)
+        nodes[order] = number[np.cumsum(new) - 1]
+        place = place[by]
+        left = left[place]
+        self.begin = nodes[end - size]
+        n = len(place)
+
+        at, node, place_ = np.arange(n), np.zeros(n, np.int32), place
         found, length = [], 0
-        whole = np.zeros(n, bool)  # characters that are a piece of their own
-        character = np.where(data < 0x80, 1, np.where(data < 0xE0, 2, np.where(data < 0xF0, 3, 4)))
+        byte = data[place]
+        # A character that is no piece of its own is spelt out byte by byte.
+        lone = np.ones(n, bool)
+        character = np.where(byte < 0xC0, 1, np.where(byte < 0xE0, 2, np.where(byte < 0xF0, 3, 4)))
         while len(at):
-            node = vocabulary.next[node, data[at + length]]
+            node = vocabulary.next[node, data[place_ + length]]
             length += 1
             piece = vocabulary.piece[node]
             fits = np.flatnonzero(piece >= 0)
-            found.append((at[fits], length, piece[fits]))
-            whole[at[fits[character[at[fits]] == length]]] = True
-            go = np.flatnonzero((node > 0) & (at + length < stop[at]))
-            at, node = at[go], node[go]
-        head = np.flatnonzero((data & 0xC0) != 0x80)
-        lone = np.flatnonzero(~np.repeat(whole[head], np.diff(np.append(head, n))))  # spelt out byte by byte
-        found.append((lone, 1, vocabulary.byte[data[lone]]))
-
-        # The arcs by start, short ones first.
+            start = at[fits]
+            ends = left[start] == length
+            found.append((start, np.where(ends, n, nodes[np.where(ends, 0, place_[fits] + length)]), piece[fits]))
+            if length <= 4:
+                lone[start[character[start] == length]] = False
+            go = np.flatnonzero((node > 0) & (left[at] > length))
+            at, node, place_ = at[go], node[go], place_[go]
+        lone = np.flatnonzero(lone)
+        ends = left[lone] == 1
+        found.append((lone, np.where(ends, n, nodes[np.where(ends, 0, place[lone] + 1)]), vocabulary.byte[byte[lone]]))
+
+        # The arcs by node, short ones first.
         arcs = np.zeros(n, np.int64)
         for at, _, _ in found:
             arcs[at] += 1
         self.first = np.concatenate([[0], np.cumsum(arcs)])
         self.most = int(arcs.max(initial=0))
         free, to, piece = self.first[:-1].copy(), np.zeros(self.first[-1], np.int64), np.zeros(self.first[-1], np.int32)
-        for at, length, pieces in found:
-            place = free[at]
-            to[place], piece[place] = at + length, pieces
+        for at, follows, pieces in found:
+            index = free[at]
+            to[index], piece[index] = follows, pieces
             free[at] += 1
         del found
-        last = to == np.repeat(stop, arcs)
 
-        # Total probability from each byte to its word's end, from the ends on.
-        log, follows = vocabulary.log[piece], np.where(last, n, to)
+        # Total probability from each node to its word's end, from the ends on.
+        value = vocabulary.log[piece]
         total = np.zeros(n + 1)  # the last one stands for all words' ends
-        starts = np.flatnonzero(arcs)
-        left = stop[starts] - starts
-        by = _order(left)
-        starts, left = starts[by], left[by]
         steps = np.flatnonzero(np.diff(left, prepend=-1))
-        for a, b in zip(steps, np.append(steps[1:], len(starts)), strict=True):
-            here = starts[a:b]
-            many = arcs[here]
-            index = _ranges(self.first[here], many)
-            value = log[index] + total[follows[index]]
-            heads = np.cumsum(many) - many
-            top = np.maximum.reduceat(value, heads)
-            total[here] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, many)), heads))
-        value = log + total[follows] - np.repeat(total[:-1], arcs)
-
-        # Likely pieces first among those of one start.
+        for a, b in zip(steps, np.append(steps[1:], n), strict=True):
+            low, high = self.first[a], self.first[b]
+            here = value[low:high]
+            here += total[to[low:high]]
+            heads, many = self.first[a:b] - low, arcs[a:b]
+            top = np.maximum.reduceat(here, heads)
+            total[a:b] = top + np.log(np.add.reduceat(np.exp(here - np.repeat(top, many)), heads))
+            here -= np.repeat(total[a:b], many)
+        last = to == n
+
+        # Likely pieces first among those of one node.
         likely = value >= np.log(0.3)
         before = np.concatenate([[0], np.cumsum(likely)])
         ahead = before[:-1] - np.repeat(before[self.first[:-1]], arcs)
@@ -168,8 +189,8 @@ class Lattice:
         back[place] = np.arange(len(to))
         self.to, self.piece, self.log, self.last = to[back], piece[back], value[back], last[back]
         chance = np.exp(self.log)
-        heads, size = self.first[:-1][arcs > 0], arcs[arcs > 0]
-        # What the other pieces at an arc's start have together.  One minus its own chance would lose the small ones beside a sure piece.
+        heads, size = self.first[:-1], arcs
+        # What the other pieces at an arc's node have together.  One minus its own chance would lose the small ones beside a sure piece.
         others = np.repeat(np.add.reduceat(np.where(chance > 0.5, 0, chance), heads), size)
         with np.errstate(divide="ignore"):
             self.beside = np.log(np.where(chance > 0.5, others, 1 - chance))
@@ -178,7 +199,7 @@ class Lattice:
         self.reach[heads + size - 1] = 1.0
 
     def walk(self, at: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One sampled path from each given byte to its word's end: arcs in order, and arcs per path."""
+        """One sampled path from each given node to its word's end: arcs in order, and arcs per path."""
         count, live, steps = np.zeros(len(at), np.int64), np.arange(len(at)), []
         while len(live):
             arc, u = self.first[at], _chance(seed, len(steps))
