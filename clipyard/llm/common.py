@@ -62,6 +62,16 @@ def utf8(column: pa.Array):
     return body, ends - ends[0] if len(ends) else np.zeros(1, np.int64)
 
 
+def small_order(numbers):
+    """A stable sort of numbers from 0 to below 2**32, by their lower and then their upper 16 bits."""
+    import numpy as np
+
+    order = np.argsort((numbers & 0xFFFF).astype(np.uint16), kind="stable")
+    if numbers.max(initial=0) < 1 << 16:
+        return order
+    return order[np.argsort((numbers[order] >> 16).astype(np.uint16), kind="stable")]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 

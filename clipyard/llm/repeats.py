@@ -29,12 +29,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.llm.common import join_small, stored, utf8, written
+from clipyard.llm.common import join_small, small_order, stored, utf8, written
 
 GRAM = 32
 SMALL = 8       # suffixes that a blind trie orders
 SHALLOW = 24    # bytes that quicksort sorts before tries may take over
-BLOCK = 1 << 21
+BLOCK = 1 << 18  # small, to stay in the processor's caches
 MANY = 1_000    # stretches or pieces with one core that are sorted together
 NARROWER = 4    # by how much the next bands are narrower
 
@@ -66,6 +66,22 @@ def blocks(column: pa.Array, length: int, size: int = BLOCK):
         yield np.array(rows), np.array(begins), np.concatenate(parts), np.cumsum([0, *map(len, parts)])
 
 
+def first_lowest(h: np.ndarray, window: int) -> np.ndarray:
+    """The place of the lowest number in each window, the first of those that agree in all bits but the last few.
+
+    A window starts in one row of ``window`` numbers and ends in the next, so its lowest
+    is the lower one of what is lowest from its start on and up to its end.
+    """
+    bits = np.uint64(len(h).bit_length())
+    keys = np.full(-(-len(h) // window) * window, ~np.uint64(0))
+    keys[:len(h)] = h >> bits << bits | np.arange(len(h), dtype=np.uint64)
+    rows = keys.reshape(-1, window)
+    ahead = np.minimum.accumulate(rows[:, ::-1], 1)[:, ::-1].ravel()
+    before = np.minimum.accumulate(rows, 1).ravel()
+    low = np.minimum(ahead[:len(h) - window + 1], before[window - 1:len(h)])
+    return (low & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+
+
 def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """First start, number of starts, anchor place and anchor hash of each stretch in the portions."""
     h = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[data]
@@ -74,14 +90,7 @@ def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nda
         h = h[:-step] * np.uint64(0x2545F4914F6CDD1D + 2 * step) + h[step:]
         step *= 2
     h = _mix(h)
-    window = length - GRAM + 1
-    low, at, width = h, np.arange(len(h), dtype=np.int32), 1
-    while width < window:  # the first lowest hash of ever wider windows
-        step = min(width, window - width)
-        later = low[step:] < low[:-step]
-        low = np.where(later, low[step:], low[:-step])
-        at = np.where(later, at[step:], at[:-step])
-        width += step
+    at = first_lowest(h, length - GRAM + 1)
     # Windows that cross from one portion into the next hold no passage.
     starts = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
     place = at[starts]
@@ -174,14 +183,15 @@ def repeated(data: np.ndarray, starts: np.ndarray, group: np.ndarray, length: in
     found = np.zeros(len(starts), bool)
     order = np.argsort(group, kind="stable")
     group = group[order]
-    for depth in [*range(0, length - 8, 8), length - 8, length]:
+    # The last bytes first: with the first ones they lie farthest from the anchor, which all of a group have in common.
+    for done, depth in enumerate([length - 8, *range(0, length - 8, 8), length]):
         new = np.concatenate([[True], group[1:] != group[:-1]])
         group = np.cumsum(new) - 1
         size = np.bincount(group)[group]
         if depth == length:
             found[order[size > 1]] = True
             break
-        small = (size <= SMALL) & (size > 1) if depth >= SHALLOW else size < 0
+        small = (size <= SMALL) & (size > 1) if 8 * done >= SHALLOW else size < 0
         if small.any():
             found[order[small]] = _tries(data, words, starts[order[small]], group[small], length)
         keep = (size > 1) & ~small
@@ -194,7 +204,8 @@ def repeated(data: np.ndarray, starts: np.ndarray, group: np.ndarray, length: in
         uneven = np.repeat(np.bitwise_or.reduceat(word ^ np.repeat(word[head], count), head) != 0, count)
         if uneven.any():  # groups that agree in these eight bytes stay as they are
             part = np.flatnonzero(uneven)
-            way = np.lexsort((word[part], group[part]))
+            way = np.argsort(word[part])
+            way = way[small_order(group[part[way]])]
             order[part], word[part] = order[part[way]], word[part[way]]
             split = np.concatenate([[True], (group[1:] != group[:-1]) | (uneven[1:] & (word[1:] != word[:-1]))])
             group = np.cumsum(split)
@@ -391,10 +402,11 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
     def contexts(batches):
         for batch in batches:
             wanted = [np.frombuffer(p, np.int32).astype(np.int64) for p in batch.column(2).to_pylist()]
-            wanted = np.concatenate([p + (i << 32) for i, p in enumerate(wanted)])
+            wanted = np.sort(np.concatenate([p + (i << 32) for i, p in enumerate(wanted)]))
             seen: dict[bytes, int] = {}
             for row, start, data, first, count, at, h in _found(batch.column(1), length):
-                use = np.flatnonzero(np.isin((row << 32) + start, wanted))
+                place = (row << 32) + start
+                use = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, place), len(wanted) - 1)] == place)
                 raw = data.tobytes()
                 cut = [raw[a:b] for a, b in zip(first[use], (first + count)[use] + length - 1, strict=True)]
                 # Only the first two of equal stretches carry their bytes; the second shows the sort that there are more.

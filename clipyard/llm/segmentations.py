@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.llm.common import text_batches, utf8
+from clipyard.llm.common import small_order, text_batches, utf8
 from clipyard.llm.token_counts import BLANK
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -69,14 +69,6 @@ def _ranges(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(int(size.sum())) + np.repeat(begin - (np.cumsum(size) - size), size)
 
 
-def _order(numbers: np.ndarray) -> np.ndarray:
-    """A stable sort of numbers from 0 to below 2**32, by their lower and then their upper 16 bits."""
-    order = np.argsort((numbers & 0xFFFF).astype(np.uint16), kind="stable")
-    if numbers.max(initial=0) < 1 << 16:
-        return order
-    return order[np.argsort((numbers[order] >> 16).astype(np.uint16), kind="stable")]
-
-
 def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words of the texts and how each text is made of them.
 
@@ -121,7 +113,7 @@ class Lattice:
         hashes = hashes[order]
         new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
         place = order[new]
-        by = _order(left[place])  # nodes by what is left, the shortest first
+        by = small_order(left[place])  # nodes by what is left, the shortest first
         number = np.zeros(len(by), np.int64)
         number[by] = np.arange(len(by))
         nodes = np.zeros(n, np.int64)
