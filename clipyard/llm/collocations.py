@@ -1,116 +1,56 @@
 """Phrases whose words stand together far more often than chance, per language.
 
-Only phrases of frequent words can be frequent, and only those whose pairs are
-frequent.  So the corpus is counted in three steps: words, pairs of frequent
-words, and longer runs of frequent pairs.
-
-Pairs and longer runs are counted in counting quotient filters.  A phrase is its
-packed word ids.  An invertible permutation spreads them evenly; its leading bits
-(the quotient) say where the phrase is counted, and all other bits (the remainder)
-are kept, so nothing is ever confused.  Each block of text fills a sorted filter
-of its own, and the parts of all filters with one quotient are merged in one task.
-However frequent a phrase is, a block sends it once.
+Most phrases of a text are rare, and only frequent ones matter.  So the corpus is
+read twice.  The first time all phrases are counted in counting quotient filters:
+a phrase's fingerprint says by its leading bits (the quotient) where it is counted,
+and by its other bits (the remainder) in which cell.  Each portion of text fills a
+sorted filter of its own, and the parts of all filters with one quotient are merged
+in one task.  Phrases that share a cell can only raise its count, so no frequent
+phrase is missed.  The second time, phrases in frequent cells are counted exactly:
+there the whole phrase is the remainder, and each task packs the phrases of one
+quotient together.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from itertools import count
+from collections import Counter, defaultdict
+from itertools import repeat
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipyard.llm.common import text_batches, written
 
-# Bytes of text of one language in a block, give or take a sentence.
-BLOCK = 12 << 20
+# Phrases in one filter, give or take a batch of text.
+PORTION = 8 << 20
 # Counted phrases that one task merges, at most about.
 MERGED = 2_000_000
+# Bits of a fingerprint.  More text needs more cells; each task holds one bit per cell, 128 MB at most.
+FEWEST_BITS, MOST_BITS = 26, 30
+# Bits of a remainder, at most.
+REMAINDER = 18
+# Different phrases that one task counts before it sends them.
+COUNTED = 300_000
 BREAK = b"\xff"  # stands in no UTF-8 text
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + 10 * BREAK)
 U64 = np.uint64
 
 
 def to_bytes(numbers: np.ndarray) -> bytes:
-    """Numbers as bytes with all first bytes first, then all second ones: small or sorted numbers compress well so."""
-    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+    """Numbers as compressed bytes, with all first bytes first, then all second ones: small numbers take little room so."""
+    return pa.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), "zstd", asbytes=True)
 
 
-def from_bytes(data: bytes, kind) -> np.ndarray:
+def from_bytes(data: bytes, kind, length: int) -> np.ndarray:
     size = np.dtype(kind).itemsize
+    data = pa.decompress(data, size * length, "zstd")
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
-def _block(number: int, lang: str, body: bytes):
-    places: dict[bytes, int] = defaultdict(count().__next__)
-    places[BREAK]
-    words = body.replace(BREAK, b" \xff ").split()
-    codes = np.fromiter(map(places.__getitem__, words), np.int32, len(words))
-    return pa.RecordBatch.from_arrays([
-        pa.array([number], pa.int64()), pa.array([lang], pa.string()), pa.array([[w.decode() for w in list(places)[1:]]], pa.list_(pa.string())),
-        pa.array([np.bincount(codes, minlength=len(places))[1:]], pa.list_(pa.int64())), pa.array([to_bytes(codes)])],
-        names=["block", "lang", "words", "counts", "codes"])
-
-
-def _blocks(batches):
-    """Text as numbers: per block of one language its words, their counts, and the text as places in that list."""
-    number = TaskContext.get().partitionId() << 32
-    waiting: dict[str, list[bytes]] = defaultdict(list)
-    sizes: dict[str, int] = defaultdict(int)
-
-    def blocks(lang):
-        nonlocal number
-        body, start = BREAK.join(waiting.pop(lang)), 0
-        del sizes[lang]
-        while start < len(body):
-            end = body.find(BREAK, start + BLOCK)
-            end = len(body) if end < 0 else end
-            if body[start:end].strip(BREAK + b" "):
-                yield _block(number, lang, body[start:end])
-                number += 1
-            start = end + 1
-
-    for batch in text_batches(batches):
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            if text:
-                waiting[lang].append(text.encode().translate(LETTERS))
-                sizes[lang] += len(waiting[lang][-1])
-        for lang in [x for x in waiting if sizes[x] >= BLOCK]:
-            yield from blocks(lang)
-        while sum(sizes.values()) > 4 * BLOCK:
-            yield from blocks(max(sizes, key=sizes.get))
-    for lang in list(waiting):
-        yield from blocks(lang)
-
-
-def _frequent_words(blocks: DataFrame, least: int) -> DataFrame:
-    """Words found at least ``least`` times in a language, numbered from 1: lang, word, f, id."""
-    each = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
-    found = each.groupBy("lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("f")).where(F.col("f") >= least)
-    found = written(found.withColumn("part", F.pmod(F.xxhash64("lang", "word"), F.lit(1024))), "words")
-    # 1,024 rows: how many words come before each part.
-    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    starts = found.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select("part", F.coalesce(before, F.lit(0)).alias("start"))
-    place = F.row_number().over(Window.partitionBy("part").orderBy("lang", "word"))
-    return written(found.withColumn("place", place).join(F.broadcast(starts), "part").select(
-        "lang", "word", "f", (F.col("start") + F.col("place")).alias("id")), "numbered-words")
-
-
-def _numbered(batches):
-    """Blocks as ids of frequent words, with one 0 for any other words or the end of a sentence between them."""
-    for batch in batches:
-        for block, codes, known in zip(*(batch.column(i) for i in range(3)), strict=True):
-            codes = from_bytes(codes.as_py(), np.int32)
-            ids = np.zeros(codes.max() + 1, np.uint32)
-            ids[np.asarray(known.values.field(0)) + 1] = np.asarray(known.values.field(1))
-            text = ids[codes]
-            text = text[(text != 0) | (np.append(text[1:], 0) != 0)]
-            yield pa.RecordBatch.from_arrays([pa.array([block.as_py()], pa.int64()), pa.array([to_bytes(text)])], names=["block", "ids"])
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> U64(30))) * U64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> U64(27))) * U64(0x94D049BB133111EB)
@@ -124,7 +64,7 @@ def _unmix(x: np.ndarray) -> np.ndarray:
 
 
 def permute(packed: list[np.ndarray]) -> list[np.ndarray]:
-    """Spread packed phrases evenly over the first number of each; ``restore`` takes it back."""
+    """Spread phrases, given as one number per word, evenly over the first number of each; ``restore`` takes it back."""
     first = packed[0]
     for i, other in enumerate(packed[1:], 1):
         first = first ^ _mix(other + U64(i))
@@ -138,130 +78,128 @@ def restore(permuted: list[np.ndarray]) -> list[np.ndarray]:
     return [first, *permuted[1:]]
 
 
-def _pack(text: np.ndarray, at: np.ndarray, n: int) -> list[np.ndarray]:
-    """The ``n`` word ids from each place on, two to a number."""
-    text = text.astype(U64)
-    return [text[at + i] << U64(32) | (text[at + i + 1] if i + 1 < n else U64(0)) for i in range(0, n, 2)]
-
-
-def _unpack(packed: list[np.ndarray], n: int) -> np.ndarray:
-    halves = [half for number in packed for half in (number >> U64(32), number & U64(0xFFFFFFFF))]
-    return np.stack(halves[:n], axis=1).astype(np.int64)
-
-
-def _totals(keys: list[np.ndarray], counts: np.ndarray):
-    """Sorted order, the start of each distinct key in it, and the keys' summed counts."""
-    order = np.argsort(keys[0], kind="stable") if len(keys) == 1 else np.lexsort(keys[::-1])
-    new = np.ones(len(order), bool)
-    new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
-    starts = np.flatnonzero(new)
-    return order, starts, np.add.reduceat(counts[order], starts) if len(starts) else counts[:0]
-
-
-def _filter(block: int, n: int, packed: list[np.ndarray], bits: int):
-    """One block's counts of phrases of ``n`` words as a sorted quotient filter, one row per quotient in use."""
-    keys = permute(packed)
-    order, starts, totals = _totals(keys, np.ones(len(keys[0]), np.int64))
-    keys = [k[order][starts] for k in keys]
-    quotients = (keys[0] >> U64(64 - bits)).astype(np.int64)
-    keys[0] = keys[0] & U64((1 << 64 - bits) - 1)
-    edges = np.flatnonzero(np.diff(quotients, prepend=-1))
-    ends = np.append(edges[1:], len(quotients))
+def _texts(batches):
+    """Per few texts of one language: its name and all words in order, with a break wherever a phrase ends."""
+    for batch in text_batches(batches):
+        bodies: dict[str, list[bytes]] = defaultdict(list)
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            if text:
+                bodies[lang].append(text.encode().translate(LETTERS))
+        for lang, body in bodies.items():
+            yield lang, BREAK.join(body).replace(BREAK, b" \xff ").split()
+
+
+def _phrases(lang: str, words: list[bytes], longest: int, bits: int, often: np.ndarray | None = None):
+    """Per length: the places where phrases start, and their fingerprints; only those in frequent cells if these are given."""
+    hashes = np.fromiter(map(crc32, words, repeat(crc32(lang.encode()))), U64, len(words))
+    good = np.fromiter(map(BREAK.__ne__, words), bool, len(words))
+    for n in range(1, longest + 1):
+        if n > 1:
+            good = good[:-1] & good[1:]
+        at = np.flatnonzero(good)
+        cells = (permute([hashes[at + i] for i in range(n)])[0] >> U64(64 - bits)).astype(np.uint32)
+        if often is not None:
+            found = (often[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
+            good[at[~found]] = False
+            at, cells = at[found], cells[found]
+        if not len(at):
+            break
+        yield n, at, cells
+
+
+def _filter(cells: np.ndarray, remainder: int):
+    """Fingerprints as a sorted counting quotient filter, one row per quotient in use."""
+    cells.sort()
+    starts = np.flatnonzero(np.diff(cells, prepend=cells[0] ^ 1))
+    counts = np.diff(starts, append=len(cells)).astype(np.uint32)
+    cells = cells[starts]
+    quotients = cells >> remainder
+    edges = np.flatnonzero(np.diff(quotients, prepend=quotients[0] ^ 1))
+    ends = np.append(edges[1:], len(cells))
+    cells &= (1 << remainder) - 1
     return pa.RecordBatch.from_arrays([
-        pa.array(np.full(len(edges), block)), pa.array(np.full(len(edges), n, np.int32)), pa.array(quotients[edges]),
-        pa.array([to_bytes(np.concatenate([k[a:b] for k in keys])) for a, b in zip(edges, ends)], pa.binary()),
-        pa.array([to_bytes(totals[a:b]) for a, b in zip(edges, ends)], pa.binary())], names=["block", "n", "quotient", "remainders", "counts"])
+        pa.array(quotients[edges].astype(np.int64)), pa.array(ends - edges),
+        pa.array([to_bytes(np.diff(cells[a:b], prepend=np.uint32(0))) for a, b in zip(edges, ends)], pa.binary()),
+        pa.array([to_bytes(counts[a:b]) for a, b in zip(edges, ends)], pa.binary())], names=["quotient", "length", "steps", "counts"])
+
+
+def _frequent_cells(docs: DataFrame, longest: int, least: int, bits: int, remainder: int) -> dict[int, bytes]:
+    """Cells in which phrases were counted at least ``least`` times: per quotient one bit for each remainder, compressed."""
+    def count(batches):
+        waiting, size = [], 0
+        for lang, words in _texts(batches):
+            for _, _, cells in _phrases(lang, words, longest, bits):
+                waiting.append(cells)
+                size += len(cells)
+            if size >= PORTION:
+                yield _filter(np.concatenate(waiting), remainder)
+                waiting, size = [], 0
+        if size:
+            yield _filter(np.concatenate(waiting), remainder)
 
+    def merge(table: pa.Table) -> pa.Table:
+        totals = np.zeros(1 << remainder, np.int64)
+        for length, steps, counts in zip(*(table[name].to_pylist() for name in ("length", "steps", "counts")), strict=True):
+            totals[np.cumsum(from_bytes(steps, np.uint32, length))] += from_bytes(counts, np.uint32, length)
+        often = totals >= least
+        rows = [(table["quotient"][0].as_py(), to_bytes(np.packbits(often, bitorder="little")))] if often.any() else []
+        return pa.table([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["quotient", "often"])
 
-FILTER = "block bigint, n int, quotient bigint, remainders binary, counts binary"
+    filters = docs.mapInArrow(count, "quotient bigint, length bigint, steps binary, counts binary")
+    return {row.quotient: bytes(row.often) for row in filters.groupBy("quotient").applyInArrow(merge, "quotient bigint, often binary").collect()}
 
 
-def _merge(filters: DataFrame, bits: int, least: int) -> DataFrame:
-    """Add up all blocks' filters.
+def frequent_phrases(docs: DataFrame, *, lang: str = "lang", text: str = "text", longest: int = 5, least: int = 100) -> DataFrame:
+    """All phrases of up to ``longest`` words found at least ``least`` times in a language: lang, phrase, f.
 
-    Gives one row per quotient with its frequent phrases and their counts (no
-    block), and for pairs one row per block with those of them that it holds.
+    Words are joined by spaces.  The empty phrase stands for all words of the language.
+    ``docs`` is read more than once and has to give the same rows each time.
     """
-    def merge(table: pa.Table) -> pa.Table:
-        n, quotient = table["n"][0].as_py(), table["quotient"][0].as_py()
-        counts = [from_bytes(c, np.int64) for c in table["counts"].to_pylist()]
-        rows = np.repeat(np.arange(len(counts)), list(map(len, counts)))
-        parts = [from_bytes(r, U64).reshape(-1, len(c)) for r, c in zip(table["remainders"].to_pylist(), counts, strict=True)]
-        keys = list(np.concatenate(parts, axis=1))
-        order, starts, totals = _totals(keys, np.concatenate(counts))
-        often = totals >= least
-        keys[0] = keys[0] | U64(quotient << 64 - bits)
-        packed = restore(keys)
-        found = [p[order][starts[often]] for p in packed]
-        out = [(None, n, _unpack(found, n).tobytes(), totals[often].tobytes())] if often.any() else []
-        if n == 2 and out:
-            held = np.zeros(len(order), bool)
-            held[order] = np.repeat(often, np.diff(np.append(starts, len(order))))
-            blocks, at, pairs = table["block"].to_pylist(), rows[held], packed[0][held]
-            edges = np.flatnonzero(np.diff(at, prepend=-1))
-            out += [(blocks[at[a]], n, to_bytes(pairs[a:b]), None) for a, b in zip(edges, np.append(edges[1:], len(at)))]
-        return pa.table([pa.array(column, kind) for column, kind in zip(
-            zip(*out) if out else [[]] * 4, [pa.int64(), pa.int32(), pa.binary(), pa.binary()])], names=["block", "n", "phrases", "counts"])
-
-    return filters.groupBy("n", "quotient").applyInArrow(merge, "block bigint, n int, phrases binary, counts binary")
-
-
-def _phrases(merged: DataFrame) -> DataFrame:
-    """The merged filters' phrases as lists of word ids, with their counts."""
-    def rows(batches):
-        for batch in batches:
-            for n, phrases, counts in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+    docs = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max((size // least).bit_length(), FEWEST_BITS), MOST_BITS)
+    remainder = min(REMAINDER, bits - (size // MERGED).bit_length())
+    cells = docs.sparkSession.sparkContext.broadcast(_frequent_cells(docs, longest, least, bits, remainder))
+
+    quotients = max(64, size >> 26)
+
+    def count(batches):
+        often = np.zeros((1 << bits - remainder, 1 << remainder - 3), np.uint8)
+        for quotient, part in cells.value.items():
+            often[quotient] = from_bytes(part, np.uint8, often.shape[1])
+        often = often.ravel()
+        found: dict[str, Counter] = defaultdict(Counter)
+
+        def rows():
+            for name, counts in found.items():
+                parts = defaultdict(list)
+                for phrase in sorted(counts):
+                    parts[crc32(phrase) % quotients].append(phrase)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(list(np.frombuffer(phrases, np.int64).reshape(-1, n)), pa.list_(pa.int64())), pa.array(np.frombuffer(counts, np.int64))], names=["ids", "f"])
-
-    return merged.where("block is null").select("n", "phrases", "counts").mapInArrow(rows, "ids array<bigint>, f bigint")
+                    pa.array([name] * len(parts), pa.string()), pa.array(parts, pa.int64()), pa.array(map(len, parts.values()), pa.int64()),
+                    pa.array([compress(b"\n".join(part)) for part in parts.values()], pa.binary()),
+                    pa.array([to_bytes(np.array([counts[p] for p in part])) for part in parts.values()], pa.binary())],
+                    names=["lang", "quotient", "length", "phrases", "counts"])
+            found.clear()
+
+        for name, words in _texts(batches):
+            counts = found[name]
+            counts[b""] += len(words) - words.count(BREAK)
+            for n, at, _ in _phrases(name, words, longest, bits, often):
+                counts.update(map(words.__getitem__, at.tolist()) if n == 1 else (b" ".join(words[i:i + n]) for i in at.tolist()))
+            if sum(map(len, found.values())) >= COUNTED:
+                yield from rows()
+        yield from rows()
 
+    def merge(table: pa.Table) -> pa.Table:
+        phrases = [phrase for part in table["phrases"].to_pylist() for phrase in decompress(part).decode().split("\n")]
+        counts = [from_bytes(part, np.int64, length) for part, length in zip(table["counts"].to_pylist(), table["length"].to_pylist(), strict=True)]
+        totals = pa.table({"phrase": phrases, "f": np.concatenate(counts)}).group_by("phrase").aggregate([("f", "sum")])
+        totals = totals.filter(pc.greater_equal(totals["f_sum"], least))
+        return pa.table({"lang": pa.array([table["lang"][0].as_py()] * len(totals), pa.string()), "phrase": totals["phrase"], "f": totals["f_sum"]})
 
-def frequent_phrases(docs: DataFrame, *, lang: str = "lang", text: str = "text", longest: int = 5, least: int = 100):
-    """All phrases of up to ``longest`` words found at least ``least`` times in a language.
-
-    Returns the phrases (ids, f), the words (lang, word, f, id) and the number of
-    words per language (lang, n).
-    """
-    blocks = written(docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text")).mapInArrow(
-        _blocks, "block bigint, lang string, words array<string>, counts array<bigint>, codes binary"), "blocks")
-    sizes = written(blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, b: a + b)).alias("n")), "sizes")
-    total = sizes.agg(F.sum("n")).first()[0] or 0
-    bits = max(1, (total // MERGED).bit_length())
-    words = _frequent_words(blocks, least)
-
-    held = blocks.select("block", "lang", F.posexplode("words").alias("code", "word")).join(words, ["lang", "word"])
-    known = held.groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("known"))
-    numbered = written(blocks.join(known, "block").select("block", "codes", "known").mapInArrow(_numbered, "block bigint, ids binary"), "numbered")
-
-    def pairs(batches):
-        for batch in batches:
-            for block, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = from_bytes(ids, np.uint32)
-                at = np.flatnonzero((ids[:-1] != 0) & (ids[1:] != 0))
-                if len(at):
-                    yield _filter(block, 2, _pack(ids, at, 2), bits)
-
-    def longer(batches):
-        for batch in batches:
-            for block, ids, often in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                ids = from_bytes(ids, np.uint32)
-                often = np.sort(np.concatenate([from_bytes(o, U64) for o in often]))
-                pair = _pack(np.append(ids, 0).astype(np.uint32), np.arange(len(ids)), 2)[0]
-                run = often[np.minimum(np.searchsorted(often, pair), len(often) - 1)] == pair
-                good = run
-                for n in range(3, longest + 1):
-                    good = good[:-1] & run[n - 2:]
-                    at = np.flatnonzero(good)
-                    if not len(at):
-                        break
-                    yield _filter(block, n, _pack(ids, at, n), bits)
-
-    two = written(_merge(numbered.mapInArrow(pairs, FILTER), bits, least), "pairs")
-    often = two.where("block is not null").groupBy("block").agg(F.collect_list("phrases").alias("often"))
-    more = _merge(numbered.join(often, "block").select("block", "ids", "often").mapInArrow(longer, FILTER), bits, least)
-    singles = words.select(F.array("id").alias("ids"), "f")
-    return written(singles.unionByName(_phrases(two)).unionByName(_phrases(more)), "phrases"), words, sizes
+    counted = docs.mapInArrow(count, "lang string, quotient bigint, length bigint, phrases binary, counts binary")
+    return written(counted.groupBy("lang", "quotient").applyInArrow(merge, "lang string, phrase string, f bigint"), "phrases")
 
 
 def mine_collocations(docs: DataFrame, *, lang: str = "lang", text: str = "text", longest: int = 5, least: int = 100,
@@ -276,23 +214,24 @@ def mine_collocations(docs: DataFrame, *, lang: str = "lang", text: str = "text"
     of their places are left out.  Equal scores are ordered by ``a``, then by the
     phrase's bytes.
     """
-    phrases, words, sizes = frequent_phrases(docs, lang=lang, text=text, longest=longest, least=least)
-    size = F.size("ids")
-    several = phrases.where(size > 1)
-    inner = several.where(size > 2).select("f", F.explode(F.flatten(F.transform(
-        F.sequence(F.lit(2), size - 1), lambda n: F.transform(F.sequence(F.lit(1), size - n + 1), lambda i: F.slice("ids", i, n))))).alias("ids"))
-    covered = inner.groupBy("ids").agg(F.max("f").alias("outer"))
-    free = several.join(covered, "ids", "left").where(F.col("outer").isNull() | (100 * F.col("outer") < share * F.col("f")))
-
-    cuts = free.select("ids", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), size - 1)).alias("k")).select(
-        "ids", "a", "k", F.slice("ids", F.lit(1), F.col("k")).alias("left"), F.slice("ids", F.col("k") + 1, size - F.col("k")).alias("right"))
-    both = cuts.join(phrases.select(F.col("ids").alias("left"), F.col("f").alias("l")), "left").join(
-        phrases.select(F.col("ids").alias("right"), F.col("f").alias("r")), "right")
-    spelled = free.select("ids", F.posexplode("ids").alias("at", "id")).join(words.select("id", "lang", "word"), "id").groupBy("ids").agg(
-        F.first("lang").alias("lang"), F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "word"))), lambda w: w["word"]), " ").alias("phrase"))
+    found = frequent_phrases(docs, lang=lang, text=text, longest=longest, least=least)
+    sizes = found.where("phrase = ''").select("lang", F.col("f").alias("n"))
+    phrases = found.where("phrase <> ''")
+    several = phrases.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words")).where("size > 1")
+    inner = several.where("size > 2").select("lang", "f", F.explode(F.flatten(F.transform(
+        F.sequence(F.lit(2), F.col("size") - 1), lambda n: F.transform(
+            F.sequence(F.lit(1), F.col("size") - n + 1), lambda i: F.array_join(F.slice("words", i, n), " "))))).alias("phrase"))
+    covered = inner.groupBy("lang", "phrase").agg(F.max("f").alias("outer"))
+    free = several.join(covered, ["lang", "phrase"], "left").where(F.col("outer").isNull() | (100 * F.col("outer") < share * F.col("f")))
+
+    cuts = free.select("lang", "phrase", F.col("f").alias("a"), "words", "size", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k")).select(
+        "lang", "phrase", "a", "k", F.array_join(F.slice("words", F.lit(1), F.col("k")), " ").alias("left"),
+        F.array_join(F.slice("words", F.col("k") + 1, F.col("size") - F.col("k")), " ").alias("right"))
+    both = cuts.join(phrases.select("lang", F.col("phrase").alias("left"), F.col("f").alias("l")), ["lang", "left"]).join(
+        phrases.select("lang", F.col("phrase").alias("right"), F.col("f").alias("r")), ["lang", "right"])
     wide = "decimal(38,0)"
     score = F.call_function("div", F.col("a").cast(wide) * F.col("n").cast(wide) * F.lit(1000).cast(wide), F.col("l").cast(wide) * F.col("r").cast(wide))
-    named = both.join(spelled, "ids").join(sizes, "lang").groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("best"))
+    named = both.join(sizes, "lang").groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("best"))
     scored = named.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score")
 
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]

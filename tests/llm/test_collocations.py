@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from clipyard.llm import collocations
 
@@ -49,6 +50,30 @@ def test_collocations_match_brute_force(spark, monkeypatch):
     assert collocations.mine_collocations(df.limit(0)).collect() == []
 
 
+def test_phrases_that_share_cells_are_counted_apart(spark, monkeypatch):
+    rng = random.Random(3)
+    docs = [(" ".join(rng.choices(["up", "down", "left", "right", *map(str, range(200))], k=60)), rng.choice(["en", "de"])) for _ in range(300)]
+    for name, value in {"FEWEST_BITS": 12, "MOST_BITS": 12, "REMAINDER": 6, "PORTION": 5000, "COUNTED": 300}.items():
+        monkeypatch.setattr(collocations, name, value)
+    got = collocations.mine_collocations(spark.createDataFrame(docs, "text string, lang string").repartition(3), least=5).collect()
+    assert sorted(tuple(r) for r in got) == brute_force(docs, 5, 5, 2000, 100)
+
+
+def test_no_stored_value_holds_much_of_the_text(spark, monkeypatch):
+    largest, written = [], collocations.written
+
+    def measured(df, name):
+        df = written(df, name)
+        sizes = [F.max(F.octet_length(field.name)) for field in df.schema if field.dataType.simpleString() in ("string", "binary")]
+        largest.extend(size or 0 for size in df.agg(F.lit(0), *sizes).first())
+        return df
+
+    monkeypatch.setattr(collocations, "written", measured)
+    df = spark.range(0, 3000, 1, 1).select(F.lit("en").alias("lang"), F.expr("array_join(transform(sequence(1, 200), i -> hash(id, i) % 5000), ' ')").alias("text"))
+    assert collocations.mine_collocations(df).count() == 0
+    assert 0 < max(largest) < 100_000
+
+
 def test_permutation_can_be_taken_back():
     rng = np.random.default_rng(1)
     for size in (1, 2, 3):
